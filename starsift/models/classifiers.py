@@ -1,0 +1,106 @@
+"""Yes/no models of a review, fitted with Spark ML: is it positive, and will readers find it helpful?"""
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starsift.functions.expressions import bind
+from starsift.functions.sentiment import tokens
+from starsift.functions.text import phrases
+
+HELPFUL_FROM_VOTES = 3
+
+_TERM_SLOTS = 2**18
+_CATEGORY_SLOTS = 16
+
+
+@dataclass(frozen=True)
+class SentimentModel:
+    """Naive Bayes on a text's distinct tokens and token pairs, which is how it learns "not good".
+
+    Terms are hashed, so there is no vocabulary to collect, and training is one pass over the reviews.
+    """
+
+    classifier: NaiveBayesModel
+
+    @classmethod
+    def fit(cls, reviews: DataFrame, is_positive: Column) -> "SentimentModel":
+        """Learn to tell ``is_positive`` from ``review_text`` alone."""
+        examples = reviews.select(is_positive.cast("double").alias("label"), _terms().alias("_terms"))
+        return cls(NaiveBayes().fit(_hashed(_with_even_prior(examples, _terms=F.array()))))
+
+    @classmethod
+    def load(cls, path: str) -> "SentimentModel":
+        """A model that was saved earlier."""
+        return cls(NaiveBayesModel.load(path))
+
+    def save(self, path: str) -> None:
+        """Store the model in a new folder."""
+        self.classifier.save(path)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``positive_probability``."""
+        scored = self.classifier.transform(_hashed(rows.withColumn("_terms", _terms())))
+        return scored.select(*rows.columns, _probability_of_yes().alias("positive_probability"))
+
+
+@dataclass(frozen=True)
+class HelpfulnessModel:
+    """Logistic regression on what is known of a review before anyone has voted on it."""
+
+    classifier: LogisticRegressionModel
+    today: date
+
+    @classmethod
+    def fit(cls, reviews: DataFrame, is_helpful: Column, today: date) -> "HelpfulnessModel":
+        """Learn ``is_helpful`` from length, rating, age as of ``today``, category and the verified flag."""
+        traits = _traits(today)
+        examples = reviews.select(is_helpful.cast("double").alias("label"), F.array(*traits).alias("traits"))
+        examples = _with_even_prior(examples, traits=F.array_repeat(F.lit(0.0), len(traits)))
+        learner = LogisticRegression(regParam=0.001, tol=1e-4, maxIter=50)
+        return cls(learner.fit(examples.withColumn("features", array_to_vector("traits"))), today)
+
+    def score(self, reviews: DataFrame) -> DataFrame:
+        """Add ``helpful_probability``."""
+        features = array_to_vector(F.array(*_traits(self.today)))
+        scored = self.classifier.transform(reviews.withColumn("features", features))
+        return scored.select(*reviews.columns, _probability_of_yes().alias("helpful_probability"))
+
+
+def _terms() -> Column:
+    text = F.replace(F.coalesce("review_text", F.lit("")), F.lit("\N{RIGHT SINGLE QUOTATION MARK}"), F.lit("'"))
+    return bind(tokens(text), lambda found: F.array_union(found, phrases(found, 2)))
+
+
+def _hashed(rows: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="_terms", outputCol="features", numFeatures=_TERM_SLOTS).transform(rows)
+
+
+def _traits(today: date) -> list[Column]:
+    """Numeric traits, scaled so that all zeros describe an unremarkable review."""
+    age_in_years = F.greatest(F.datediff(F.lit(today), "review_date"), F.lit(0)) / 365
+    category_slot = F.pmod(F.hash("category"), F.lit(_CATEGORY_SLOTS))
+    traits = [
+        F.log((F.col("review_length") + 1) / 150),
+        F.log((F.col("title_length") + 1) / 20),
+        F.log1p(age_in_years),
+        ~F.col("verified_purchase"),
+        *(F.col("star_rating") == stars for stars in (1, 2, 3, 4)),
+        *(category_slot == slot for slot in range(_CATEGORY_SLOTS)),
+    ]
+    return [trait.cast("double") for trait in traits]
+
+
+def _with_even_prior(examples: DataFrame, **neutral: Column) -> DataFrame:
+    """Laplace's rule: one neutral example of each class, so a model exists even if a class never occurs."""
+    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("CAST(id AS DOUBLE) AS label")
+    return examples.unionByName(prior.withColumns(neutral))
+
+
+def _probability_of_yes() -> Column:
+    return vector_to_array(F.col("probability"))[1]
