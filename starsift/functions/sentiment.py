@@ -3,16 +3,19 @@
 An opinion word counts with its polarity, scaled by an intensifier directly before it. A negator before
 either of them halves the value and turns its sign. A text's score is the mean over its opinion words.
 Punctuation counts as a token, so it ends the reach of both kinds of modifier.
+
+The pieces are SQL text, because a list of thousands of words reaches the JVM in one call that way.
 """
 
+import json
+import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import bind, constant
-from starsift.functions.numbers import MILLION, clamp, quotient
+from starsift.functions.numbers import MILLION
 
 TOKEN_PATTERN = r"[a-z]+(?:'[a-z]+)?|[.!?,;]"
 NEGATORS = ("not", "no", "never")
@@ -28,69 +31,72 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
-def is_negator(token: Column) -> Column:
-    """Whether the token negates what follows it."""
-    return token.isin(*NEGATORS) | token.endswith(NEGATING_SUFFIX)
+def sentiment_label(score: Column) -> Column:
+    """``positive``, ``negative`` or, within the neutral band and on its edges, ``neutral``."""
+    label = F.when(score > NEUTRAL_BAND, "positive").when(score < -NEUTRAL_BAND, "negative")
+    return label.otherwise("neutral")
 
 
-def opinion_value(polarity: Column, intensity: Column, one_before: Column, two_before: Column) -> Column:
+def opinion_value_sql(polarity: str, intensity: str, one_before: str, two_before: str) -> str:
     """One opinion word's value in millionths. ``intensity`` is that of the token before it, or null."""
-    negated = is_negator(one_before) | (is_negator(two_before) & intensity.isNotNull())
-    strength = clamp(polarity.cast("bigint") * F.coalesce(intensity, F.lit(100)), -10_000, 10_000)
-    return strength * F.when(negated, -50).otherwise(100)
+    strength = f"greatest(least(bigint({polarity}) * coalesce({intensity}, 100), 10000), -10000)"
+    negated = f"{_is_negator(one_before)} OR ({_is_negator(two_before)} AND {intensity} IS NOT NULL)"
+    return f"{strength} * IF({negated}, -50, 100)"
 
 
-def mean_score(total: Column, opinions: Column) -> Column:
-    """The score from -1 to 1 for a sum of opinion values; 0.0 without opinion words."""
-    return F.coalesce(quotient(total, opinions) / MILLION, F.lit(0.0))
+def mean_score_sql(total: str, opinions: str) -> str:
+    """The score from -1 to 1 for a sum of opinion values; null without opinion words."""
+    return f"IF({opinions} > 0, ({total} div {opinions}) / {MILLION}, NULL)"
 
 
-def sentiment_label(score: Column) -> Column:
-    """``positive``, ``negative`` or, within the neutral band and on its edges, ``neutral``."""
-    label = F.when(score > NEUTRAL_BAND, "positive").when(score < -NEUTRAL_BAND, "negative")
-    return label.otherwise("neutral")
-
+def text_score(text: str, polarities: Mapping[str, int], intensities: Mapping[str, int]) -> Column:
+    """The score of the column ``text``, computed within the row in one pass over its tokens."""
+    word, one_before, two_before = "get(tokens, at)", "get(tokens, at - 1)", "get(tokens, at - 2)"
+    intensity = f"IF({_is_among(one_before, intensities)}, {_look_up(one_before, intensities)}, NULL)"
+    value = opinion_value_sql(_look_up(word, polarities), intensity, one_before, two_before)
+    return F.expr(
+        f"""
+        coalesce(transform(
+            array(regexp_extract_all(lower(`{text}`), {_quoted(TOKEN_PATTERN)}, 0)),
+            tokens -> aggregate(
+                sequence(0, array_size(tokens)),
+                named_struct('total', 0L, 'opinions', 0),
+                (seen, at) -> IF(
+                    {_is_among(word, polarities)},
+                    named_struct('total', seen.total + {value}, 'opinions', seen.opinions + 1),
+                    seen),
+                seen -> {mean_score_sql("seen.total", "seen.opinions")}))[0], 0D)
+        """
+    )
 
-class _WordTable:
-    """A word-to-integer hash table held in the plan.
 
-    Spark searches a map literal from end to end, so the words are spread over buckets and a lookup
-    searches one bucket only.
-    """
+def _is_negator(token: str) -> str:
+    return f"({_is_among(token, NEGATORS)} OR endswith({token}, {_quoted(NEGATING_SUFFIX)}))"
 
-    def __init__(self, entries: Mapping[str, int]):
-        buckets: list[list[str]] = [[] for _ in range(len(entries) // 2 + 1)]
-        for word in sorted(entries):
-            buckets[zlib.crc32(word.encode()) % len(buckets)].append(word)
-        self._size = len(buckets)
-        self._words = constant(buckets, "array<array<string>>")
-        self._values = constant([[entries[word] for word in words] for words in buckets], "array<array<int>>")
 
-    def _bucket(self, word: Column) -> Column:
-        return (F.crc32(word.cast("binary")) % self._size).cast("int")
+def _is_among(token: str, words: Iterable[str]) -> str:
+    """Spark turns a long ``IN`` list into a hash set."""
+    listed = ", ".join(map(_quoted, _possible_tokens(words)))
+    return f"{token} IN ({listed})" if listed else "false"
 
-    def contains(self, word: Column) -> Column:
-        return F.array_contains(self._words[self._bucket(word)], word)
 
-    def get(self, word: Column) -> Column:
-        bucket = self._bucket(word)
-        return F.get(self._values[bucket], F.array_position(self._words[bucket], word).cast("int") - 1)
+def _look_up(token: str, table: Mapping[str, int]) -> str:
+    """Spark searches a map literal from end to end, so the words are hashed into small buckets instead."""
+    buckets: list[list[str]] = [[] for _ in range(len(table) // 4 + 1)]
+    for word in _possible_tokens(table):
+        buckets[zlib.crc32(word.encode()) % len(buckets)].append(word)
 
+    def bucket_of(contents: list[list], element_type: str) -> str:
+        literal = _quoted(json.dumps(contents, separators=(",", ":")))
+        return f"from_json({literal}, 'array<array<{element_type}>>')[int(crc32({token}) % {len(buckets)})]"
 
-def text_score(text: Column | str, polarities: Mapping[str, int], intensities: Mapping[str, int]) -> Column:
-    """A text's score, computed within its row in time proportional to the text's length."""
-    polarity, intensity = _WordTable(polarities), _WordTable(intensities)
+    values = [[table[word] for word in words] for words in buckets]
+    return f"get({bucket_of(values, 'int')}, int(array_position({bucket_of(buckets, 'string')}, {token})) - 1)"
 
-    def opinion_values(words: Column) -> Column:
-        def value(word: Column, at: Column) -> Column:
-            before = F.get(words, at - 1)
-            scored = opinion_value(polarity.get(word), intensity.get(before), before, F.get(words, at - 2))
-            return F.when(polarity.contains(word), scored)
 
-        return F.array_compact(F.transform(words, value))
+def _possible_tokens(words: Iterable[str]) -> list[str]:
+    return sorted(word for word in words if re.fullmatch(TOKEN_PATTERN, word))
 
-    def mean(values: Column) -> Column:
-        total = F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
-        return mean_score(total, F.size(values))
 
-    return bind(bind(tokens(text), opinion_values), mean)
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"

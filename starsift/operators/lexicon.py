@@ -86,8 +86,8 @@ class JoinedLexicon:
         polarities = self._table.select("word", "polarity").dropna()
         intensities = self._table.select(F.col("word").alias("one_before"), "intensity").dropna()
         opinions = lookup(lookup(words, polarities, ["word"], "inner"), intensities, ["one_before"])
-        value = sentiment.opinion_value(*map(F.col, ("polarity", "intensity", "one_before", "two_before")))
-        score = sentiment.mean_score(F.sum(value), F.count("*"))
+        value = sentiment.opinion_value_sql("polarity", "intensity", "one_before", "two_before")
+        score = F.expr(sentiment.mean_score_sql(f"sum({value})", "count(*)"))
         scores = opinions.groupBy("_text_key").agg(score.alias("_score"))
         return (
             lookup(rows.withColumn("_text_key", key), scores, ["_text_key"])
