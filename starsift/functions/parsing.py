@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starsift.functions.text import WHITE_SPACE
+
 # The feed's conventions: what joins the parts of a review id, and how dates and flags are spelled.
 ID_SEPARATOR = "||"
 DATE_PATTERN = r"\A([0-9]{1,2}) ([0-9]{1,2}), (?!0000)([0-9]{4})\z"
@@ -28,5 +30,5 @@ def month_day_year(text: Column) -> Column:
 
 def flag(value: Column) -> Column:
     """A yes/no word as a boolean, ignoring case and outer white space; null for any other value."""
-    word = F.lower(F.btrim(value.cast("string"), F.lit(" \t\n\x0b\f\r")))
+    word = F.lower(F.btrim(value.cast("string"), F.lit(WHITE_SPACE)))
     return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)

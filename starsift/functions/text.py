@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import bind
 
+WHITE_SPACE = " \t\n\v\f\r"
+
 # Every run of white space except a lone space, which is by far the commonest run and needs no rewriting.
 _IRREGULAR_SPACING = r"\s(?:\s+|(?<! ))"
 
@@ -16,7 +18,7 @@ def squeeze_whitespace(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only white space; null for null."""
-    return ~text.rlike(r"\S")
+    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
 
 
 def words(text: Column | str, min_letters: int = 1) -> Column:

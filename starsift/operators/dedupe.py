@@ -1,14 +1,20 @@
 """Choosing one copy of each review, however many copies a review has."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.skew import crowded_keys
+
 # The kept copy is the greatest in the first columns, nulls losing, and then the least in the others.
 # The two ids only separate copies whose null parts make different records hash alike.
 GREATEST_WINS = ("review_date", "helpful_votes", "star_rating")
 LEAST_WINS = ("review_title", "product_title", "category", "verified_purchase", "user_id", "product_id")
 RANKING_COLUMNS = GREATEST_WINS + LEAST_WINS
 
+_ARRIVAL = "_arrival"
+
 
 def keep_latest(reviews: DataFrame) -> DataFrame:
     """The kept copy of each ``review_id``.
@@ -19,23 +25,26 @@ def keep_latest(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("_rank", _rank_within(reviews, "review_id")).where("_rank = 1").drop("_rank")
 
 
-def mark_kept(reviews: DataFrame) -> DataFrame:
+def mark_kept(reviews: DataFrame, crowded_ids: Collection[str] | None = None) -> DataFrame:
     """All rows, with ``kept`` true for exactly one copy of each ``review_id``.
 
-    No task sees all copies of a review. Copies first compete with those from the same input partition;
-    then only the winners meet, while the losers stay in their separate heats.
+    Rows are shuffled once. The exception are reviews with too many copies for one task, which are looked for
+    unless ``crowded_ids`` names them. The result does not depend on that list.
     """
-    return (
-        reviews.withColumn("_heat", F.spark_partition_id())
-        .withColumn("_heat", F.when(_rank_within(reviews, "review_id", "_heat") > 1, F.col("_heat")))
-        .withColumn("kept", (_rank_within(reviews, "review_id", "_heat") == 1) & F.isnull("_heat"))
-        .drop("_heat")
-    )
+    if crowded_ids is None:
+        crowded_ids = crowded_keys(reviews, "review_id")
+    is_first = _rank_within(reviews, "review_id") == 1
+    if not crowded_ids:
+        return reviews.withColumn("kept", is_first)
+    is_crowded = F.col("review_id").isin(*crowded_ids).eqNullSafe(True)
+    ordinary = reviews.where(~is_crowded).withColumn("kept", is_first)
+    return ordinary.unionByName(_mark_in_heats(reviews.where(is_crowded)))
 
 
 def split_copies(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The kept copies and the surplus ones."""
-    return keep_latest(reviews), mark_kept(reviews).where("NOT kept").drop("kept")
+    marked = mark_kept(reviews)
+    return marked.where("kept").drop("kept"), marked.where("NOT kept").drop("kept")
 
 
 def outranks(challenger: Column, holder: Column) -> Column:
@@ -53,7 +62,21 @@ def duplicate_ids(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("review_id").agg(F.count("*").alias("copies")).where("copies > 1")
 
 
+def _mark_in_heats(reviews: DataFrame) -> DataFrame:
+    """Copies first compete with those from the same input partition, and then only the winners meet.
+
+    Input order breaks ties, so a task that is run again sends the same copy to the final.
+    """
+    entrants = reviews.withColumns({"_heat": F.spark_partition_id(), _ARRIVAL: F.monotonically_increasing_id()})
+    rank = _rank_within(entrants, "review_id", "_heat")
+    return (
+        entrants.withColumn("_heat", F.when(rank > 1, F.col("_heat")))
+        .withColumn("kept", (rank == 1) & F.isnull("_heat"))
+        .drop("_heat", _ARRIVAL)
+    )
+
+
 def _rank_within(reviews: DataFrame, *keys: str) -> Column:
-    present = [name for name in RANKING_COLUMNS if name in reviews.columns]
+    present = [name for name in (*RANKING_COLUMNS, _ARRIVAL) if name in reviews.columns]
     order = [f"{name} DESC NULLS LAST" if name in GREATEST_WINS else name for name in present]
     return F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import any_of, constant
 from starsift.operators.joins import lookup
+from starsift.operators.skew import shuffle_tasks
 from starsift.sources.scratch import checkpoint
 
 
@@ -72,7 +73,6 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
     ``order`` must be unique within a key.
     """
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    max_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def over(running: Running, value: Column, groups: Sequence[str], along: Sequence[str]) -> Column:
         window = Window.partitionBy(*groups).orderBy(*map(running.direction, along))
@@ -88,5 +88,5 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
 
     carries = sliced.groupBy(*keys, "_slice").agg(*totals).withColumns(beyond)
     carries = carries.where(any_of(map(F.isnotnull, beyond)))
-    joined = lookup(sliced, carries, [*keys, "_slice"], table_rows=2 * max_slices)
+    joined = lookup(sliced, carries, [*keys, "_slice"], table_rows=2 * shuffle_tasks(rows.sparkSession))
     return joined.withColumns(results).drop("_slice", *beyond)

@@ -5,7 +5,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import any_of, constant
+from starsift.functions.expressions import any_of, bind, constant
 from starsift.operators.joins import lookup
 
 Themes = tuple[tuple[str, tuple[str, ...]], ...]
@@ -23,7 +23,7 @@ BUILT_IN_THEMES: Themes = (
 )
 OTHER = "other"
 
-INLINE_PHRASES = 2_000
+INLINE_PHRASES = 1_000
 
 
 @lru_cache(maxsize=16)
@@ -57,7 +57,7 @@ def apply_taxonomy(
         listed = constant(
             [entry.asDict() for entry in inlined], "array<struct<theme_rank:long,theme:string,phrase:string>>"
         )
-        matched = texts.withColumn("matches", F.filter(listed, lambda e: F.col("text").contains(e["phrase"])))
+        matched = texts.withColumn("matches", _found_in_text(listed))
     themes = F.sort_array(F.array_distinct("matches.theme"))
     return matched.select(
         "review_id",
@@ -78,5 +78,8 @@ def _match_by_join(texts: DataFrame, entries: DataFrame, anchor_length: int = 8)
         .groupBy("review_id")
         .agg(F.collect_list(F.struct("theme_rank", "theme", "phrase")).alias("candidates"))
     )
-    matches = F.filter("candidates", lambda entry: F.col("text").contains(entry["phrase"]))
-    return lookup(texts, candidates, ["review_id"]).withColumn("matches", matches)
+    return lookup(texts, candidates, ["review_id"]).withColumn("matches", _found_in_text(F.col("candidates")))
+
+
+def _found_in_text(entries: Column) -> Column:
+    return bind(F.col("text"), lambda text: F.filter(entries, lambda entry: text.contains(entry["phrase"])))

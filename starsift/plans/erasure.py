@@ -1,11 +1,9 @@
 """Removing everything that certain reviewers wrote."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starsift.concurrency import side_by_side
 from starsift.plans.refresh import publish_gold
 from starsift.sources.lakehouse import Lakehouse
 
@@ -26,15 +24,13 @@ def erase_reviewers(requests: DataFrame, lakehouse: Lakehouse) -> dict[str, int]
     }
     with lakehouse.journal.update() as update:
         reviewers = update.stage(requests.select("reviewer_id").dropna().distinct())
-
-        def erase(layer: str) -> int:
-            table, column = layers[layer]
-            return update.edit(table, remove=reviewers.toDF(column)).removed.count()
-
-        stored = [layer for layer, (table, _) in layers.items() if table.exists()]
-        counts = side_by_side(lakehouse.spark, *(partial(erase, layer) for layer in stored))
+        edits = {
+            layer: update.edit(table, remove=reviewers.toDF(column))
+            for layer, (table, column) in layers.items()
+            if table.exists()
+        }
     if lakehouse.has_gold():
         publish_gold(lakehouse)
-    removed = dict(zip(stored, counts))
+    removed = {layer: edit.removed_rows for layer, edit in edits.items()}
     log.info("Erased rows per layer: %s", removed)
     return removed

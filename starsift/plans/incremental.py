@@ -1,6 +1,7 @@
 """Loading deliveries one after another, with the result that one full refresh over all of them would give."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,31 +35,29 @@ def load_batch(
         return False
     with journal.update(name) as update:
         judged = update.stage(judge(records, run, lexicon))
-        pass_gates(records, judged, run)
+        check = partial(pass_gates, records, judged, run)
         if lakehouse.silver.exists():
-            _challenge_stored(update, lakehouse, judged, run)
+            side_by_side(lakehouse.spark, check, partial(_challenge_stored, update, lakehouse, judged, run))
         else:
-            side_by_side(
-                lakehouse.spark,
-                lambda: update.edit(lakehouse.silver, add=curated(judged)),
-                lambda: update.edit(lakehouse.quarantine, add=rejected(judged)),
-            )
+            check()
+            update.edit(lakehouse.silver, add=curated(judged))
+            update.edit(lakehouse.quarantine, add=rejected(judged))
     return True
 
 
 def _challenge_stored(update: Update, lakehouse: Lakehouse, judged: DataFrame, run: Run) -> None:
     held_back = lakehouse.quarantine.read().where(~is_surplus())
     holders = union_all([lakehouse.silver.read(), held_back])
-    contests = update.stage(_contests(judged.where(~is_surplus()), holders))
+    contests = update.stage(_contests(judged.where(~is_surplus()), holders).hint("rebalance"))
     displaced = contests.where("challenger_wins")
 
     arriving = lookup(judged, contests.drop("rejection_reason"), ["review_id"])
     arriving = arriving.withColumn("first_batch", F.least("first_batch", "holder_first_batch"))
     arriving = demote(arriving, ~F.col("challenger_wins"))
 
-    silver = update.edit(lakehouse.silver, remove=curated(displaced).select("review_id"), add=curated(arriving))
+    silver = update.edit(lakehouse.silver, curated(displaced).select("review_id"), curated(arriving))
     released = rejected(displaced).select("review_id", "rejection_reason")
-    losers = union_all([silver.removed, held_back.join(released, released.columns, "left_semi")])
+    losers = union_all([silver.removed(), held_back.join(released, released.columns, "left_semi")])
     losers = demote(losers, F.lit(True)).withColumn("batch_no", F.lit(run.batch_no))
     update.edit(lakehouse.quarantine, remove=released, add=union_all([rejected(arriving), losers]))
 

@@ -48,11 +48,11 @@ def restate_daily_mart(update: Update, lakehouse: Lakehouse, silver: Edit, added
     mart, grain = lakehouse.mart("daily_review_metrics"), list(marts.DAILY_GRAIN)
     if not mart.exists():
         return
-    groups = update.stage(silver.removed.select(grain).union(added.select(grain)).distinct())
-    reviews = silver.rewritten
-    if not {"review_year", "review_month", *grain}.issuperset(lakehouse.silver.as_stored().partition_by):
+    groups = update.stage(silver.removed().select(grain).union(added.select(grain)).distinct())
+    reviews = silver.rewritten()
+    if not {"review_year", "review_month", *grain}.issuperset(silver.table.partition_by):
         # In this layout a group can reach into partitions that were not rewritten.
-        reviews = reviews.unionByName(silver.untouched)
+        reviews = reviews.unionByName(silver.untouched())
     update.edit(mart, remove=groups, add=marts.daily_review_metrics(reviews.join(groups, grain, "left_semi")))
 
 

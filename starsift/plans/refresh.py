@@ -22,7 +22,7 @@ from starsift.quality.fields import require_feed_fields
 from starsift.sources.files import require_disjoint
 from starsift.sources.json_feed import read_lines, read_reviews
 from starsift.sources.lakehouse import Lakehouse
-from starsift.sources.scratch import scratch_folder, stage
+from starsift.sources.scratch import Staging
 
 log = logging.getLogger(__name__)
 
@@ -108,17 +108,14 @@ def build_silver(
     """
     judged = judge(records, run, lexicon, category)
     lakehouse.journal.recover()
-    staging = scratch_folder(lakehouse.spark, "judged")
-    try:
-        judged = stage(judged, f"{staging.path}/rows")
+    with Staging(lakehouse.spark, "judged") as staging:
+        judged = staging.stage(judged)
         summary = pass_gates(records, judged, run)
         side_by_side(
             lakehouse.spark,
             lambda: lakehouse.silver.overwrite(curated(judged)),
             lambda: lakehouse.quarantine.overwrite(rejected(judged)),
         )
-    finally:
-        staging.discard()
     log.info("Stored silver and quarantine: %s", summary)
     return summary
 

@@ -1,6 +1,7 @@
 """Giving quarantined reviews a second chance after repairing their dates."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,14 +47,13 @@ def replay_quarantine(lakehouse: Lakehouse, run: Run, lexicon: Lexicon) -> DataF
             "rejection_reason IS NULL AS released",
         )
         changed = retested.where("repaired OR NOT rejection_reason <=> old_reason")
-        changed = update.stage(enrich_eligible(changed, lexicon).withColumn("run_id", F.lit(run.run_id)))
-        leaving = changed.selectExpr("review_id", "old_reason AS rejection_reason")
-        report, *_ = side_by_side(
-            lakehouse.spark,
-            lambda: checkpoint(outcomes),
-            lambda: update.edit(lakehouse.silver, add=_not_yet_in(lakehouse.silver.read(), curated(changed))),
-            lambda: update.edit(lakehouse.quarantine, remove=leaving, add=rejected(changed)),
+        changed = enrich_eligible(changed, lexicon).withColumn("run_id", F.lit(run.run_id))
+        report, changed = side_by_side(
+            lakehouse.spark, partial(checkpoint, outcomes), partial(update.stage, changed)
         )
+        leaving = changed.selectExpr("review_id", "old_reason AS rejection_reason")
+        update.edit(lakehouse.silver, add=_not_yet_in(lakehouse.silver.read(), curated(changed)))
+        update.edit(lakehouse.quarantine, remove=leaving, add=rejected(changed))
     return report
 
 

@@ -13,85 +13,115 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.concurrency import side_by_side
 from starsift.sources import files
-from starsift.sources.scratch import scratch_folder, stage
+from starsift.sources.scratch import Staging
 from starsift.sources.tables import Table
 
 
 @dataclass(frozen=True)
-class _Replacement:
-    """Staged rows and the table they go to."""
+class Replacement:
+    """Staged rows, the table they go to, and the partitions that are left without rows."""
 
     staged_path: str
     table_path: str
     partition_by: list[str]
-    may_be_emptied: list[str]
+    emptied: list[str]
 
+    def publish(self, spark: SparkSession) -> None:
+        """Overwrite the affected partitions."""
+        table = Table(spark, self.table_path, tuple(self.partition_by))
+        table.overwrite_partitions(spark.read.parquet(self.staged_path), self.emptied)
 
-@dataclass(frozen=True)
-class Edit:
-    """What an edit does to a table. The frames can be used until the update is published."""
 
-    removed: DataFrame
-    rewritten: DataFrame
-    untouched: DataFrame
+class Edit:
+    """Removes the rows that equal a row of ``remove`` in its columns, then adds the rows of ``add``.
+
+    Only partitions that a row leaves or enters are rewritten. Added rows take the stored table's columns;
+    an absent table is created from them. The frames can be used until the update is published.
+    """
+
+    def __init__(self, table: Table, remove: DataFrame | None, add: DataFrame | None):
+        self.table, self._is_new = table.as_stored(), not table.exists()
+        self._stored = add.limit(0) if self._is_new else table.read()
+        self._remove = remove
+        self._add = self._stored.limit(0) if add is None else add.to(self._stored.schema)
+
+    @property
+    def removed_rows(self) -> int:
+        """How many rows leave the table."""
+        return sum(partition.leaving for partition in self._affected)
+
+    def removed(self) -> DataFrame:
+        """The rows that leave the table."""
+        return self._leaving(self._stored_in(affected=True))
+
+    def rewritten(self) -> DataFrame:
+        """The new content of the affected partitions."""
+        staying = self._stored_in(affected=True)
+        if self._remove is not None:
+            staying = staying.join(self._remove, self._remove.columns, "left_anti")
+        return self._add.unionByName(staying)
+
+    def untouched(self) -> DataFrame:
+        """The rows of all other partitions."""
+        return self._stored_in(affected=False)
+
+    def prepare(self, staging: Staging) -> Replacement | None:
+        """Stage the new content; None if the table stays as it is."""
+        if self._is_new:
+            rows, emptied = self._add, []
+        elif self._affected:
+            rows, emptied = self.rewritten(), [part.key for part in self._affected if not part.remaining]
+        else:
+            return None
+        return Replacement(staging.write(rows), self.table.path, list(self.table.partition_by), emptied)
+
+    @cached_property
+    def _affected(self) -> list[Row]:
+        """One row of counts for each partition that changes."""
+        key = self.table.partition_key()
+        moves = (
+            self._stored.select(key, F.lit("stored"))
+            .union(self._leaving(self._stored).select(key, F.lit("leaves")))
+            .union(self._add.select(key, F.lit("enters")))
+        )
+        counts = moves.toDF("key", "move").groupBy("key").agg(
+            F.expr("count_if(move != 'stored') AS moving"),
+            F.expr("count_if(move = 'leaves') AS leaving"),
+            F.expr("sum(IF(move = 'leaves', -1, 1)) AS remaining"),
+        )
+        return counts.where("moving > 0").collect()
+
+    def _stored_in(self, affected: bool) -> DataFrame:
+        is_affected = self.table.partition_key().isin([partition.key for partition in self._affected])
+        return self._stored.where(is_affected if affected else ~is_affected)
+
+    def _leaving(self, rows: DataFrame) -> DataFrame:
+        return rows.limit(0) if self._remove is None else rows.join(self._remove, self._remove.columns, "left_semi")
 
 
 class Update:
     """Edits, at most one per table, that are published together."""
 
-    def __init__(self, folder: str):
-        self._folder = folder
-        self.replacements: list[_Replacement] = []
+    def __init__(self, staging: Staging):
+        self._staging = staging
+        self.edits: list[Edit] = []
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Store an intermediate result until the update ends."""
-        return stage(rows, self._new_path())
+        return self._staging.stage(rows)
 
     def edit(self, table: Table, remove: DataFrame | None = None, add: DataFrame | None = None) -> Edit:
-        """Remove the rows that equal a row of ``remove`` in its columns, then add the rows of ``add``.
-
-        Only partitions that a row leaves or enters are rewritten. Added rows take the stored table's
-        columns; an absent table is created from them.
-        """
-        if not table.exists():
-            created = self._replace(table, add, [])
-            return Edit(removed=created.limit(0), rewritten=created, untouched=created.limit(0))
-
-        table = table.as_stored()
-        stored = table.read()
-        add = stored.limit(0) if add is None else add.to(stored.schema)
-
-        def matching(rows: DataFrame) -> DataFrame:
-            return rows.limit(0) if remove is None else rows.join(remove, remove.columns, "left_semi")
-
-        key = table.partition_key().alias("key")
-        moves = matching(stored).select(key, F.lit(False).alias("enters")).union(add.select(key, F.lit(True)))
-        entered = dict(moves.groupBy("key").agg(F.max("enters")).collect())
-        is_affected = table.partition_key().isin(list(entered))
-
-        before = stored.where(is_affected)
-        after = before if remove is None else before.join(remove, remove.columns, "left_anti")
-        after = add.unionByName(after)
-        if entered:
-            after = self._replace(table, after, [key for key, enters in entered.items() if not enters])
-        return Edit(removed=matching(before), rewritten=after, untouched=stored.where(~is_affected))
-
-    def _replace(self, table: Table, rows: DataFrame, may_be_emptied: list[str]) -> DataFrame:
-        path = self._new_path()
-        staged = stage(rows, path)
-        self.replacements.append(_Replacement(path, table.path, list(table.partition_by), may_be_emptied))
-        return staged
-
-    def _new_path(self) -> str:
-        return f"{self._folder}/{uuid.uuid4().hex}"
+        """Make an :class:`Edit` part of this update."""
+        self.edits.append(Edit(table, remove, add))
+        return self.edits[-1]
 
 
 @dataclass(frozen=True)
@@ -117,28 +147,25 @@ class Journal:
         Give a name to be able to ask later whether this update has been made.
         """
         self.recover()
-        staging = scratch_folder(self.spark, "update")
-        update = Update(staging.path)
+        staging = Staging(self.spark, "update")
+        update = Update(staging)
         try:
             yield update
+            prepared = side_by_side(self.spark, *(partial(edit.prepare, staging) for edit in update.edits))
         except Exception:
             staging.discard()
             raise
         note = _note_name(name or uuid.uuid4().hex)
         draft = f"{self.path}/pending/_{uuid.uuid4().hex}"
-        files.write_text(self.spark, draft, json.dumps([asdict(item) for item in update.replacements]))
+        files.write_text(self.spark, draft, json.dumps([asdict(item) for item in prepared if item]))
         files.move(self.spark, draft, f"{self.path}/pending/{note}")
         self._publish(note)
         staging.discard()
 
     def _publish(self, note: str) -> None:
-        def overwrite(item: _Replacement) -> None:
-            table = Table(self.spark, item.table_path, tuple(item.partition_by))
-            table.overwrite_partitions(self.spark.read.parquet(item.staged_path), item.may_be_emptied)
-
         pending = f"{self.path}/pending/{note}"
-        replacements = [_Replacement(**item) for item in json.loads(files.read_text(self.spark, pending))]
-        side_by_side(self.spark, *(partial(overwrite, item) for item in replacements))
+        replacements = [Replacement(**item) for item in json.loads(files.read_text(self.spark, pending))]
+        side_by_side(self.spark, *(partial(item.publish, self.spark) for item in replacements))
         files.move(self.spark, pending, f"{self.path}/finished/{note}")
 
 

@@ -1,11 +1,19 @@
 """Intermediate results, kept in the shared ``spark.checkpoint.dir`` so that they outlive any executor."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.sources.files import OwnFolder
 
+# Staged rows are read only a few times, so dictionaries and statistics would not repay their cost.
+_QUICK_PARQUET = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -32,10 +40,32 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows to a new Parquet folder and read them back.
+class Staging:
+    """A job's intermediate tables, in a scratch folder of their own.
 
-    Unlike a checkpoint, the result can be read column by column and Spark knows its true size.
+    Unlike checkpoints they can be read column by column, Spark knows their true size, and they can be
+    discarded as soon as the job is done. A ``with`` block does that when it ends.
     """
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = scratch_folder(spark, purpose)
+
+    def __enter__(self) -> "Staging":
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.discard()
+
+    def write(self, rows: DataFrame) -> str:
+        """Store the rows as a new Parquet table and return its path."""
+        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        rows.write.options(**_QUICK_PARQUET).parquet(path)
+        return path
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Store the rows and read them back."""
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.write(rows))
+
+    def discard(self) -> None:
+        """Delete all that was staged."""
+        self._folder.discard()

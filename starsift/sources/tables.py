@@ -19,9 +19,9 @@ _PLACEHOLDERS = {"string": "none", "date": "1970-01-01"}
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a file scan among all cores if it has fewer splits than that. Large inputs are not shuffled."""
+    """Share a file scan among all cores if it would leave most of them idle. Large inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
 @dataclass(frozen=True)
@@ -65,22 +65,14 @@ class Table:
         values = [F.col(name).cast("string") for name in self.partition_by]
         return F.to_json(F.array(*values)) if values else F.lit("[]")
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The keys of the partitions these rows belong in: one short text per folder."""
-        return sorted(key for (key,) in rows.select(self.partition_key()).distinct().collect())
-
-    def overwrite_partitions(self, rows: DataFrame, may_be_emptied: Collection[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in and leave all others untouched.
-
-        A partition listed in ``may_be_emptied`` is replaced even if no row falls in it.
-        """
+    def overwrite_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, clear those with the ``emptied`` keys, keep the rest."""
         if not self.partition_by or not self.exists():
             self.overwrite(rows)
             return
         self._write(rows, "dynamic")
-        if may_be_emptied:
-            for key in set(may_be_emptied).difference(self.partitions_of(rows)):
-                self._write_empty(rows, json.loads(key))
+        for key in emptied:
+            self._write_empty(rows, json.loads(key))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         if self.partition_by:
