@@ -29,7 +29,7 @@ def rounded_mean(column: str) -> Column:
 
 
 def millionths(score: Column) -> Column:
-    """A sentiment score as the whole number of millionths it stands for; these add up without error."""
+    """A score as the nearest whole number of millionths; these add up without error."""
     return F.rint(score * MILLION).cast("bigint")
 
 

@@ -5,17 +5,17 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SECONDS_PER_DAY = 86_400
+SECONDS_PER_DAY = 86_400
 
 
 def epoch_date(seconds: Column) -> Column:
     """The UTC date of an epoch second."""
-    return F.date_from_unix_date(F.floor(seconds / _SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
 
 
 def last_second_of(day: date) -> int:
     """The last epoch second of a UTC day."""
-    return ((day - date(1970, 1, 1)).days + 1) * _SECONDS_PER_DAY - 1
+    return ((day - date(1970, 1, 1)).days + 1) * SECONDS_PER_DAY - 1
 
 
 def utc_date(timestamp: Column | str) -> Column:

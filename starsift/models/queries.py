@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.models.classifiers import HELPFUL_FROM_VOTES, HelpfulnessModel, SentimentModel
 from starsift.models.forecast import forecast_volume
+from starsift.models.helpfulness import HELPFUL_FROM_VOTES, TRAIT_COLUMNS, HelpfulnessModel
 from starsift.models.holdout import split_holdout
 from starsift.models.rating_prediction import predict_ratings
+from starsift.models.text_sentiment import SentimentModel
 from starsift.models.topics import discover_topics
 from starsift.models.word_polarity import learn_lexicon
 from starsift.snapshot import TODAY, Snapshot
+from starsift.sources.scratch import checkpoint
 
 FORECAST_START = date(2024, 11, 1)
 
@@ -21,15 +23,16 @@ def learned_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     is_positive = (F.col("star_rating") >= 4).alias("is_positive")
     training, held_out = split_holdout(snapshot.curated().where("star_rating != 3"))
-    model = SentimentModel.fit(training, is_positive)
-    model.save(f"{snapshot.new_folder('sentiment')}/model")
-    return model.score(held_out).select("review_id", is_positive, "positive_probability")
+    model = SentimentModel(snapshot.new_table("sentiment-model"))
+    model.fit(training, is_positive)
+    return model.score(held_out.select("review_id", is_positive, "review_text"))
 
 
 def helpfulness_model(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated chance that readers find each held-out review helpful, next to what they did."""
     is_helpful = (F.col("helpful_votes") >= HELPFUL_FROM_VOTES).alias("is_helpful")
-    training, held_out = split_holdout(Snapshot(spark, folder).curated())
+    reviews = Snapshot(spark, folder).curated().select("review_id", "helpful_votes", *TRAIT_COLUMNS)
+    training, held_out = split_holdout(checkpoint(reviews))
     scored = HelpfulnessModel.fit(training, is_helpful, TODAY).score(held_out)
     return scored.select("review_id", is_helpful, "helpful_probability")
 
@@ -46,7 +49,7 @@ def learned_sentiment_lexicon(spark: SparkSession, folder: str) -> DataFrame:
 def rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted and the true stars of each held-out review."""
     reviews = Snapshot(spark, folder).curated().select("review_id", "user_id", "product_id", "star_rating")
-    return predict_ratings(*split_holdout(reviews))
+    return predict_ratings(*split_holdout(checkpoint(reviews)))
 
 
 def review_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
