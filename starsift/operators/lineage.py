@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def new_run_id() -> str:
+    """An id that no other run has."""
+    return str(uuid.uuid4())
+
+
 @dataclass(frozen=True)
 class Run:
     """One execution of a job. The clock is read once, so all layers agree on the time and on "today"."""
 
     source: str
-    run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
+    run_id: str = field(default_factory=new_run_id)
     clock: datetime = field(default_factory=lambda: datetime.now(UTC))
     batch_no: int = 0
 
