@@ -28,6 +28,21 @@ def lookup(
     return rows.join(table, condition, how).drop(*aliases.values())
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in all its columns. Pass keys without many repeats."""
+    return lookup(rows, keys, keys.columns, "left_semi")
+
+
+def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`matching` leaves out."""
+    return lookup(rows, keys, keys.columns, "left_anti")
+
+
+def concerning(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The stored rows whose key occurs in a batch. Apply it first, so that only those take part in what follows."""
+    return matching(stored, batch.select(*keys).distinct())
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -20,6 +20,8 @@ FACT_COLUMNS = (
 ).split()
 PRODUCT_GRAIN = ("product_id", "product_title", "category")
 DAILY_GRAIN = ("review_date", "category")
+CATEGORY_GRAIN = ("category",)
+THEME_GRAIN = ("category", "keyword_theme")
 
 
 @cache
@@ -72,13 +74,13 @@ def daily_review_metrics(silver: DataFrame) -> DataFrame:
 def category_sentiment_summary(silver: DataFrame) -> DataFrame:
     """Means and the count of each sentiment label per category."""
     counts = ("positive_review_count", "negative_review_count", "neutral_review_count")
-    return summarize(silver, ("category",), "total_reviews", "avg_rating", "avg_sentiment_score", *counts)
+    return summarize(silver, CATEGORY_GRAIN, "total_reviews", "avg_rating", "avg_sentiment_score", *counts)
 
 
 def negative_theme_summary(silver: DataFrame) -> DataFrame:
     """Reviews labelled negative, whatever their stars, per category and theme."""
     complaints = silver.where("sentiment_label = 'negative'")
-    return summarize(complaints, ("category", "keyword_theme"), "negative_review_count")
+    return summarize(complaints, THEME_GRAIN, "negative_review_count")
 
 
 MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -89,3 +91,13 @@ MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "product_review_summary": product_review_summary,
     "negative_theme_summary": negative_theme_summary,
 }
+
+# The columns that identify a row of each mart.
+GRAINS = {
+    "fact_reviews": ("review_id",),
+    "dim_products": PRODUCT_GRAIN,
+    "daily_review_metrics": DAILY_GRAIN,
+    "category_sentiment_summary": CATEGORY_GRAIN,
+    "product_review_summary": PRODUCT_GRAIN,
+    "negative_theme_summary": THEME_GRAIN,
+}

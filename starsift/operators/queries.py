@@ -1,6 +1,7 @@
 """Each curation step and each mart as a query over a snapshot folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.operators import gates, marts, rules
 from starsift.operators.conform import canonicalize, clean
@@ -63,6 +64,42 @@ def boolean_flag_violations(spark: SparkSession, folder: str) -> DataFrame:
     return rules.violating(records, rule).select("review_id", "source_file", "verified")
 
 
+def valid_invalid_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record, with ``is_valid`` telling whether it has the ids, date and text that a review needs."""
+    reviews = _cleaned(spark, folder)
+    marked = reviews.withColumn("is_valid", rules.missing_fields_rule().passed)
+    return marked.select("review_id", "user_id", "product_id", "review_date", "review_length", "is_valid")
+
+
+def accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record with an impossible rating or vote count, and the file to take it up with."""
+    records = canonicalize(Snapshot(spark, folder).raw)
+    offending = rules.violating(records, rules.accepted_values_rule(records.columns))
+    return offending.select("review_id", "source_file", "overall", "star_rating", "helpful_votes")
+
+
+def future_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record dated after the run's day, and by how far."""
+    offending = rules.violating(canonicalize(Snapshot(spark, folder).raw), rules.future_date_rule(TODAY))
+    days_ahead = F.datediff("review_date", F.lit(TODAY)).alias("days_ahead")
+    return offending.select("review_id", "source_file", "review_date", days_ahead)
+
+
+def null_critical(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record with a null in a critical column, tagged for quarantine."""
+    reviews = _cleaned(spark, folder)
+    rule = rules.not_null_rule(reviews.columns)
+    columns = "review_id product_id review_date star_rating rejection_reason run_id source_file ingestion_ts"
+    return rules.reject(rules.violating(reviews, rule), rule.name, RUN).select(*columns.split())
+
+
+def undisputed_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated reviews of which no copy at all broke a rule: a stricter set for sensitive uses."""
+    screened = Snapshot(spark, folder).screened()
+    reviews = rules.without_rejected(keep_curated(screened), rejected(screened))
+    return reviews.select("review_id", "product_id", "review_date", "star_rating")
+
+
 def sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every record's lexicon sentiment score and label."""
     snapshot = Snapshot(spark, folder)

@@ -13,6 +13,7 @@ from starsift.functions.parsing import flag
 from starsift.functions.sentiment import LABELS
 from starsift.functions.text import is_blank
 from starsift.functions.times import utc_date
+from starsift.operators.joins import not_matching
 from starsift.operators.lineage import Run, stamp
 
 # The rejection reasons, in order of precedence.
@@ -43,6 +44,11 @@ class Rule:
     violated: Column
     final: bool = False
 
+    @property
+    def passed(self) -> Column:
+        """True for all other rows; never null."""
+        return ~self.violated.eqNullSafe(True)
+
 
 def missing_fields_rule() -> Rule:
     """A review needs ids, a date and some text. Empty ids pass."""
@@ -100,7 +106,7 @@ def all_violations(rules: Sequence[Rule]) -> Column:
     for rule in rules:
         names.append(F.when(still_tested & rule.violated, rule.name))
         if rule.final:
-            still_tested &= ~rule.violated.eqNullSafe(True)
+            still_tested &= rule.passed
     return F.array_compact(F.array(*names))
 
 
@@ -111,7 +117,7 @@ def violating(rows: DataFrame, rule: Rule) -> DataFrame:
 
 def split_by(rows: DataFrame, rule: Rule) -> tuple[DataFrame, DataFrame]:
     """The rows that pass the rule and those that break it. Every row is on exactly one side."""
-    return rows.where(~rule.violated.eqNullSafe(True)), violating(rows, rule)
+    return rows.where(rule.passed), violating(rows, rule)
 
 
 def reject(rows: DataFrame, reason: str, run: Run) -> DataFrame:
@@ -121,4 +127,4 @@ def reject(rows: DataFrame, reason: str, run: Run) -> DataFrame:
 
 def without_rejected(reviews: DataFrame, rejected: DataFrame) -> DataFrame:
     """The reviews whose id is not among the rejected ones; for rejections that were decided elsewhere."""
-    return reviews.join(rejected.select("review_id").distinct(), "review_id", "left_anti")
+    return not_matching(reviews, rejected.select("review_id").distinct())

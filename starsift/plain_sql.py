@@ -6,6 +6,7 @@ the tests compare the Spark jobs with them. They expect the snapshot's tables as
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 # The pieces that statements share, by the ``$placeholder`` that stands for them.
 _SHARED = {
@@ -19,11 +20,20 @@ _SHARED = {
 }
 
 
+def has_statement(package: str, name: str) -> bool:
+    """Whether SQL can state the query's rows. Estimates and models have no statement."""
+    return _location(package, name).is_file()
+
+
 def statement(package: str, name: str) -> str:
     """The complete statement for one of a package's queries."""
-    return complete(files(f"starsift.{package}").joinpath(f"sql/{name}.sql").read_text(encoding="utf-8"))
+    return complete(_location(package, name).read_text(encoding="utf-8"))
 
 
 def complete(sql: str) -> str:
     """The SQL with the shared pieces filled in."""
     return re.sub(r"\$([a-z_]+)", lambda placeholder: statement(*_SHARED[placeholder[1]]), sql)
+
+
+def _location(package: str, name: str) -> Traversable:
+    return files(f"starsift.{package}").joinpath(f"sql/{name}.sql")

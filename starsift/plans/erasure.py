@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from starsift.plans.refresh import publish_gold
+from starsift.plans.restate import restate_marts
 from starsift.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
@@ -14,7 +14,7 @@ def erase_reviewers(requests: DataFrame, lakehouse: Lakehouse) -> dict[str, int]
     """Delete the rows of every ``reviewer_id`` in ``requests``, and return the rows removed per layer.
 
     Ids match exactly, and null matches nothing. All layers change in one restartable update, and a layer or
-    partition without such rows is not rewritten. Gold names reviewers too, so it is then published afresh.
+    partition without such rows is not rewritten. Stored marts, which name reviewers too, are restated.
     """
     layers = {
         "bronze": (lakehouse.bronze, "reviewer_id"),
@@ -29,8 +29,8 @@ def erase_reviewers(requests: DataFrame, lakehouse: Lakehouse) -> dict[str, int]
             for layer, (table, column) in layers.items()
             if table.exists()
         }
-    if lakehouse.has_gold():
-        publish_gold(lakehouse)
+        if "silver" in edits:
+            restate_marts(update, lakehouse, edits["silver"])
     removed = {layer: edit.removed_rows for layer, edit in edits.items()}
     log.info("Erased rows per layer: %s", removed)
     return removed

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from starsift.concurrency import side_by_side
 from starsift.operators.curation import curated, demote, is_surplus, rejected
 from starsift.operators.dedupe import RANKING_COLUMNS, outranks
-from starsift.operators.joins import lookup, union_all
+from starsift.operators.joins import lookup, matching, union_all
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.lineage import Run
 from starsift.plans.refresh import judge, pass_gates
+from starsift.plans.restate import restate_marts
 from starsift.sources.journal import Update
 from starsift.sources.lakehouse import Lakehouse
 
@@ -26,7 +27,7 @@ def load_batch(
 
     The batch is judged on its own. Its kept copies then challenge the stored kept copies of the same
     reviews, valid or not, and each loser becomes a surplus copy. Earlier batches are never read again, and
-    only the partitions that a row enters or leaves are rewritten.
+    only the partitions that a row enters or leaves are rewritten. Stored marts are restated.
     """
     journal, name = lakehouse.journal, f"{feed}-{run.batch_no}"
     journal.recover()
@@ -57,9 +58,10 @@ def _challenge_stored(update: Update, lakehouse: Lakehouse, judged: DataFrame, r
 
     silver = update.edit(lakehouse.silver, curated(displaced).select("review_id"), curated(arriving))
     released = rejected(displaced).select("review_id", "rejection_reason")
-    losers = union_all([silver.removed(), held_back.join(released, released.columns, "left_semi")])
+    losers = union_all([silver.removed(), matching(held_back, released)])
     losers = demote(losers, F.lit(True)).withColumn("batch_no", F.lit(run.batch_no))
     update.edit(lakehouse.quarantine, remove=released, add=union_all([rejected(arriving), losers]))
+    restate_marts(update, lakehouse, silver)
 
 
 def _contests(challengers: DataFrame, holders: DataFrame) -> DataFrame:

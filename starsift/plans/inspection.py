@@ -10,6 +10,7 @@ from starsift.concurrency import side_by_side
 from starsift.functions.numbers import sum_or_zero
 from starsift.operators.joins import union_all
 from starsift.operators.marts import MARTS
+from starsift.operators.ordering import top_per_group
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.tables import Table
 
@@ -84,6 +85,11 @@ def preview(table: Table, order: Sequence[str], rows: int = 20) -> DataFrame:
     return table.read().orderBy(*order).limit(rows)
 
 
+def examples(table: Table, group: str, columns: Sequence[str], rows: int = 5) -> DataFrame:
+    """For each value of ``group``, the first rows in the order of ``columns``, numbered by ``example_no``."""
+    return top_per_group(table.read(), [group], columns, rows, "example_no").select(group, "example_no", *columns)
+
+
 def _totals(rows: DataFrame, *grain: str) -> DataFrame:
     counted = [name for name in ("total_reviews", "negative_review_count") if name in rows.columns]
     reviews = sum_or_zero(counted[0]) if counted else F.count("*")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators import marts
 from starsift.operators.curation import curated, enrich, rejected, screen
 from starsift.operators.gates import require_columns
+from starsift.operators.joins import concerning, not_matching
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.lineage import Run, stamp
 from starsift.operators.ordering import top_per_group
-from starsift.sources.journal import Edit, Update
+from starsift.plans.restate import restate_marts
+from starsift.sources.journal import Update
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.tables import Table
 
@@ -18,7 +19,7 @@ UNKNOWN_CHANGE = "unknown_change_type"
 
 
 def merge_changes(changes: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: Lexicon) -> None:
-    """Apply each review's latest delete or valid upsert, and restate the daily mart if one is stored.
+    """Apply each review's latest delete or valid upsert, and restate the marts that are stored.
 
     A change is a raw record with ``change_id``, ``change_type`` and ``changed_at``. Invalid upserts and
     unknown change types go to ``lakehouse.rejected_changes``. The deciding changes are noted in
@@ -30,30 +31,17 @@ def merge_changes(changes: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: L
         screened = update.stage(_screen_changes(changes, run))
         _quarantine(update, lakehouse.rejected_changes, rejected(screened))
 
-        latest = top_per_group(
-            curated(screened), ["review_id"], [F.desc("changed_at"), F.desc("change_id")], 1, "_rank"
-        )
-        latest = _without_superseded(latest, lakehouse.applied_changes)
-        decided = update.stage(enrich(_with_row_state(latest, lakehouse.silver.read(), run), lexicon))
+        counting = curated(screened)
+        latest = top_per_group(counting, ["review_id"], [F.desc("changed_at"), F.desc("change_id")], 1, "_rank")
+        if lakehouse.applied_changes.exists():
+            latest = _without_superseded(latest, concerning(lakehouse.applied_changes.read(), counting, "review_id"))
+        holders = concerning(lakehouse.silver.read(), counting, "review_id")
+        decided = update.stage(enrich(_with_row_state(latest, holders, run), lexicon))
 
         ids = decided.select("review_id")
         update.edit(lakehouse.applied_changes, ids, decided.select("review_id", *CHANGE_COLUMNS, "row_state"))
-        upserts = decided.where("change_type = 'upsert'")
-        silver = update.edit(lakehouse.silver, remove=ids, add=upserts)
-        restate_daily_mart(update, lakehouse, silver, upserts)
-
-
-def restate_daily_mart(update: Update, lakehouse: Lakehouse, silver: Edit, added: DataFrame) -> None:
-    """Recompute only the groups of the stored daily mart that a review enters or leaves."""
-    mart, grain = lakehouse.mart("daily_review_metrics"), list(marts.DAILY_GRAIN)
-    if not mart.exists():
-        return
-    groups = update.stage(silver.removed().select(grain).union(added.select(grain)).distinct())
-    reviews = silver.rewritten()
-    if not {"review_year", "review_month", *grain}.issuperset(silver.table.partition_by):
-        # In this layout a group can reach into partitions that were not rewritten.
-        reviews = reviews.unionByName(silver.untouched())
-    update.edit(mart, remove=groups, add=marts.daily_review_metrics(reviews.join(groups, grain, "left_semi")))
+        silver = update.edit(lakehouse.silver, remove=ids, add=decided.where("change_type = 'upsert'"))
+        restate_marts(update, lakehouse, silver)
 
 
 def _screen_changes(changes: DataFrame, run: Run) -> DataFrame:
@@ -64,15 +52,14 @@ def _screen_changes(changes: DataFrame, run: Run) -> DataFrame:
 
 
 def _quarantine(update: Update, table: Table, refused: DataFrame) -> None:
+    refused = refused.dropDuplicates(["change_id"])
     if table.exists():
-        refused = refused.join(table.read().select("change_id"), "change_id", "left_anti")
-    update.edit(table, add=refused.dropDuplicates(["change_id"]))
+        refused = not_matching(refused, table.read().select("change_id"))
+    update.edit(table, add=refused)
 
 
-def _without_superseded(latest: DataFrame, applied: Table) -> DataFrame:
-    if not applied.exists():
-        return latest
-    known = applied.read().selectExpr("review_id AS applied_id", "struct(changed_at, change_id) AS applied")
+def _without_superseded(latest: DataFrame, applied: DataFrame) -> DataFrame:
+    known = applied.selectExpr("review_id AS applied_id", "struct(changed_at, change_id) AS applied")
     is_older = F.expr("review_id = applied_id AND struct(changed_at, change_id) < applied")
     return latest.join(known, is_older, "left_anti")
 

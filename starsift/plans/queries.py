@@ -91,6 +91,12 @@ def daily_mart_preview(spark: SparkSession, folder: str) -> DataFrame:
     return inspection.preview(mart, marts.DAILY_GRAIN)
 
 
+def quarantine_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Five stored examples of each rejection reason, with the raw values that led to it."""
+    columns = ("review_id", "review_time", "overall", "helpful_votes", "user_id", "product_id")
+    return inspection.examples(_with_silver(Snapshot(spark, folder)).quarantine, "rejection_reason", columns)
+
+
 def reviewer_erasure(spark: SparkSession, folder: str) -> DataFrame:
     """Erase the reviewers who asked for it from all stored layers, and list what remains in silver."""
     snapshot = Snapshot(spark, folder)
@@ -121,6 +127,15 @@ def daily_mart_incremental_update(spark: SparkSession, folder: str) -> DataFrame
     return mart.read().join(before, list(marts.DAILY_GRAIN), "left").fillna({"previous_reviews": 0})
 
 
+def gold_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The control totals of all six stored marts after a merge has restated their affected groups."""
+    snapshot = Snapshot(spark, folder)
+    lakehouse = _with_silver(snapshot, MONTHLY)
+    publish_gold(lakehouse)
+    merge_changes(snapshot.table("review_changes"), lakehouse, MERGE_RUN, snapshot.lexicon)
+    return inspection.mart_totals(lakehouse)
+
+
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Repair the dates of quarantined reviews, release those that pass, and list every outcome."""
     snapshot = Snapshot(spark, folder)

@@ -10,9 +10,11 @@ from starsift.concurrency import side_by_side
 from starsift.functions.times import epoch_date, last_second_of
 from starsift.operators.conform import clean_attributes
 from starsift.operators.curation import curated, enrich_eligible, is_surplus, rejected
+from starsift.operators.joins import concerning, not_matching
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.lineage import Run
 from starsift.operators.rules import first_violation, review_rules
+from starsift.plans.restate import restate_marts
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.scratch import checkpoint
 
@@ -32,7 +34,8 @@ def repair_dates(rows: DataFrame, today: date) -> DataFrame:
 def replay_quarantine(lakehouse: Lakehouse, run: Run, lexicon: Lexicon) -> DataFrame:
     """Repair and retest the rejected kept copies, and move those that now pass from quarantine to silver.
 
-    The others stay under their current reason. Returns each tested review's old and new reason.
+    The others stay under their current reason, and stored marts are restated. Returns each tested review's
+    old and new reason.
     """
     with lakehouse.journal.update() as update:
         held_back = lakehouse.quarantine.read().where(~is_surplus())
@@ -52,12 +55,12 @@ def replay_quarantine(lakehouse: Lakehouse, run: Run, lexicon: Lexicon) -> DataF
             lakehouse.spark, partial(checkpoint, outcomes), partial(update.stage, changed)
         )
         leaving = changed.selectExpr("review_id", "old_reason AS rejection_reason")
-        update.edit(lakehouse.silver, add=_not_yet_in(lakehouse.silver.read(), curated(changed)))
         update.edit(lakehouse.quarantine, remove=leaving, add=rejected(changed))
+        silver = update.edit(lakehouse.silver, add=_not_yet_in(lakehouse.silver.read(), curated(changed)))
+        restate_marts(update, lakehouse, silver)
     return report
 
 
 def _not_yet_in(silver: DataFrame, released: DataFrame) -> DataFrame:
     """A merge may have put a corrected version into silver since the rejection; that version stays."""
-    present = silver.select("review_id").join(released, "review_id", "left_semi")
-    return released.join(present, "review_id", "left_anti")
+    return not_matching(released, concerning(silver.select("review_id"), released, "review_id"))

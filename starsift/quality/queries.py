@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.dedupe import keep_latest
+from starsift.quality import consistency
 from starsift.quality.expectations import evaluate_expectations
 from starsift.quality.fields import required_fields_report, schema_drift
 from starsift.quality.profiles import audit_sample, file_scorecard, profile_text_columns
@@ -40,3 +41,24 @@ def source_file_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def quality_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable sample of accepted and rejected reviews from every category."""
     return audit_sample(keep_latest(Snapshot(spark, folder).screened()))
+
+
+def reposted_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated reviews that only repeat their author's earlier review of the same product."""
+    return consistency.reposts(Snapshot(spark, folder).curated())
+
+
+def date_epoch_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated reviews whose epoch field contradicts their written date."""
+    return consistency.date_conflicts(Snapshot(spark, folder).curated())
+
+
+def unlisted_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewed products that the catalogue does not know."""
+    snapshot = Snapshot(spark, folder)
+    return consistency.unlisted_products(snapshot.curated(), snapshot.table("product_listings"))
+
+
+def rating_distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's monthly spread of stars, compared with the year before."""
+    return consistency.rating_drift(Snapshot(spark, folder).curated())

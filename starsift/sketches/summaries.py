@@ -65,10 +65,13 @@ def frequent_phrases(
     sketches = occurrences.groupBy(F.spark_partition_id() % _MERGE_FAN_IN).agg(
         F.expr(f"approx_top_k_accumulate(phrase, {tracked}) AS sketch"), F.count("*").alias("phrases")
     )
-    return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(phrases) AS total_phrases")
-        .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (phrase, approx_count)", "total_phrases"
-        )
-        .where(F.col("approx_count") * min_share.denominator >= F.col("total_phrases") * min_share.numerator)
+    # Grouped, because Spark cannot combine an empty set of sketches.
+    combined = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("phrases").alias("total_phrases")
+    )
+    estimates = combined.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (phrase, approx_count)", "total_phrases"
+    )
+    return estimates.where(
+        F.col("approx_count") * min_share.denominator >= F.col("total_phrases") * min_share.numerator
     )

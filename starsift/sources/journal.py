@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.concurrency import side_by_side
+from starsift.operators.joins import matching, not_matching
 from starsift.sources import files
 from starsift.sources.scratch import Staging
 from starsift.sources.tables import Table
@@ -47,12 +48,19 @@ class Edit:
     an absent table is created from them. The frames can be used until the update is published.
     """
 
-    def __init__(self, table: Table, remove: DataFrame | None, add: DataFrame | None):
-        self.table, self._is_new = table.as_stored(), not table.exists()
+    def __init__(self, staging: Staging, table: Table, remove: DataFrame | None, add: DataFrame | None):
+        if table.is_streamed():
+            raise ValueError(f"{table.path} belongs to a stream, whose log would not follow an edit")
+        self.table, self._is_new, self._staging = table.as_stored(), not table.exists(), staging
         self._stored = add.limit(0) if self._is_new else table.read()
         self._remove = remove
         self._add = self._stored.limit(0) if add is None else add.to(self._stored.schema)
 
+    @property
+    def changes_table(self) -> bool:
+        """Whether there is anything to publish."""
+        return self._is_new or bool(self._affected)
+
     @property
     def removed_rows(self) -> int:
         """How many rows leave the table."""
@@ -62,26 +70,33 @@ class Edit:
         """The rows that leave the table."""
         return self._leaving(self._stored_in(affected=True))
 
+    def added(self) -> DataFrame:
+        """The rows that enter the table."""
+        return self._add
+
     def rewritten(self) -> DataFrame:
         """The new content of the affected partitions."""
-        staying = self._stored_in(affected=True)
-        if self._remove is not None:
-            staying = staying.join(self._remove, self._remove.columns, "left_anti")
-        return self._add.unionByName(staying)
+        return self.table.spark.read.schema(self._stored.schema).parquet(self._staged_path)
 
     def untouched(self) -> DataFrame:
         """The rows of all other partitions."""
         return self._stored_in(affected=False)
 
-    def prepare(self, staging: Staging) -> Replacement | None:
+    def prepare(self) -> Replacement | None:
         """Stage the new content; None if the table stays as it is."""
-        if self._is_new:
-            rows, emptied = self._add, []
-        elif self._affected:
-            rows, emptied = self.rewritten(), [part.key for part in self._affected if not part.remaining]
-        else:
+        if not self.changes_table:
             return None
-        return Replacement(staging.write(rows), self.table.path, list(self.table.partition_by), emptied)
+        emptied = [] if self._is_new else [part.key for part in self._affected if not part.remaining]
+        return Replacement(self._staged_path, self.table.path, list(self.table.partition_by), emptied)
+
+    @cached_property
+    def _staged_path(self) -> str:
+        if self._is_new:
+            return self._staging.write(self._add)
+        staying = self._stored_in(affected=True)
+        if self._remove is not None:
+            staying = not_matching(staying, self._remove)
+        return self._staging.write(self._add.unionByName(staying))
 
     @cached_property
     def _affected(self) -> list[Row]:
@@ -104,7 +119,7 @@ class Edit:
         return self._stored.where(is_affected if affected else ~is_affected)
 
     def _leaving(self, rows: DataFrame) -> DataFrame:
-        return rows.limit(0) if self._remove is None else rows.join(self._remove, self._remove.columns, "left_semi")
+        return rows.limit(0) if self._remove is None else matching(rows, self._remove)
 
 
 class Update:
@@ -120,8 +135,9 @@ class Update:
 
     def edit(self, table: Table, remove: DataFrame | None = None, add: DataFrame | None = None) -> Edit:
         """Make an :class:`Edit` part of this update."""
-        self.edits.append(Edit(table, remove, add))
-        return self.edits[-1]
+        edit = Edit(self._staging, table, remove, add)
+        self.edits.append(edit)
+        return edit
 
 
 @dataclass(frozen=True)
@@ -151,7 +167,7 @@ class Journal:
         update = Update(staging)
         try:
             yield update
-            prepared = side_by_side(self.spark, *(partial(edit.prepare, staging) for edit in update.edits))
+            prepared = side_by_side(self.spark, *(edit.prepare for edit in update.edits))
         except Exception:
             staging.discard()
             raise

@@ -1,6 +1,10 @@
 -- The non-blank "review_lines" as records, and every top-level field of those that are JSON objects.
+-- DuckDB takes NaN, Infinity and trailing commas for JSON, so those are looked for outside of strings.
 json_lines AS (
-    SELECT *, CASE WHEN json_valid(line_text) AND regexp_matches(line_text, '^\s*\{') THEN line_text::JSON END AS doc
+    SELECT *, CASE WHEN json_valid(line_text) AND regexp_matches(line_text, '^\s*\{')
+                        AND NOT regexp_matches(regexp_replace(line_text, '"([^"\\]|\\.)*"', '""', 'g'),
+                                               '(?i)nan|inf|,\s*[\]}]')
+                   THEN line_text::JSON END AS doc
     FROM review_lines WHERE trim(line_text, ' ') != ''
 ),
 line_fields AS (

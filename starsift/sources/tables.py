@@ -36,6 +36,10 @@ class Table:
         """Whether a table, even an empty one, is stored here."""
         return files.any_child(self.spark, self.path) is not None
 
+    def is_streamed(self) -> bool:
+        """Whether a streaming file sink writes this table and keeps a log of its files."""
+        return files.exists(self.spark, f"{self.path}/_spark_metadata")
+
     def read(self) -> DataFrame:
         """The rows stored now."""
         return self.spark.read.parquet(self.path)

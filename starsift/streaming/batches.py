@@ -46,11 +46,6 @@ def latest_versions(logged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return top_per_group(logged, keys, [F.desc("batch")], 1, "_rank").drop("_rank", "batch")
 
 
-def concerning(logged: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
-    """The logged rows whose key occurs in ``rows``. Apply it first, so that only those are shuffled."""
-    return logged.join(rows.select(*keys).distinct(), list(keys), "left_semi")
-
-
 def batchwise(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str) -> DataStreamWriter:
     """A writer that hands each batch to ``handle`` and saves its progress under ``folder``."""
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/progress")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.operators.conform import canonicalize
-from starsift.operators.joins import union_all
+from starsift.operators.joins import concerning, union_all
 from starsift.operators.ordering import max_before, with_running
-from starsift.streaming.batches import BatchLog, batchwise, concerning, latest_versions
+from starsift.streaming.batches import BatchLog, batchwise, latest_versions
 
 LOOK_BACK = timedelta(hours=720)
 

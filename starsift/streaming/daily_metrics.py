@@ -9,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from starsift.functions.numbers import MILLION, millionths, rounded_ratio
 from starsift.operators.curation import screen
 from starsift.operators.dedupe import RANKING_COLUMNS, keep_latest, outranks
+from starsift.operators.joins import concerning
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.marts import DAILY_GRAIN
 from starsift.sources.scratch import checkpoint
 from starsift.sources.tables import Table
-from starsift.streaming.batches import BatchLog, batchwise, concerning, latest_versions
+from starsift.streaming.batches import BatchLog, batchwise, latest_versions
 
 _COPY = (
     "struct<review_date date, helpful_votes int, star_rating int, review_title string, product_title string,"

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starsift.operators.joins import lookup, union_all
+from starsift.operators.joins import concerning, lookup
 from starsift.sources.scratch import checkpoint
-from starsift.streaming.batches import BatchLog, batchwise, concerning, latest_versions
+from starsift.streaming.batches import BatchLog, batchwise, latest_versions
 
 SESSION_GAP = timedelta(minutes=30)
 
