@@ -60,7 +60,7 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge a Parquet change feed into the stored layers."""
-    run = Run(options.input_path, options.run_id)
+    run = Run(options.input_path, options.run_id, batch_no=options.batch_no)
     merge_changes(spark.read.parquet(run.source), _lakehouse(spark, options), run, _lexicon(spark, options))
 
 
@@ -119,7 +119,7 @@ def _parser() -> ArgumentParser:
     full.add_argument("--category", default=DEFAULT_CATEGORY, help="given to every record")
     full.add_argument("--keep-unknown", action="store_true", help="keep other JSON fields in extra_fields")
     add("load", _load, source, layers, scoring).add_argument("--batch-no", type=int, required=True)
-    add("merge", _merge, source, layers, scoring)
+    add("merge", _merge, source, layers, scoring).add_argument("--batch-no", type=int, default=0)
     add("replay", _replay, layers, scoring, output)
     add("erase", _erase, source, layers)
     add("publish", _publish, layers)

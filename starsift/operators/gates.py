@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import union_all
-from starsift.operators.rules import CRITICAL_COLUMNS, DUPLICATE
+from starsift.operators.rules import CRITICAL_COLUMNS, DUPLICATE, not_null_rule, violating
 
 
 class GateError(ValueError):
@@ -37,10 +37,14 @@ def null_report(tables: Mapping[str, DataFrame], columns: Sequence[str] = CRITIC
 
 
 def require_no_nulls(tables: Mapping[str, DataFrame], columns: Sequence[str] = CRITICAL_COLUMNS) -> None:
-    """Raise, with the counts, if any of the tables has a null in one of the columns."""
+    """Raise, with the counts, if any of the tables has a null in one of the columns.
+
+    Only offending rows are asked for, so Parquet's statistics clear a sound table without reading it.
+    """
+    offending = {name: violating(rows, not_null_rule(rows.columns, columns)) for name, rows in tables.items()}
     failures = [
         f"{row.table_name}.{row.column_name} ({row.null_count})"
-        for row in null_report(tables, columns).collect()
+        for row in null_report(offending, columns).collect()
         if not row.passed
     ]
     if failures:

@@ -5,20 +5,11 @@ from pyspark.sql import functions as F
 
 from starsift.operators import gates, marts, rules
 from starsift.operators.conform import canonicalize, clean
-from starsift.operators.curation import (
-    classify,
-    enrich,
-    keep_curated,
-    list_violations,
-    rejected,
-    rejection_counts,
-    screen,
-)
-from starsift.operators.dedupe import RANKING_COLUMNS, duplicate_ids, mark_kept
+from starsift.operators.curation import classify, enrich, keep_curated, list_violations, rejected, rejection_counts
+from starsift.operators.dedupe import duplicate_ids, mark_kept
 from starsift.operators.lineage import stamp
 from starsift.operators.themes import apply_taxonomy, tag_theme
 from starsift.snapshot import RUN, TODAY, Snapshot
-from starsift.sources.scratch import checkpoint
 from starsift.sources.tables import spread
 
 
@@ -132,9 +123,7 @@ def row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def zero_null_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls per critical column among all records before validation, in silver and in the fact table."""
     snapshot = Snapshot(spark, folder)
-    scored = stamp(enrich(screen(spread(snapshot.raw), TODAY), snapshot.lexicon), RUN)
-    needed = dict.fromkeys([*marts.FACT_COLUMNS, *RANKING_COLUMNS, "rejection_reason"])
-    candidates = checkpoint(scored.select(*needed))
+    candidates = stamp(enrich(snapshot.screened(), snapshot.lexicon), RUN)
     silver = keep_curated(candidates)
     return gates.null_report(
         {"candidates": candidates, "silver": silver, "fact_reviews": marts.fact_reviews(silver)}

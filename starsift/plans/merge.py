@@ -24,7 +24,8 @@ def merge_changes(changes: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: L
     A change is a raw record with ``change_id``, ``change_type`` and ``changed_at``. Invalid upserts and
     unknown change types go to ``lakehouse.rejected_changes``. The deciding changes are noted in
     ``lakehouse.applied_changes`` with their ``row_state``, so that an older change which arrives in a later
-    merge cannot undo them. All tables change together, and merging a feed twice is harmless.
+    merge cannot undo them. A new ``run.batch_no`` spares both tables' earlier rows from being rewritten.
+    All tables change together, and merging a feed twice is harmless.
     """
     require_columns(changes, CHANGE_COLUMNS)
     with lakehouse.journal.update() as update:
@@ -38,9 +39,10 @@ def merge_changes(changes: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: L
         holders = concerning(lakehouse.silver.read(), counting, "review_id")
         decided = update.stage(enrich(_with_row_state(latest, holders, run), lexicon))
 
-        ids = decided.select("review_id")
-        update.edit(lakehouse.applied_changes, ids, decided.select("review_id", *CHANGE_COLUMNS, "row_state"))
-        silver = update.edit(lakehouse.silver, remove=ids, add=decided.where("change_type = 'upsert'"))
+        noted = decided.select("review_id", *CHANGE_COLUMNS, "row_state", "batch_no")
+        update.edit(lakehouse.applied_changes, remove=noted.select("review_id", "batch_no"), add=noted)
+        upserts = decided.where("change_type = 'upsert'")
+        silver = update.edit(lakehouse.silver, remove=decided.select("review_id"), add=upserts)
         restate_marts(update, lakehouse, silver)
 
 
@@ -48,7 +50,7 @@ def _screen_changes(changes: DataFrame, run: Run) -> DataFrame:
     kind = F.col("change_type")
     reason = F.when(kind == "upsert", F.col("rejection_reason")).when(kind == "delete", None)
     screened = screen(changes, run.today).withColumn("rejection_reason", reason.otherwise(UNKNOWN_CHANGE))
-    return stamp(screened, run)
+    return stamp(screened, run).withColumn("batch_no", F.lit(run.batch_no))
 
 
 def _quarantine(update: Update, table: Table, refused: DataFrame) -> None:
@@ -68,9 +70,5 @@ def _with_row_state(latest: DataFrame, silver: DataFrame, run: Run) -> DataFrame
     stored = silver.select("review_id", "first_batch", F.lit(True).alias("was_stored"))
     state = F.when(F.col("change_type") == "delete", "deleted").when(F.col("was_stored"), "updated")
     return latest.join(stored, "review_id", "left").withColumns(
-        {
-            "row_state": state.otherwise("inserted"),
-            "batch_no": F.lit(run.batch_no),
-            "first_batch": F.coalesce("first_batch", F.lit(run.batch_no)),
-        }
+        {"row_state": state.otherwise("inserted"), "first_batch": F.coalesce("first_batch", "batch_no")}
     )

@@ -135,7 +135,6 @@ def publish_gold(lakehouse: Lakehouse) -> None:
 
 
 def _require_fields_in_feed(bronze: DataFrame, input_path: str) -> None:
-    """The declared schema hides an absent field behind nulls, so a column without values is traced back."""
-    records, *filled = bronze.agg(F.count("*"), *map(F.count, REQUIRED_COLUMNS)).first()
-    if records and not all(filled):
+    """The declared schema hides an absent field behind nulls, so without one complete record the lines are checked."""
+    if bronze.dropna(subset=REQUIRED_COLUMNS).isEmpty() and not bronze.isEmpty():
         require_feed_fields(read_lines(bronze.sparkSession, input_path))

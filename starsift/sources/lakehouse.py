@@ -11,10 +11,11 @@ from starsift.sources.tables import Table
 
 @dataclass(frozen=True)
 class Layout:
-    """The partition columns that new silver and quarantine tables get."""
+    """The partition columns that the large tables get when they are written anew."""
 
     silver: tuple[str, ...] = ()
     quarantine: tuple[str, ...] = ()
+    fact: tuple[str, ...] = ()
 
 
 # Cheapest to write; for layers that are always refreshed as a whole.
@@ -71,17 +72,17 @@ class Lakehouse:
 
     def mart(self, name: str) -> Table:
         """One table of the gold layer."""
-        return Table(self.spark, f"{self.gold_path}/{name}")
+        return Table(self.spark, f"{self.gold_path}/{name}", self.layout.fact if name == "fact_reviews" else ())
 
     @property
     def applied_changes(self) -> Table:
-        """The latest change merged for each review, deletions included."""
-        return Table(self.spark, _next_to(self.silver_path, "applied_changes"))
+        """For each merged batch, the change that decided each review, deletions included."""
+        return Table(self.spark, _next_to(self.silver_path, "applied_changes"), ("batch_no",))
 
     @property
     def rejected_changes(self) -> Table:
         """Changes that could not be merged, with the reason."""
-        return Table(self.spark, _next_to(self.quarantine_path, "changes"))
+        return Table(self.spark, _next_to(self.quarantine_path, "changes"), ("batch_no",))
 
     @property
     def journal(self) -> Journal:

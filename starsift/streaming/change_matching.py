@@ -13,7 +13,8 @@ from starsift.streaming.batches import BatchLog, batchwise, latest_versions
 
 LOOK_BACK = timedelta(hours=720)
 
-_EVENTS = "review_id string, at timestamp, change_id bigint, change_type string"
+# Times are stored as epoch microseconds, by which Parquet can skip the files of old batches.
+_EVENTS = "review_id string, at bigint, change_id bigint, change_type string"
 _MATCHES = (
     "change_id bigint, change_type string, review_id string, matched_received_at timestamp,"
     " delay_seconds bigint"
@@ -35,34 +36,35 @@ class ChangeMatcher:
 
     def writer(self, deliveries: DataFrame, changes: DataFrame) -> DataStreamWriter:
         """One job over both streams, ready to be given a trigger and started."""
-        events = [
-            canonicalize(deliveries).selectExpr("review_id", "received_at AS at"),
-            canonicalize(changes).selectExpr("review_id", "changed_at AS at", "change_id", "change_type"),
-        ]
-        return batchwise(union_all(events), self._add_batch, self._folder)
+        delivered = canonicalize(deliveries).selectExpr("review_id", "unix_micros(received_at) AS at")
+        changed = canonicalize(changes).selectExpr(
+            "review_id", "unix_micros(changed_at) AS at", "change_id", "change_type"
+        )
+        return batchwise(union_all([delivered, changed]), self._add_batch, self._folder)
 
     def matches(self) -> DataFrame:
         """Every change so far; the match and the delay are null for one without a recent original."""
         return latest_versions(self._matches.read(), ["change_id"])
 
     def _add_batch(self, events: DataFrame, batch: int) -> None:
-        added = self._events.write(events.distinct(), batch)
-        micros = F.unix_micros("at")
-        first, last = added.agg(F.min(micros), F.max(micros)).first()
+        added, at = self._events.write(events, batch), F.col("at")
+        first, last = added.agg(F.min(at), F.max(at)).first()
         if first is None:
             return
-        nearby = self._events.read(batch + 1).where(micros.between(first - self._look_back, last + self._look_back))
+        nearby = self._events.read(batch + 1).where(at.between(first - self._look_back, last + self._look_back))
+        may_be_affected = F.isnotnull("change_id") & (at >= first)
+        affected = concerning(nearby.where(may_be_affected), added, "review_id")
+        timeline = concerning(nearby, affected, "review_id").drop("batch").distinct()
 
         # A delivery has no change id, and nulls sort first, so it precedes a change made at the same time.
-        delivery = max_before(F.when(F.isnull("change_id"), F.col("at")))
-        timeline = concerning(nearby, added, "review_id").drop("batch").distinct()
+        delivery = max_before(F.when(F.isnull("change_id"), at))
         timeline = with_running(timeline, ["review_id"], ["at", "change_id"], delivered_at=delivery)
 
-        delay = micros - F.unix_micros("delivered_at")
+        delay = at - F.col("delivered_at")
         is_recent = delay <= self._look_back
-        matched = timeline.where(F.isnotnull("change_id") & (micros >= first)).withColumns(
+        matched = timeline.where(may_be_affected).withColumns(
             {
-                "matched_received_at": F.when(is_recent, F.col("delivered_at")),
+                "matched_received_at": F.when(is_recent, F.timestamp_micros("delivered_at")),
                 "delay_seconds": F.when(is_recent, F.floor(delay / 1_000_000)),
             }
         )

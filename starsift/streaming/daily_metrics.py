@@ -13,7 +13,7 @@ from starsift.operators.joins import concerning
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.marts import DAILY_GRAIN
 from starsift.sources.scratch import checkpoint
-from starsift.sources.tables import Table
+from starsift.sources.tables import Table, spread
 from starsift.streaming.batches import BatchLog, batchwise, latest_versions
 
 _COPY = (
@@ -36,7 +36,7 @@ class LiveDailyMetrics:
         self._mart, self._folder, self._lexicon, self._today = mart, folder, lexicon, today
         self._winners = BatchLog(mart.spark, f"{folder}/winners", f"review_id string, copy {_COPY}, loser {_COPY}")
         sums = ", ".join(f"{name} bigint" for name in _SUMS)
-        self._changes = BatchLog(mart.spark, f"{folder}/changes", f"review_date date, category string, {sums}")
+        self._totals = BatchLog(mart.spark, f"{folder}/totals", f"review_date date, category string, {sums}")
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """The job, ready to be given a trigger and started."""
@@ -51,16 +51,19 @@ class LiveDailyMetrics:
         winners = self._winners.write(contests.where(wins), batch)
 
         signed = winners.selectExpr("stack(2, 1L, copy, -1L, loser) AS (sign, copy)").select("sign", "copy.*")
-        sums = [F.expr(f"sum(sign * {value}) AS {name}") for name, value in _SUMS.items()]
-        self._changes.write(signed.where("is_valid").groupBy(*DAILY_GRAIN).agg(*sums), batch)
-        self._mart.overwrite(self._totals())
+        changes = signed.where("is_valid").selectExpr(
+            *DAILY_GRAIN, *(f"sign * {value} AS {name}" for name, value in _SUMS.items())
+        )
+        before = self._totals.read(batch).where(F.col("batch") == batch - 1).drop("batch")
+        totals = changes.unionByName(before).groupBy(*DAILY_GRAIN).agg(*(F.sum(name).alias(name) for name in _SUMS))
+        self._mart.overwrite(_as_mart(self._totals.write(totals.where("reviews > 0"), batch)))
 
     def metrics(self) -> DataFrame:
         """The stored mart; empty before the first batch."""
-        return self._mart.read() if self._mart.exists() else self._totals()
+        return self._mart.read() if self._mart.exists() else _as_mart(self._totals.read())
 
     def _best_copies(self, records: DataFrame) -> DataFrame:
-        scored = self._lexicon.score(screen(records, self._today))
+        scored = self._lexicon.score(screen(spread(records), self._today))
         copy = F.struct(
             *RANKING_COLUMNS,
             millionths(F.col("sentiment_score")).alias("sentiment"),
@@ -68,12 +71,13 @@ class LiveDailyMetrics:
         )
         return keep_latest(scored).select("review_id", copy.alias("copy"))
 
-    def _totals(self) -> DataFrame:
-        reviews = F.sum("reviews")
-        groups = self._changes.read().groupBy(*DAILY_GRAIN)
-        return groups.agg(
-            reviews.alias("total_reviews"),
-            rounded_ratio(F.sum("stars"), reviews).alias("avg_rating"),
-            rounded_ratio(F.sum("sentiment"), reviews * MILLION).alias("avg_sentiment_score"),
-            F.sum("votes").alias("total_helpful_votes"),
-        ).where("total_reviews > 0")
+
+def _as_mart(totals: DataFrame) -> DataFrame:
+    reviews = F.col("reviews")
+    return totals.select(
+        *DAILY_GRAIN,
+        reviews.alias("total_reviews"),
+        rounded_ratio(F.col("stars"), reviews).alias("avg_rating"),
+        rounded_ratio(F.col("sentiment"), reviews * MILLION).alias("avg_sentiment_score"),
+        F.col("votes").alias("total_helpful_votes"),
+    )

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from starsift.operators.conform import REQUIRED_COLUMNS
 from starsift.operators.curation import curated, rejected
 from starsift.plans.refresh import judge
 from starsift.snapshot import RUN, TODAY, Snapshot
@@ -58,7 +59,7 @@ def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's rejection rate and alerts over sliding 24-hour windows."""
     snapshot = Snapshot(spark, folder)
     job = QualityMonitor(spark, snapshot.new_folder("quality-monitor"), TODAY)
-    replay(job.writer, _as_received(snapshot))
+    replay(job.writer, _as_received(snapshot, *REQUIRED_COLUMNS, "helpful", "received_at"))
     return job.windows()
 
 
@@ -66,7 +67,7 @@ def stream_low_rating_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every streak of three or more low ratings that a product received."""
     snapshot = Snapshot(spark, folder)
     job = LowRatingAlerts(spark, snapshot.new_folder("low-ratings"), TODAY)
-    replay(job.writer, _as_received(snapshot))
+    replay(job.writer, _as_received(snapshot, *REQUIRED_COLUMNS, "helpful", "received_at"))
     return job.alerts()
 
 
@@ -82,8 +83,8 @@ def stream_change_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Each edit or delete with the latest delivery of its review in the 30 days before."""
     snapshot = Snapshot(spark, folder)
     job = ChangeMatcher(spark, snapshot.new_folder("change-matching"))
-    changes = snapshot.table("review_changes")
-    replay(job.writer, _as_received(snapshot), (changes, waves_by_time(changes, "changed_at")))
+    deliveries, changes = _as_received(snapshot, *REQUIRED_COLUMNS, "received_at"), snapshot.table("review_changes")
+    replay(job.writer, deliveries, (changes, waves_by_time(changes, "changed_at")))
     return job.matches()
 
 

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starsift.operators.joins import concerning, lookup
+from starsift.operators.joins import lookup
 from starsift.sources.scratch import checkpoint
 from starsift.streaming.batches import BatchLog, batchwise, latest_versions
 
 SESSION_GAP = timedelta(minutes=30)
 
-_ACTIVITY = "user_id string, slot bigint, asin string, first_at timestamp, last_at timestamp, records bigint"
-_SESSIONS = "user_id string, session_start timestamp, session_end timestamp, records bigint, products bigint"
+# Times are stored as epoch microseconds, by which Parquet can skip the files of old batches.
+_ACTIVITY = "user_id string, slot bigint, asin string, first_at bigint, last_at bigint, records bigint"
+_SESSIONS = "user_id string, session_start bigint, session_end bigint, records bigint, products bigint"
 _SESSION_KEY = ["user_id", "session_start"]
 
 
@@ -22,7 +23,8 @@ class ReviewerSessions:
 
     Time is cut into slots as long as the gap, so a reviewer's records in one slot always share a session.
     Records are added up per slot first, and the calendar then bounds what one reviewer brings to a task.
-    A batch rebuilds a reviewer's sessions only from the first one that its records can touch.
+    A batch rebuilds a reviewer's sessions only from the first one that its records can touch, and reads
+    earlier state only as far back as its oldest record.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
@@ -32,38 +34,48 @@ class ReviewerSessions:
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """The job, ready to be given a trigger and started."""
-        known = records.where("reviewer_id != ''").selectExpr("reviewer_id AS user_id", "asin", "received_at")
-        return batchwise(known, self._add_batch, self._folder)
+        known = records.where("reviewer_id != ''")
+        posts = known.selectExpr("reviewer_id AS user_id", "asin", "unix_micros(received_at) AS at")
+        return batchwise(posts, self._add_batch, self._folder)
 
     def sessions(self) -> DataFrame:
         """Every session so far, with its records and distinct products."""
-        return _current(self._sessions.read())
-
-    def _add_batch(self, records: DataFrame, batch: int) -> None:
-        micros = "unix_micros(received_at)"
-        slot = F.expr(f"{micros} - pmod({micros}, {self._gap}) AS slot")
-        added = records.groupBy("user_id", slot, "asin").agg(
-            F.min("received_at").alias("first_at"),
-            F.max("received_at").alias("last_at"),
-            F.count("*").alias("records"),
+        times = {name: F.timestamp_micros(name) for name in ("session_start", "session_end")}
+        return _current(self._sessions.read()).withColumns(times)
+
+    def _add_batch(self, posts: DataFrame, batch: int) -> None:
+        slots = posts.groupBy("user_id", F.expr(f"at - pmod(at, {self._gap}) AS slot"), "asin").agg(
+            F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count("*").alias("records")
         )
-        added = self._activity.write(added, batch)
+        added = self._activity.write(slots, batch)
+        (oldest_record,) = added.agg(F.min("first_at")).first()
+        if oldest_record is None:
+            return
+        outdated = checkpoint(self._outdated_sessions(added, oldest_record, batch))
+        rebuilt = self._sessionize(added.unionByName(self._activity_of(outdated, batch)))
+        # An outdated session that is not rebuilt under the same start is withdrawn by a row without figures.
+        self._sessions.write(rebuilt.join(outdated, _SESSION_KEY, "full"), batch)
 
+    def _outdated_sessions(self, added: DataFrame, oldest_record: int, batch: int) -> DataFrame:
+        """Sessions only ever grow, so leaving out versions that ended long ago never hides a later one."""
+        end = F.col("session_end")
+        recent = self._sessions.read(batch).where(end.isNull() | (end >= oldest_record - self._gap))
         earliest = added.groupBy("user_id").agg(F.min("first_at").alias("since"))
-        stored = lookup(_current(concerning(self._sessions.read(batch), added, "user_id")), earliest, ["user_id"])
-        outdated = checkpoint(stored.where(F.unix_micros("since") - F.unix_micros("session_end") <= self._gap))
-        horizons = earliest.union(outdated.select(*_SESSION_KEY)).groupBy("user_id").agg(F.min("since").alias("since"))
-        activity = lookup(self._activity.read(batch + 1), horizons, ["user_id"], "inner")
-        rebuilt = self._sessionize(activity.where("first_at >= since"))
-        # An outdated session that is not rebuilt under the same start is withdrawn by a row without figures.
-        self._sessions.write(rebuilt.join(outdated.select(*_SESSION_KEY), _SESSION_KEY, "full"), batch)
+        candidates = _current(lookup(recent, earliest, ["user_id"], "inner"))
+        return candidates.where(end >= F.col("since") - self._gap).select(*_SESSION_KEY)
+
+    def _activity_of(self, outdated: DataFrame, batch: int) -> DataFrame:
+        (oldest_start,) = outdated.agg(F.min("session_start")).first()
+        recent = self._activity.read(batch).where(F.col("first_at") >= F.lit(oldest_start))
+        horizons = outdated.groupBy("user_id").agg(F.min("session_start").alias("since"))
+        return lookup(recent, horizons, ["user_id"], "inner").where("first_at >= since").drop("since", "batch")
 
     def _sessionize(self, activity: DataFrame) -> DataFrame:
         slots = activity.groupBy("user_id", "slot").agg(
             F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
         )
         in_order = Window.partitionBy("user_id").orderBy("slot")
-        pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
+        pause = F.col("first_at") - F.lag("last_at").over(in_order)
         starts = slots.withColumn("opening", F.when(pause <= self._gap, None).otherwise(F.col("first_at")))
         starts = starts.select("user_id", "slot", F.max("opening").over(in_order).alias("session_start"))
         return (

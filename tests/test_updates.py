@@ -32,8 +32,8 @@ def change(number, kind, day, **fields):
     return record(**fields) | {"change_id": number, "change_type": kind, "changed_at": utc(2024, 1, day)}
 
 
-def merge(lakehouse, *changes):
-    merge_changes(frame(lakehouse.spark, "review_changes", changes), lakehouse, RUN, LEXICON)
+def merge(lakehouse, *changes, number=0):
+    merge_changes(frame(lakehouse.spark, "review_changes", changes), lakehouse, replace(RUN, batch_no=number), LEXICON)
 
 
 def load(lakehouse, number, records):
@@ -91,14 +91,14 @@ def test_an_old_change_in_a_later_merge_undoes_nothing(spark, lakehouse):
     refused = [change(5, "upsert", 9, overall=0.0), change(6, "patch", 9)]
 
     merge(lakehouse, change(3, "upsert", 5, overall=2.0), change(4, "delete", 5, asin="P2"), *refused, *refused)
-    merge(lakehouse, change(1, "upsert", 4, overall=3.0), change(2, "upsert", 4, asin="P2"), *refused)
+    merge(lakehouse, change(1, "upsert", 4, overall=3.0), change(2, "upsert", 4, asin="P2"), *refused, number=1)
 
     assert values(lakehouse.silver.read(), "product_id", "star_rating") == [("P1", 2)]
     reasons = [(5, "accepted_values_violation"), (6, "unknown_change_type")]
     assert values(lakehouse.rejected_changes.read(), "change_id", "rejection_reason") == reasons
 
 
-@pytest.mark.parametrize("layout", [FLAT, MONTHLY, Layout(silver=("star_rating",))], ids=["flat", "month", "stars"])
+@pytest.mark.parametrize("layout", [FLAT, MONTHLY, Layout(silver=("star_rating",), fact=("review_date",))])
 def test_a_merge_restates_all_marts(spark, lakehouse, awkward, layout):
     snapshot, lakehouse = Snapshot(spark, awkward), replace(lakehouse, layout=layout)
     refresh_from_records(snapshot.raw, lakehouse, RUN, LEXICON)
