@@ -14,8 +14,9 @@ CUBE_DIMENSIONS = ("category", "review_year", "sentiment_label")
 def dashboard_cube(reviews: DataFrame) -> DataFrame:
     """Totals and exact distinct reviewers and products for every subset of the dimensions; null means all.
 
-    Reviews are first reduced to one row per cell and reviewer and one per cell and product. Only those rows
-    are multiplied by the eight subsets, where a cube with two distinct counts would copy each review 24 times.
+    A plain cube with two distinct counts would shuffle each review up to 24 times. Here reviews are reduced to
+    one row per cell and member, a member being a reviewer or a product. Each member's few rows then meet in
+    one task, which works out the subsets without another shuffle.
     """
     dimensions, member = list(CUBE_DIMENSIONS), ["role", "member_id"]
     measures = ("reviews", "star_rating", "helpful_votes")
@@ -26,8 +27,17 @@ def dashboard_cube(reviews: DataFrame) -> DataFrame:
         .groupBy(*dimensions, *member)
         .agg(*sums)
     )
-    subsets = [[*kept, *member] for n in range(len(dimensions) + 1) for kept in combinations(dimensions, n)]
-    rolled_up = members.groupingSets(subsets, *dimensions, *member).agg(*sums)
+    subsets = [kept for size in range(len(dimensions) + 1) for kept in combinations(dimensions, size)]
+    cells = [
+        F.struct(*((F.col(name) if name in kept else F.lit(None)).alias(name) for name in dimensions))
+        for kept in subsets
+    ]
+    rolled_up = (
+        members.repartition(*member)
+        .select(*member, *measures, F.inline(F.array(*cells)))
+        .groupBy(*dimensions, *member)
+        .agg(*sums)
+    )
 
     is_product = F.col("role") == "product_id"
     count, stars, votes = (F.sum(F.when(is_product, F.col(name))) for name in measures)

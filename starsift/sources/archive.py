@@ -1,5 +1,6 @@
 """Restoring delivered files from a table of their lines."""
 
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -28,13 +29,15 @@ def unpack_archive(lines: DataFrame, folder: str) -> None:
             .write.partitionBy("source_file")
             .text(written, compression=codec)
         )
-        for partition in files.children(spark, written):
-            name = unquote(partition.removeprefix("source_file="))
-            if "/" in name or not files.is_visible(name):
-                raise ValueError(f"{name!r} is not a plain file name that Spark would read")
-            for number, piece in enumerate(files.children(spark, f"{written}/{partition}")):
-                target = f"{folder}/piece-{number}/{name}" if number else f"{folder}/{name}"
-                files.move(spark, f"{written}/{partition}/{piece}", target)
+        side_by_side(spark, *(partial(restore, written, name) for name in files.children(spark, written)))
+
+    def restore(written: str, partition: str) -> None:
+        name = unquote(partition.removeprefix("source_file="))
+        if "/" in name or not files.is_visible(name):
+            raise ValueError(f"{name!r} is not a plain file name that Spark would read")
+        for number, piece in enumerate(files.children(spark, f"{written}/{partition}")):
+            target = f"{folder}/piece-{number}/{name}" if number else f"{folder}/{name}"
+            files.move(spark, f"{written}/{partition}/{piece}", target)
 
     try:
         side_by_side(spark, lambda: unpack("gzip"), lambda: unpack("none"))
