@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import crowded_keys
+from starsift.operators.skew import crowded_keys, shuffle_tasks
 
 # The kept copy is the greatest in the first columns, nulls losing, and then the least in the others.
 # The two ids only separate copies whose null parts make different records hash alike.
@@ -65,12 +65,16 @@ def duplicate_ids(reviews: DataFrame) -> DataFrame:
 def _mark_in_heats(reviews: DataFrame) -> DataFrame:
     """Copies first compete with those from the same input partition, and then only the winners meet.
 
-    Input order breaks ties, so a task that is run again sends the same copy to the final.
+    Input order breaks ties, so a task that is run again sends the same copy to the final. Copies compress so
+    well that Spark would merge many heats into one task, which a stated number of tasks prevents.
     """
     entrants = reviews.withColumns({"_heat": F.spark_partition_id(), _ARRIVAL: F.monotonically_increasing_id()})
-    rank = _rank_within(entrants, "review_id", "_heat")
+    heat, tasks = ("review_id", "_heat"), shuffle_tasks(reviews.sparkSession)
+    rank = _rank_within(entrants, *heat)
     return (
-        entrants.withColumn("_heat", F.when(rank > 1, F.col("_heat")))
+        entrants.repartition(tasks, *heat)
+        .withColumn("_heat", F.when(rank > 1, F.col("_heat")))
+        .repartition(tasks, *heat)
         .withColumn("kept", (rank == 1) & F.isnull("_heat"))
         .drop("_heat", _ARRIVAL)
     )
