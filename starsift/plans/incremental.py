@@ -27,7 +27,7 @@ def load_batch(
 
     The batch is judged on its own. Its kept copies then challenge the stored kept copies of the same
     reviews, valid or not, and each loser becomes a surplus copy. Earlier batches are never read again, and
-    only the partitions that a row enters or leaves are rewritten. Stored marts are restated.
+    only the partitions that lose a row are rewritten. Stored marts are restated.
     """
     journal, name = lakehouse.journal, f"{feed}-{run.batch_no}"
     journal.recover()

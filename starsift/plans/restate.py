@@ -1,11 +1,9 @@
 """Keeping stored marts in step with an edit of silver, without publishing them afresh."""
 
-from functools import partial
-
-from starsift.concurrency import side_by_side
 from starsift.operators.joins import matching
 from starsift.operators.marts import GRAINS, MARTS
-from starsift.sources.journal import Edit, Update
+from starsift.sources.edits import Edit
+from starsift.sources.journal import Update
 from starsift.sources.lakehouse import Lakehouse
 
 
@@ -15,20 +13,19 @@ def restate_marts(update: Update, lakehouse: Lakehouse, silver: Edit) -> None:
     A group left without reviews disappears. The marts are published in the same update as silver.
     """
     stored = [name for name in MARTS if lakehouse.mart(name).exists()]
-    if not stored or not silver.changes_table:
+    if not stored:
         return
-    keys = sorted({column for name in stored for column in GRAINS[name]})
-    moving = silver.removed().select(keys).union(silver.added().select(keys))
-    rewritten, moved = side_by_side(lakehouse.spark, silver.rewritten, partial(update.stage, moving.distinct()))
-
-    def restate(name: str) -> None:
-        groups, reviews = moved.select(*GRAINS[name]).distinct(), rewritten
-        if not _lies_in_one_partition(GRAINS[name], silver.table.partition_by):
-            reviews = reviews.unionByName(silver.untouched())
-        restated = update.stage(MARTS[name](matching(reviews, groups)))
-        update.edit(lakehouse.mart(name), remove=groups, add=restated)
-
-    side_by_side(lakehouse.spark, *(partial(restate, name) for name in stored))
+    update.prepare()
+    keys, partition = {column for name in stored for column in GRAINS[name]}, silver.table.partition_key()
+    moving = silver.removed().unionByName(silver.added())
+    moved = update.stage(moving.select(*sorted(keys), partition.alias("partition")).distinct())
+    everywhere = silver.result()
+    nearby = everywhere.where(partition.isin([key for (key,) in moved.select("partition").distinct().collect()]))
+
+    for name in stored:
+        groups = moved.select(*GRAINS[name]).distinct()
+        reviews = nearby if _lies_in_one_partition(GRAINS[name], silver.table.partition_by) else everywhere
+        update.edit(lakehouse.mart(name), remove=groups, add=MARTS[name](matching(reviews, groups)))
 
 
 def _lies_in_one_partition(grain: tuple[str, ...], partition_by: tuple[str, ...]) -> bool:

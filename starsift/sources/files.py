@@ -61,6 +61,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def move_partitions(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of one table into the same partitions of another. A second call finishes a stopped one."""
+    present = set(children(spark, target))
+    for name in children(spark, source):
+        if name not in present:
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+        elif "=" in name:
+            move_partitions(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def parent(spark: SparkSession, path: str) -> str:
+    """The full path of the folder that holds a file or folder."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).getParent().toString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file."""
     system, location = _locate(spark, path)

@@ -1,9 +1,8 @@
-"""Restartable updates of stored tables.
+"""Restartable updates of several stored tables.
 
-A Parquet table cannot be overwritten from a plan that reads it, and a job can stop between two tables.
-An update therefore first stages the new content of every affected partition in the shared scratch folder,
-then notes in the journal what it is about to publish, and only then overwrites. Publishing staged rows
-twice does no harm, so whoever finds an unfinished note simply publishes it again.
+A job can stop between two tables or in the middle of one. An update therefore first prepares all its edits,
+then notes in the journal where their rows are waiting, and only then touches the tables. The note moves on
+from folder to folder with each step, so whoever finds an unfinished one knows which step to repeat.
 
 There is one writer at a time, and readers are not isolated from a publication in progress.
 """
@@ -13,121 +12,27 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import cached_property, partial
+from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starsift.concurrency import side_by_side
-from starsift.operators.joins import matching, not_matching
 from starsift.sources import files
+from starsift.sources.edits import Edit, PreparedEdit
 from starsift.sources.scratch import Staging
 from starsift.sources.tables import Table
 
-
-@dataclass(frozen=True)
-class Replacement:
-    """Staged rows, the table they go to, and the partitions that are left without rows."""
-
-    staged_path: str
-    table_path: str
-    partition_by: list[str]
-    emptied: list[str]
-
-    def publish(self, spark: SparkSession) -> None:
-        """Overwrite the affected partitions."""
-        table = Table(spark, self.table_path, tuple(self.partition_by))
-        table.overwrite_partitions(spark.read.parquet(self.staged_path), self.emptied)
-
-
-class Edit:
-    """Removes the rows that equal a row of ``remove`` in its columns, then adds the rows of ``add``.
-
-    Only partitions that a row leaves or enters are rewritten. Added rows take the stored table's columns;
-    an absent table is created from them. The frames can be used until the update is published.
-    """
-
-    def __init__(self, staging: Staging, table: Table, remove: DataFrame | None, add: DataFrame | None):
-        if table.is_streamed():
-            raise ValueError(f"{table.path} belongs to a stream, whose log would not follow an edit")
-        self.table, self._is_new, self._staging = table.as_stored(), not table.exists(), staging
-        self._stored = add.limit(0) if self._is_new else table.read()
-        self._remove = remove
-        self._add = self._stored.limit(0) if add is None else add.to(self._stored.schema)
-
-    @property
-    def changes_table(self) -> bool:
-        """Whether there is anything to publish."""
-        return self._is_new or bool(self._affected)
-
-    @property
-    def removed_rows(self) -> int:
-        """How many rows leave the table."""
-        return sum(partition.leaving for partition in self._affected)
-
-    def removed(self) -> DataFrame:
-        """The rows that leave the table."""
-        return self._leaving(self._stored_in(affected=True))
-
-    def added(self) -> DataFrame:
-        """The rows that enter the table."""
-        return self._add
-
-    def rewritten(self) -> DataFrame:
-        """The new content of the affected partitions."""
-        return self.table.spark.read.schema(self._stored.schema).parquet(self._staged_path)
-
-    def untouched(self) -> DataFrame:
-        """The rows of all other partitions."""
-        return self._stored_in(affected=False)
-
-    def prepare(self) -> Replacement | None:
-        """Stage the new content; None if the table stays as it is."""
-        if not self.changes_table:
-            return None
-        emptied = [] if self._is_new else [part.key for part in self._affected if not part.remaining]
-        return Replacement(self._staged_path, self.table.path, list(self.table.partition_by), emptied)
-
-    @cached_property
-    def _staged_path(self) -> str:
-        if self._is_new:
-            return self._staging.write(self._add)
-        staying = self._stored_in(affected=True)
-        if self._remove is not None:
-            staying = not_matching(staying, self._remove)
-        return self._staging.write(self._add.unionByName(staying))
-
-    @cached_property
-    def _affected(self) -> list[Row]:
-        """One row of counts for each partition that changes."""
-        key = self.table.partition_key()
-        moves = (
-            self._stored.select(key, F.lit("stored"))
-            .union(self._leaving(self._stored).select(key, F.lit("leaves")))
-            .union(self._add.select(key, F.lit("enters")))
-        )
-        counts = moves.toDF("key", "move").groupBy("key").agg(
-            F.expr("count_if(move != 'stored') AS moving"),
-            F.expr("count_if(move = 'leaves') AS leaving"),
-            F.expr("sum(IF(move = 'leaves', -1, 1)) AS remaining"),
-        )
-        return counts.where("moving > 0").collect()
-
-    def _stored_in(self, affected: bool) -> DataFrame:
-        is_affected = self.table.partition_key().isin([partition.key for partition in self._affected])
-        return self._stored.where(is_affected if affected else ~is_affected)
-
-    def _leaving(self, rows: DataFrame) -> DataFrame:
-        return rows.limit(0) if self._remove is None else matching(rows, self._remove)
+# The folder in which a note waits, the step that it waits for, and the folder that it then moves to.
+_STEPS = (("rewriting", PreparedEdit.rewrite, "appending"), ("appending", PreparedEdit.append, "finished"))
 
 
 class Update:
     """Edits, at most one per table, that are published together."""
 
-    def __init__(self, staging: Staging):
-        self._staging = staging
-        self.edits: list[Edit] = []
+    def __init__(self, spark: SparkSession, staging: Staging):
+        self._spark, self._staging = spark, staging
+        self._edits: list[Edit] = []
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Store an intermediate result until the update ends."""
@@ -136,13 +41,17 @@ class Update:
     def edit(self, table: Table, remove: DataFrame | None = None, add: DataFrame | None = None) -> Edit:
         """Make an :class:`Edit` part of this update."""
         edit = Edit(self._staging, table, remove, add)
-        self.edits.append(edit)
+        self._edits.append(edit)
         return edit
 
+    def prepare(self) -> list[PreparedEdit]:
+        """Write out the rows of all edits so far, side by side."""
+        return side_by_side(self._spark, *(partial(getattr, edit, "prepared") for edit in self._edits))
+
 
 @dataclass(frozen=True)
 class Journal:
-    """A folder of small notes, one per update, under ``pending`` or ``finished``."""
+    """A folder of small notes, one per update."""
 
     spark: SparkSession
     path: str
@@ -153,8 +62,12 @@ class Journal:
 
     def recover(self) -> None:
         """Finish publishing an update that was stopped. Call this before reading the tables."""
-        for note in files.children(self.spark, f"{self.path}/pending"):
-            self._publish(note)
+        for waiting, step, done in _STEPS:
+            for name in files.children(self.spark, f"{self.path}/{waiting}"):
+                note = f"{self.path}/{waiting}/{name}"
+                edits = [PreparedEdit(**item) for item in json.loads(files.read_text(self.spark, note))]
+                side_by_side(self.spark, *(partial(step, edit, self.spark) for edit in edits))
+                files.move(self.spark, note, f"{self.path}/{done}/{name}")
 
     @contextmanager
     def update(self, name: str | None = None) -> Iterator[Update]:
@@ -163,27 +76,22 @@ class Journal:
         Give a name to be able to ask later whether this update has been made.
         """
         self.recover()
+        if name and self.is_finished(name):
+            raise ValueError(f"The update {name} has already been made")
         staging = Staging(self.spark, "update")
-        update = Update(staging)
+        update = Update(self.spark, staging)
         try:
             yield update
-            prepared = side_by_side(self.spark, *(edit.prepare for edit in update.edits))
+            edits = update.prepare()
         except Exception:
             staging.discard()
             raise
-        note = _note_name(name or uuid.uuid4().hex)
-        draft = f"{self.path}/pending/_{uuid.uuid4().hex}"
-        files.write_text(self.spark, draft, json.dumps([asdict(item) for item in prepared if item]))
-        files.move(self.spark, draft, f"{self.path}/pending/{note}")
-        self._publish(note)
+        draft = f"{self.path}/rewriting/_{uuid.uuid4().hex}"
+        files.write_text(self.spark, draft, json.dumps([asdict(edit) for edit in edits]))
+        files.move(self.spark, draft, f"{self.path}/rewriting/{_note_name(name or uuid.uuid4().hex)}")
+        self.recover()
         staging.discard()
 
-    def _publish(self, note: str) -> None:
-        pending = f"{self.path}/pending/{note}"
-        replacements = [Replacement(**item) for item in json.loads(files.read_text(self.spark, pending))]
-        side_by_side(self.spark, *(partial(item.publish, self.spark) for item in replacements))
-        files.move(self.spark, pending, f"{self.path}/finished/{note}")
-
 
 def _note_name(name: str) -> str:
     return f"update-{quote(name, safe='')}.json"

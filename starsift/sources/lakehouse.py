@@ -21,7 +21,7 @@ class Layout:
 # Cheapest to write; for layers that are always refreshed as a whole.
 FLAT = Layout()
 
-# For layers that are updated in place: an update rewrites only the months it touches, and surplus copies
+# For layers that are updated in place: an update rewrites only the months that lose a review, and surplus copies
 # from earlier batches are never rewritten.
 MONTHLY = Layout(silver=("review_year", "review_month"), quarantine=("rejection_reason", "batch_no"))
 

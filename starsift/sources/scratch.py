@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.files import OwnFolder
+from starsift.sources.files import OwnFolder, parent
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -41,7 +41,7 @@ class Staging:
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._folder = scratch_folder(spark, purpose)
+        self._spark, self._folders = spark, [scratch_folder(spark, purpose)]
 
     def __enter__(self) -> "Staging":
         return self
@@ -51,7 +51,7 @@ class Staging:
 
     def write(self, rows: DataFrame) -> str:
         """Store the rows as a new Parquet table and return its path."""
-        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        path = f"{self._folders[0].path}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return path
 
@@ -59,6 +59,13 @@ class Staging:
         """Store the rows and read them back."""
         return rows.sparkSession.read.schema(rows.schema).parquet(self.write(rows))
 
+    def path_beside(self, table_path: str) -> str:
+        """A new, hidden place on a table's own file system, from which files can be moved into the table."""
+        folder = OwnFolder(self._spark, parent(self._spark, table_path), "_incoming")
+        self._folders.append(folder)
+        return f"{folder.path}/rows"
+
     def discard(self) -> None:
         """Delete all that was staged."""
-        self._folder.discard()
+        for folder in self._folders:
+            folder.discard()

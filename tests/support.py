@@ -1,16 +1,21 @@
 """Building small tables and comparing results. All people, products and texts are made up for the tests."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from starsift.operators.lexicon import InlineLexicon
 from starsift.plain_sql import complete
+from starsift.sources import files
 
 TEXT, LONG, DOUBLE, TIME = pa.string(), pa.int64(), pa.float64(), pa.timestamp("us", "UTC")
 FEED_COLUMNS = {
@@ -118,6 +123,20 @@ def stored_files(path):
     return {str(file.relative_to(path)) for file in Path(path).rglob("*.parquet")}
 
 
+@contextmanager
+def stopping_at_move(fatal_move):
+    """Expect the block to fail, as it would in a crash, when it moves a file for the given time."""
+    move, attempts = files.move, count(1)
+
+    def move_or_stop(*arguments):
+        if next(attempts) >= fatal_move:
+            raise ConnectionError("lost the cluster")
+        move(*arguments)
+
+    with patch.object(files, "move", move_or_stop), pytest.raises(ConnectionError):
+        yield
+
+
 def executed_plan(rows):
     """The physical plan as text, once the query has run."""
     rows.collect()

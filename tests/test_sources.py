@@ -9,11 +9,11 @@ from starsift.operators.gates import GateError
 from starsift.quality.fields import require_fields_per_file
 from starsift.sources import files
 from starsift.sources.archive import unpack_archive
-from starsift.sources.journal import Journal, Replacement
+from starsift.sources.journal import Journal
 from starsift.sources.json_feed import parse_reviews, read_lines, read_reviews
 from starsift.sources.scratch import Staging, scratch_root
 from starsift.sources.tables import Table
-from tests.support import frame, stored_files, values
+from tests.support import frame, stopping_at_move, stored_files, values
 
 
 def archive(spark, *lines):
@@ -95,13 +95,16 @@ def test_an_empty_table_keeps_its_schema(spark, tmp_path, partition_by):
     assert (table.read().dtypes, table.read().count()) == (rows.dtypes, 0)
 
 
-def test_an_edit_rewrites_only_affected_partitions(spark, numbers, journal):
-    untouched = stored_files(f"{numbers.path}/part=2")
+def test_an_edit_rewrites_only_partitions_that_lose_rows(spark, numbers, journal):
+    only_growing = stored_files(f"{numbers.path}/part=2")
     with journal.update() as update:
-        edit = update.edit(numbers, spark.sql("VALUES 0L, 3L, 1L AS t(id)"), spark.sql("SELECT 9L id, 7 part"))
-    assert values(numbers.read()) == [(2, 2), (4, 1), (5, 2), (9, 7)]
+        added = spark.sql("VALUES (7L, 1), (8L, 2), (9L, 7) AS t(id, part)")
+        edit = update.edit(numbers, remove=spark.sql("VALUES 0L, 3L, 1L AS t(id)"), add=added)
+        foreseen = values(edit.result())
+    assert values(numbers.read()) == foreseen == [(2, 2), (4, 1), (5, 2), (7, 1), (8, 2), (9, 7)]
     assert edit.removed_rows == 3
-    assert stored_files(f"{numbers.path}/part=2") == untouched
+    assert stored_files(f"{numbers.path}/part=2") > only_growing
+    assert sorted(path.name for path in Path(numbers.path).parent.iterdir()) == ["journal", "numbers"]
 
 
 def test_partitions_with_odd_names_can_be_emptied(spark, tmp_path, journal):
@@ -122,24 +125,18 @@ def test_an_error_in_an_update_changes_nothing(spark, numbers, journal):
     assert not journal.is_finished("doomed")
 
 
-def test_a_stopped_publication_is_finished_later(spark, tmp_path, numbers, journal, monkeypatch):
-    other, publish = Table(spark, str(tmp_path / "other")), Replacement.publish
-
-    def stop_halfway(replacement, session):
-        if replacement.table_path == other.path:
-            raise ConnectionError("lost the cluster")
-        publish(replacement, session)
-
-    monkeypatch.setattr(Replacement, "publish", stop_halfway)
-    with pytest.raises(ConnectionError), journal.update("both") as update:
-        update.edit(numbers, add=spark.sql("SELECT 6L id, 0 part"))
-        update.edit(other, add=spark.range(1))
-    monkeypatch.undo()
-    assert not other.exists() and not journal.is_finished("both")
+@pytest.mark.parametrize("fatal_move", range(2, 7))
+def test_a_publication_that_stops_anywhere_is_finished_later(spark, tmp_path, numbers, journal, fatal_move):
+    other = Table(spark, str(tmp_path / "other"))
+    with stopping_at_move(fatal_move), journal.update("both") as update:
+        update.edit(numbers, remove=spark.range(1), add=spark.sql("VALUES (6L, 0), (7L, 1) AS t(id, part)"))
+        update.edit(other, add=spark.sql("SELECT 0L AS id"))
+    assert not journal.is_finished("both")
 
     journal.recover()
-    assert (values(numbers.read(), "id"), values(other.read(), "id")) == (list(range(7)), [0])
-    assert journal.is_finished("both")
+    assert (values(numbers.read(), "id"), values(other.read(), "id")) == (list(range(1, 8)), [0])
+    with pytest.raises(ValueError, match="already been made"), journal.update("both"):
+        pass
 
 
 def test_staging_lies_in_the_checkpoint_folder_and_leaves_nothing(spark):

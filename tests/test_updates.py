@@ -15,9 +15,8 @@ from starsift.plans.merge import merge_changes
 from starsift.plans.refresh import build_silver, judge, publish_gold, refresh_from_records
 from starsift.plans.replay import replay_quarantine
 from starsift.snapshot import RUN, Snapshot
-from starsift.sources.journal import Replacement
 from starsift.sources.lakehouse import FLAT, MONTHLY, Layout
-from tests.support import LEXICON, assert_same_rows, frame, raw, record, stored_files, utc, values
+from tests.support import LEXICON, assert_same_rows, frame, raw, record, stopping_at_move, stored_files, utc, values
 
 COMPARED = ("review_id", *RANKING_COLUMNS, "review_text", "sentiment_score", "keyword_theme")
 
@@ -70,18 +69,11 @@ def test_a_later_copy_moves_a_review_and_leaves_other_months_alone(spark, lakeho
     assert (stored_files(lakehouse.silver_path), stored_files(lakehouse.quarantine_path)) == before
 
 
-def test_a_load_that_stopped_between_tables_counts_once(spark, lakehouse, monkeypatch):
-    batch, publish = raw(spark, record(), record()), Replacement.publish
-
-    def stop_at_quarantine(replacement, session):
-        if replacement.table_path == lakehouse.quarantine_path:
-            raise ConnectionError("lost the cluster")
-        publish(replacement, session)
-
-    monkeypatch.setattr(Replacement, "publish", stop_at_quarantine)
-    with pytest.raises(ConnectionError):
+def test_a_load_that_stopped_between_tables_counts_once(spark, lakehouse):
+    batch = raw(spark, record(), record())
+    with stopping_at_move(4):
         load(lakehouse, 1, batch)
-    monkeypatch.undo()
+    assert lakehouse.silver.exists() != lakehouse.quarantine.exists()
     load(lakehouse, 1, batch)
     assert (lakehouse.silver.read().count(), lakehouse.quarantine.read().count()) == (1, 1)
 
