@@ -1,6 +1,5 @@
 """Parquet tables that are replaced as a whole or partition by partition."""
 
-import json
 import re
 from collections.abc import Collection
 from dataclasses import dataclass, replace
@@ -65,9 +64,13 @@ class Table:
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def partition_key(self) -> Column:
-        """A text naming the partition a row belongs in. Filters on it prune folders."""
-        values = [F.col(name).cast("string") for name in self.partition_by]
-        return F.to_json(F.array(*values)) if values else F.lit("[]")
+        """A text naming the partition a row belongs in: its values in hex, joined by slashes.
+
+        Filters on it prune folders. Jobs that are planned side by side evaluate it at the same time, which
+        rules out functions with internal state, such as ``to_json``.
+        """
+        values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by]
+        return F.concat_ws("/", *map(F.hex, values))
 
     def overwrite_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, clear those with the ``emptied`` keys, keep the rest."""
@@ -76,7 +79,7 @@ class Table:
             return
         self._write(rows, "dynamic")
         for key in emptied:
-            self._write_empty(rows, json.loads(key))
+            self._write_empty(rows, [bytes.fromhex(value).decode() for value in key.split("/")])
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         if self.partition_by:
@@ -85,10 +88,10 @@ class Table:
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by) or None)
 
-    def _write_empty(self, like: DataFrame, values: list[str | None]) -> None:
+    def _write_empty(self, like: DataFrame, values: list[str]) -> None:
         folder = "/".join(f"{name}={_folder_name(value)}" for name, value in zip(self.partition_by, values))
         like.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
 
-def _folder_name(value: str | None) -> str:
+def _folder_name(value: str) -> str:
     return _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", value) if value else _NULL_FOLDER
