@@ -20,6 +20,8 @@ from starsift.plans.merge import merge_changes
 from starsift.plans.refresh import DEFAULT_CATEGORY, publish_gold, refresh
 from starsift.plans.replay import replay_quarantine
 from starsift.plans.reports import REPORTS, run_reports
+from starsift.quality.fields import require_fields_per_file, schema_drift
+from starsift.sources.json_feed import read_lines
 from starsift.sources.lakehouse import FLAT, MONTHLY, Lakehouse
 
 _LAYERS = ("bronze", "silver", "gold", "quarantine")
@@ -51,6 +53,13 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     print(json.dumps(asdict(summary)))
 
 
+def _check(spark: SparkSession, options: Namespace) -> None:
+    """List the unknown fields in JSON files, and fail if any file lacks a required one."""
+    lines = read_lines(spark, options.input_path)
+    _deliver(schema_drift(lines).where("NOT is_known"), options)
+    require_fields_per_file(lines)
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Add one numbered delivery of Parquet records to the stored layers."""
     run = Run(options.input_path, options.run_id, batch_no=options.batch_no)
@@ -118,6 +127,7 @@ def _parser() -> ArgumentParser:
     full = add("refresh", _refresh, source, layers, scoring)
     full.add_argument("--category", default=DEFAULT_CATEGORY, help="given to every record")
     full.add_argument("--keep-unknown", action="store_true", help="keep other JSON fields in extra_fields")
+    add("check", _check, source, output)
     add("load", _load, source, layers, scoring).add_argument("--batch-no", type=int, required=True)
     add("merge", _merge, source, layers, scoring).add_argument("--batch-no", type=int, default=0)
     add("replay", _replay, layers, scoring, output)

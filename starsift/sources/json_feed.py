@@ -26,7 +26,7 @@ LARGE_GZIP_BYTES = 64 * 1024 * 1024
 
 
 def read_lines(spark: SparkSession, path: str, large_gzip_bytes: int = LARGE_GZIP_BYTES) -> DataFrame:
-    """The ``line_text`` of a file, or of all files in and below a folder.
+    """The ``source_file`` and ``line_text`` of every line of a file, or of all files in and below a folder.
 
     Only one task can unzip a gzip file. The lines of large ones are dealt out to other tasks at once, so
     that parsing and writing, which cost far more, run in parallel. Other files are not shuffled.
@@ -34,8 +34,12 @@ def read_lines(spark: SparkSession, path: str, large_gzip_bytes: int = LARGE_GZI
     text = spark.read.text(path, recursiveFileLookup=True)
     is_gzip = F.col("_metadata.file_name").endswith(".gz")
     is_large = is_gzip & (F.col("_metadata.file_size") > large_gzip_bytes)
-    line = F.col("value").alias("line_text")
-    return text.where(~is_large).select(line).union(text.where(is_large).select(line).hint("rebalance"))
+    return _named_lines(text.where(~is_large)).union(_named_lines(text.where(is_large)).hint("rebalance"))
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The same lines as a stream, from the files that appear in and below a folder."""
+    return _named_lines(spark.readStream.text(folder, recursiveFileLookup=True))
 
 
 def parse_reviews(lines: DataFrame, keep_unknown: bool = False) -> DataFrame:
@@ -66,6 +70,12 @@ def read_reviews(spark: SparkSession, path: str, keep_unknown: bool = False) ->
     return parse_reviews(read_lines(spark, path), keep_unknown)
 
 
+def _named_lines(text: DataFrame) -> DataFrame:
+    # Spark gives the name percent-encoded, with plus signs left as they are.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return text.select(name.alias("source_file"), F.col("value").alias("line_text"))
+
+
 @cache
 def _record_columns() -> dict[str, Column]:
     line, record = F.col("line_text"), F.col("_record")

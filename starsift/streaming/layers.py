@@ -13,7 +13,7 @@ from starsift.operators.lexicon import Lexicon
 from starsift.operators.lineage import Run
 from starsift.plans.incremental import load_batch
 from starsift.sources.files import require_disjoint
-from starsift.sources.json_feed import parse_reviews
+from starsift.sources.json_feed import parse_reviews, stream_lines
 from starsift.sources.lakehouse import Lakehouse
 from starsift.streaming.batches import batchwise
 
@@ -24,13 +24,8 @@ def bronze_writer(spark: SparkSession, run: Run, bronze_path: str, progress_path
     Each record carries the run id, its own file's name and the time of its batch.
     """
     require_disjoint(spark, {"input": run.source, "bronze": bronze_path, "progress": progress_path})
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = spark.readStream.text(run.source, recursiveFileLookup=True).select(
-        F.col("value").alias("line_text"),
-        F.lit(run.run_id).alias("run_id"),
-        file_name.alias("source_file"),
-        F.current_timestamp().alias("ingestion_ts"),
-    )
+    lineage = {"run_id": F.lit(run.run_id), "ingestion_ts": F.current_timestamp()}
+    lines = stream_lines(spark, run.source).withColumns(lineage)
     writer = parse_reviews(lines).writeStream.format("parquet")
     return writer.options(path=bronze_path, checkpointLocation=progress_path)
 

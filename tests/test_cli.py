@@ -56,6 +56,14 @@ def test_a_failed_gate_gives_status_one(spark, tmp_path, capsys):
     assert "overall" in capsys.readouterr().err
 
 
+def test_check_lists_a_renamed_field_and_names_the_file(spark, tmp_path, capsys):
+    (tmp_path / "sound.json").write_text(json.dumps(REVIEW | {"overall": 4}))
+    (tmp_path / "new export.json").write_text(json.dumps(REVIEW | {"stars": 4}))
+    assert main(["check", "--input-path", str(tmp_path)]) == 1
+    shown = capsys.readouterr()
+    assert "stars" in shown.out and "overall (from 1 of the files, such as new export.json)" in shown.err
+
+
 def test_all_four_layers_need_a_place():
     with pytest.raises(SystemExit):
         main(["status", "--silver-path", "silver"])

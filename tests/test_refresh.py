@@ -52,6 +52,7 @@ def test_a_refresh_accounts_for_every_line_and_replaces_the_one_before(lakehouse
     assert not any(values(inspection.staleness(inspection.all_tables(lakehouse), "new"), "stale_rows"))
     stored = ("category", "sentiment_label", "keyword_theme", "source_file", "review_time")
     assert values(lakehouse.silver.read(), *stored) == [("toys", "negative", "packaging", run.source, "03 09, 2023")]
+    assert values(lakehouse.quarantine.read().where("corrupt_line IS NOT NULL"), "delivered_file") == ["b.json"]
     assert lakehouse.quarantine.read().where("product_id = 'P2'").first().extra_fields == {"colour": "red"}
 
 

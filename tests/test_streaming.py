@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starsift.operators.skew import shuffle_tasks
 from starsift.plain_sql import statement
 from starsift.plans.erasure import erase_reviewers
 from starsift.snapshot import RUN, TODAY, Snapshot
@@ -17,7 +18,7 @@ from starsift.streaming.change_matching import ChangeMatcher
 from starsift.streaming.daily_metrics import LiveDailyMetrics
 from starsift.streaming.layers import bronze_writer, review_outcomes, silver_writer
 from starsift.streaming.low_ratings import LowRatingAlerts
-from starsift.streaming.quality_monitor import QualityMonitor
+from starsift.streaming.quality_monitor import QualityMonitor, small_state
 from starsift.streaming.replay import drain, replay, waves_by_time
 from starsift.streaming.sessions import ReviewerSessions
 from tests.support import assert_same_rows, duck, raw, record, utc, values
@@ -78,8 +79,10 @@ def test_daily_metrics(spark, snapshot, tmp_path, crash_once):
 
 
 def test_quality_monitor(spark, snapshot, tmp_path, crash_once):
-    job = QualityMonitor(spark, str(tmp_path), TODAY)
-    replay(job.writer, shuffled(snapshot.raw))
+    job, partitions = QualityMonitor(spark, str(tmp_path), TODAY), shuffle_tasks(spark)
+    with small_state(spark, stores=2):
+        replay(job.writer, shuffled(snapshot.raw))
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 2 and shuffle_tasks(spark) == partitions
     assert_as_stated(job.windows(), snapshot, "stream_quality_monitor")
 
 
