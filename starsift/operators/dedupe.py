@@ -28,7 +28,7 @@ def keep_latest(reviews: DataFrame) -> DataFrame:
 def mark_kept(reviews: DataFrame, crowded_ids: Collection[str] | None = None) -> DataFrame:
     """All rows, with ``kept`` true for exactly one copy of each ``review_id``.
 
-    Rows are shuffled once. The exception are reviews with too many copies for one task, which are looked for
+    Rows are shuffled once. The exceptions are reviews with too many copies for one task, which are looked for
     unless ``crowded_ids`` names them. The result does not depend on that list.
     """
     if crowded_ids is None:

@@ -12,6 +12,7 @@ from starsift.operators.dedupe import RANKING_COLUMNS, outranks
 from starsift.operators.joins import lookup, matching, union_all
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.lineage import Run
+from starsift.plans.merge import open_rejections
 from starsift.plans.refresh import judge, pass_gates
 from starsift.plans.restate import restate_marts
 from starsift.sources.journal import Update
@@ -20,9 +21,7 @@ from starsift.sources.lakehouse import Lakehouse
 log = logging.getLogger(__name__)
 
 
-def load_batch(
-    records: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: Lexicon, feed: str = "deliveries"
-) -> bool:
+def load_batch(records: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: Lexicon, feed: str = "deliveries") -> bool:
     """Add batch ``run.batch_no`` of a feed to silver and quarantine; false if it was loaded before.
 
     The batch is judged on its own. Its kept copies then challenge the stored kept copies of the same
@@ -47,7 +46,7 @@ def load_batch(
 
 
 def _challenge_stored(update: Update, lakehouse: Lakehouse, judged: DataFrame, run: Run) -> None:
-    held_back = lakehouse.quarantine.read().where(~is_surplus())
+    held_back = open_rejections(lakehouse)
     holders = union_all([lakehouse.silver.read(), held_back])
     contests = update.stage(_contests(judged.where(~is_surplus()), holders).hint("rebalance"))
     displaced = contests.where("challenger_wins")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.curation import curated, enrich, rejected, screen
+from starsift.operators.curation import curated, enrich, is_surplus, rejected, screen
 from starsift.operators.gates import require_columns
 from starsift.operators.joins import concerning, not_matching
 from starsift.operators.lexicon import Lexicon
@@ -24,7 +24,7 @@ def merge_changes(changes: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: L
     A change is a raw record with ``change_id``, ``change_type`` and ``changed_at``. Invalid upserts and
     unknown change types go to ``lakehouse.rejected_changes``. The deciding changes are noted in
     ``lakehouse.applied_changes`` with their ``row_state``, so that an older change which arrives in a later
-    merge cannot undo them. A new ``run.batch_no`` spares both tables' earlier rows from being rewritten.
+    merge cannot undo them. A new ``run.batch_no`` spares the earlier notes from being rewritten.
     All tables change together, and merging a feed twice is harmless.
     """
     require_columns(changes, CHANGE_COLUMNS)
@@ -37,7 +37,7 @@ def merge_changes(changes: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: L
         if lakehouse.applied_changes.exists():
             latest = _without_superseded(latest, concerning(lakehouse.applied_changes.read(), counting, "review_id"))
         holders = concerning(lakehouse.silver.read(), counting, "review_id")
-        decided = update.stage(enrich(_with_row_state(latest, holders, run), lexicon))
+        decided = update.stage(enrich(_with_row_state(latest, holders), lexicon))
 
         noted = decided.select("review_id", *CHANGE_COLUMNS, "row_state", "batch_no")
         update.edit(lakehouse.applied_changes, remove=noted.select("review_id", "batch_no"), add=noted)
@@ -46,6 +46,14 @@ def merge_changes(changes: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: L
         restate_marts(update, lakehouse, silver)
 
 
+def open_rejections(lakehouse: Lakehouse) -> DataFrame:
+    """The rejected kept copies in quarantine, without those that a merged change has since overruled."""
+    held_back = lakehouse.quarantine.read().where(~is_surplus())
+    if not lakehouse.applied_changes.exists():
+        return held_back
+    return not_matching(held_back, lakehouse.applied_changes.read().select("review_id"))
+
+
 def _screen_changes(changes: DataFrame, run: Run) -> DataFrame:
     kind = F.col("change_type")
     reason = F.when(kind == "upsert", F.col("rejection_reason")).when(kind == "delete", None)
@@ -66,7 +74,7 @@ def _without_superseded(latest: DataFrame, applied: DataFrame) -> DataFrame:
     return latest.join(known, is_older, "left_anti")
 
 
-def _with_row_state(latest: DataFrame, silver: DataFrame, run: Run) -> DataFrame:
+def _with_row_state(latest: DataFrame, silver: DataFrame) -> DataFrame:
     stored = silver.select("review_id", "first_batch", F.lit(True).alias("was_stored"))
     state = F.when(F.col("change_type") == "delete", "deleted").when(F.col("was_stored"), "updated")
     return latest.join(stored, "review_id", "left").withColumns(

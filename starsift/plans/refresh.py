@@ -104,7 +104,8 @@ def build_silver(
 ) -> RunSummary:
     """Overwrite silver and quarantine from stored records; without a lexicon they are not enriched.
 
-    The judged rows are staged once, so the gates inspect exactly the rows that are then published.
+    The judged rows are staged once, so the gates inspect exactly the rows that are then published. Changes that
+    were merged into the old silver no longer count as applied.
     """
     judged = judge(records, run, lexicon, category)
     lakehouse.journal.recover()
@@ -115,6 +116,7 @@ def build_silver(
             lakehouse.spark,
             lambda: lakehouse.silver.overwrite(curated(judged)),
             lambda: lakehouse.quarantine.overwrite(rejected(judged)),
+            lakehouse.applied_changes.clear,
         )
     log.info("Stored silver and quarantine: %s", summary)
     return summary

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from starsift.concurrency import side_by_side
 from starsift.functions.times import epoch_date, last_second_of
 from starsift.operators.conform import clean_attributes
-from starsift.operators.curation import curated, enrich_eligible, is_surplus, rejected
-from starsift.operators.joins import concerning, not_matching
+from starsift.operators.curation import curated, enrich_eligible, rejected
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.lineage import Run
 from starsift.operators.rules import first_violation, review_rules
+from starsift.plans.merge import open_rejections
 from starsift.plans.restate import restate_marts
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.scratch import checkpoint
@@ -38,7 +38,7 @@ def replay_quarantine(lakehouse: Lakehouse, run: Run, lexicon: Lexicon) -> DataF
     old and new reason.
     """
     with lakehouse.journal.update() as update:
-        held_back = lakehouse.quarantine.read().where(~is_surplus())
+        held_back = open_rejections(lakehouse)
         retested = repair_dates(held_back.withColumnRenamed("rejection_reason", "old_reason"), run.today)
         retested = retested.withColumn("rejection_reason", first_violation(review_rules(run.today)))
         outcomes = retested.selectExpr(
@@ -56,11 +56,6 @@ def replay_quarantine(lakehouse: Lakehouse, run: Run, lexicon: Lexicon) -> DataF
         )
         leaving = changed.selectExpr("review_id", "old_reason AS rejection_reason")
         update.edit(lakehouse.quarantine, remove=leaving, add=rejected(changed))
-        silver = update.edit(lakehouse.silver, add=_not_yet_in(lakehouse.silver.read(), curated(changed)))
+        silver = update.edit(lakehouse.silver, add=curated(changed))
         restate_marts(update, lakehouse, silver)
     return report
-
-
-def _not_yet_in(silver: DataFrame, released: DataFrame) -> DataFrame:
-    """A merge may have put a corrected version into silver since the rejection; that version stays."""
-    return not_matching(released, concerning(silver.select("review_id"), released, "review_id"))

@@ -63,6 +63,11 @@ class Table:
             self._write_empty(rows, [_PLACEHOLDERS.get(types[name], "0") for name in self.partition_by])
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
+    def clear(self) -> None:
+        """Leave the table without rows, if it exists."""
+        if self.exists():
+            self.overwrite(self.spark.createDataFrame([], self.read().schema))
+
     def partition_key(self) -> Column:
         """A text naming the partition a row belongs in: its values in hex, joined by slashes.
 

@@ -123,6 +123,25 @@ def test_a_replay_releases_repaired_reviews_once(spark, lakehouse):
     assert_gold_follows_silver(lakehouse)
 
 
+def test_a_merged_change_overrules_a_quarantined_copy(spark, lakehouse):
+    undated = [record(asin=asin, review_time="soon") for asin in ("P1", "P2")]
+    load(lakehouse, 1, raw(spark, *undated))
+    merge(lakehouse, change(1, "upsert", 1, overall=4.0), change(2, "delete", 1, asin="P2"))
+
+    load(lakehouse, 2, raw(spark, record(overall=3.0)))
+    replay_quarantine(lakehouse, RUN, LEXICON)
+
+    assert values(lakehouse.silver.read(), "product_id", "star_rating") == [("P1", 4)]
+    assert lakehouse.quarantine.read().count() == 3
+
+
+def test_a_refresh_forgets_merged_changes(spark, lakehouse):
+    for day, stars in [(9, 1), (2, 2)]:
+        build_silver(raw(spark, record()), lakehouse, RUN, LEXICON)
+        merge(lakehouse, change(day, "upsert", day, overall=float(stars)))
+        assert values(lakehouse.silver.read(), "star_rating") == [stars]
+
+
 def test_erasure_reaches_every_layer(spark, lakehouse):
     others = [record(reviewer_id=name) for name in (None, " U1", "u1")]
     refresh_from_records(raw(spark, record(), record(), *others), lakehouse, RUN, LEXICON)
