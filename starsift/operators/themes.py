@@ -23,7 +23,8 @@ BUILT_IN_THEMES: Themes = (
 )
 OTHER = "other"
 
-INLINE_PHRASES = 1_000
+# From about this many phrases on, joining is faster than searching each text for every one of them.
+INLINE_PHRASES = 2_000
 
 
 @lru_cache(maxsize=16)

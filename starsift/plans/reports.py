@@ -38,6 +38,7 @@ class Report:
         order: list[Column | str] = [F.desc(self.highest_first)] if self.highest_first else []
         order += self.then_by
         if self.limit:
+            # The window has no partitions, but sees only the rows that the limit leaves.
             position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
             listed = rows.orderBy(*order).limit(self.limit).withColumn("sort_position", position)
         else:

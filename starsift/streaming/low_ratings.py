@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.operators.curation import curated, screen
-from starsift.operators.joins import concerning, union_all
+from starsift.operators.joins import concerning
 from starsift.operators.ordering import sum_before, top_per_group, with_running
 from starsift.streaming.batches import BatchLog, batchwise, latest_versions
 
@@ -57,21 +57,21 @@ class LowRatingAlerts:
 
 
 def _runs(ratings: DataFrame) -> DataFrame:
-    """Each product's ratings cut after every high one, numbered from 0; a run may have no low rating."""
+    """Each product's ratings cut after every high one, numbered from 0, with each run's first low ratings.
+
+    Runs without a low rating are left out, except run 0, which may close a streak from an earlier batch.
+    """
     run, order = ["product_id", "run"], ["received_at", "review_id"]
     is_low = F.col("star_rating") <= HIGHEST_LOW_RATING
     numbered = with_running(ratings, ["product_id"], order, run=sum_before((~is_low).cast("int")))
-    opening = top_per_group(numbered, run, order, ALERT_LENGTH, "_rank").where(is_low)
-    return (
-        union_all([numbered, opening.select(*run, F.struct(*order).alias("opening"))])
-        .groupBy(*run)
-        .agg(
-            F.count_if(is_low).alias("lows"),
-            F.max(F.when(is_low, F.col("received_at"))).alias("last_low_at"),
-            F.bool_and(is_low).alias("stays_open"),
-            F.sort_array(F.collect_list("opening")).alias("opening"),
-        )
+    runs = numbered.groupBy(*run).agg(
+        F.count_if(is_low).alias("lows"),
+        F.max(F.when(is_low, F.col("received_at"))).alias("last_low_at"),
+        F.bool_and(is_low).alias("stays_open"),
     )
+    first_lows = top_per_group(numbered.where(is_low), run, order, ALERT_LENGTH, "_rank")
+    openings = first_lows.groupBy(*run).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("opening"))
+    return runs.where("lows > 0 OR run = 0").join(openings, run, "left")
 
 
 def _continue_streaks(open_streaks: DataFrame, runs: DataFrame) -> DataFrame:

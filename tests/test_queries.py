@@ -1,5 +1,7 @@
 """Every ready-made query, on realistic, awkward and empty tables, against its plain SQL statement."""
 
+from pathlib import Path
+
 import pytest
 
 from starsift.catalog import PACKAGES, all_queries, queries_of
@@ -34,3 +36,8 @@ def test_bronze_holds_every_line_under_one_source(spark, folder):
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_query_without_statement_gives_nothing_for_nothing(spark, empty, name):
     assert QUERIES[name](spark, empty).collect() == []
+
+
+def test_every_query_is_documented():
+    listing = Path(__file__).parents[1].joinpath("docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in QUERIES.items() if not query.__doc__ or f"`{name}`" not in listing] == []
