@@ -1,52 +1,67 @@
-"""Products that the same people review, found exactly.
+"""Products that the same people review, found exactly and without a row for every pair that a reviewer links.
 
-Pairing up a reviewer's products costs the square of their number, which is out of reach for an account that
-has reviewed much of the catalogue. The most prolific reviewers are therefore never paired up. Each gets one
-bit in a mask on their products, and two masks tell at once how many of them two products share.
+The counts are the product of the sparse reviewer-by-product matrix with itself. Products are hashed into
+blocks, one task multiplies two blocks, and only each product's few best partners leave such a tile.
 
-A top partner then either shares an ordinary reviewer, and is found through that reviewer, or shares only
-prolific ones. In the second case its score depends on the masks alone, so it is enough to compare distinct
-masks and keep, for each, the few products that would win the tie.
+Even that is out of reach for an account that has reviewed much of the catalogue. The most prolific accounts
+stay out of the multiplication. Each gets one bit in a mask on its products, and two masks tell at once how
+many of them two products share. A best partner then either shares an ordinary reviewer and turns up in a
+tile, or shares only prolific ones. In the second case its score depends on the masks alone, so a few
+products can stand for all that have the same mask.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup
 from starsift.operators.ordering import top_per_group
 from starsift.sources.scratch import checkpoint
 
-MASK_BITS = 63
-BLOCK_SIZE = 500
+PROLIFIC_FROM = 2_000
+TILE_PAIRS = 500_000
+
+_MASK_BITS = 63
+_MIN_BLOCKS = 4
+_PRODUCT = "struct<id:string,reviewers:bigint,mask:bigint>"
 
 
 def co_reviewed(
     reviews: DataFrame,
     partners: int = 5,
     min_shared: int = 3,
-    mask_bits: int = MASK_BITS,
-    block_size: int = BLOCK_SIZE,
+    prolific_from: int = PROLIFIC_FROM,
+    tile_pairs: int = TILE_PAIRS,
 ) -> DataFrame:
-    """Each product's best ``partners`` by shared reviewers, from ``min_shared`` up, with their Jaccard index."""
+    """Each product's best ``partners`` by shared reviewers, from ``min_shared`` up, with their Jaccard index.
+
+    The last two arguments only divide the work; the result does not depend on them.
+    """
     ids = reviews.select("user_id", "product_id").where("user_id != '' AND product_id != ''")
     reviewed = checkpoint(ids.distinct())
-    busiest = reviewed.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").take(mask_bits)
-    bit = F.array_position(F.lit([row.user_id for row in busiest]).cast("array<string>"), F.col("user_id")) - 1
+    busy = reviewed.groupBy("user_id").count().where(F.col("count") >= prolific_from)
+    prolific = [row.user_id for row in busy.orderBy(F.desc("count"), "user_id").take(_MASK_BITS)]
+    bit = F.array_position(F.lit(prolific).cast("array<string>"), F.col("user_id")) - 1
     reviewed = reviewed.withColumn("bit", bit.cast("int"))
-    mask = F.expr("bit_or(IF(bit < 0, 0, shiftleft(1L, bit)))")
     products = checkpoint(
         reviewed.groupBy("product_id")
-        .agg(F.count("*").alias("reviewers"), mask.alias("mask"))
+        .agg(F.count("*").alias("reviewers"), F.expr("bit_or(IF(bit < 0, 0, shiftleft(1L, bit))) AS mask"))
         .where(F.col("reviewers") >= min_shared)
-        .select("product_id", F.struct(F.col("product_id").alias("id"), "reviewers", "mask").alias("product"))
+        .selectExpr("product_id", f"CAST(struct(product_id, reviewers, mask) AS {_PRODUCT}) AS product")
     )
 
+    search = _Search(partners, min_shared, tile_pairs, products.count())
     ordinary = lookup(reviewed.where("bit < 0"), products, ["product_id"], "inner")
-    found = _through_ordinary_reviewers(ordinary, min_shared, block_size).unionByName(
-        _through_masks_alone(products, partners, min_shared, block_size)
-    )
-    pairs = found.groupBy("a", "b").agg(F.max("shared").alias("shared"))
-    return top_per_group(pairs, ["a"], [F.desc("shared"), "b"], partners, "partner_rank").selectExpr(
+    found = search.candidates(ordinary.select("user_id", "product"), weight=1)
+    if len(prolific) >= min_shared:
+        found = found.union(search.by_masks_alone(products)).groupBy("a", "b").agg(F.max("shared").alias("shared"))
+    return search.best(found).selectExpr(
         "a.id AS product_id",
         "partner_rank",
         "b.id AS other_product_id",
@@ -55,49 +70,82 @@ def co_reviewed(
     )
 
 
-def _through_ordinary_reviewers(reviewed: DataFrame, min_shared: int, block_size: int) -> DataFrame:
-    meetings = _meetings(reviewed.select("user_id", "product"), block_size).where("a.id < b.id")
-    shared = F.count("*") + _common_bits("a.mask", "b.mask")
-    pairs = meetings.groupBy("a", "b").agg(shared.alias("shared")).where(F.col("shared") >= min_shared)
-    return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared")
-
-
-def _through_masks_alone(products: DataFrame, partners: int, min_shared: int, block_size: int) -> DataFrame:
-    eligible = products.selectExpr("product.mask", "product").where(F.bit_count("mask") >= min_shared)
-
-    # Masks with enough bits in common still have one after each loses its first ``min_shared - 1`` bits,
-    # which belong to the busiest reviewers of all.
-    set_bits = F.expr(f"filter(sequence(0, {MASK_BITS - 1}), position -> getbit(mask, position) = 1)")
-    by_bit = eligible.select("mask").distinct().select(F.explode(F.slice(set_bits, min_shared, MASK_BITS)), "mask")
-    overlaps = (
-        _meetings(by_bit, block_size)
-        .select(F.col("a").alias("mask"), F.col("b").alias("other_mask"), _common_bits("a", "b").alias("shared"))
-        .where(F.col("shared") >= min_shared)
-        .distinct()
-    )
-
-    # One more than needed is kept, since a product may find itself among the best for its own mask.
-    firsts = top_per_group(eligible, ["mask"], ["product"], partners + 1, "_rank").drop("_rank")
-    offers = overlaps.join(firsts.toDF("other_mask", "b"), "other_mask")
-    best = top_per_group(offers, ["mask"], [F.desc("shared"), "b"], partners + 1, "_rank")
-    shortlists = best.groupBy("mask").agg(F.collect_list(F.struct("b", "shared")).alias("shortlist"))
-    listed = lookup(eligible, shortlists, ["mask"], "inner")
-    return listed.selectExpr("product AS a", "inline(shortlist)").where("a.id != b.id")
-
-
-def _meetings(memberships: DataFrame, block_size: int) -> DataFrame:
-    """The items ``a`` and ``b`` that meet in a group, from rows of (group, item).
-
-    A group larger than ``block_size`` is cut into a grid of blocks that are joined in different tasks.
-    """
-    members = memberships.toDF("group", "item")
-    sizes = members.groupBy("group").count().select("group", F.ceil(F.col("count") / block_size).alias("blocks"))
-    grid = checkpoint(lookup(members, sizes, ["group"])).selectExpr(
-        "group", "item", "pmod(xxhash64(item), blocks)", "explode(sequence(0, blocks - 1))"
-    )
-    cell = ["group", "row", "column"]
-    return grid.toDF("group", "a", "row", "column").join(grid.toDF("group", "b", "column", "row"), cell)
-
-
-def _common_bits(first: str, second: str) -> Column:
-    return F.bit_count(F.col(first).bitwiseAND(F.col(second))).cast("bigint")
+@dataclass(frozen=True)
+class _Search:
+    """Finds rows of a product ``a``, a partner ``b`` and their ``shared`` reviewers."""
+
+    partners: int
+    min_shared: int
+    tile_pairs: int
+    product_count: int
+
+    def best(self, candidates: DataFrame) -> DataFrame:
+        return top_per_group(candidates, ["a.id"], [F.desc("shared"), "b.id"], self.partners, "partner_rank")
+
+    def candidates(self, memberships: DataFrame, weight: int) -> DataFrame:
+        """Each tile's best partners, from rows of (group, product). A common group counts ``weight``."""
+        members = checkpoint(memberships.toDF("group", "product"))
+        (pairs,) = members.groupBy("group").count().agg(F.sum(F.pow("count", 2))).first()
+        blocks = _MIN_BLOCKS + int(max(math.sqrt((pairs or 0) / self.tile_pairs), self.product_count / self.tile_pairs))
+
+        block = F.pmod(F.xxhash64("product.id"), F.lit(blocks))
+        baskets = members.groupBy("group", block).agg(F.sort_array(F.collect_list("product")))
+        terms = baskets.toDF("group", "row", "left").join(baskets.toDF("group", "column", "right"), "group")
+        # Equal terms are added up first, or the tiles of a product that everybody reviews would hold everybody.
+        terms = (
+            terms.where("row < column OR (row = column AND size(left) > 1)")
+            .groupBy("row", "column", "left", "right")
+            .agg((F.count("*") * weight).alias("weight"))
+        )
+        multiply = _tile_multiplier(self.partners, self.min_shared)
+        return terms.groupBy("row", "column").applyInArrow(multiply, f"a {_PRODUCT}, b {_PRODUCT}, shared bigint")
+
+    def by_masks_alone(self, products: DataFrame) -> DataFrame:
+        """Each product's best partners if only prolific reviewers counted."""
+        eligible = products.select("product.mask", "product").where(F.bit_count("mask") >= self.min_shared)
+        # Ties go to the smallest ids. One more than needed is kept, since a product is not its own partner.
+        delegates = checkpoint(top_per_group(eligible, ["mask"], ["product.id"], self.partners + 1, "place"))
+        bits = F.expr(f"filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(mask, bit) = 1)")
+        found = self.best(self.candidates(delegates.select(F.explode(bits), "product"), weight=0))
+
+        firsts = delegates.where("place = 1")
+        offers = firsts.join(found, F.col("product.id") == F.col("a.id")).select("mask", "b", "shared")
+        offers = offers.union(firsts.select("mask", "product", F.bit_count("mask")))
+        shortlists = offers.groupBy("mask").agg(F.collect_list(F.struct("b", "shared")).alias("shortlist"))
+        listed = lookup(eligible, shortlists, ["mask"], "inner")
+        return listed.selectExpr("product AS a", "inline(shortlist)").where("a.id != b.id")
+
+
+def _tile_multiplier(partners: int, min_shared: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """The task's function. It is a closure so that executors need not have this package installed."""
+
+    def combinations(left: pa.ListArray, right: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each left and right item of the same term: the term, and their places among all items."""
+        left_sizes, right_sizes = (side.value_lengths().to_numpy().astype(np.int64) for side in (left, right))
+        sizes = left_sizes * right_sizes
+        term = np.repeat(np.arange(len(sizes)), sizes)
+        first, first_left, first_right = ((np.cumsum(n) - n)[term] for n in (sizes, left_sizes, right_sizes))
+        in_left, in_right = np.divmod(np.arange(len(term)) - first, right_sizes[term])
+        return term, first_left + in_left, left_sizes.sum() + first_right + in_right
+
+    def multiply(key, tile):
+        left, right = tile["left"].combine_chunks(), tile["right"].combine_chunks()
+        items = pa.concat_arrays([left.flatten(), right.flatten()])
+        numbers = pc.rank(items.field("id"), tiebreaker="dense").to_numpy().astype(np.int64) - 1
+        products = items.take(np.unique(numbers, return_index=True)[1])
+
+        term, at_left, at_right = combinations(left, right)
+        cells, cell = np.unique(numbers[at_left] * len(products) + numbers[at_right], return_inverse=True)
+        a, b = np.divmod(cells, len(products))
+        masks = products.field("mask").to_numpy()
+        shared = np.bincount(cell, tile["weight"].to_numpy()[term]).astype(np.int64)
+        shared += np.bitwise_count(masks[a] & masks[b])
+
+        found = np.stack([a, b, shared])[:, (shared >= min_shared) & (a != b)]
+        if key[0] != key[1]:
+            found = np.hstack([found, found[[1, 0, 2]]])
+        a, b, shared = found[:, np.lexsort((found[1], -found[2], found[0]))]
+        best = np.arange(len(a)) - np.searchsorted(a, a) < partners
+        return pa.table({"a": products.take(a[best]), "b": products.take(b[best]), "shared": shared[best]})
+
+    return multiply

@@ -56,10 +56,11 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions):
     assert values(numbered) == [(position, 500 - position) for position in range(1, 501)]
 
 
-@pytest.mark.parametrize(("mask_bits", "block_size"), [(63, 500), (63, 4), (5, 4), (0, 7)])
-def test_co_reviewed_products_are_exact_however_busy_the_authors(spark, mask_bits, block_size):
+@pytest.mark.parametrize(("prolific_from", "tile_pairs"), [(1, 10_000), (1, 9), (20, 9), (30, 50), (99, 50)])
+@pytest.mark.parametrize("sizes", [[40, 30, 25, 20, 20, 12] + [4] * 90, [40, 38, 30, 20] + [2] * 8])
+def test_co_reviewed_products_are_exact_however_busy_the_authors(spark, sizes, prolific_from, tile_pairs):
     random, products = Random(2), [f"P{n}" for n in range(40)]
-    baskets = {f"U{n}": random.sample(products, size) for n, size in enumerate([40, 30, 25, 20, 20, 12] + [4] * 90)}
+    baskets = {f"U{n}": random.sample(products, size) for n, size in enumerate(sizes)}
     rows = [(user, product) for user, basket in baskets.items() for product in basket]
     rows += [*rows[:50], *(("", product) for product in products), *((user, "") for user in baskets)]
 
@@ -71,7 +72,7 @@ def test_co_reviewed_products_are_exact_however_busy_the_authors(spark, mask_bit
         expected += [(a, rank, b, -n, -n / (authors[a] + authors[b] + n)) for rank, (n, b) in enumerate(best, 1)]
 
     reviews = spark.createDataFrame(rows, "user_id string, product_id string")
-    assert values(co_reviewed(reviews, mask_bits=mask_bits, block_size=block_size)) == expected
+    assert values(co_reviewed(reviews, prolific_from=prolific_from, tile_pairs=tile_pairs)) == expected
 
 
 def test_adjusted_ratings_solve_the_penalized_least_squares(spark, awkward, ratings):
