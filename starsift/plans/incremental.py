@@ -11,7 +11,7 @@ from starsift.operators.curation import curated, demote, is_surplus, rejected
 from starsift.operators.dedupe import RANKING_COLUMNS, outranks
 from starsift.operators.joins import lookup, matching, union_all
 from starsift.operators.lexicon import Lexicon
-from starsift.operators.lineage import Run
+from starsift.operators.lineage import Run, stamp
 from starsift.plans.merge import open_rejections
 from starsift.plans.refresh import judge, pass_gates
 from starsift.plans.restate import restate_marts
@@ -26,7 +26,7 @@ def load_batch(records: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: Lexi
 
     The batch is judged on its own. Its kept copies then challenge the stored kept copies of the same
     reviews, valid or not, and each loser becomes a surplus copy. Earlier batches are never read again, and
-    only the partitions that lose a row are rewritten. Stored marts are restated.
+    only the partitions that lose a row are rewritten. Bronze and the marts, where stored, are kept in step.
     """
     journal, name = lakehouse.journal, f"{feed}-{run.batch_no}"
     journal.recover()
@@ -35,6 +35,8 @@ def load_batch(records: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: Lexi
         return False
     with journal.update(name) as update:
         judged = update.stage(judge(records, run, lexicon))
+        if lakehouse.bronze.exists() and not lakehouse.bronze.is_streamed():
+            update.edit(lakehouse.bronze, add=stamp(records, run))
         check = partial(pass_gates, records, judged, run)
         if lakehouse.silver.exists():
             side_by_side(lakehouse.spark, check, partial(_challenge_stored, update, lakehouse, judged, run))

@@ -69,6 +69,12 @@ def test_a_later_copy_moves_a_review_and_leaves_other_months_alone(spark, lakeho
     assert (stored_files(lakehouse.silver_path), stored_files(lakehouse.quarantine_path)) == before
 
 
+def test_a_load_after_a_refresh_keeps_bronze_in_balance(spark, lakehouse):
+    refresh_from_records(raw(spark, record()), lakehouse, RUN, LEXICON)
+    load(lakehouse, 1, raw(spark, record(helpful=[9]), record(asin="P2")))
+    assert [table.read().count() for table in (lakehouse.bronze, lakehouse.silver, lakehouse.quarantine)] == [3, 2, 1]
+
+
 def test_a_load_that_stopped_between_tables_counts_once(spark, lakehouse):
     batch = raw(spark, record(), record())
     with stopping_at_move(4):
