@@ -12,7 +12,7 @@ from starsift.operators.themes import OTHER, first_theme
 
 
 def aspect_sentiment(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Sentiment per product and theme, judged sentence by sentence; sentences without a theme are left out."""
+    """Sentiment per product and theme, scored sentence by sentence; sentences without a theme are left out."""
     themed = (
         reviews.select("product_id", "review_id", F.explode(sentences(F.lower("review_text"))).alias("sentence"))
         .withColumn("keyword_theme", first_theme("sentence"))

@@ -1,6 +1,6 @@
 """From raw records to curated reviews and rejected rows.
 
-Each record is judged once, by one projection that sets ``rejection_reason``. Silver and quarantine are then
+Each record is triaged once, by one projection that sets ``rejection_reason``. Silver and quarantine are then
 two filters of the same table, so no record can be lost between them or end up in both.
 """
 

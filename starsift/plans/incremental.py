@@ -13,7 +13,7 @@ from starsift.operators.joins import lookup, matching, union_all
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.lineage import Run, stamp
 from starsift.plans.merge import open_rejections
-from starsift.plans.refresh import judge, pass_gates
+from starsift.plans.refresh import pass_gates, triage
 from starsift.plans.restate import restate_marts
 from starsift.sources.journal import Update
 from starsift.sources.lakehouse import Lakehouse
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 def load_batch(records: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: Lexicon, feed: str = "deliveries") -> bool:
     """Add batch ``run.batch_no`` of a feed to silver and quarantine; false if it was loaded before.
 
-    The batch is judged on its own. Its kept copies then challenge the stored kept copies of the same
+    The batch is triaged on its own. Its kept copies then challenge the stored kept copies of the same
     reviews, valid or not, and each loser becomes a surplus copy. Earlier batches are never read again, and
     only the partitions that lose a row are rewritten. Bronze and the marts, where stored, are kept in step.
     """
@@ -34,26 +34,26 @@ def load_batch(records: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: Lexi
         log.info("Skipping %s, which is already loaded", name)
         return False
     with journal.update(name) as update:
-        judged = update.stage(judge(records, run, lexicon))
+        triaged = update.stage(triage(records, run, lexicon))
         if lakehouse.bronze.exists() and not lakehouse.bronze.is_streamed():
             update.edit(lakehouse.bronze, add=stamp(records, run))
-        check = partial(pass_gates, records, judged, run)
+        check = partial(pass_gates, records, triaged, run)
         if lakehouse.silver.exists():
-            side_by_side(lakehouse.spark, check, partial(_challenge_stored, update, lakehouse, judged, run))
+            side_by_side(lakehouse.spark, check, partial(_challenge_stored, update, lakehouse, triaged, run))
         else:
             check()
-            update.edit(lakehouse.silver, add=curated(judged))
-            update.edit(lakehouse.quarantine, add=rejected(judged))
+            update.edit(lakehouse.silver, add=curated(triaged))
+            update.edit(lakehouse.quarantine, add=rejected(triaged))
     return True
 
 
-def _challenge_stored(update: Update, lakehouse: Lakehouse, judged: DataFrame, run: Run) -> None:
+def _challenge_stored(update: Update, lakehouse: Lakehouse, triaged: DataFrame, run: Run) -> None:
     held_back = open_rejections(lakehouse)
     holders = union_all([lakehouse.silver.read(), held_back])
-    contests = update.stage(_contests(judged.where(~is_surplus()), holders).hint("rebalance"))
+    contests = update.stage(_contests(triaged.where(~is_surplus()), holders).hint("rebalance"))
     displaced = contests.where("challenger_wins")
 
-    arriving = lookup(judged, contests.drop("rejection_reason"), ["review_id"])
+    arriving = lookup(triaged, contests.drop("rejection_reason"), ["review_id"])
     arriving = arriving.withColumn("first_batch", F.least("first_batch", "holder_first_batch"))
     arriving = demote(arriving, ~F.col("challenger_wins"))
 

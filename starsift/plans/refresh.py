@@ -77,7 +77,7 @@ def land_bronze(records: DataFrame, lakehouse: Lakehouse, run: Run) -> DataFrame
     return lakehouse.bronze.overwrite(stamp(records, run))
 
 
-def judge(records: DataFrame, run: Run, lexicon: Lexicon | None, category: str | None = None) -> DataFrame:
+def triage(records: DataFrame, run: Run, lexicon: Lexicon | None, category: str | None = None) -> DataFrame:
     """Each record as a row for silver or quarantine: classified, with lineage and its raw fields.
 
     ``batch_no`` is the batch that stored the row and ``first_batch`` the first that held any copy of it.
@@ -86,13 +86,13 @@ def judge(records: DataFrame, run: Run, lexicon: Lexicon | None, category: str |
     return classified.withColumns(dict.fromkeys(("batch_no", "first_batch"), F.lit(run.batch_no)))
 
 
-def pass_gates(records: DataFrame, judged: DataFrame, run: Run) -> RunSummary:
-    """Raise unless the judged rows account for all records and no curated one has a critical null."""
+def pass_gates(records: DataFrame, triaged: DataFrame, run: Run) -> RunSummary:
+    """Raise unless the triaged rows account for all records and no curated one has a critical null."""
     source_rows, outcomes, _ = side_by_side(
         records.sparkSession,
         records.count,
-        lambda: dict(judged.groupBy("rejection_reason").count().collect()),
-        lambda: gates.require_no_nulls({"silver": curated(judged)}),
+        lambda: dict(triaged.groupBy("rejection_reason").count().collect()),
+        lambda: gates.require_no_nulls({"silver": curated(triaged)}),
     )
     curated_rows = outcomes.pop(None, 0)
     gates.require_balance(source_rows, curated_rows, sum(outcomes.values()))
@@ -104,18 +104,18 @@ def build_silver(
 ) -> RunSummary:
     """Overwrite silver and quarantine from stored records; without a lexicon they are not enriched.
 
-    The judged rows are staged once, so the gates inspect exactly the rows that are then published. Changes that
+    The triaged rows are staged once, so the gates inspect exactly the rows that are then published. Changes that
     were merged into the old silver no longer count as applied.
     """
-    judged = judge(records, run, lexicon, category)
+    triaged = triage(records, run, lexicon, category)
     lakehouse.journal.recover()
-    with Staging(lakehouse.spark, "judged") as staging:
-        judged = staging.stage(judged)
-        summary = pass_gates(records, judged, run)
+    with Staging(lakehouse.spark, "triaged") as staging:
+        triaged = staging.stage(triaged)
+        summary = pass_gates(records, triaged, run)
         side_by_side(
             lakehouse.spark,
-            lambda: lakehouse.silver.overwrite(curated(judged)),
-            lambda: lakehouse.quarantine.overwrite(rejected(judged)),
+            lambda: lakehouse.silver.overwrite(curated(triaged)),
+            lambda: lakehouse.quarantine.overwrite(rejected(triaged)),
             lakehouse.applied_changes.clear,
         )
     log.info("Stored silver and quarantine: %s", summary)

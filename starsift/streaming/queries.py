@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from starsift.operators.conform import REQUIRED_COLUMNS
 from starsift.operators.curation import curated, rejected
-from starsift.plans.refresh import judge
+from starsift.plans.refresh import triage
 from starsift.snapshot import RUN, TODAY, Snapshot
 from starsift.sources import files
 from starsift.sources.lakehouse import MONTHLY
@@ -41,7 +41,7 @@ def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
         _as_received(snapshot),
     )
     if not lakehouse.silver.exists():
-        nothing = judge(snapshot.raw.limit(0), RUN, snapshot.lexicon)
+        nothing = triage(snapshot.raw.limit(0), RUN, snapshot.lexicon)
         return review_outcomes(curated(nothing), rejected(nothing))
     return review_outcomes(lakehouse.silver.read(), lakehouse.quarantine.read())
 

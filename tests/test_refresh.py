@@ -83,15 +83,15 @@ def test_a_field_that_is_present_but_null_fails_no_gate(lakehouse, tmp_path):
     ],
 )
 def test_gates_stop_damaged_rows_before_any_write(spark, lakehouse, monkeypatch, damage, complaint):
-    judge = job.judge
-    monkeypatch.setattr(job, "judge", lambda *arguments: damage(judge(*arguments)))
+    triage = job.triage
+    monkeypatch.setattr(job, "triage", lambda *arguments: damage(triage(*arguments)))
     with pytest.raises(GateError, match=complaint):
         job.build_silver(raw(spark, record(), record(asin="P2")), lakehouse, RUN, LEXICON)
     assert not lakehouse.silver.exists() and not lakehouse.quarantine.exists()
 
 
 def test_gold_is_not_published_from_silver_with_nulls(spark, lakehouse):
-    rows = job.judge(raw(spark, record()), RUN, LEXICON)
+    rows = job.triage(raw(spark, record()), RUN, LEXICON)
     lakehouse.silver.overwrite(rows.withColumn("sentiment_score", F.lit(None).cast("double")))
     with pytest.raises(GateError, match="sentiment_score"):
         job.publish_gold(lakehouse)

@@ -74,6 +74,16 @@ def test_an_archive_is_restored_as_the_files_it_came_from(spark, tmp_path):
     assert gzip.decompress((tmp_path / "c.json.gz").read_bytes()).decode() == "é\n"
 
 
+def test_a_huge_file_is_restored_in_pieces_under_its_own_name(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    lines = spark.range(5_000, numPartitions=8).selectExpr(
+        "id AS line_id", "'huge.json.gz' AS source_file", "sha2(string(id), 256) AS line_text"
+    )
+    unpack_archive(lines, str(tmp_path))
+    assert len(list(tmp_path.rglob("huge.json.gz"))) > 1
+    assert values(read_lines(spark, str(tmp_path))) == values(lines.drop("line_id"))
+
+
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="not a plain file name"):
         unpack_archive(archive(spark, ("a/../../b.json", "{}")), str(tmp_path))

@@ -12,7 +12,7 @@ from starsift.operators.marts import MARTS
 from starsift.plans.erasure import erase_reviewers
 from starsift.plans.incremental import load_batch
 from starsift.plans.merge import merge_changes
-from starsift.plans.refresh import build_silver, judge, publish_gold, refresh_from_records
+from starsift.plans.refresh import build_silver, publish_gold, refresh_from_records, triage
 from starsift.plans.replay import replay_quarantine
 from starsift.snapshot import RUN, Snapshot
 from starsift.sources.lakehouse import FLAT, MONTHLY, Layout
@@ -46,7 +46,7 @@ def test_batches_in_any_order_give_what_one_refresh_would(spark, lakehouse, awkw
         if number == 1:
             publish_gold(lakehouse)
 
-    at_once = judge(records, RUN, LEXICON)
+    at_once = triage(records, RUN, LEXICON)
     assert values(lakehouse.silver.read(), *COMPARED) == values(curated(at_once), *COMPARED)
     with_reason = (*COMPARED, "rejection_reason")
     assert values(lakehouse.quarantine.read(), *with_reason) == values(rejected(at_once), *with_reason)
