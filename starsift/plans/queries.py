@@ -139,7 +139,8 @@ def gold_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Repair the dates of quarantined reviews, release those that pass, and list every outcome."""
     snapshot = Snapshot(spark, folder)
-    return replay_quarantine(_with_silver(snapshot, MONTHLY), replace(RUN, run_id="run-2"), snapshot.lexicon)
+    lakehouse = _with_silver(snapshot, Layout(quarantine=("rejection_reason",)))
+    return replay_quarantine(lakehouse, replace(RUN, run_id="run-2"), snapshot.lexicon)
 
 
 def silver_run_diff(spark: SparkSession, folder: str) -> DataFrame:

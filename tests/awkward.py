@@ -13,10 +13,10 @@ WORDS = (
 ).split()
 LONG_TEXTS = [f"Text {n}: the motor rattles and the smell is terrible. " * 2 for n in range(6)]
 ODD_VALUES = {
-    "reviewer_id": [None, "", " U1", "u1", "Ü", "😀", "￿"],
-    "asin": [None, "", "p1", "P1 ", "😀", "￿"],
-    "review_text": [None, "", " \t\n\v\f\r", " ", "  Not\tvery\n\ngood  ", "x" * 3000 + " bad"],
-    "summary": [None, "", "  ", " padded ", "\ttab\t", "😀", "￿"],
+    "reviewer_id": [None, "", " U1", "u1", "Ü", "😀", "\uffff"],
+    "asin": [None, "", "p1", "P1 ", "😀", "\uffff"],
+    "review_text": [None, "", " \t\n\v\f\r", "\xa0", "  Not\tvery\n\ngood  ", "x" * 3000 + " bad"],
+    "summary": [None, "", "  ", " padded ", "\ttab\t", "😀", "\uffff"],
     "overall": [None, 0.0, 6.0, -1.0, 0.9, 4.5, 5.9, 1e10, float("nan"), float("inf"), -0.5],
     "helpful": [None, [], [None, 1], [-1, 0], [2**31, 2**31], [2**31 - 1], [1, 2, 3]],
     "review_time": [
@@ -24,7 +24,7 @@ ODD_VALUES = {
         *("1 1, 2025", "1 2, 2025", "01 01, 2999", "1 1, 2021", "12 31, 1969", "10 10, 1582", "2 29, 2024"),
     ],
     "unix_review_time": [None, 0, -5, 1, 1735775999, 1735776000, 1678320000000],
-    "verified": [None, "", "maybe", " TRUE\t", "Y", "0", "no", " true"],
+    "verified": [None, "", "maybe", " TRUE\t", "Y", "0", "no", "\xa0true"],
     "title": [None, "", " ", "unknown", "Unknown", " Kettle "],
     "category": [None, "", " Toys ", "CAFÉ", "a=b/c"],
 }

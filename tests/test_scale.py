@@ -62,6 +62,19 @@ def test_the_copies_of_one_review_are_shared_among_tasks(lopsided):
     assert marked.where("kept AND review_id = 'hot'").collect() == [("hot", ROWS - 2, True)]
 
 
+def test_lost_shuffle_output_changes_no_verdict(spark, lopsided):
+    tied_copies = lopsided.withColumnRenamed("helpful_votes", "payload")
+    marked = mark_kept(tied_copies, ["hot"])
+    before = sorted(marked.collect())
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker = environment.mapOutputTracker()
+    for shuffle in sorted(map(int, tracker.shuffleStatuses().keySet().mkString(" ").split()))[-3:]:
+        tracker.unregisterMapOutput(shuffle, 0, environment.blockManager().blockManagerId())
+
+    assert sorted(marked.collect()) == before
+
+
 def test_a_running_sum_shares_a_hot_key_among_tasks(lopsided):
     assert largest_task(with_running(lopsided, ["review_id"], ["helpful_votes"], n=sum_before(F.lit(1)))) < ROWS / 2
 
