@@ -83,4 +83,4 @@ def _mark_in_heats(reviews: DataFrame) -> DataFrame:
 def _rank_within(reviews: DataFrame, *keys: str) -> Column:
     present = [name for name in (*RANKING_COLUMNS, _ARRIVAL) if name in reviews.columns]
     order = [f"{name} DESC NULLS LAST" if name in GREATEST_WINS else name for name in present]
-    return F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})")
+    return F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order or keys)})")
