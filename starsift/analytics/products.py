@@ -91,8 +91,8 @@ def rating_drops(
     )
 
 
-def burst_days(reviews: DataFrame, baseline_days: int = 28, factor: int = 5, min_reviews: int = 3) -> DataFrame:
-    """Days on which a product got at least ``factor`` times its daily mean of the days before."""
+def product_days(reviews: DataFrame, baseline_days: int = 28, factor: int = 5, min_reviews: int = 3) -> DataFrame:
+    """Each product's daily totals; ``is_burst`` if it got at least ``factor`` times its mean of the days before."""
     days = reviews.groupBy("product_id", "review_date").agg(
         F.count("*").alias("reviews"),
         F.sum("star_rating").alias("stars"),
@@ -102,14 +102,15 @@ def burst_days(reviews: DataFrame, baseline_days: int = 28, factor: int = 5, min
     baseline = F.coalesce(F.sum("reviews").over(before.rangeBetween(-baseline_days, -1)), F.lit(0))
     count = F.col("reviews")
     is_burst = (count >= min_reviews) & (count * baseline_days >= F.col("baseline") * factor)
-    return days.withColumn("baseline", baseline).where(is_burst)
+    return days.withColumn("baseline", baseline).withColumn("is_burst", is_burst)
 
 
 def bursts(reviews: DataFrame) -> DataFrame:
     """Each product's unbroken runs of burst days, with the rating and unverified share of their reviews."""
     position = F.row_number().over(Window.partitionBy("product_id").orderBy("review_date"))
     return (
-        burst_days(reviews)
+        product_days(reviews)
+        .where("is_burst")
         .withColumn("run", F.unix_date("review_date") - position)
         .groupBy("product_id", "run")
         .agg(

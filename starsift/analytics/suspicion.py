@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.analytics.products import burst_days
+from starsift.analytics.products import product_days
 from starsift.analytics.reviewers import LONG_TEXT, attributed
 from starsift.functions.numbers import clamp
 from starsift.functions.text import fingerprint
@@ -34,17 +34,15 @@ def suspicion_scores(reviews: DataFrame) -> DataFrame:
     Signals add up as independent pieces of evidence do: the score is one minus the product of their
     weighted complements.
     """
-    text_key = F.when(F.col("review_length") >= LONG_TEXT, fingerprint(F.lower("review_text")))
+    # Short texts are equal by chance. Each stands for itself, since one key for them all would be a hot one.
+    is_long = F.col("review_length") >= LONG_TEXT
+    text_key = fingerprint(F.when(is_long, F.lower("review_text")).otherwise(F.col("review_id")))
     keys = ["review_id", "user_id", "product_id", "review_date", "star_rating"]
-    facts = checkpoint(reviews.select(*keys, "verified_purchase", text_key.alias("text_key")))
+    facts = checkpoint(reviews.select(*keys, "verified_purchase", is_long.alias("is_long"), text_key.alias("text_key")))
 
-    products = facts.groupBy("product_id").agg(
-        F.count("*").alias("product_reviews"), F.sum("star_rating").alias("product_stars")
-    )
-    bursts = burst_days(facts).selectExpr("product_id", "review_date", "true AS on_burst_day")
     context = lookup(facts, _copied_texts(facts), ["text_key"])
     context = lookup(context, _account_days(facts), ["user_id", "review_date"])
-    context = lookup(lookup(context, bursts, ["product_id", "review_date"]), products, ["product_id"])
+    context = lookup(context, _product_days(facts), ["product_id", "review_date"])
 
     signals = context.select(*keys, *(signal.alias(name) for name, signal in _signals().items()))
     innocence = math.prod(1 - weight * F.col(name) for name, weight in SIGNAL_WEIGHTS.items())
@@ -53,10 +51,21 @@ def suspicion_scores(reviews: DataFrame) -> DataFrame:
 
 
 def _copied_texts(facts: DataFrame) -> DataFrame:
-    texts = attributed(facts).where("text_key IS NOT NULL").groupBy("text_key")
+    texts = attributed(facts).where("is_long").groupBy("text_key")
     return texts.agg(F.countDistinct("user_id").alias("authors")).where("authors > 1")
 
 
+def _product_days(facts: DataFrame) -> DataFrame:
+    product = Window.partitionBy("product_id")
+    return product_days(facts).select(
+        "product_id",
+        "review_date",
+        "is_burst",
+        F.sum("reviews").over(product).alias("product_reviews"),
+        F.sum("stars").over(product).alias("product_stars"),
+    )
+
+
 def _account_days(facts: DataFrame) -> DataFrame:
     days = (
         attributed(facts)
@@ -87,7 +96,7 @@ def _signals() -> dict[str, Column]:
     return {
         "copied_text": ramp(F.col("authors"), 1, 2),
         "rapid_posting": ramp(F.col("day_reviews"), 1, 5),
-        "product_burst": ramp(F.col("on_burst_day"), 0, 1),
+        "product_burst": ramp(F.col("is_burst"), 0, 1),
         "rating_outlier": ramp(F.abs(stars - others_mean), 1, 3),
         "one_sided_account": ramp(F.when(F.col("always_extreme"), F.col("account_reviews")), 1, 5),
         "unverified": ramp(~F.col("verified_purchase"), 0, 1),

@@ -66,16 +66,19 @@ class Edit:
 
     def added(self) -> DataFrame:
         """The rows that enter the table."""
-        return self._read(self.prepared.incoming_path)
+        return self._read(self._prepared.incoming_path)
 
     def result(self) -> DataFrame:
         """The whole table as it will be."""
-        staying = self._stored.where(~self._is_shrinking()).unionByName(self._read(self.prepared.staying_path))
+        staying = self._stored.where(~self._is_shrinking()).unionByName(self._read(self._prepared.staying_path))
         return staying.unionByName(self.added())
 
+    def prepare(self) -> PreparedEdit:
+        """Write out all the edit's rows, unless that has been done already."""
+        return self._prepared
+
     @cached_property
-    def prepared(self) -> PreparedEdit:
-        """The edit with all its rows written out, which happens when this is first asked for."""
+    def _prepared(self) -> PreparedEdit:
         staying, incoming = side_by_side(self.table.spark, self._write_staying, self._write_incoming)
         emptied = [partition.key for partition in self._shrinking if partition.leaving == partition.stored]
         return PreparedEdit(self.table.path, list(self.table.partition_by), staying, emptied, incoming)

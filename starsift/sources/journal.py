@@ -46,7 +46,7 @@ class Update:
 
     def prepare(self) -> list[PreparedEdit]:
         """Write out the rows of all edits so far, side by side."""
-        return side_by_side(self._spark, *(partial(getattr, edit, "prepared") for edit in self._edits))
+        return side_by_side(self._spark, *(edit.prepare for edit in self._edits))
 
 
 @dataclass(frozen=True)

@@ -18,9 +18,9 @@ _PLACEHOLDERS = {"string": "none", "date": "1970-01-01"}
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a file scan among all cores if it would leave most of them idle. Large inputs are not shuffled."""
+    """Share a file scan among more tasks if it would leave most cores idle. Large inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    return rows.hint("rebalance") if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
 @dataclass(frozen=True)
