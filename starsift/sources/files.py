@@ -1,11 +1,14 @@
 """Metadata operations on whichever file system a path names, through Spark's Hadoop configuration."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import SparkSession
 
+from starsift.concurrency import side_by_side
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -63,12 +66,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def move_partitions(spark: SparkSession, source: str, target: str) -> None:
     """Move the files of one table into the same partitions of another. A second call finishes a stopped one."""
-    present = set(children(spark, target))
-    for name in children(spark, source):
-        if name not in present:
-            move(spark, f"{source}/{name}", f"{target}/{name}")
-        elif "=" in name:
-            move_partitions(spark, f"{source}/{name}", f"{target}/{name}")
+
+    def absent_from_target(folder: str) -> Iterator[str]:
+        for name in children(spark, f"{source}/{folder}"):
+            if not exists(spark, f"{target}/{folder}{name}"):
+                yield f"{folder}{name}"
+            elif "=" in name:
+                yield from absent_from_target(f"{folder}{name}/")
+
+    names = list(absent_from_target(""))
+    side_by_side(spark, *(partial(move, spark, f"{source}/{name}", f"{target}/{name}") for name in names))
 
 
 def parent(spark: SparkSession, path: str) -> str:
