@@ -81,7 +81,8 @@ class Edit:
     def _prepared(self) -> PreparedEdit:
         staying, incoming = side_by_side(self.table.spark, self._write_staying, self._write_incoming)
         emptied = [partition.key for partition in self._shrinking if partition.leaving == partition.stored]
-        return PreparedEdit(self.table.path, list(self.table.partition_by), staying, emptied, incoming)
+        path = files.qualified(self.table.spark, self.table.path)
+        return PreparedEdit(path, list(self.table.partition_by), staying, emptied, incoming)
 
     @cached_property
     def _shrinking(self) -> list[Row]:

@@ -74,14 +74,16 @@ def move_partitions(spark: SparkSession, source: str, target: str) -> None:
             elif "=" in name:
                 yield from absent_from_target(f"{folder}{name}/")
 
+    if not exists(spark, source):
+        raise FileNotFoundError(source)
     names = list(absent_from_target(""))
     side_by_side(spark, *(partial(move, spark, f"{source}/{name}", f"{target}/{name}") for name in names))
 
 
-def parent(spark: SparkSession, path: str) -> str:
-    """The full path of the folder that holds a file or folder."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, so that it means the same from any working directory."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).getParent().toString()
+    return system.makeQualified(location).toString()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -106,11 +108,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def require_disjoint(spark: SparkSession, paths: Mapping[str, str]) -> None:
     """Raise if one named path equals or contains another, since overwriting one would destroy both."""
-    qualified = {}
-    for name, path in paths.items():
-        system, location = _locate(spark, path)
-        qualified[name] = system.makeQualified(location).toString().rstrip("/") + "/"
-    for (first, a), (second, b) in combinations(qualified.items(), 2):
+    folders = {name: qualified(spark, path).rstrip("/") + "/" for name, path in paths.items()}
+    for (first, a), (second, b) in combinations(folders.items(), 2):
         if a.startswith(b) or b.startswith(a):
             raise ValueError(f"The {first} path {paths[first]} overlaps the {second} path {paths[second]}")
 

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.files import OwnFolder, parent
+from starsift.sources.files import OwnFolder, qualified
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -61,7 +61,8 @@ class Staging:
 
     def path_beside(self, table_path: str) -> str:
         """A new, hidden place on a table's own file system, from which files can be moved into the table."""
-        folder = OwnFolder(self._spark, parent(self._spark, table_path), "_incoming")
+        parent = qualified(self._spark, table_path).rpartition("/")[0]
+        folder = OwnFolder(self._spark, parent, "_incoming")
         self._folders.append(folder)
         return f"{folder.path}/rows"
 

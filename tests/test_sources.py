@@ -149,6 +149,11 @@ def test_a_publication_that_stops_anywhere_is_finished_later(spark, tmp_path, nu
         pass
 
 
+def test_appending_from_a_vanished_folder_is_an_error(spark, tmp_path, numbers):
+    with pytest.raises(FileNotFoundError):
+        files.move_partitions(spark, str(tmp_path / "vanished"), numbers.path)
+
+
 def test_staging_lies_in_the_checkpoint_folder_and_leaves_nothing(spark):
     with Staging(spark, "test") as staging:
         path = staging.write(spark.range(3))
