@@ -3,6 +3,8 @@
 from datetime import date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -13,8 +15,11 @@ from starsift.operators.dedupe import RANKING_COLUMNS, mark_kept, split_copies
 from starsift.operators.joins import union_all
 from starsift.operators.lineage import Run
 from starsift.snapshot import RUN, TODAY, Snapshot
+from tests.awkward import ODD_VALUES
 from tests.support import LEXICON, assert_same_rows, raw, record, values
 
+ODD_FIELDS = st.fixed_dictionaries({}, optional={name: st.sampled_from(odd) for name, odd in ODD_VALUES.items()})
+
 
 def classified(spark, *records):
     return classify(screen(raw(spark, *records), TODAY), LEXICON)
@@ -121,6 +126,18 @@ def test_one_pass_equals_applying_the_rules_one_by_one(spark, awkward):
     assert values(curated(at_once), *copy) == values(rules.without_rejected(kept, union_all(refusals)), *copy)
 
 
+@settings(max_examples=8, deadline=None, database=None)
+@given(st.lists(ODD_FIELDS, min_size=5, max_size=25))
+def test_every_record_lands_once_whatever_the_order(spark, variations):
+    records = [record(**fields) for fields in [{}, *variations]]
+    columns = ("review_id", "rejection_reason", *RANKING_COLUMNS)
+    outcomes = values(classified(spark, *records), *columns)
+
+    assert len(outcomes) == len(records)
+    assert [row[0] for row in outcomes if row[1] != rules.DUPLICATE] == sorted({row[0] for row in outcomes})
+    assert values(classified(spark, *reversed(records)), *columns) == outcomes
+
+
 def test_null_text_is_invalid_even_before_cleaning(spark):
     valid, invalid = rules.split_by(canonicalize(raw(spark, record(review_text=None))), rules.missing_fields_rule())
     assert (valid.count(), invalid.count()) == (0, 1)
