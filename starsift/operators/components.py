@@ -5,7 +5,8 @@ neighbour that comes first in a random order, which removes a constant share of
 long the chains are. Here each task also merges all that is connected within its own share of the links.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -14,38 +15,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup
-from starsift.sources.scratch import checkpoint
+from starsift.shipping import ship_package
+from starsift.sources.scratch import Staging
 
-LINKS_IN_MEMORY = 1_000_000
+LINKS_IN_MEMORY = 500_000
 
 
 def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -> DataFrame:
-    """``node`` and ``component`` for each end of the undirected ``links``, given as two string columns.
+    """``node`` and ``component`` for each end of the undirected ``links``, given as two columns of one type.
 
     ``component`` is an arbitrary member that is the same for all nodes connected to one another. No task
-    holds more than about ``links_in_memory`` links at a time, and a node with many links is split up.
+    holds more than about ``links_in_memory`` links at a time, and a node's links are never gathered in one
+    place. The result stays in the shared scratch space; the passes that led to it are discarded.
     """
-    links = checkpoint(links.toDF("node", "neighbour"))
-    passes = []
-    for number in count():
-        moves = checkpoint(_contract(links, number, links_in_memory))
-        passes.append(moves.select("node", "component"))
-        if moves.where("NOT settled").isEmpty():
-            break
-        links = checkpoint(_between_components(links, passes[-1]))
-
-    components = passes.pop()
-    while passes:
-        merged = lookup(passes.pop(), components.toDF("component", "merged"), ["component"])
-        components = merged.select("node", F.coalesce("merged", "component").alias("component"))
-    return components
+    ship_package(links.sparkSession)
+    with Staging(links.sparkSession, "contraction") as steps:
+        links = links.toDF("node", "neighbour")
+        passes = []
+        for number in count():
+            links, size = steps.stage_counted(links)
+            moves = steps.stage(_contract(links.coalesce(size // links_in_memory + 1), number, links_in_memory))
+            passes.append(moves.select("node", "component"))
+            if moves.where("NOT settled").isEmpty():
+                break
+            links = _between_components(links, passes[-1])
+
+        components = passes.pop()
+        while passes:
+            merged = lookup(passes.pop(), components.toDF("component", "merged"), ["component"])
+            components = merged.select("node", F.coalesce("merged", "component").alias("component"))
+        return Staging(links.sparkSession, "components").stage(components)
+
+
+def smallest_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes numbered from 0, the smallest one that these links in memory connect it with."""
+    root = np.arange(nodes)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _contract(links: DataFrame, seed: int, links_in_memory: int) -> DataFrame:
     """Each node's next stand-in. A node is ``settled`` if all tasks that saw it chose the same one."""
-    both_ways = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-    proposals = both_ways.hint("rebalance", "node").mapInPandas(
-        _proposer(seed, links_in_memory), "node string, turn long, root string"
+    kind = links.schema["node"].dataType.simpleString()
+    turns = {f"{end}_turn": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour")}
+    proposals = links.withColumns(turns).mapInPandas(
+        partial(_propose, links_in_memory), f"node {kind}, turn long, root {kind}"
     )
     return proposals.groupBy("node").agg(
         F.min(F.struct("turn", "root"))["root"].alias("component"),
@@ -59,32 +76,23 @@ def _between_components(links: DataFrame, components: DataFrame) -> DataFrame:
     return ends.where("a != b").selectExpr("least(a, b) AS node", "greatest(a, b) AS neighbour").distinct()
 
 
-def _proposer(seed: int, limit: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The task's function. It is a closure so that executors need not have this package installed."""
-
-    def local_roots(links: pd.DataFrame) -> pd.DataFrame:
-        """For each node in these links, the connected node whose turn comes first in the random order."""
-        ends, nodes = pd.factorize(np.concatenate([links["node"], links["neighbour"]]))
-        turns = pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False).astype(np.int64)
-        by_turn = np.argsort(turns)
-        nodes, turns = nodes[by_turn], turns[by_turn]
-        left, right = np.split(np.argsort(by_turn)[ends], 2)
-
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        return pd.DataFrame({"node": nodes, "turn": turns[root], "root": nodes[root]})
-
-    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= limit:
-                yield local_roots(pd.concat(held))
-                held = []
-        if held:
-            yield local_roots(pd.concat(held))
-
-    return propose
+def _propose(limit: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= limit:
+            yield _local_roots(pd.concat(held))
+            held = []
+    if held:
+        yield _local_roots(pd.concat(held))
+
+
+def _local_roots(links: pd.DataFrame) -> pd.DataFrame:
+    """For each node in these links, the connected node whose turn comes first in the random order."""
+    ends, nodes = pd.factorize(np.concatenate([links["node"], links["neighbour"]]))
+    turns = np.empty(len(nodes), np.int64)
+    turns[ends] = np.concatenate([links["node_turn"], links["neighbour_turn"]])
+    by_turn = np.argsort(turns)
+    nodes, turns = nodes[by_turn], turns[by_turn]
+    root = smallest_reachable(len(nodes), *np.split(np.argsort(by_turn)[ends], 2))
+    return pd.DataFrame({"node": nodes, "turn": turns[root], "root": nodes[root]})

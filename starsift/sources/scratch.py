@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.sources.files import OwnFolder, qualified
 
@@ -59,6 +60,12 @@ class Staging:
         """Store the rows and read them back."""
         return rows.sparkSession.read.schema(rows.schema).parquet(self.write(rows))
 
+    def stage_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Store the rows and read them back, with their number, which is taken while they are written."""
+        written = Observation()
+        staged = self.stage(rows.observe(written, F.count("*").alias("rows")))
+        return staged, written.get["rows"]
+
     def path_beside(self, table_path: str) -> str:
         """A new, hidden place on a table's own file system, from which files can be moved into the table."""
         parent = qualified(self._spark, table_path).rpartition("/")[0]
