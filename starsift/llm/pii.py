@@ -34,8 +34,8 @@ _DIGIT_OR_AT = bytes(chr(byte) in "0123456789@" for byte in range(256))
 _EVIDENCE = {
     "email": re.compile(r"\w ?(?:@|[\[(]at[\])]) ?[\w-]+ ?(?:\.|[\[(]dot[\])]) ?\w", re.IGNORECASE),
     "ip": re.compile(r"\d(?:\.\d{1,3}){3}|\w(?:::?\w{1,4}){4}"),
-    "card": re.compile(r"(?:\d\D?){13}"),
-    "phone": re.compile(r"(?:\d\D{0,2}){10}"),
+    "card": re.compile(r"(?<!\d)\d(?:\D?\d){12,18}(?!\d)"),
+    "phone": re.compile(r"(?<!\d)\d(?:\D{0,2}\d){9,14}(?!\d)"),
     "secret": re.compile(r"(?=[A-Za-z]{0,19}\d)(?=\d{0,19}[A-Za-z])[A-Za-z\d]{20}"),
 }
 

@@ -24,7 +24,7 @@ def text_function(
     """A column function from a text to a struct of ``fields``.
 
     ``work`` gets about ``batch_bytes`` of whole texts, null ones as empty, and returns one array per field.
-    It is broadcast, so a model in it is unpacked once per worker and keeps its caches from task to task.
+    It is pickled and broadcast, so a model in it is unpacked once per worker and keeps its caches between tasks.
     """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(work)
