@@ -1,20 +1,22 @@
 """The review volume to expect, against which a short or flooded feed stands out.
 
 A forecast is the category's recent weekly level, times its share of that weekday, times the change that all
-categories together saw over the same weeks a year before.
+categories together saw over the same weeks in earlier years. Weekday shares and season are learned from the whole
+history, in which older reviews count for less.
 """
 
 from collections import Counter
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import sum_or_zero
 from starsift.sources.scratch import checkpoint
 
 _LEVEL_DAYS = 56
-_YEAR_DAYS = 364
+_YEAR_DAYS = 365.25
+_HALF_LIFE_WEEKS = 104
 
 # Thin evidence is blended with this many imagined reviews that follow the general pattern.
 _PRIOR_REVIEWS = 500
@@ -28,20 +30,22 @@ def forecast_volume(reviews: DataFrame, start: date, days: int = 28) -> DataFram
     day, count = F.col("day"), F.col("count")
     daily = checkpoint(reviews.groupBy("category", F.datediff("review_date", F.lit(start)).alias("day")).count())
     history = daily.where(day < 0)
-    # One total per day for a little over a year: a few hundred numbers however large the table is.
-    overall = Counter(dict(history.where(day >= -_YEAR_DAYS - _LEVEL_DAYS).groupBy("day").sum("count").collect()))
+    # One total per day, so the calendar bounds their number however large the table is.
+    overall = Counter(dict(history.groupBy("day").sum("count").collect()))
 
-    def since(first_day: int, weekday: int | None = None):
-        on_weekday = F.lit(True) if weekday is None else F.pmod(day, F.lit(7)) == weekday
-        return sum_or_zero(F.when((day >= first_day) & on_weekday, count))
+    def faded_sum(condition: Column) -> Column:
+        """Decimals add up alike in any order."""
+        faded = (count * F.pow(2, F.floor(day / 7) / _HALF_LIFE_WEEKS)).cast("decimal(28,9)")
+        return sum_or_zero(F.when(condition, faded)).cast("double")
 
+    recent = sum_or_zero(F.when(day >= -_LEVEL_DAYS, count))
     observed_days = F.least(F.greatest(-F.min(day), F.lit(7)), F.lit(_LEVEL_DAYS))
     weekday_shares = [
-        (since(-_YEAR_DAYS, weekday) + _PRIOR_REVIEWS * usual) / (since(-_YEAR_DAYS) + _PRIOR_REVIEWS)
+        (faded_sum(F.pmod(day, F.lit(7)) == weekday) + _PRIOR_REVIEWS * usual) / (faded_sum(day < 0) + _PRIOR_REVIEWS)
         for weekday, usual in enumerate(_weekday_shares(overall))
     ]
     categories = history.groupBy("category").agg(
-        (since(-_LEVEL_DAYS) * 7 / observed_days).alias("level"), F.array(*weekday_shares).alias("shares")
+        (recent * 7 / observed_days).alias("level"), F.array(*weekday_shares).alias("shares")
     )
     seasons = F.lit([_season(overall, ahead) for ahead in range(days)])
     return (
@@ -56,16 +60,25 @@ def forecast_volume(reviews: DataFrame, start: date, days: int = 28) -> DataFram
     )
 
 
+def _fading(day: int) -> float:
+    """Whole weeks fade together, which favours no weekday."""
+    return 2 ** (day // 7 / _HALF_LIFE_WEEKS)
+
+
 def _weekday_shares(overall: Counter) -> list[float]:
-    counts = [1 + sum(overall[day] for day in range(weekday - _YEAR_DAYS, 0, 7)) for weekday in range(7)]
+    counts = [1.0] * 7
+    for day, count in sorted(overall.items()):
+        counts[day % 7] += count * _fading(day)
     return [count / sum(counts) for count in counts]
 
 
 def _season(overall: Counter, ahead: int) -> float:
-    """Last year's week around this day relative to last year's level; 1 unless the feed was running then."""
-    level_start = -_YEAR_DAYS - _LEVEL_DAYS
-    weeks = [sum(overall[day + n] for n in range(7)) for day in range(level_start, -_YEAR_DAYS, 7)]
-    if not all(weeks):
-        return 1.0
-    that_week = sum(overall[ahead - _YEAR_DAYS + n] for n in range(-3, 4))
-    return (that_week + _PRIOR_REVIEWS) / (sum(weeks) / len(weeks) + _PRIOR_REVIEWS)
+    """The week around this day relative to the level before it, over all years in which the feed was running."""
+    seen = expected = _PRIOR_REVIEWS
+    for years_ago in sorted({int(-day // _YEAR_DAYS) for day in overall} - {0}):
+        start = -round(years_ago * _YEAR_DAYS)
+        weeks = [sum(overall[day + n] for n in range(7)) for day in range(start - _LEVEL_DAYS, start, 7)]
+        if all(weeks):
+            seen += _fading(start) * sum(overall[start + ahead + n] for n in range(-3, 4))
+            expected += _fading(start) * sum(weeks) / len(weeks)
+    return seen / expected

@@ -3,7 +3,9 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +17,12 @@ HELPFUL_FROM_VOTES = 3
 # All that the model sees of a review.
 TRAIT_COLUMNS = ("review_length", "title_length", "review_date", "verified_purchase", "star_rating", "category")
 
-_CATEGORY_SLOTS = 16
-
 
 @dataclass(frozen=True)
 class HelpfulnessModel:
-    """Logistic regression on length, rating, age as of ``today``, category and the verified flag."""
+    """Logistic regression on length, rating, age as of ``today`` and the verified flag, with a weight per category."""
 
-    classifier: LogisticRegressionModel
+    classifier: PipelineModel
     today: date
 
     @classmethod
@@ -32,26 +32,41 @@ class HelpfulnessModel:
         Traits take few distinct values, so reviews with equal traits are counted first and the optimizer
         iterates over those counts.
         """
-        traits = _traits(today)
-        cells = reviews.groupBy(is_helpful.cast("double").alias("label"), *traits).count()
-        names = cells.columns[1:-1]
+        cells = reviews.groupBy(is_helpful.cast("double").alias("label"), _category(), *_traits(today)).count()
+        names = cells.columns[2:-1]
         # One unremarkable review of each class is added, so a model exists even if a class never occurs.
         prior = reviews.sparkSession.range(2, numPartitions=1).select(
-            F.col("id").cast("double"), F.lit(1), F.array_repeat(F.lit(0.0), len(names))
+            F.col("id").cast("double"), F.lit(1), F.lit("none"), F.array_repeat(F.lit(0.0), len(names))
         )
-        examples = cells.select("label", "count", F.array(*names).alias("traits")).union(prior)
-        examples = checkpoint(examples.select("label", "count", array_to_vector("traits").alias("features")))
-        learner = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4, maxIter=50)
-        return cls(learner.fit(examples), today)
+        examples = cells.select("label", "count", "_category", F.array(*names).alias("_traits")).union(prior)
+        steps = [
+            StringIndexer(inputCol="_category", outputCol="_number", handleInvalid="keep"),
+            OneHotEncoder(inputCol="_number", outputCol="_indicators"),
+            VectorAssembler(inputCols=["_traits", "_indicators"], outputCol="features"),
+            LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4, maxIter=50),
+        ]
+        return cls(Pipeline(stages=steps).fit(_as_vector(checkpoint(examples), len(names))), today)
 
     def score(self, reviews: DataFrame) -> DataFrame:
-        """Add ``helpful_probability``."""
-        features = array_to_vector(F.array(*_traits(self.today)))
-        scored = self.classifier.transform(reviews.withColumn("features", features))
+        """Add ``helpful_probability``. A category that training did not see has no effect."""
+        traits = _traits(self.today)
+        inputs = reviews.select("*", _category(), F.array(*traits).alias("_traits"))
+        scored = self.classifier.transform(_as_vector(inputs, len(traits)))
         probability = vector_to_array(F.col("probability"))[1]
         return scored.select(*reviews.columns, probability.alias("helpful_probability"))
 
 
+def _category() -> Column:
+    """Spark names a feature after its category, and refuses an empty name."""
+    return F.concat(F.lit("in "), "category").alias("_category")
+
+
+def _as_vector(rows: DataFrame, size: int) -> DataFrame:
+    """Stating the size spares the assembler a look at the first row, which an empty table does not have."""
+    vectors = rows.withColumn("_traits", array_to_vector("_traits"))
+    return VectorSizeHint(inputCol="_traits", size=size, handleInvalid="optimistic").transform(vectors)
+
+
 def _traits(today: date) -> list[Column]:
     """Numeric traits, scaled so that all zeros describe an unremarkable review."""
 
@@ -59,13 +74,11 @@ def _traits(today: date) -> list[Column]:
         return F.rint(F.log(ratio) / step) * step
 
     age_in_years = F.greatest(F.datediff(F.lit(today), "review_date"), F.lit(0)) / 365
-    category_slot = F.pmod(F.hash("category"), F.lit(_CATEGORY_SLOTS))
     traits = [
         stepped_log((F.col("review_length") + 1) / 150, 0.25),
         stepped_log((F.col("title_length") + 1) / 20, 1.0),
         stepped_log(age_in_years + 1, 0.25),
         ~F.col("verified_purchase"),
         *(F.col("star_rating") == stars for stars in (1, 2, 3, 4)),
-        *(category_slot == slot for slot in range(_CATEGORY_SLOTS)),
     ]
     return [trait.cast("double").alias(f"trait_{number}") for number, trait in enumerate(traits)]

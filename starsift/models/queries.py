@@ -60,5 +60,4 @@ def review_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def complaint_topic_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """Each negative review's discovered topic and that topic's words, next to its built-in theme."""
     snapshot = Snapshot(spark, folder)
-    complaints = snapshot.enriched().where("sentiment_label = 'negative'")
-    return discover_topics(complaints, snapshot.table("sentiment_lexicon"))
+    return discover_topics(snapshot.enriched(), snapshot.table("sentiment_lexicon"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starsift.analytics.queries import suspicious_review_scores
 from starsift.models import queries
 from starsift.models.forecast import forecast_volume
+from starsift.models.helpfulness import HelpfulnessModel
 from starsift.models.text_sentiment import SentimentModel
 from starsift.models.word_polarity import learn_lexicon
 from starsift.operators.lexicon import load_lexicon
@@ -17,6 +18,7 @@ from starsift.sources.tables import Table
 from tests.support import LEXICON_ROWS, assert_same_rows, duck, record, values, write_snapshot
 
 IS_HELD_OUT = "sha256(concat_ws('||', reviewer_id, asin, unix_review_time, review_text))[1] IN ('0', '1', '2')"
+DIGITS_AS_LETTERS = str.maketrans("0123456789", "abcdefghij")
 PREDICTIONS = [
     (queries.learned_sentiment_model, "positive_probability", (0, 1)),
     (queries.helpfulness_model, "helpful_probability", (0, 1)),
@@ -86,6 +88,29 @@ def test_the_forecast_sees_nothing_from_its_start_on(spark):
     assert forecast(past + future) == expected
 
 
+def test_a_rush_two_years_ago_raises_the_forecast_for_the_same_week(spark):
+    start = date(2024, 11, 1)
+    steady = [("toys", start - timedelta(days)) for days in range(1, 1_000)] * 10
+    rush = [("toys", date(2022, 11, day)) for day in range(21, 28)] * 300
+    reviews = spark.createDataFrame(steady + rush, "category string, review_date date")
+    forecast = [count for _, count in values(forecast_volume(reviews, start), "forecast_date", "forecast_reviews")]
+    assert forecast[:14] == pytest.approx([10] * 14, rel=0.01) and forecast[23] > 20
+
+
+def test_every_category_has_a_weight_of_its_own(spark):
+    names = ["", "pet supplies", "toys and games", "garden", "unknown", *(f"kind {n}" for n in range(35))]
+    traits = "100 AS review_length, 9 AS title_length, DATE '2024-01-01' AS review_date, true AS verified_purchase"
+    votes = [(name, m <= n) for n, name in enumerate(names) for m in range(41)]
+    reviews = spark.createDataFrame(votes, "category string, liked boolean")
+    reviews = reviews.selectExpr("*", "5 AS star_rating", *traits.split(", "))
+
+    model = HelpfulnessModel.fit(reviews, F.col("liked"), date(2025, 1, 1))
+
+    chances = dict(values(model.score(reviews), "category", "helpful_probability"))
+    assert [chances[name] for name in names] == pytest.approx([(n + 1) / 41 for n in range(40)], abs=0.01)
+    assert 0 < model.score(reviews.withColumn("category", F.lit("new"))).first().helpful_probability < 1
+
+
 @pytest.mark.parametrize(("query", "prediction", "bounds"), PREDICTIONS)
 def test_held_out_answers_never_reach_a_model(spark, awkward, tmp_path_factory, query, prediction, bounds):
     def predictions(answers):
@@ -129,19 +154,25 @@ def test_a_learned_lexicon_can_score_texts(spark):
     assert scores["so clunky"] < -0.1 and scores["so zippy"] > 0.1
 
 
-def test_planted_complaint_topics_are_found(spark, tmp_path):
+@pytest.mark.parametrize(("complaints", "subject_of"), [(150, [0, 1, 2]), (240, [0, 1, 2]), (20_000, [0, 0, 1, 2, 1])])
+def test_planted_complaint_topics_are_found(spark, tmp_path, complaints, subject_of):
     random = Random(3)
     subjects = ["smell odor fumes chemical stench", "noise hum motor rattle buzz", "shipping courier parcel van depot"]
     subjects = [subject.split() for subject in subjects]
-    texts = [" ".join(["Terrible kettle", *random.sample(subjects[n % 3], 4)]) for n in range(150)]
-    records = [record(reviewer_id=f"U{n}", category=str(n % 3), review_text=text) for n, text in enumerate(texts)]
-    records += [record(review_text="Bad 👎"), record()]
+    records = [record(review_text="Bad 👎"), record()]
+    for n in range(complaints):
+        subject = subject_of[n % len(subject_of)]
+        # In the large feed, each of 20,000 made-up rare words is shared by two complaints.
+        rare = [f"q{start}{n // 2}".translate(DIGITS_AS_LETTERS) for start in "xz"] if complaints > 1_000 else []
+        text = " ".join(["Terrible kettle", *random.sample(subjects[subject], 4), *rare])
+        records.append(record(reviewer_id=f"U{n}", category=str(subject), review_text=text))
+    records += [record(reviewer_id=name, category="rare", review_text="Bad zzyzx") for name in ("V1", "V2")]
     folder = write_snapshot(tmp_path, raw_reviews=records, sentiment_lexicon=LEXICON_ROWS)
 
     found = queries.complaint_topic_discovery(spark, folder).toPandas()
 
-    assert len(found) == 151 and found.topic_id.isna().sum() == 1
-    for review in found.dropna().itertuples():
+    assert len(found) == complaints + 3 and found.topic_id.isna().sum() == 1
+    for review in found[found.category != "rare"].dropna().itertuples():
         assert set(review.topic_words.split(", ")[:3]) <= set(subjects[int(review.category)])
     assert not found[found.category == "2"].is_new_topic.any()
 
