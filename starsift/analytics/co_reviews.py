@@ -1,151 +1,156 @@
 """Products that the same people review, found exactly and without a row for every pair that a reviewer links.
 
-The counts are the product of the sparse reviewer-by-product matrix with itself. Products are hashed into
-blocks, one task multiplies two blocks, and only each product's few best partners leave such a tile.
-
-Even that is out of reach for an account that has reviewed much of the catalogue. The most prolific accounts
-stay out of the multiplication. Each gets one bit in a mask on its products, and two masks tell at once how
-many of them two products share. A best partner then either shares an ordinary reviewer and turns up in a
-tile, or shares only prolific ones. In the second case its score depends on the masks alone, so a few
-products can stand for all that have the same mask.
+The counts are the product of the sparse reviewer-by-product matrix with itself. Products are hashed into blocks of
+rows. A reviewer's basket is sent once to each block that holds one of its products, and the block's task counts that
+block's partners in chunks. Only each product's few best partners leave the task.
+
+Three things keep the tasks even. A pair is counted at its less popular product, so a product that everybody reviews
+has no row to fill. Large baskets are cut into columns, and sent by as many tasks as their pairs call for. And a pair
+needs ``min_shared`` reviewers, so the ``min_shared - 1`` busiest accounts cannot make one alone: their baskets are
+never sent, and one bit on each of their products stands for them.
 """
 
-import math
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup
-from starsift.operators.ordering import top_per_group
+from starsift.operators.ordering import number_rows, top_per_group
+from starsift.operators.skew import shuffle_tasks
+from starsift.shipping import ship_package
 from starsift.sources.scratch import checkpoint
 
-PROLIFIC_FROM = 2_000
-TILE_PAIRS = 500_000
+TILE_PAIRS = 20_000_000
+COLUMN_PRODUCTS = 4_000
 
-_MASK_BITS = 63
-_MIN_BLOCKS = 4
-_PRODUCT = "struct<id:string,reviewers:bigint,mask:bigint>"
+_CHUNK_PAIRS = 2_000_000
+
+# A product travels as one number: the logarithm of its popularity, its place among all ids, and its mask.
+_MASK_BITS, _PLACE_BITS = 8, 48
 
 
 def co_reviewed(
     reviews: DataFrame,
     partners: int = 5,
     min_shared: int = 3,
-    prolific_from: int = PROLIFIC_FROM,
     tile_pairs: int = TILE_PAIRS,
+    column_products: int = COLUMN_PRODUCTS,
 ) -> DataFrame:
     """Each product's best ``partners`` by shared reviewers, from ``min_shared`` up, with their Jaccard index.
 
     The last two arguments only divide the work; the result does not depend on them.
     """
+    ship_package(reviews.sparkSession)
     ids = reviews.select("user_id", "product_id").where("user_id != '' AND product_id != ''")
     reviewed = checkpoint(ids.distinct())
-    busy = reviewed.groupBy("user_id").count().where(F.col("count") >= prolific_from)
-    prolific = [row.user_id for row in busy.orderBy(F.desc("count"), "user_id").take(_MASK_BITS)]
-    bit = F.array_position(F.lit(prolific).cast("array<string>"), F.col("user_id")) - 1
+    by_activity = reviewed.groupBy("user_id").count().orderBy(F.desc("count"), "user_id")
+    busiest = [row.user_id for row in by_activity.take(min(min_shared - 1, _MASK_BITS))]
+    bit = F.array_position(F.lit(busiest).cast("array<string>"), F.col("user_id")) - 1
     reviewed = reviewed.withColumn("bit", bit.cast("int"))
-    products = checkpoint(
-        reviewed.groupBy("product_id")
-        .agg(F.count("*").alias("reviewers"), F.expr("bit_or(IF(bit < 0, 0, shiftleft(1L, bit))) AS mask"))
-        .where(F.col("reviewers") >= min_shared)
-        .selectExpr("product_id", f"CAST(struct(product_id, reviewers, mask) AS {_PRODUCT}) AS product")
-    )
 
-    search = _Search(partners, min_shared, tile_pairs, products.count())
-    ordinary = lookup(reviewed.where("bit < 0"), products, ["product_id"], "inner")
-    found = search.candidates(ordinary.select("user_id", "product"), weight=1)
-    if len(prolific) >= min_shared:
-        found = found.union(search.by_masks_alone(products)).groupBy("a", "b").agg(F.max("shared").alias("shared"))
-    return search.best(found).selectExpr(
-        "a.id AS product_id",
+    products = reviewed.groupBy("product_id").agg(
+        F.count("*").alias("reviewers"), F.expr("bit_or(IF(bit < 0, 0, shiftleft(1L, bit))) AS mask")
+    )
+    products = number_rows(products.where(F.col("reviewers") >= min_shared), ["product_id"], "place")
+    code = F.expr(f"shiftleft(shiftleft(floor(log2(reviewers)), {_PLACE_BITS}) + place, {_MASK_BITS}) + mask")
+    products, count = products.select("product_id", "reviewers", code.alias("product")), products.count()
+
+    def best_in_tile(terms: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _Tally.of(terms).best(partners, min_shared)
+
+    members = lookup(reviewed.where("bit < 0"), products, ["product_id"], "inner", count).select("user_id", "product")
+    tiles = tile_terms(checkpoint(members), tile_pairs, column_products).groupBy("row", "column")
+    found = tiles.applyInArrow(best_in_tile, "a bigint, b bigint, b_place bigint, shared bigint")
+    best = top_per_group(found, ["a"], [F.desc("shared"), "b_place"], partners, "partner_rank")
+    for side in ("a", "b"):
+        best = lookup(best, products.toDF(f"{side}_id", f"{side}_reviewers", side), [side], table_rows=count)
+    return best.selectExpr(
+        "a_id AS product_id",
         "partner_rank",
-        "b.id AS other_product_id",
+        "b_id AS other_product_id",
         "shared AS shared_reviewers",
-        "shared / (a.reviewers + b.reviewers - shared) AS jaccard",
+        "shared / (a_reviewers + b_reviewers - shared) AS jaccard",
     )
 
 
+def tile_terms(members: DataFrame, tile_pairs: int, column_products: int) -> DataFrame:
+    """What each tile, a ``row`` and a ``column``, has to count, given rows of ``user_id`` and a ``product`` number.
+
+    A term says that ``weight`` reviewers link each product of ``left`` to each greater one of ``right``.
+    """
+    size = F.col("count")
+    sizes = checkpoint(members.groupBy("user_id").count().where(size > 1))
+    pairs, largest, reviewers = sizes.agg(F.sum(F.pow(size, 2) / 2), F.max(size), F.count("*")).first()
+    columns = (largest or 0) // column_products + 1
+    rows = int((pairs or 0) / (tile_pairs * columns)) + 1
+    senders = F.least(F.ceil(F.pow(size, 2) / (2 * tile_pairs)), F.lit(rows))
+    members = lookup(members, sizes.select("user_id", senders.alias("senders")), ["user_id"], "inner", reviewers)
+
+    def parts(name: str, blocks: int, products: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(F.lit(name), "product"), F.lit(blocks)).alias(name)
+        return members.groupBy("user_id", "senders", block).agg(F.sort_array(F.collect_list("product")).alias(products))
+
+    def by_sender(baskets: DataFrame, sender: Column) -> DataFrame:
+        # The join's input is small and its output large, so Spark must not merge its tasks by their input.
+        tasks = shuffle_tasks(members.sparkSession)
+        return baskets.withColumn("sender", sender).repartition(tasks, "user_id", "sender")
+
+    lefts = by_sender(parts("row", rows, "left"), F.col("row") % F.col("senders"))
+    rights = by_sender(parts("column", columns, "right"), F.explode(F.sequence(F.lit(0), F.col("senders") - 1)))
+    terms = lefts.join(rights, ["user_id", "sender"]).where("left[0] < element_at(right, -1)")
+    left, right = "filter(left, a -> a < element_at(right, -1)) AS left", "filter(right, b -> b > left[0]) AS right"
+    # Equal terms are added up first, or the row of the second most popular product would hold all its reviewers.
+    terms = terms.selectExpr("row", "column", left, right).groupBy("row", "column", "left", "right")
+    return terms.agg(F.count("*").alias("weight"))
+
+
 @dataclass(frozen=True)
-class _Search:
-    """Finds rows of a product ``a``, a partner ``b`` and their ``shared`` reviewers."""
-
-    partners: int
-    min_shared: int
-    tile_pairs: int
-    product_count: int
-
-    def best(self, candidates: DataFrame) -> DataFrame:
-        return top_per_group(candidates, ["a.id"], [F.desc("shared"), "b.id"], self.partners, "partner_rank")
-
-    def candidates(self, memberships: DataFrame, weight: int) -> DataFrame:
-        """Each tile's best partners, from rows of (group, product). A common group counts ``weight``."""
-        members = checkpoint(memberships.toDF("group", "product"))
-        (pairs,) = members.groupBy("group").count().agg(F.sum(F.pow("count", 2))).first()
-        blocks = _MIN_BLOCKS + int(max(math.sqrt((pairs or 0) / self.tile_pairs), self.product_count / self.tile_pairs))
-
-        block = F.pmod(F.xxhash64("product.id"), F.lit(blocks))
-        baskets = members.groupBy("group", block).agg(F.sort_array(F.collect_list("product")))
-        terms = baskets.toDF("group", "row", "left").join(baskets.toDF("group", "column", "right"), "group")
-        # Equal terms are added up first, or the tiles of a product that everybody reviews would hold everybody.
-        terms = (
-            terms.where("row < column OR (row = column AND size(left) > 1)")
-            .groupBy("row", "column", "left", "right")
-            .agg((F.count("*") * weight).alias("weight"))
-        )
-        multiply = _tile_multiplier(self.partners, self.min_shared)
-        return terms.groupBy("row", "column").applyInArrow(multiply, f"a {_PRODUCT}, b {_PRODUCT}, shared bigint")
-
-    def by_masks_alone(self, products: DataFrame) -> DataFrame:
-        """Each product's best partners if only prolific reviewers counted."""
-        eligible = products.select("product.mask", "product").where(F.bit_count("mask") >= self.min_shared)
-        # Ties go to the smallest ids. One more than needed is kept, since a product is not its own partner.
-        delegates = checkpoint(top_per_group(eligible, ["mask"], ["product.id"], self.partners + 1, "place"))
-        bits = F.expr(f"filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(mask, bit) = 1)")
-        found = self.best(self.candidates(delegates.select(F.explode(bits), "product"), weight=0))
-
-        firsts = delegates.where("place = 1")
-        offers = firsts.join(found, F.col("product.id") == F.col("a.id")).select("mask", "b", "shared")
-        offers = offers.union(firsts.select("mask", "product", F.bit_count("mask")))
-        shortlists = offers.groupBy("mask").agg(F.collect_list(F.struct("b", "shared")).alias("shortlist"))
-        listed = lookup(eligible, shortlists, ["mask"], "inner")
-        return listed.selectExpr("product AS a", "inline(shortlist)").where("a.id != b.id")
-
-
-def _tile_multiplier(partners: int, min_shared: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    """The task's function. It is a closure so that executors need not have this package installed."""
-
-    def combinations(left: pa.ListArray, right: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each left and right item of the same term: the term, and their places among all items."""
-        left_sizes, right_sizes = (side.value_lengths().to_numpy().astype(np.int64) for side in (left, right))
-        sizes = left_sizes * right_sizes
-        term = np.repeat(np.arange(len(sizes)), sizes)
-        first, first_left, first_right = ((np.cumsum(n) - n)[term] for n in (sizes, left_sizes, right_sizes))
-        in_left, in_right = np.divmod(np.arange(len(term)) - first, right_sizes[term])
-        return term, first_left + in_left, left_sizes.sum() + first_right + in_right
-
-    def multiply(key, tile):
-        left, right = tile["left"].combine_chunks(), tile["right"].combine_chunks()
-        items = pa.concat_arrays([left.flatten(), right.flatten()])
-        numbers = pc.rank(items.field("id"), tiebreaker="dense").to_numpy().astype(np.int64) - 1
-        products = items.take(np.unique(numbers, return_index=True)[1])
-
-        term, at_left, at_right = combinations(left, right)
-        cells, cell = np.unique(numbers[at_left] * len(products) + numbers[at_right], return_inverse=True)
-        a, b = np.divmod(cells, len(products))
-        masks = products.field("mask").to_numpy()
-        shared = np.bincount(cell, tile["weight"].to_numpy()[term]).astype(np.int64)
-        shared += np.bitwise_count(masks[a] & masks[b])
-
-        found = np.stack([a, b, shared])[:, (shared >= min_shared) & (a != b)]
-        if key[0] != key[1]:
-            found = np.hstack([found, found[[1, 0, 2]]])
-        a, b, shared = found[:, np.lexsort((found[1], -found[2], found[0]))]
-        best = np.arange(len(a)) - np.searchsorted(a, a) < partners
-        return pa.table({"a": products.take(a[best]), "b": products.take(b[best]), "shared": shared[best]})
-
-    return multiply
+class _Tally:
+    """Pairs of products ``a < b`` and their ``shared`` reviewers."""
+
+    a: np.ndarray
+    b: np.ndarray
+    shared: np.ndarray
+
+    @classmethod
+    def of(cls, terms: Iterator[pa.RecordBatch]) -> "_Tally":
+        """Count a tile's terms. Only its different pairs and one chunk of all pairs are in memory at a time."""
+        products, cells, counts = (np.empty(0, np.int64) for _ in range(3))
+        for batch in terms:
+            left, right = (batch[side].flatten().to_numpy() for side in ("left", "right"))
+            numbers, products = pd.factorize(np.concatenate([products, left, right]))
+            left_numbers, right_numbers = numbers[-len(left) - len(right) : -len(right)], numbers[-len(right) :]
+            for at_left, at_right, weights in _combinations(batch):
+                ordered = left[at_left] < right[at_right]
+                new_cells = left_numbers[at_left[ordered]] << 32 | right_numbers[at_right[ordered]]
+                places, cells = pd.factorize(np.concatenate([cells, new_cells]))
+                counts = np.bincount(places, np.concatenate([counts, weights[ordered]])).astype(np.int64)
+        return cls(products[cells >> 32], products[cells & 0xFFFFFFFF], counts)
+
+    def best(self, partners: int, min_shared: int) -> pa.RecordBatch:
+        """Each product's best partners among these pairs, on whichever side it stands."""
+        shared = self.shared + np.bitwise_count(self.a & self.b & ((1 << _MASK_BITS) - 1))
+        found = np.stack([self.a, self.b, shared])[:, shared >= min_shared]
+        a, b, shared = np.hstack([found, found[[1, 0, 2]]])
+        b_place = b >> _MASK_BITS & ((1 << _PLACE_BITS) - 1)
+        order = np.lexsort((b_place, -shared, a))
+        best = order[np.arange(len(a)) - np.searchsorted(a[order], a[order]) < partners]
+        return pa.record_batch({"a": a[best], "b": b[best], "b_place": b_place[best], "shared": shared[best]})
+
+
+def _combinations(terms: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In chunks: for each left and right product of one term, their places in the flattened lists, and the weight."""
+    left_sizes, right_sizes = (terms[side].value_lengths().to_numpy().astype(np.int64) for side in ("left", "right"))
+    term = np.repeat(np.arange(len(terms)), left_sizes)
+    widths, right_starts = right_sizes[term], (np.cumsum(right_sizes) - right_sizes)[term]
+    weights = terms["weight"].to_numpy()[term]
+    cuts = np.flatnonzero(np.diff(np.cumsum(widths) // _CHUNK_PAIRS)) + 1
+    for lefts in np.split(np.arange(len(term)), cuts):
+        width = widths[lefts]
+        at_right = np.arange(width.sum()) + np.repeat(right_starts[lefts] - (np.cumsum(width) - width), width)
+        yield np.repeat(lefts, width), at_right, np.repeat(weights[lefts], width)

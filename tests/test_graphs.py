@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starsift.analytics.co_reviews import co_reviewed
+from starsift.analytics.co_reviews import co_reviewed, tile_terms
 from starsift.analytics.queries import bias_adjusted_ratings, reviewer_trust_scores
 from starsift.operators import joins
 from starsift.operators.components import connected_components
@@ -56,9 +56,9 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions):
     assert values(numbered) == [(position, 500 - position) for position in range(1, 501)]
 
 
-@pytest.mark.parametrize(("prolific_from", "tile_pairs"), [(1, 10_000), (1, 9), (20, 9), (30, 50), (99, 50)])
+@pytest.mark.parametrize(("column_products", "tile_pairs"), [(99, 10_000), (5, 9), (20, 9), (30, 50), (99, 50)])
 @pytest.mark.parametrize("sizes", [[40, 30, 25, 20, 20, 12] + [4] * 90, [40, 38, 30, 20] + [2] * 8])
-def test_co_reviewed_products_are_exact_however_busy_the_authors(spark, sizes, prolific_from, tile_pairs):
+def test_co_reviewed_products_are_exact_however_busy_the_authors(spark, sizes, column_products, tile_pairs):
     random, products = Random(2), [f"P{n}" for n in range(40)]
     baskets = {f"U{n}": random.sample(products, size) for n, size in enumerate(sizes)}
     rows = [(user, product) for user, basket in baskets.items() for product in basket]
@@ -72,7 +72,30 @@ def test_co_reviewed_products_are_exact_however_busy_the_authors(spark, sizes, p
         expected += [(a, rank, b, -n, -n / (authors[a] + authors[b] + n)) for rank, (n, b) in enumerate(best, 1)]
 
     reviews = spark.createDataFrame(rows, "user_id string, product_id string")
-    assert values(co_reviewed(reviews, prolific_from=prolific_from, tile_pairs=tile_pairs)) == expected
+    assert values(co_reviewed(reviews, column_products=column_products, tile_pairs=tile_pairs)) == expected
+
+
+def test_two_hundred_very_busy_authors_are_exact_in_even_tiles_of_few_rows(spark):
+    reviewed = np.random.default_rng(3).random((200, 600)) < 0.5
+    members = spark.createDataFrame(np.argwhere(reviewed).tolist(), "user_id long, product long")
+    pairs, tile_pairs = (reviewed.sum(axis=1) ** 2).sum() / 2, 300_000
+
+    work = F.sum(F.size("left") * F.size("right"))
+    tiles = values(tile_terms(members, tile_pairs, 200).groupBy("row", "column").agg(F.count("*"), work))
+    assert sum(tile[2] for tile in tiles) < pairs / 1_000 and max(tile[3] for tile in tiles) < 4 * tile_pairs
+
+    shared = reviewed.T.astype(int) @ reviewed * (1 - np.eye(600, dtype=int))
+    best = np.argsort(-shared, stable=True)[:, :5]
+    expected = [(f"{a:03}", f"{b:03}", shared[a, b]) for a in range(600) for b in best[a]]
+    reviews = members.selectExpr("string(user_id) AS user_id", "lpad(string(product), 3, '0') AS product_id")
+    assert values(co_reviewed(reviews), "product_id", "other_product_id", "shared_reviewers") == sorted(expected)
+
+
+def test_an_author_of_the_whole_catalogue_costs_no_pairs(spark):
+    everything = spark.range(100_000).selectExpr("'bot' AS user_id", "string(id) AS product_id")
+    couples = spark.range(200_000).selectExpr("concat(id div 4, '-', id % 2)", "string(id div 2)")
+    found = co_reviewed(everything.union(couples))
+    assert values(found.groupBy("partner_rank", "shared_reviewers", "jaccard").count()) == [(1, 3, 1.0, 100_000)]
 
 
 def test_adjusted_ratings_solve_the_penalized_least_squares(spark, awkward, ratings):
