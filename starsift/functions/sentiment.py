@@ -3,15 +3,13 @@
 An opinion word counts with its polarity, scaled by an intensifier directly before it. A negator before
 either of them halves the value and turns its sign. A text's score is the mean over its opinion words.
 Punctuation counts as a token, so it ends the reach of both kinds of modifier.
-
-The pieces are SQL text, because a list of thousands of words reaches the JVM in one call that way.
 """
 
-import json
-import re
-import zlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +23,12 @@ NEGATING_SUFFIX = "n't"
 LABELS = ("positive", "neutral", "negative")
 NEUTRAL_BAND = 0.1
 
+_LETTER, _STOP, _APOSTROPHE = 1, 2, 3
+_BYTE_KINDS = bytes(
+    _LETTER * ("a" <= char <= "z") + _STOP * (char in ".!?,;") + _APOSTROPHE * (char == "'")
+    for char in map(chr, range(256))
+)
+
 
 def tokens(text: Column | str) -> Column:
     """The lower-case words and clause punctuation of a text, in order."""
@@ -49,54 +53,61 @@ def mean_score_sql(total: str, opinions: str) -> str:
     return f"IF({opinions} > 0, ({total} div {opinions}) / {MILLION}, NULL)"
 
 
-def text_score(text: str, polarities: Mapping[str, int], intensities: Mapping[str, int]) -> Column:
-    """The score of the column ``text``, computed within the row in one pass over its tokens."""
-    word, one_before, two_before = "get(tokens, at)", "get(tokens, at - 1)", "get(tokens, at - 2)"
-    intensity = f"IF({_is_among(one_before, intensities)}, {_look_up(one_before, intensities)}, NULL)"
-    value = opinion_value_sql(_look_up(word, polarities), intensity, one_before, two_before)
-    return F.expr(
-        f"""
-        coalesce(transform(
-            array(regexp_extract_all(lower(`{text}`), {_quoted(TOKEN_PATTERN)}, 0)),
-            tokens -> aggregate(
-                sequence(0, array_size(tokens)),
-                named_struct('total', 0L, 'opinions', 0),
-                (seen, at) -> IF(
-                    {_is_among(word, polarities)},
-                    named_struct('total', seen.total + {value}, 'opinions', seen.opinions + 1),
-                    seen),
-                seen -> {mean_score_sql("seen.total", "seen.opinions")}))[0], 0D)
-        """
-    )
-
-
 def _is_negator(token: str) -> str:
-    return f"({_is_among(token, NEGATORS)} OR endswith({token}, {_quoted(NEGATING_SUFFIX)}))"
-
-
-def _is_among(token: str, words: Iterable[str]) -> str:
-    """Spark turns a long ``IN`` list into a hash set."""
-    listed = ", ".join(map(_quoted, _possible_tokens(words)))
-    return f"{token} IN ({listed})" if listed else "false"
-
-
-def _look_up(token: str, table: Mapping[str, int]) -> str:
-    """Spark searches a map literal from end to end, so the words are hashed into small buckets instead."""
-    buckets: list[list[str]] = [[] for _ in range(len(table) // 4 + 1)]
-    for word in _possible_tokens(table):
-        buckets[zlib.crc32(word.encode()) % len(buckets)].append(word)
-
-    def bucket_of(contents: list[list], element_type: str) -> str:
-        literal = _quoted(json.dumps(contents, separators=(",", ":")))
-        return f"from_json({literal}, 'array<array<{element_type}>>')[int(crc32({token}) % {len(buckets)})]"
-
-    values = [[table[word] for word in words] for words in buckets]
-    return f"get({bucket_of(values, 'int')}, int(array_position({bucket_of(buckets, 'string')}, {token})) - 1)"
-
-
-def _possible_tokens(words: Iterable[str]) -> list[str]:
-    return sorted(word for word in words if re.fullmatch(TOKEN_PATTERN, word))
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("'", "''") + "'"
+    suffix = NEGATING_SUFFIX.replace("'", "''")
+    return f"({token} IN {NEGATORS} OR endswith({token}, '{suffix}'))"
+
+
+class BatchScorer:
+    """The same arithmetic on Arrow batches of lower-case texts, without a Python loop over rows or tokens."""
+
+    def __init__(self, polarities: Mapping[str, int], intensities: Mapping[str, int]):
+        words = sorted({*polarities, *intensities, *NEGATORS})
+        self._words = pa.array(words, pa.large_binary())
+        # Each table has a last entry for the tokens that are none of these words.
+        words.append(None)
+        self._is_opinion = np.array([word in polarities for word in words])
+        self._is_intensifier = np.array([word in intensities for word in words])
+        self._is_negator = np.array([word in NEGATORS for word in words])
+        self._polarities = np.array([polarities.get(word, 0) for word in words], np.int64)
+        self._intensities = np.array([intensities.get(word, 100) for word in words], np.int64)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """Each text's score; 0 for null."""
+        found, text_numbers = _tokenize(texts)
+        entries = pc.index_in(found, self._words).fill_null(len(self._words)).to_numpy()
+        hits = np.flatnonzero(self._is_opinion[entries])
+
+        def negates(places: np.ndarray) -> np.ndarray:
+            contracted = pc.ends_with(found.take(places), NEGATING_SUFFIX).to_numpy(zero_copy_only=False)
+            return contracted | self._is_negator[entries[places]]
+
+        before = entries[hits - 1]
+        strength = np.clip(self._polarities[entries[hits]] * self._intensities[before], -10_000, 10_000)
+        negated = negates(hits - 1) | (negates(np.maximum(hits - 2, 0)) & self._is_intensifier[before])
+        totals = np.bincount(text_numbers[hits], strength * np.where(negated, -50, 100), len(texts)).astype(np.int64)
+        opinions = np.maximum(np.bincount(text_numbers[hits], minlength=len(texts)), 1)
+        return pa.array(np.sign(totals) * (np.abs(totals) // opinions) / MILLION)
+
+
+def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The matches of :data:`TOKEN_PATTERN` and the text of each. A full stop before each text keeps them apart."""
+    texts = pc.binary_replace_slice(texts.cast(pa.large_binary()).fill_null(b""), 0, 0, ".")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
+    content = texts.buffers()[2][: offsets[-1]]
+    kinds = np.frombuffer(content.to_pybytes().translate(_BYTE_KINDS) + b"\0", np.uint8)
+
+    # A word takes one apostrophe, so of several that join runs of letters only every other one counts.
+    in_word = kinds == _LETTER
+    marks = np.flatnonzero(kinds == _APOSTROPHE)
+    marks = marks[in_word[marks - 1] & in_word[marks + 1]]
+    runs_before, number = np.searchsorted(np.flatnonzero(~in_word), marks), np.arange(len(marks))
+    first_of_chain = np.maximum.accumulate(np.where(np.diff(runs_before, prepend=-1) > 1, number, 0))
+    in_word[marks[(number - first_of_chain) % 2 == 0]] = True
+
+    is_stop = kinds == _STOP
+    edges = np.flatnonzero(np.diff(in_word, prepend=False) | is_stop | np.roll(is_stop, 1))
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), content])
+    wanted = np.flatnonzero((in_word | is_stop)[edges])
+    per_text = np.diff(np.searchsorted(edges[wanted], offsets))
+    return pieces.take(wanted), np.repeat(np.arange(len(texts)), per_text)

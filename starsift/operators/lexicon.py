@@ -3,13 +3,16 @@
 from collections.abc import Mapping
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from starsift.functions import sentiment
 from starsift.functions.expressions import bind
 from starsift.functions.text import fingerprint
 from starsift.operators.joins import lookup
+from starsift.shipping import ship_package
 
 INLINE_WORDS = 50_000
 
@@ -51,16 +54,19 @@ class Lexicon(Protocol):
 
 
 class InlineLexicon:
-    """A lexicon small enough to travel in the plan. Scoring is a projection: no join and no shuffle."""
+    """A lexicon small enough to travel with the tasks. Scoring is a projection: no join and no shuffle."""
 
     def __init__(self, polarities: Mapping[str, int], intensities: Mapping[str, int]):
-        self._polarities, self._intensities = polarities, intensities
-        self._scores: dict[str, Column] = {}
+        scorer = sentiment.BatchScorer(polarities, intensities)
+
+        def score_texts(texts: pa.Array) -> pa.Array:
+            return scorer(texts) if len(texts) else pa.array([], pa.float64())
+
+        self._score = F.arrow_udf(score_texts, DoubleType())
 
     def score(self, rows: DataFrame, text: str = "review_text") -> DataFrame:
-        if text not in self._scores:
-            self._scores[text] = sentiment.text_score(text, self._polarities, self._intensities)
-        return rows.withColumn("sentiment_score", self._scores[text])
+        ship_package(rows.sparkSession)
+        return rows.withColumn("sentiment_score", self._score(F.lower(text)))
 
 
 class JoinedLexicon:

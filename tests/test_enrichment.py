@@ -1,7 +1,13 @@
 """Sentiment scores, labels and themes."""
 
+import re
+
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from starsift.functions import sentiment
 from starsift.operators.curation import enrich
 from starsift.operators.lexicon import InlineLexicon, JoinedLexicon, load_lexicon, starter_lexicon
 from starsift.operators.themes import apply_taxonomy, tag_theme
@@ -80,3 +86,12 @@ def test_joined_and_inlined_taxonomies_agree(spark, request, tables):
     snapshot = Snapshot(spark, request.getfixturevalue(tables))
     reviews, taxonomy = snapshot.curated(), snapshot.table("theme_keywords")
     assert_same_rows(apply_taxonomy(reviews, taxonomy, inline_phrases=1), apply_taxonomy(reviews, taxonomy))
+
+
+@given(st.lists(st.none() | st.text("abn't' .,!é", max_size=15), min_size=1))
+@settings(deadline=None, max_examples=500)
+def test_batches_are_cut_into_the_tokens_of_the_pattern(contents):
+    found, numbers = sentiment._tokenize(pa.array(contents, pa.string()))
+    matches = [re.findall(sentiment.TOKEN_PATTERN, f".{text or ''}") for text in contents]
+    expected = [(token, n) for n, tokens in enumerate(matches) for token in tokens]
+    assert list(zip(map(bytes.decode, found.to_pylist()), numbers)) == expected
