@@ -6,37 +6,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import sum_or_zero
-from starsift.functions.text import is_blank
+from starsift.functions.text import fingerprint, is_blank
 from starsift.functions.times import utc_date
-from starsift.operators.joins import lookup
+from starsift.operators.joins import lookup, matching
 from starsift.operators.ordering import top_per_group
+from starsift.sources.scratch import checkpoint
 
 LATE_AFTER_DAYS = 7
 
+_OPENING = 32
+
 
 def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nulls, blanks, exact distinct values, lengths and the most frequent value of each string column.
 
-    One scan counts every value; all figures are then read off those counts.
+    A long value is counted under its opening and its fingerprint, so whole texts cross no shuffle. A second scan
+    fetches only the texts that could be the most frequent one.
     """
-    values = rows.unpivot([], list(columns), "column_name", "value").withColumn("rows", F.lit(1))
-    # Weightless rows keep every column in the result when the table is empty.
-    seeds = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))), F.lit(None).cast("string"), F.lit(0)
+    value, weight = F.col("value"), F.col("rows")
+    values = rows.unpivot([], list(columns), "column_name", "value").withColumns(
+        {"opening": F.substring(value, 1, _OPENING), "rest": F.when(F.length(value) > _OPENING, fingerprint(value))}
     )
-    counts = values.union(seeds).groupBy("column_name", "value").agg(F.sum("rows").alias("rows"))
+    key = ["column_name", "opening", "rest"]
+    counts = values.groupBy(*key, F.length(value).alias("length"), is_blank(value).alias("blank"))
+    counts = checkpoint(counts.agg(F.count("*").alias("rows")))
 
-    value, weight = F.col("value"), F.col("rows")
-    top = F.min(F.when(value.isNotNull(), F.struct((-weight).alias("negated_rows"), value)))
-    return counts.groupBy("column_name").agg(
-        sum_or_zero(F.when(value.isNull(), weight)).alias("null_count"),
-        sum_or_zero(F.when(is_blank(value), weight)).alias("blank_count"),
-        F.count(value).alias("distinct_count"),
-        F.min(F.length(value)).alias("min_length"),
-        F.max(F.length(value)).alias("max_length"),
-        top["value"].alias("top_value"),
-        F.coalesce(-top["negated_rows"], F.lit(0)).alias("top_count"),
+    leader = F.min(F.when(F.isnotnull("opening"), F.struct((-weight).alias("negated_rows"), "opening")))
+    profile = counts.groupBy("column_name").agg(
+        F.sum(F.when(F.isnull("opening"), weight)).alias("null_count"),
+        F.sum(F.when(F.col("blank"), weight)).alias("blank_count"),
+        F.count("opening").alias("distinct_count"),
+        F.min("length").alias("min_length"),
+        F.max("length").alias("max_length"),
+        leader["opening"].alias("opening"),
+        (-leader["negated_rows"]).alias("top_count"),
     )
+    leaders = profile.selectExpr("column_name", "opening", "top_count AS rows")
+    tied = lookup(counts, leaders, leaders.columns, "left_semi", len(columns)).select(*key)
+    candidates = matching(lookup(values, leaders, key[:2], "left_semi", len(columns)), tied)
+    tops = candidates.groupBy("column_name").agg(F.min(value).alias("top_value"))
+
+    names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    counted = ["null_count", "blank_count", "distinct_count", "top_count"]
+    profile = names.join(profile, "column_name", "left").join(tops, "column_name", "left").fillna(0, counted)
+    return profile.select("column_name", *counted[:3], "min_length", "max_length", "top_value", "top_count")
 
 
 def file_scorecard(screened: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
