@@ -1,6 +1,6 @@
 """Iterative estimates on the graph of who rated what.
 
-Each iteration is two joins and two sums over the reviewer-product pairs, and ends in a checkpoint, so
+Each iteration is two joins and two sums over the reviewer-product pairs, and stores its result, so
 neither the plan nor the cost of a lost executor grows as it goes on. Only a few totals are ever collected.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import lookup, union_all
-from starsift.sources.scratch import checkpoint
+from starsift.sources.scratch import Relay, checkpoint
 
 
 class RatingGraph:
@@ -40,14 +40,14 @@ def trust_scores(reviews: DataFrame, iterations: int = 10) -> DataFrame:
     Everyone starts at 1. An iteration takes each product's trust-weighted mean rating, and sets trust to
     1 / (1 + the reviewer's mean squared distance from those means).
     """
-    graph = RatingGraph(reviews)
+    graph, relay = RatingGraph(reviews), Relay(reviews.sparkSession, "trust")
     consensus = F.expr("sum(trust * stars) / sum(trust * reviews) AS consensus")
     squared_error = "greatest(sum(squares - 2 * stars * consensus + reviews * consensus * consensus), 0)"
     scores = F.expr("sum(reviews) AS total_reviews"), F.expr(f"1 / (1 + {squared_error} / sum(reviews)) AS trust")
 
     def next_scores(weighted_pairs: DataFrame) -> DataFrame:
         products = weighted_pairs.groupBy("product_id").agg(consensus)
-        return checkpoint(graph.pairs_with(products, "product_id").groupBy("user_id").agg(*scores))
+        return relay.advance(graph.pairs_with(products, "product_id").groupBy("user_id").agg(*scores))
 
     users = next_scores(graph.pairs.withColumn("trust", F.lit(1.0)))
     for _ in range(iterations - 1):
@@ -74,7 +74,7 @@ def fit_offsets(
     Chronopoulos and Gear (1989), which needs one pass per step. It stops once no product, refitted on its
     own, would move by more than ``tolerance``.
     """
-    graph = RatingGraph(reviews)
+    graph, relay = RatingGraph(reviews), Relay(reviews.sparkSession, "offsets")
     excess = f"(stars - reviews * {graph.mean or 0.0!r}D)"
 
     def user_offsets(pairs: DataFrame, unexplained: str) -> DataFrame:
@@ -88,7 +88,7 @@ def fit_offsets(
         absorbed = graph.pairs_with(users, "user_id").selectExpr("product_id", "-reviews * user_offset AS image")
         terms = union_all([state.withColumn("image", F.col("residual")), absorbed])
         sums = [F.expr(f"sum({name}) AS {name}") for name in terms.columns if name != "product_id"]
-        return checkpoint(terms.groupBy("product_id").agg(*sums))
+        return relay.advance(terms.groupBy("product_id").agg(*sums))
 
     state = (
         graph.pairs_with(user_offsets(graph.pairs, excess), "user_id")

@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.catalog import all_queries
 from starsift.operators.gates import GateError
 from starsift.operators.lexicon import Lexicon, load_lexicon, starter_lexicon
-from starsift.operators.lineage import Run, new_run_id
+from starsift.operators.lineage import Run
 from starsift.plans import inspection
+from starsift.plans.audit import audit_gold
+from starsift.plans.cycle import update_cycle
 from starsift.plans.erasure import erase_reviewers
-from starsift.plans.incremental import load_batch
+from starsift.plans.incremental import load_batch, load_files
 from starsift.plans.merge import merge_changes
 from starsift.plans.refresh import DEFAULT_CATEGORY, publish_gold, refresh
 from starsift.plans.replay import replay_quarantine
 from starsift.plans.reports import REPORTS, run_reports
+from starsift.plans.rescore import rescore
 from starsift.quality.fields import require_fields_per_file, schema_drift
+from starsift.sources.compaction import TARGET_BYTES, compact
 from starsift.sources.json_feed import read_lines
 from starsift.sources.lakehouse import FLAT, MONTHLY, Lakehouse
 
@@ -60,10 +64,19 @@ def _check(spark: SparkSession, options: Namespace) -> None:
     require_fields_per_file(lines)
 
 
+def _preview(spark: SparkSession, options: Namespace) -> None:
+    """Show the first records of each JSON file as bronze would hold them."""
+    _deliver(inspection.preview_feed(spark, options.input_path), options)
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Add one numbered delivery of Parquet records to the stored layers."""
+    """Add one numbered delivery of Parquet records or JSON files to the stored layers."""
     run = Run(options.input_path, options.run_id, batch_no=options.batch_no)
-    loaded = load_batch(spark.read.parquet(run.source), _lakehouse(spark, options), run, _lexicon(spark, options))
+    target = _lakehouse(spark, options), run, _lexicon(spark, options)
+    if options.format == "json":
+        loaded = load_files(*target, options.category or DEFAULT_CATEGORY)
+    else:
+        loaded = load_batch(spark.read.parquet(run.source), *target, category=options.category)
     print(json.dumps({"batch_no": run.batch_no, "loaded": loaded}))
 
 
@@ -85,6 +98,30 @@ def _erase(spark: SparkSession, options: Namespace) -> None:
     print(json.dumps(erase_reviewers(spark.read.parquet(options.input_path), _lakehouse(spark, options))))
 
 
+def _cycle(spark: SparkSession, options: Namespace) -> None:
+    """Erase, load a Parquet delivery and merge a change feed, as one job that is safe to repeat."""
+    run = Run(options.input_path, options.run_id, batch_no=options.batch_no)
+    inputs = map(spark.read.parquet, (options.erasures_path, options.input_path, options.changes_path))
+    update_cycle(*inputs, _lakehouse(spark, options), run, _lexicon(spark, options))
+
+
+def _rescore(spark: SparkSession, options: Namespace) -> None:
+    """Score the stored reviews with another lexicon, and bring gold in step."""
+    print(json.dumps({"changed_reviews": rescore(_lakehouse(spark, options), _lexicon(spark, options))}))
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Combine the small files that updates have left, and print how many each table had."""
+    lakehouse = _lakehouse(spark, options)
+    tables = {name: table for name, table in inspection.all_tables(lakehouse).items() if not table.is_streamed()}
+    print(json.dumps({name: compact(table, lakehouse.journal, options.target_bytes) for name, table in tables.items()}))
+
+
+def _audit(spark: SparkSession, options: Namespace) -> None:
+    """List the mart rows that are missing, surplus or out of date, given stored silver."""
+    _deliver(audit_gold(_lakehouse(spark, options)), options)
+
+
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the six marts from stored silver."""
     publish_gold(_lakehouse(spark, options))
@@ -112,7 +149,7 @@ def _parser() -> ArgumentParser:
     for layer in _LAYERS:
         layers.add_argument(f"--{layer}-path")
     layers.add_argument("--layout", choices=_LAYOUTS, default="monthly", help="of new tables (default: monthly)")
-    scoring.add_argument("--run-id", default=new_run_id(), help="default: a fresh one")
+    scoring.add_argument("--run-id", help="default: a fresh one")
     scoring.add_argument("--lexicon", help="Parquet with word, polarity and intensity (default: built in)")
     output.add_argument("--output", help="a new Parquet folder for all rows (default: show the first ones)")
 
@@ -128,10 +165,21 @@ def _parser() -> ArgumentParser:
     full.add_argument("--category", default=DEFAULT_CATEGORY, help="given to every record")
     full.add_argument("--keep-unknown", action="store_true", help="keep other JSON fields in extra_fields")
     add("check", _check, source, output)
-    add("load", _load, source, layers, scoring).add_argument("--batch-no", type=int, required=True)
+    add("preview", _preview, source, output)
+    load = add("load", _load, source, layers, scoring)
+    load.add_argument("--batch-no", type=int, required=True)
+    load.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    load.add_argument("--category", help="given to every record")
     add("merge", _merge, source, layers, scoring).add_argument("--batch-no", type=int, default=0)
     add("replay", _replay, layers, scoring, output)
     add("erase", _erase, source, layers)
+    cycle = add("cycle", _cycle, source, layers, scoring)
+    cycle.add_argument("--batch-no", type=int, required=True)
+    cycle.add_argument("--erasures-path", required=True)
+    cycle.add_argument("--changes-path", required=True)
+    add("rescore", _rescore, layers).add_argument("--lexicon", required=True, help="Parquet, as for refresh")
+    add("compact", _compact, layers).add_argument("--target-bytes", type=int, default=TARGET_BYTES)
+    add("audit", _audit, layers, output)
     add("publish", _publish, layers)
     add("status", _status, layers, output)
     report = add("report", _report, output)

@@ -2,8 +2,8 @@
 
 Spark's JSON reader is too forgiving for an audit trail: it accepts single quotes, turns an array into
 several records and ignores whatever follows the first value. Here a line is parsed as the first element
-of an array that ends with a known mark. Only a line that is exactly one object leaves the mark in second
-place.
+of an array that ends with a mark: the line's own hash, which the line cannot contain. Only a line that is
+exactly one object leaves the mark in second place.
 """
 
 from pyspark.sql import Column
@@ -13,15 +13,19 @@ from starsift.functions.expressions import bind
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_line_"
+# How Spark spells a number that it may have rounded or reformatted, and the strings and numbers of a JSON text.
+_RESPELLED = r'\A(?:-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|"-?Infinity"|0)\z'
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][-+.0-9eE]*)'
 _NUMBER = r"\A\s*[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\s*\z"
 
 
 def _only_object(line: Column, object_type: str) -> Column:
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":true}}]'))
+    mark = F.md5(line)
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
     parsed = F.from_json(wrapped, f"array<{object_type}>", _STRICT)
     return bind(
         parsed,
-        lambda values: F.when((F.size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull(), values[0]),
+        lambda values: F.when((F.size(values) == 2) & (F.get(values, 1)[_END_MARK] == mark), values[0]),
     )
 
 
@@ -72,15 +76,25 @@ def field_types(line: Column) -> Column:
 def scalar_text(value: Column, line: Column, field: str) -> Column:
     """A field that was read as text, or null if the line holds an array or object there.
 
-    Only a value that starts with a bracket needs a second look at the line.
+    A number keeps the digits that were delivered. Only a value that starts with a bracket or looks like a
+    fraction needs a second look at the line, in which all numbers are then quoted.
     """
-    is_string = F.schema_of_variant(F.from_json(line, f"`{field}` variant")[field]) == "STRING"
-    return F.when(~F.substring(value, 1, 1).isin("[", "{") | is_string, value)
+    start = F.substring(value, 1, 32)
+    is_doubtful = start.startswith("[") | start.startswith("{") | start.rlike(_RESPELLED)
+    delivered = F.from_json(F.regexp_replace(line, _STRING_OR_NUMBER, '"$1$2"'), f"`{field}` variant")[field]
+    second_look = bind(delivered, lambda found: F.when(F.schema_of_variant(found) == "STRING", found.cast("string")))
+    return F.when(is_doubtful, second_look).otherwise(value)
 
 
 def number(value: Column, data_type: str) -> Column:
-    """A field that was read as text, as a number, whether or not it was quoted; null for words."""
-    return F.when(value.rlike(_NUMBER), value.try_cast(data_type))
+    """A field that was read as text, as a number, whether or not it was quoted; null for words.
+
+    An integer type takes whole numbers in any spelling, such as ``1.0`` or ``1e3``.
+    """
+    if data_type == "double":
+        return F.when(value.rlike(_NUMBER), value.try_cast(data_type))
+    exact = value.try_cast("decimal(38,19)")
+    return F.when(value.rlike(_NUMBER) & (exact % 1 == 0), exact.try_cast(data_type))
 
 
 def integer_list(value: Column) -> Column:

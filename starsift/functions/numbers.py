@@ -23,11 +23,6 @@ def rounded_ratio(total: Column, count: Column) -> Column:
     return ten_thousandths(total, count) / TEN_THOUSAND
 
 
-def rounded_mean(column: str) -> Column:
-    """Aggregate: the mean of an integer column, rounded to four places."""
-    return rounded_ratio(F.sum(column), F.count(column))
-
-
 def millionths(score: Column) -> Column:
     """A score as the nearest whole number of millionths; these add up without error."""
     return F.rint(score * MILLION).cast("bigint")

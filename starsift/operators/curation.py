@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.sentiment import sentiment_label
 from starsift.operators.conform import canonicalize, clean_attributes, clean_body
-from starsift.operators.dedupe import keep_latest, mark_kept
+from starsift.operators.dedupe import keep_latest, mark_kept, rank_key
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.rules import DUPLICATE, MISSING_FIELDS, all_violations, first_violation, review_rules
 from starsift.operators.themes import tag_theme
@@ -28,10 +28,14 @@ def screen(records: DataFrame, today: date | None = None, category: str | None =
     return clean_body(reviews.withColumn("rejection_reason", first_violation(review_rules(today))))
 
 
+def score_sentiment(rows: DataFrame, lexicon: Lexicon, text: str = "review_text") -> DataFrame:
+    """Add ``sentiment_score`` and ``sentiment_label`` to any table with a text column."""
+    return lexicon.score(rows, text).withColumn("sentiment_label", sentiment_label(F.col("sentiment_score")))
+
+
 def enrich(rows: DataFrame, lexicon: Lexicon, text: str = "review_text") -> DataFrame:
     """Add ``sentiment_score``, ``sentiment_label`` and ``keyword_theme`` to any table with a text column."""
-    scored = lexicon.score(rows, text)
-    return tag_theme(scored.withColumn("sentiment_label", sentiment_label(F.col("sentiment_score"))), text)
+    return tag_theme(score_sentiment(rows, lexicon, text), text)
 
 
 def curated(rows: DataFrame) -> DataFrame:
@@ -85,9 +89,13 @@ def list_violations(records: DataFrame, today: date) -> DataFrame:
     return listed.selectExpr("review_id", "rule_name", "position = 0 AS is_first")
 
 
-def rejection_counts(classified: DataFrame) -> DataFrame:
-    """The ``row_count`` of each rejection reason that occurs."""
-    return rejected(classified).groupBy("rejection_reason").agg(F.count("*").alias("row_count"))
+def rejection_counts(screened: DataFrame) -> DataFrame:
+    """The ``row_count`` of each reason that :func:`classify` would give, from one scan and no ranking of copies."""
+    reviews = screened.groupBy("review_id").agg(
+        F.count("*").alias("copies"), F.min_by("rejection_reason", rank_key()).alias("verdict")
+    )
+    reasons = reviews.selectExpr(f"stack(2, verdict, 1L, '{DUPLICATE}', copies - 1) AS (rejection_reason, records)")
+    return rejected(reasons).where("records > 0").groupBy("rejection_reason").agg(F.sum("records").alias("row_count"))
 
 
 def _without_enrichment(rows: DataFrame, condition: Column) -> DataFrame:

@@ -57,6 +57,13 @@ def outranks(challenger: Column, holder: Column) -> Column:
     return key(holder, challenger) < key(challenger, holder)
 
 
+def rank_key() -> Column:
+    """A struct that is least for the kept copy, for choosing it in an aggregate."""
+    numbers = [F.unix_date(name) if name == "review_date" else F.col(name) for name in GREATEST_WINS]
+    reversed_numbers = [F.coalesce(-number.cast("bigint"), F.lit(1 << 32)) for number in numbers]
+    return F.struct(*(number.alias(name) for number, name in zip(reversed_numbers, GREATEST_WINS)), *LEAST_WINS)
+
+
 def duplicate_ids(reviews: DataFrame) -> DataFrame:
     """The ids that occur more than once, with their number of ``copies``."""
     return reviews.groupBy("review_id").agg(F.count("*").alias("copies")).where("copies > 1")

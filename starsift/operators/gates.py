@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.numbers import sum_or_zero
 from starsift.operators.joins import union_all
 from starsift.operators.rules import CRITICAL_COLUMNS, DUPLICATE, not_null_rule, violating
 
@@ -52,25 +53,26 @@ def require_no_nulls(tables: Mapping[str, DataFrame], columns: Sequence[str] = C
 
 
 def fail_on_null(rows: DataFrame, columns: Sequence[str] = CRITICAL_COLUMNS) -> DataFrame:
-    """The same rows, except that reading a null in one of the columns fails the job. Costs no extra pass."""
-    return rows.withColumns(
-        {name: F.coalesce(name, F.raise_error(f"Critical column {name} holds a null")) for name in columns}
-    )
+    """The same rows, except that a null in one of the columns fails the job, whichever are read. No extra pass."""
+    failures = [F.when(F.isnull(name), F.raise_error(f"Critical column {name} holds a null")) for name in columns]
+    return rows.where(F.coalesce(*failures, F.lit(True)))
 
 
 def reconciliation(source: DataFrame, curated: DataFrame, quarantined: DataFrame) -> DataFrame:
     """One row showing whether every source record is in exactly one of silver and quarantine.
 
-    Each table is counted in its own right; ``source`` needs a ``review_id``.
+    Each table is counted in its own right; ``source`` needs a ``review_id``. A quarantined row with a
+    ``row_count`` stands for that many.
     """
+    weight = F.col("row_count") if "row_count" in quarantined.columns else F.lit(1)
     is_duplicate = F.col("rejection_reason").eqNullSafe(DUPLICATE)
     counts = union_all(
         [
             source.agg(F.count("*").alias("source_rows"), F.countDistinct("review_id").alias("deduped_rows")),
             curated.agg(F.count("*").alias("curated_rows")),
             quarantined.agg(
-                F.count_if(is_duplicate).alias("duplicate_rows"),
-                F.count_if(~is_duplicate).alias("rejected_rows"),
+                sum_or_zero(F.when(is_duplicate, weight)).alias("duplicate_rows"),
+                sum_or_zero(F.when(~is_duplicate, weight)).alias("rejected_rows"),
             ),
         ]
     )

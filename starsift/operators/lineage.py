@@ -15,16 +15,20 @@ def new_run_id() -> str:
 
 @dataclass(frozen=True)
 class Run:
-    """One execution of a job. The clock is read once, so all layers agree on the time and on "today"."""
+    """One execution of a job. The clock is read once, so all layers agree on the time and on "today".
+
+    A run id that is missing or empty is replaced by a fresh one.
+    """
 
     source: str
-    run_id: str = field(default_factory=new_run_id)
+    run_id: str | None = None
     clock: datetime = field(default_factory=lambda: datetime.now(UTC))
     batch_no: int = 0
 
     def __post_init__(self) -> None:
         if self.clock.tzinfo is None:
             raise ValueError("The run's clock needs a time zone")
+        object.__setattr__(self, "run_id", self.run_id or new_run_id())
 
     @property
     def today(self) -> date:

@@ -5,12 +5,13 @@ category with most of the reviews costs no more than any other. No mart reads th
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.numbers import rounded_mean, rounded_mean_score
+from starsift.functions.numbers import MILLION, millionths, rounded_ratio
 from starsift.functions.sentiment import LABELS
 
 # The published columns of the fact table, and the grains of the summaries.
@@ -23,23 +24,92 @@ DAILY_GRAIN = ("review_date", "category")
 CATEGORY_GRAIN = ("category",)
 THEME_GRAIN = ("category", "keyword_theme")
 
+# The grains at which exact sums are stored. Every summary can be rolled up from one of them.
+TOTALS = {"by_product": PRODUCT_GRAIN, "by_day": (*DAILY_GRAIN, "keyword_theme")}
+
 
 @cache
-def _measures() -> dict[str, Column]:
-    measures = {
-        "total_reviews": F.count("*"),
-        "avg_rating": rounded_mean("star_rating"),
-        "avg_helpful_votes": rounded_mean("helpful_votes"),
-        "avg_sentiment_score": rounded_mean_score("sentiment_score"),
-        "total_helpful_votes": F.sum("helpful_votes"),
+def _terms() -> dict[str, Column]:
+    """What each review adds to each sum."""
+    terms = {
+        "total_reviews": F.lit(1),
+        "stars": F.col("star_rating"),
+        "total_helpful_votes": F.col("helpful_votes"),
+        "sentiment": millionths(F.col("sentiment_score")),
     }
-    measures |= {f"{label}_review_count": F.count_if(F.col("sentiment_label") == label) for label in LABELS}
-    return {name: measure.alias(name) for name, measure in measures.items()}
+    terms |= {f"{label}_review_count": F.col("sentiment_label").eqNullSafe(label) for label in LABELS}
+    return {name: term.cast("bigint") for name, term in terms.items()}
+
+
+# Each mean's sum, and that sum's units per one.
+_MEANS = {
+    "avg_rating": ("stars", 1),
+    "avg_helpful_votes": ("total_helpful_votes", 1),
+    "avg_sentiment_score": ("sentiment", MILLION),
+}
+
+
+@cache
+def _measure(name: str) -> Column:
+    """A measure as a function of the sums."""
+    if name not in _MEANS:
+        return F.col(name)
+    total, unit = _MEANS[name]
+    return rounded_ratio(F.col(total), F.col("total_reviews") * unit).alias(name)
 
 
 def summarize(reviews: DataFrame, grain: tuple[str, ...], *measures: str) -> DataFrame:
-    """The named standard measures at any grain. A measure means the same in every mart."""
-    return reviews.groupBy(*grain).agg(*(_measures()[name] for name in measures))
+    """The named standard measures of curated reviews at any grain. A measure means the same in every mart."""
+    needed = {"total_reviews", *(_MEANS[name][0] if name in _MEANS else name for name in measures)}
+    sums = reviews.groupBy(*grain).agg(*(F.sum(_terms()[name]).alias(name) for name in sorted(needed)))
+    return sums.select(*grain, *map(_measure, measures))
+
+
+def totals(reviews: DataFrame, grain: tuple[str, ...], weight: Column | int = 1) -> DataFrame:
+    """All sums at a grain. Rows with the ``weight`` -1 are subtracted."""
+    return reviews.groupBy(*grain).agg(*(F.sum(term * weight).alias(name) for name, term in _terms().items()))
+
+
+def rolled_up(sums: DataFrame, grain: tuple[str, ...]) -> DataFrame:
+    """Rows of :func:`totals` added up at their own or a coarser grain, without groups that have no review left."""
+    return sums.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in _terms())).where("total_reviews > 0")
+
+
+@dataclass(frozen=True)
+class Summary:
+    """A mart of ``measures`` at a ``grain``. It lists the groups whose first measure, a count, is not zero."""
+
+    grain: tuple[str, ...]
+    measures: tuple[str, ...]
+
+    def of_reviews(self, silver: DataFrame) -> DataFrame:
+        """The mart, from curated reviews."""
+        return summarize(silver, self.grain, *self.measures).where(F.col(self.measures[0]) > 0)
+
+    def of_totals(self, sums: DataFrame) -> DataFrame:
+        """The mart, from rows of :func:`totals`."""
+        listed = rolled_up(sums, self.grain).where(F.col(self.measures[0]) > 0)
+        return listed.select(*self.grain, *map(_measure, self.measures))
+
+
+_OVERVIEW = ("total_reviews", "avg_rating", "avg_sentiment_score")
+SUMMARIES = {
+    "dim_products": Summary(PRODUCT_GRAIN, _OVERVIEW),
+    "daily_review_metrics": Summary(DAILY_GRAIN, (*_OVERVIEW, "total_helpful_votes")),
+    "category_sentiment_summary": Summary(
+        CATEGORY_GRAIN, (*_OVERVIEW, "positive_review_count", "negative_review_count", "neutral_review_count")
+    ),
+    "product_review_summary": Summary(
+        PRODUCT_GRAIN, ("total_reviews", "avg_rating", "avg_helpful_votes", "avg_sentiment_score")
+    ),
+    "negative_theme_summary": Summary(THEME_GRAIN, ("negative_review_count",)),
+}
+
+
+def summaries_of(totals_name: str) -> dict[str, Summary]:
+    """The summaries that are kept from one of the :data:`TOTALS`."""
+    by_product = totals_name == "by_product"
+    return {name: summary for name, summary in SUMMARIES.items() if (summary.grain == PRODUCT_GRAIN) == by_product}
 
 
 def fact_reviews(silver: DataFrame) -> DataFrame:
@@ -49,38 +119,27 @@ def fact_reviews(silver: DataFrame) -> DataFrame:
 
 def product_review_summary(silver: DataFrame) -> DataFrame:
     """Volume and means per product. A product seen under two titles or categories has two rows."""
-    return summarize(
-        silver, PRODUCT_GRAIN, "total_reviews", "avg_rating", "avg_helpful_votes", "avg_sentiment_score"
-    )
-
-
-def dimension_of(product_summary: DataFrame) -> DataFrame:
-    """The product dimension from the product summary, which has the same grain."""
-    return product_summary.drop("avg_helpful_votes")
+    return SUMMARIES["product_review_summary"].of_reviews(silver)
 
 
 def dim_products(silver: DataFrame) -> DataFrame:
     """Review count, mean rating and mean sentiment per product, title and category."""
-    return dimension_of(product_review_summary(silver))
+    return SUMMARIES["dim_products"].of_reviews(silver)
 
 
 def daily_review_metrics(silver: DataFrame) -> DataFrame:
     """Volume, means and votes per review date and category. Days without reviews are absent."""
-    return summarize(
-        silver, DAILY_GRAIN, "total_reviews", "avg_rating", "avg_sentiment_score", "total_helpful_votes"
-    )
+    return SUMMARIES["daily_review_metrics"].of_reviews(silver)
 
 
 def category_sentiment_summary(silver: DataFrame) -> DataFrame:
     """Means and the count of each sentiment label per category."""
-    counts = ("positive_review_count", "negative_review_count", "neutral_review_count")
-    return summarize(silver, CATEGORY_GRAIN, "total_reviews", "avg_rating", "avg_sentiment_score", *counts)
+    return SUMMARIES["category_sentiment_summary"].of_reviews(silver)
 
 
 def negative_theme_summary(silver: DataFrame) -> DataFrame:
     """Reviews labelled negative, whatever their stars, per category and theme."""
-    complaints = silver.where("sentiment_label = 'negative'")
-    return summarize(complaints, THEME_GRAIN, "negative_review_count")
+    return SUMMARIES["negative_theme_summary"].of_reviews(silver.where("sentiment_label = 'negative'"))
 
 
 MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -93,11 +152,4 @@ MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 # The columns that identify a row of each mart.
-GRAINS = {
-    "fact_reviews": ("review_id",),
-    "dim_products": PRODUCT_GRAIN,
-    "daily_review_metrics": DAILY_GRAIN,
-    "category_sentiment_summary": CATEGORY_GRAIN,
-    "product_review_summary": PRODUCT_GRAIN,
-    "negative_theme_summary": THEME_GRAIN,
-}
+GRAINS = {"fact_reviews": ("review_id",)} | {name: summary.grain for name, summary in SUMMARIES.items()}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators import gates, marts, rules
 from starsift.operators.conform import canonicalize, clean
-from starsift.operators.curation import classify, enrich, keep_curated, list_violations, rejected, rejection_counts
+from starsift.operators.curation import enrich, keep_curated, list_violations, rejected, rejection_counts
 from starsift.operators.dedupe import duplicate_ids, mark_kept
 from starsift.operators.lineage import stamp
 from starsift.operators.themes import apply_taxonomy, tag_theme
@@ -111,13 +111,13 @@ def custom_taxonomy_themes(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rejected records per reason."""
-    return rejection_counts(classify(Snapshot(spark, folder).screened()))
+    return rejection_counts(Snapshot(spark, folder).screened())
 
 
 def row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The counts which prove that every record is either curated or quarantined."""
     screened = Snapshot(spark, folder).screened()
-    return gates.reconciliation(screened, keep_curated(screened), rejected(classify(screened)))
+    return gates.reconciliation(screened, keep_curated(screened), rejection_counts(screened))
 
 
 def zero_null_gate(spark: SparkSession, folder: str) -> DataFrame:

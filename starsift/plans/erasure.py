@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from starsift.operators.joins import not_matching
 from starsift.plans.restate import restate_marts
 from starsift.sources.lakehouse import Lakehouse
 
@@ -13,8 +14,11 @@ log = logging.getLogger(__name__)
 def erase_reviewers(requests: DataFrame, lakehouse: Lakehouse) -> dict[str, int]:
     """Delete the rows of every ``reviewer_id`` in ``requests``, and return the rows removed per layer.
 
-    Ids match exactly, and null matches nothing. All layers change in one restartable update, and a layer or
-    partition without such rows is not rewritten. Stored marts, which name reviewers too, are restated.
+    Ids match exactly, and null matches nothing. All layers change in one restartable update, and a file
+    without such rows is not rewritten. Stored marts, which name reviewers too, are restated. The ids are stored, and
+    later refreshes, loads and merges leave their records out.
+
+    The replaced files still hold the rows. The erasure is final once the ``_retired`` folders have been emptied.
     """
     layers = {
         "bronze": (lakehouse.bronze, "reviewer_id"),
@@ -24,6 +28,7 @@ def erase_reviewers(requests: DataFrame, lakehouse: Lakehouse) -> dict[str, int]
     }
     with lakehouse.journal.update() as update:
         reviewers = update.stage(requests.select("reviewer_id").dropna().distinct())
+        update.edit(lakehouse.erased_reviewers, add=without_erased(reviewers, lakehouse))
         edits = {
             layer: update.edit(table, remove=reviewers.toDF(column))
             for layer, (table, column) in layers.items()
@@ -33,4 +38,12 @@ def erase_reviewers(requests: DataFrame, lakehouse: Lakehouse) -> dict[str, int]
             restate_marts(update, lakehouse, edits["silver"])
     removed = {layer: edit.removed_rows for layer, edit in edits.items()}
     log.info("Erased rows per layer: %s", removed)
+    if any(removed.values()):
+        log.warning("Empty the _retired folders beside the tables to make the erasure final")
     return removed
+
+
+def without_erased(records: DataFrame, lakehouse: Lakehouse) -> DataFrame:
+    """The records whose ``reviewer_id`` has never been erased from this lakehouse."""
+    erased = lakehouse.erased_reviewers
+    return not_matching(records, erased.read()) if "reviewer_id" in records.columns and erased.exists() else records

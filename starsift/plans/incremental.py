@@ -12,29 +12,41 @@ from starsift.operators.dedupe import RANKING_COLUMNS, outranks
 from starsift.operators.joins import lookup, matching, union_all
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.lineage import Run, stamp
+from starsift.plans.erasure import without_erased
 from starsift.plans.merge import open_rejections
-from starsift.plans.refresh import pass_gates, triage
+from starsift.plans.refresh import DEFAULT_CATEGORY, pass_gates, triage
 from starsift.plans.restate import restate_marts
 from starsift.sources.journal import Update
+from starsift.sources.json_feed import read_reviews
 from starsift.sources.lakehouse import Lakehouse
+from starsift.sources.scratch import Staging
 
 log = logging.getLogger(__name__)
 
 
-def load_batch(records: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: Lexicon, feed: str = "deliveries") -> bool:
-    """Add batch ``run.batch_no`` of a feed to silver and quarantine; false if it was loaded before.
+def load_batch(
+    records: DataFrame,
+    lakehouse: Lakehouse,
+    run: Run,
+    lexicon: Lexicon,
+    feed: str = "deliveries",
+    category: str | None = None,
+) -> bool:
+    """Add batch ``run.batch_no`` of a feed to silver and quarantine; false if it was loaded since the last refresh.
 
     The batch is triaged on its own. Its kept copies then challenge the stored kept copies of the same
     reviews, valid or not, and each loser becomes a surplus copy. Earlier batches are never read again, and
-    only the partitions that lose a row are rewritten. Bronze and the marts, where stored, are kept in step.
+    only the files that lose a row are rewritten. Bronze and the marts, where stored, are kept in step. New source
+    columns widen the layers, and records of erased reviewers are left out. ``category`` overrides the records' own.
     """
     journal, name = lakehouse.journal, f"{feed}-{run.batch_no}"
     journal.recover()
     if journal.is_finished(name):
         log.info("Skipping %s, which is already loaded", name)
         return False
+    records = without_erased(records, lakehouse)
     with journal.update(name) as update:
-        triaged = update.stage(triage(records, run, lexicon))
+        triaged = update.stage(triage(records, run, lexicon, category))
         if lakehouse.bronze.exists() and not lakehouse.bronze.is_streamed():
             update.edit(lakehouse.bronze, add=stamp(records, run))
         check = partial(pass_gates, records, triaged, run)
@@ -47,6 +59,13 @@ def load_batch(records: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: Lexi
     return True
 
 
+def load_files(lakehouse: Lakehouse, run: Run, lexicon: Lexicon, category: str = DEFAULT_CATEGORY) -> bool:
+    """Load the JSON files under ``run.source`` as a batch, with any fields that the feed has gained."""
+    with Staging(lakehouse.spark, "delivery") as staging:
+        records = staging.stage(read_reviews(lakehouse.spark, run.source, keep_unknown=True))
+        return load_batch(records, lakehouse, run, lexicon, category=category)
+
+
 def _challenge_stored(update: Update, lakehouse: Lakehouse, triaged: DataFrame, run: Run) -> None:
     held_back = open_rejections(lakehouse)
     holders = union_all([lakehouse.silver.read(), held_back])
@@ -55,7 +74,7 @@ def _challenge_stored(update: Update, lakehouse: Lakehouse, triaged: DataFrame,
 
     arriving = lookup(triaged, contests.drop("rejection_reason"), ["review_id"])
     arriving = arriving.withColumn("first_batch", F.least("first_batch", "holder_first_batch"))
-    arriving = demote(arriving, ~F.col("challenger_wins"))
+    arriving = demote(arriving, ~F.col("challenger_wins")).drop("challenger_wins", "holder_first_batch")
 
     silver = update.edit(lakehouse.silver, curated(displaced).select("review_id"), curated(arriving))
     released = rejected(displaced).select("review_id", "rejection_reason")

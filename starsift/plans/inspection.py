@@ -3,14 +3,15 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.concurrency import side_by_side
 from starsift.functions.numbers import sum_or_zero
-from starsift.operators.joins import union_all
+from starsift.operators.joins import lookup, union_all
 from starsift.operators.marts import MARTS
 from starsift.operators.ordering import top_per_group
+from starsift.sources.json_feed import parse_reviews, placed_lines
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.tables import Table
 
@@ -46,6 +47,20 @@ def control_totals(tables: Mapping[str, Table]) -> DataFrame:
     return _describe_each(tables, "table_name", lambda table: _totals(table.read()))
 
 
+def detailed_totals(tables: Mapping[str, Table]) -> DataFrame:
+    """The control totals, with the distinct ``reviewers`` and the curated ``helpful_votes`` where there are any."""
+
+    def totals(table: Table) -> DataFrame:
+        rows, nothing = table.read(), F.lit(None).cast("bigint")
+        authors = [F.countDistinct(name) for name in ("user_id", "reviewer_id") if name in rows.columns]
+        votes = [sum_or_zero(name) for name in ("helpful_votes", "total_helpful_votes") if name in rows.columns]
+        votes = [] if "rejection_reason" in rows.columns else votes
+        extras = [*authors, nothing][0].alias("reviewers"), [*votes, nothing][0].alias("helpful_votes")
+        return _totals(rows, extras=extras)
+
+    return _describe_each(tables, "table_name", totals)
+
+
 def mart_totals(lakehouse: Lakehouse) -> DataFrame:
     """Each mart's control totals and its number of ``categories``."""
 
@@ -70,6 +85,20 @@ def staleness(tables: Mapping[str, Table], run_id: str) -> DataFrame:
     return _describe_each(tables, "table_name", count)
 
 
+def run_ids(tables: Mapping[str, Table]) -> DataFrame:
+    """Each table's ``row_count``, its ``unstamped_rows``, its number of ``run_ids`` and the greatest ``run_id``."""
+
+    def count(table: Table) -> DataFrame:
+        return table.read().selectExpr(
+            "count(*) AS row_count",
+            "count_if(coalesce(run_id, '') = '') AS unstamped_rows",
+            "count(DISTINCT run_id) AS run_ids",
+            "max(run_id) AS run_id",
+        )
+
+    return _describe_each(tables, "table_name", count)
+
+
 def fingerprints(tables: Mapping[str, Table]) -> DataFrame:
     """Each table's ``row_count`` and a ``fingerprint`` of its rows that ignores their order."""
 
@@ -85,15 +114,23 @@ def preview(table: Table, order: Sequence[str], rows: int = 20) -> DataFrame:
     return table.read().orderBy(*order).limit(rows)
 
 
+def preview_feed(spark: SparkSession, path: str, rows: int = 5) -> DataFrame:
+    """Each JSON file's first records as bronze would hold them, with ``record_no`` and the file's ``file_records``."""
+    lines = placed_lines(spark, path).where(F.trim("line_text") != "")
+    firsts = top_per_group(lines, ["source_file"], ["place"], rows, "record_no").drop("place")
+    sizes = lines.groupBy("source_file").agg(F.count("*").alias("file_records"))
+    return parse_reviews(lookup(firsts, sizes, ["source_file"]))
+
+
 def examples(table: Table, group: str, columns: Sequence[str], rows: int = 5) -> DataFrame:
     """For each value of ``group``, the first rows in the order of ``columns``, numbered by ``example_no``."""
     return top_per_group(table.read(), [group], columns, rows, "example_no").select(group, "example_no", *columns)
 
 
-def _totals(rows: DataFrame, *grain: str) -> DataFrame:
+def _totals(rows: DataFrame, *grain: str, extras: Sequence[Column] = ()) -> DataFrame:
     counted = [name for name in ("total_reviews", "negative_review_count") if name in rows.columns]
     reviews = sum_or_zero(counted[0]) if counted else F.count("*")
-    return rows.groupBy(*grain).agg(F.count("*").alias("row_count"), reviews.alias("reviews"))
+    return rows.groupBy(*grain).agg(F.count("*").alias("row_count"), reviews.alias("reviews"), *extras)
 
 
 def _describe_each(

@@ -9,6 +9,7 @@ from starsift.operators.joins import concerning, not_matching
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.lineage import Run, stamp
 from starsift.operators.ordering import top_per_group
+from starsift.plans.erasure import without_erased
 from starsift.plans.restate import restate_marts
 from starsift.sources.journal import Update
 from starsift.sources.lakehouse import Lakehouse
@@ -24,12 +25,12 @@ def merge_changes(changes: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: L
     A change is a raw record with ``change_id``, ``change_type`` and ``changed_at``. Invalid upserts and
     unknown change types go to ``lakehouse.rejected_changes``. The deciding changes are noted in
     ``lakehouse.applied_changes`` with their ``row_state``, so that an older change which arrives in a later
-    merge cannot undo them. A new ``run.batch_no`` spares the earlier notes from being rewritten.
-    All tables change together, and merging a feed twice is harmless.
+    merge cannot undo them. Changes of erased reviewers are ignored. All tables change together, and merging a
+    feed again, under any run, changes no file.
     """
     require_columns(changes, CHANGE_COLUMNS)
     with lakehouse.journal.update() as update:
-        screened = update.stage(_screen_changes(changes, run))
+        screened = update.stage(_screen_changes(without_erased(changes, lakehouse), run))
         _quarantine(update, lakehouse.rejected_changes, rejected(screened))
 
         counting = curated(screened)
@@ -37,11 +38,11 @@ def merge_changes(changes: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: L
         if lakehouse.applied_changes.exists():
             latest = _without_superseded(latest, concerning(lakehouse.applied_changes.read(), counting, "review_id"))
         holders = concerning(lakehouse.silver.read(), counting, "review_id")
-        decided = update.stage(enrich(_with_row_state(latest, holders), lexicon))
+        decided = update.stage(enrich(_with_row_state(latest.drop("_rank"), holders), lexicon))
 
         noted = decided.select("review_id", *CHANGE_COLUMNS, "row_state", "batch_no")
-        update.edit(lakehouse.applied_changes, remove=noted.select("review_id", "batch_no"), add=noted)
-        upserts = decided.where("change_type = 'upsert'")
+        update.edit(lakehouse.applied_changes, remove=noted.select("review_id"), add=noted)
+        upserts = decided.where("change_type = 'upsert'").drop(*CHANGE_COLUMNS, "row_state")
         silver = update.edit(lakehouse.silver, remove=decided.select("review_id"), add=upserts)
         restate_marts(update, lakehouse, silver)
 
@@ -70,13 +71,12 @@ def _quarantine(update: Update, table: Table, refused: DataFrame) -> None:
 
 def _without_superseded(latest: DataFrame, applied: DataFrame) -> DataFrame:
     known = applied.selectExpr("review_id AS applied_id", "struct(changed_at, change_id) AS applied")
-    is_older = F.expr("review_id = applied_id AND struct(changed_at, change_id) < applied")
-    return latest.join(known, is_older, "left_anti")
+    is_settled = F.expr("review_id = applied_id AND struct(changed_at, change_id) <= applied")
+    return latest.join(known, is_settled, "left_anti")
 
 
 def _with_row_state(latest: DataFrame, silver: DataFrame) -> DataFrame:
     stored = silver.select("review_id", "first_batch", F.lit(True).alias("was_stored"))
     state = F.when(F.col("change_type") == "delete", "deleted").when(F.col("was_stored"), "updated")
-    return latest.join(stored, "review_id", "left").withColumns(
-        {"row_state": state.otherwise("inserted"), "first_batch": F.coalesce("first_batch", "batch_no")}
-    )
+    columns = {"row_state": state.otherwise("inserted"), "first_batch": F.coalesce("first_batch", "batch_no")}
+    return latest.join(stored, "review_id", "left").withColumns(columns).drop("was_stored")

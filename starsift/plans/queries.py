@@ -42,6 +42,16 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.withColumn("helpful_first", F.get("helpful", 0)).select(*columns.split())
 
 
+def raw_feed_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five records of every archived JSON file, to inspect a feed before a run."""
+    records = inspection.preview_feed(spark, Snapshot(spark, folder).json_files())
+    columns = (
+        "source_file record_no reviewer_id asin review_text summary overall helpful_first review_time "
+        "unix_review_time verified title corrupt_line file_records"
+    )
+    return records.withColumn("helpful_first", F.get("helpful", 0)).select(*columns.split())
+
+
 def silver_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver behind its gates, and list the stored reviews."""
     columns = (
@@ -93,7 +103,7 @@ def daily_mart_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Five stored examples of each rejection reason, with the raw values that led to it."""
-    columns = ("review_id", "review_time", "overall", "helpful_votes", "user_id", "product_id")
+    columns = ("review_id", "review_time", "overall", "helpful_votes", "user_id", "product_id", "review_text")
     return inspection.examples(_with_silver(Snapshot(spark, folder)).quarantine, "rejection_reason", columns)
 
 
@@ -121,8 +131,8 @@ def daily_mart_incremental_update(spark: SparkSession, folder: str) -> DataFrame
     snapshot = Snapshot(spark, folder)
     lakehouse = _with_silver(snapshot, MONTHLY)
     mart = lakehouse.mart("daily_review_metrics")
-    before = mart.overwrite(marts.daily_review_metrics(lakehouse.silver.read()))
-    before = checkpoint(before.selectExpr(*marts.DAILY_GRAIN, "total_reviews AS previous_reviews"))
+    publish_gold(lakehouse, ["daily_review_metrics"])
+    before = checkpoint(mart.read().selectExpr(*marts.DAILY_GRAIN, "total_reviews AS previous_reviews"))
     merge_changes(snapshot.table("review_changes"), lakehouse, MERGE_RUN, snapshot.lexicon)
     return mart.read().join(before, list(marts.DAILY_GRAIN), "left").fillna({"previous_reviews": 0})
 

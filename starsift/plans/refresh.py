@@ -6,6 +6,7 @@ is bad. Every stage overwrites its tables whole, so a stopped refresh is repaire
 """
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,11 +19,13 @@ from starsift.operators.conform import REQUIRED_COLUMNS
 from starsift.operators.curation import classify, curated, rejected, screen
 from starsift.operators.lexicon import Lexicon, starter_lexicon
 from starsift.operators.lineage import Run, stamp
+from starsift.plans.erasure import without_erased
 from starsift.quality.fields import require_feed_fields
 from starsift.sources.files import require_disjoint
 from starsift.sources.json_feed import read_lines, read_reviews
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.scratch import Staging
+from starsift.sources.tables import NULL_FOLDER
 
 log = logging.getLogger(__name__)
 
@@ -72,9 +75,9 @@ def ingest(lakehouse: Lakehouse, run: Run, keep_unknown: bool = False) -> DataFr
 
 
 def land_bronze(records: DataFrame, lakehouse: Lakehouse, run: Run) -> DataFrame:
-    """Overwrite bronze with the records and their lineage, and return it as stored."""
+    """Overwrite bronze with the records, but for erased reviewers', and their lineage; return it as stored."""
     lakehouse.journal.recover()
-    return lakehouse.bronze.overwrite(stamp(records, run))
+    return lakehouse.bronze.overwrite(stamp(without_erased(records, lakehouse), run))
 
 
 def triage(records: DataFrame, run: Run, lexicon: Lexicon | None, category: str | None = None) -> DataFrame:
@@ -104,36 +107,52 @@ def build_silver(
 ) -> RunSummary:
     """Overwrite silver and quarantine from stored records; without a lexicon they are not enriched.
 
-    The triaged rows are staged once, so the gates inspect exactly the rows that are then published. Changes that
-    were merged into the old silver no longer count as applied.
+    The triaged rows are written beside silver, divided by outcome, so the gates inspect the very files that then
+    become silver. Batches and changes that went into the old silver no longer count as applied.
     """
+    spark, silver = lakehouse.spark, lakehouse.silver
     triaged = triage(records, run, lexicon, category)
     lakehouse.journal.recover()
-    with Staging(lakehouse.spark, "triaged") as staging:
-        triaged = staging.stage(triaged)
+    with Staging(spark, "triaged") as staging:
+        path, folders = staging.path_beside(silver.path), ["rejection_reason", *silver.partition_by]
+        arranged = triaged.hint("rebalance", *folders) if silver.partition_by else triaged
+        arranged.write.parquet(path, partitionBy=folders)
+        triaged = spark.read.schema(triaged.schema).parquet(path).to(triaged.schema.toNullable())
         summary = pass_gates(records, triaged, run)
-        side_by_side(
-            lakehouse.spark,
-            lambda: lakehouse.silver.overwrite(curated(triaged)),
-            lambda: lakehouse.quarantine.overwrite(rejected(triaged)),
-            lakehouse.applied_changes.clear,
-        )
+
+        def publish_silver() -> None:
+            if summary.curated_rows:
+                silver.overwrite_with_files(f"{path}/rejection_reason={NULL_FOLDER}")
+            else:
+                silver.overwrite(curated(triaged))
+
+        outdated = [lakehouse.applied_changes, *map(lakehouse.totals, marts.TOTALS)]
+        publish_quarantine = partial(lakehouse.quarantine.overwrite, rejected(triaged))
+        side_by_side(spark, publish_silver, publish_quarantine, *(table.clear for table in outdated))
+    lakehouse.journal.start_over()
     log.info("Stored silver and quarantine: %s", summary)
     return summary
 
 
-def publish_gold(lakehouse: Lakehouse) -> None:
-    """Overwrite the six marts from stored silver, unless silver or the fact has a critical null."""
+def publish_gold(lakehouse: Lakehouse, names: Collection[str] = tuple(marts.MARTS)) -> None:
+    """Overwrite the named marts, by default all six, from stored silver, unless it or the fact has a critical null."""
     lakehouse.journal.recover()
     silver = lakehouse.silver.read()
     gates.require_no_nulls({"silver": silver, "fact_reviews": marts.fact_reviews(silver)})
 
-    def publish(name: str) -> None:
-        stored = lakehouse.mart(name).overwrite(marts.MARTS[name](silver))
-        if name == "product_review_summary":
-            lakehouse.mart("dim_products").overwrite(marts.dimension_of(stored))
+    def publish_fact() -> None:
+        if "fact_reviews" in names:
+            lakehouse.mart("fact_reviews").overwrite(marts.fact_reviews(silver))
+
+    def publish_summary(name: str, sums: DataFrame) -> None:
+        lakehouse.mart(name).overwrite(marts.SUMMARIES[name].of_totals(sums))
+
+    def publish_from(totals: str) -> None:
+        if wanted := [name for name in marts.summaries_of(totals) if name in names]:
+            sums = lakehouse.totals(totals).overwrite(marts.totals(silver, marts.TOTALS[totals]))
+            side_by_side(lakehouse.spark, *(partial(publish_summary, name, sums) for name in wanted))
 
-    side_by_side(lakehouse.spark, *(partial(publish, name) for name in marts.MARTS if name != "dim_products"))
+    side_by_side(lakehouse.spark, publish_fact, *(partial(publish_from, totals) for totals in marts.TOTALS))
 
 
 def _require_fields_in_feed(bronze: DataFrame, input_path: str) -> None:

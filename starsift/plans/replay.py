@@ -55,6 +55,7 @@ def replay_quarantine(lakehouse: Lakehouse, run: Run, lexicon: Lexicon) -> DataF
             lakehouse.spark, partial(checkpoint, outcomes), partial(update.stage, changed)
         )
         leaving = changed.selectExpr("review_id", "old_reason AS rejection_reason")
+        changed = changed.drop("old_reason", "repaired")
         update.edit(lakehouse.quarantine, remove=leaving, add=rejected(changed))
         silver = update.edit(lakehouse.silver, add=curated(changed))
         restate_marts(update, lakehouse, silver)

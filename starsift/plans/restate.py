@@ -1,34 +1,61 @@
-"""Keeping stored marts in step with an edit of silver, without publishing them afresh."""
+"""Keeping stored marts in step with an edit of silver, from the changed rows alone.
 
-from starsift.operators.joins import matching
-from starsift.operators.marts import GRAINS, MARTS
+The summaries round their means, so the exact sums behind them are stored too. An edit subtracts the rows that leave
+from those sums and adds the rows that enter, and the affected groups of each summary are read off the new sums.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starsift.concurrency import side_by_side
+from starsift.operators import marts
+from starsift.operators.joins import concerning, matching
 from starsift.sources.edits import Edit
 from starsift.sources.journal import Update
 from starsift.sources.lakehouse import Lakehouse
 
+_MART_INPUTS = (*marts.FACT_COLUMNS, "product_title", "keyword_theme")
+
 
 def restate_marts(update: Update, lakehouse: Lakehouse, silver: Edit) -> None:
-    """In every mart that is stored, recompute only the groups that a review enters or leaves.
+    """In every mart that is stored, restate only the groups that a review enters or leaves.
 
     A group left without reviews disappears. The marts are published in the same update as silver.
     """
-    stored = [name for name in MARTS if lakehouse.mart(name).exists()]
+    stored = [name for name in marts.MARTS if lakehouse.mart(name).exists()]
     if not stored:
         return
-    update.prepare()
-    keys, partition = {column for name in stored for column in GRAINS[name]}, silver.table.partition_key()
-    moving = silver.removed().unionByName(silver.added())
-    moved = update.stage(moving.select(*sorted(keys), partition.alias("partition")).distinct())
-    everywhere = silver.result()
-    nearby = everywhere.where(partition.isin([key for (key,) in moved.select("partition").distinct().collect()]))
-
-    for name in stored:
-        groups = moved.select(*GRAINS[name]).distinct()
-        reviews = nearby if _lies_in_one_partition(GRAINS[name], silver.table.partition_by) else everywhere
-        update.edit(lakehouse.mart(name), remove=groups, add=MARTS[name](matching(reviews, groups)))
-
-
-def _lies_in_one_partition(grain: tuple[str, ...], partition_by: tuple[str, ...]) -> bool:
-    """Whether all reviews of a group are sure to share a partition of silver."""
-    implied = {"review_year", "review_month"} if "review_date" in grain else set()
-    return "review_id" in grain or implied.union(grain).issuperset(partition_by)
+    leaving, entering = (rows.select(*_MART_INPUTS) for rows in (silver.removed(), silver.added()))
+    moved = update.stage(leaving.withColumn("sign", F.lit(-1)).union(entering.withColumn("sign", F.lit(1))))
+    if moved.isEmpty():
+        return
+
+    def restate_fact() -> None:
+        if "fact_reviews" in stored:
+            old_ids, new_rows = moved.where("sign < 0").select("review_id"), moved.where("sign > 0")
+            update.edit(lakehouse.mart("fact_reviews"), old_ids, marts.fact_reviews(new_rows))
+
+    by_totals = (partial(_restate_summaries, update, lakehouse, totals, stored, moved) for totals in marts.TOTALS)
+    side_by_side(lakehouse.spark, restate_fact, *by_totals)
+
+
+def _restate_summaries(update: Update, lakehouse: Lakehouse, totals: str, stored: list[str], moved: DataFrame) -> None:
+    summaries = {name: summary for name, summary in marts.summaries_of(totals).items() if name in stored}
+    if not summaries:
+        return
+    table, grain = lakehouse.totals(totals), marts.TOTALS[totals]
+    changes = update.stage(marts.totals(moved, grain, F.col("sign")))
+    if table.exists() and not (before := table.read()).isEmpty():
+        affected = concerning(before, changes, *grain).unionByName(changes)
+        update.edit(table, changes.select(*grain), marts.rolled_up(affected, grain))
+    else:
+        # The mart was stored without its sums, or silver has been rebuilt since. They are taken once.
+        before = update.stage(marts.totals(lakehouse.silver.read(), grain))
+        update.edit(table, add=marts.rolled_up(before.unionByName(changes), grain))
+
+    for name, summary in summaries.items():
+        groups = changes.select(*summary.grain).distinct()
+        restated = summary.of_totals(matching(before, groups).unionByName(changes))
+        update.edit(lakehouse.mart(name), groups, restated)

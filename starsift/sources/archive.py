@@ -7,39 +7,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.concurrency import side_by_side
+from starsift.operators.joins import lookup
 from starsift.sources import files
+from starsift.sources.json_feed import PIECE_FOLDER, readable_name
 
+PIECE_BYTES = 512 << 20
 
-def unpack_archive(lines: DataFrame, folder: str) -> None:
+
+def unpack_archive(lines: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> None:
     """Write ``line_text`` into one file per ``source_file`` under ``folder``, as gzip where named ``.gz``.
 
-    A file too large for one task is restored in pieces that all bear its name: the first in ``folder``,
-    the others in ``piece-1``, ``piece-2`` and so on below it.
+    A file of more than ``piece_bytes`` is restored in pieces that all bear its name, in the order of ``line_id``:
+    the first in ``folder``, the others in ``piece-1``, ``piece-2`` and so on below it.
     """
     spark = lines.sparkSession
     staging = files.OwnFolder(spark, folder, "_unpacking")
+    lines = _with_piece(lines, piece_bytes)
 
     def unpack(codec: str) -> None:
         written = f"{staging.path}/{codec}"
         (
             lines.where(F.col("source_file").endswith(".gz") == (codec == "gzip"))
-            .hint("rebalance", "source_file")
-            .sortWithinPartitions("source_file", "line_id")
-            .select("source_file", "line_text")
-            .write.partitionBy("source_file")
+            .select(F.concat_ws("-", "piece", "source_file").alias("file"), "line_id", "line_text")
+            .repartition("file")
+            .sortWithinPartitions("file", "line_id")
+            .drop("line_id")
+            .write.partitionBy("file")
             .text(written, compression=codec)
         )
         side_by_side(spark, *(partial(restore, written, name) for name in files.children(spark, written)))
 
     def restore(written: str, partition: str) -> None:
-        name = unquote(partition.removeprefix("source_file="))
-        if "/" in name or not files.is_visible(name):
-            raise ValueError(f"{name!r} is not a plain file name that Spark would read")
-        for number, piece in enumerate(files.children(spark, f"{written}/{partition}")):
-            target = f"{folder}/piece-{number}/{name}" if number else f"{folder}/{name}"
-            files.move(spark, f"{written}/{partition}/{piece}", target)
+        piece, name = unquote(partition.removeprefix("file=")).split("-", 1)
+        (part,) = files.children(spark, f"{written}/{partition}")
+        target = folder if piece == "0" else f"{folder}/{PIECE_FOLDER}{piece}"
+        files.move(spark, f"{written}/{partition}/{part}", f"{target}/{readable_name(name)}")
 
     try:
         side_by_side(spark, lambda: unpack("gzip"), lambda: unpack("none"))
     finally:
         staging.discard()
+
+
+def _with_piece(lines: DataFrame, piece_bytes: int) -> DataFrame:
+    """Cut the line ids of each large file into equal ranges."""
+    pieces = F.ceil(F.sum(F.octet_length("line_text")) / piece_bytes).alias("pieces")
+    large = lines.groupBy("source_file").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"), pieces)
+    large = large.where("pieces > 1")
+    if not (count := large.count()):
+        return lines.withColumn("piece", F.lit(0))
+    piece = F.expr("floor((double(line_id) - first) / (double(last) - first + 1) * pieces)")
+    return lookup(lines, large, ["source_file"], table_rows=count).withColumn("piece", F.zeroifnull(piece))

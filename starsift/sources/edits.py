@@ -1,49 +1,64 @@
 """Removing rows from a stored table and adding rows to it, at a cost that follows the size of the change.
 
-Only partitions that lose a row are rewritten. Added rows are written once, into a hidden folder beside the
-table, and their files are later moved in. Preparing an edit leaves the table itself as it is.
+One scan of the key columns finds the files that lose a row. Their other rows and the added ones are written once,
+into a hidden folder beside the table. Publishing moves the old files out and the new ones in; until then the table
+stays as it is. Old files are never deleted: they wait in ``_retired``, next to the table, for its owner to expire them.
 """
 
+import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, StructType
 
-from starsift.concurrency import side_by_side
 from starsift.operators.joins import matching, not_matching
 from starsift.sources import files
 from starsift.sources.scratch import Staging
 from starsift.sources.tables import Table
 
+FILE_PATH = "_metadata.file_path"
+
+# Where Parquet readers look first for the schema of a table whose files differ.
+_SCHEMA_FILE = "_common_metadata"
+
 
 @dataclass(frozen=True)
 class PreparedEdit:
-    """Where an edit's rows are waiting. Each of its two steps can be repeated until the next has begun."""
+    """The files that leave a table and the folder of those that enter. Each step can be repeated until the next."""
 
     table_path: str
-    partition_by: list[str]
-    staying_path: str | None
-    emptied: list[str]
+    leaving: list[str]
+    retired_path: str
     incoming_path: str | None
 
-    def rewrite(self, spark: SparkSession) -> None:
-        """Overwrite the partitions that lose rows with the rows that stay."""
-        if self.staying_path:
-            table = Table(spark, self.table_path, tuple(self.partition_by))
-            table.overwrite_partitions(spark.read.parquet(self.staying_path), self.emptied)
+    @classmethod
+    def of(cls, table: Table, leaving: Collection[str], incoming_path: str | None) -> "PreparedEdit":
+        """A swap in which ``leaving`` names files as Spark's ``_metadata.file_path`` does."""
+        path = files.qualified(table.spark, table.path)
+        parent, _, name = path.rpartition("/")
+        relative = [unquote("/".join(file.split("/")[-1 - len(table.partition_by) :])) for file in leaving]
+        return cls(path, relative, f"{parent}/_retired/{name}/{uuid.uuid4().hex}", incoming_path)
+
+    def retire(self, spark: SparkSession) -> None:
+        """Move the replaced files out of the table."""
+        files.move_remaining(spark, self.table_path, self.retired_path, self.leaving)
 
     def append(self, spark: SparkSession) -> None:
-        """Move the files of the added rows into the table."""
+        """Move the new files into the table."""
         if self.incoming_path:
+            files.move_remaining(spark, self.incoming_path, self.table_path, [_SCHEMA_FILE])
             files.move_partitions(spark, self.incoming_path, self.table_path)
 
 
 class Edit:
     """Removes the rows that equal a row of ``remove`` in its columns, then adds the rows of ``add``.
 
-    Added rows take the stored table's columns; an absent table is created from them. The frames can be used
-    until the edit is published.
+    An absent table is created. Columns that only the added rows have widen the table, and are null in its earlier
+    rows; a column that changes its type is refused. The frames can be used until the edit is published.
     """
 
     def __init__(self, staging: Staging, table: Table, remove: DataFrame | None, add: DataFrame | None):
@@ -51,64 +66,66 @@ class Edit:
             raise ValueError(f"{table.path} belongs to a stream, whose log would not follow an edit")
         self.table, self._is_new, self._staging = table.as_stored(), not table.exists(), staging
         self._stored = add.limit(0) if self._is_new else table.read()
-        self._remove = None if self._is_new else remove
-        self._add = None if add is None else add.to(self._stored.schema)
+        self._schema = self._stored.schema if add is None else _widened(self._stored.schema, add.schema, self.table)
+        self._remove, self._add = None if self._is_new else remove, add
 
     @property
     def removed_rows(self) -> int:
         """How many rows leave the table."""
-        return sum(partition.leaving for partition in self._shrinking)
+        return sum(self._shrinking.values())
 
     def removed(self) -> DataFrame:
         """The rows that leave the table."""
-        rows = self._stored.where(self._is_shrinking())
-        return matching(rows, self._remove) if self._shrinking else rows
+        return matching(self._affected(), self._remove) if self._shrinking else self._affected()
 
     def added(self) -> DataFrame:
         """The rows that enter the table."""
-        return self._read(self._prepared.incoming_path)
-
-    def result(self) -> DataFrame:
-        """The whole table as it will be."""
-        staying = self._stored.where(~self._is_shrinking()).unionByName(self._read(self._prepared.staying_path))
-        return staying.unionByName(self.added())
+        return (self._stored.limit(0) if self._add is None else self._add).to(self._schema)
 
     def prepare(self) -> PreparedEdit:
-        """Write out all the edit's rows, unless that has been done already."""
-        return self._prepared
-
-    @cached_property
-    def _prepared(self) -> PreparedEdit:
-        staying, incoming = side_by_side(self.table.spark, self._write_staying, self._write_incoming)
-        emptied = [partition.key for partition in self._shrinking if partition.leaving == partition.stored]
-        path = files.qualified(self.table.spark, self.table.path)
-        return PreparedEdit(path, list(self.table.partition_by), staying, emptied, incoming)
+        """Write out the new files."""
+        if self._add is None and not self._shrinking:
+            return PreparedEdit.of(self.table, [], None)
+        rows = not_matching(self._affected(), self._remove).union(self.added()) if self._shrinking else self.added()
+        incoming = replace(self.table, path=self._staging.path_beside(self.table.path))
+        written = incoming.overwrite(rows)
+        # A file without rows is worth keeping only as the last bearer of the table's schema.
+        if len(self._shrinking) < self._stored_files() and written.isEmpty():
+            return PreparedEdit.of(self.table, self._shrinking, None)
+        swap = PreparedEdit.of(self.table, self._shrinking, incoming.path)
+        if len(self._schema) == len(self._stored.schema):
+            return swap
+        self._write_schema(incoming.path)
+        return replace(swap, leaving=[*swap.leaving, _SCHEMA_FILE])
 
     @cached_property
-    def _shrinking(self) -> list[Row]:
-        """One row of counts for each partition that loses rows."""
+    def _shrinking(self) -> dict[str, int]:
+        """The files that lose rows, and how many."""
         if self._remove is None:
-            return []
-        key = self.table.partition_key().alias("key")
-        leaving = matching(self._stored, self._remove).select(key, F.lit(True).alias("leaves"))
-        counts = leaving.union(self._stored.select(key, F.lit(False))).groupBy("key")
-        counts = counts.agg(F.count_if("leaves").alias("leaving"), F.count_if(~F.col("leaves")).alias("stored"))
-        return counts.where("leaving > 0").collect()
-
-    def _is_shrinking(self) -> Column:
-        return self.table.partition_key().isin([partition.key for partition in self._shrinking])
-
-    def _write_staying(self) -> str | None:
-        if not self._shrinking:
-            return None
-        return self._staging.write(not_matching(self._stored.where(self._is_shrinking()), self._remove))
-
-    def _write_incoming(self) -> str | None:
-        if self._add is None:
-            return None
-        incoming = replace(self.table, path=self._staging.path_beside(self.table.path))
-        written = incoming.overwrite(self._add)
-        return incoming.path if self._is_new or not written.isEmpty() else None
-
-    def _read(self, path: str | None) -> DataFrame:
-        return self.table.spark.read.schema(self._stored.schema).parquet(path) if path else self._stored.limit(0)
+            return {}
+        located = self._stored.select(*self._remove.columns, F.col(FILE_PATH).alias("_file"))
+        return dict(matching(located, self._remove).groupBy("_file").count().collect())
+
+    def _affected(self) -> DataFrame:
+        """All rows of the files that lose some. No other file is opened."""
+        is_affected = F.col(FILE_PATH).isin(*self._shrinking) if self._shrinking else F.lit(False)
+        return self._stored.where(is_affected).to(self._schema)
+
+    def _stored_files(self) -> int:
+        return 0 if self._is_new else len(self._stored.inputFiles())
+
+    def _write_schema(self, folder: str) -> None:
+        spark, draft = self.table.spark, self._staging.path_beside(self.table.path)
+        self.added().limit(0).write.parquet(draft)
+        files.move(spark, f"{draft}/{files.any_child(spark, draft)}", f"{folder}/{_SCHEMA_FILE}")
+
+
+def _widened(stored: StructType, added: StructType, table: Table) -> StructType:
+    """The stored columns, followed by the added ones that are new."""
+    types = {field.name.lower(): field.dataType.simpleString() for field in stored}
+    typed = [field for field in added if field.dataType != NullType() and field.name not in table.partition_by]
+    new = [field for field in typed if field.name.lower() not in types]
+    retyped = [f.name for f in typed if f not in new and f.dataType.simpleString() != types[f.name.lower()]]
+    if retyped:
+        raise ValueError(f"These columns have another type in {table.path}: {', '.join(retyped)}")
+    return StructType([*stored, *new]).toNullable()

@@ -1,7 +1,7 @@
 """Metadata operations on whichever file system a path names, through Spark's Hadoop configuration."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import combinations
 
@@ -64,6 +64,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def move_remaining(spark: SparkSession, source: str, target: str, names: Iterable[str]) -> None:
+    """Move those of the named files that are still below ``source`` to the same places below ``target``."""
+
+    def move_if_there(name: str) -> None:
+        if exists(spark, f"{source}/{name}"):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+
+    side_by_side(spark, *(partial(move_if_there, name) for name in names))
+
+
 def move_partitions(spark: SparkSession, source: str, target: str) -> None:
     """Move the files of one table into the same partitions of another. A second call finishes a stopped one."""
 

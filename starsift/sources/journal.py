@@ -9,7 +9,7 @@ There is one writer at a time, and readers are not isolated from a publication i
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -24,7 +24,7 @@ from starsift.sources.scratch import Staging
 from starsift.sources.tables import Table
 
 # The folder in which a note waits, the step that it waits for, and the folder that it then moves to.
-_STEPS = (("rewriting", PreparedEdit.rewrite, "appending"), ("appending", PreparedEdit.append, "finished"))
+_STEPS = (("retiring", PreparedEdit.retire, "appending"), ("appending", PreparedEdit.append, "finished"))
 
 
 class Update:
@@ -32,7 +32,7 @@ class Update:
 
     def __init__(self, spark: SparkSession, staging: Staging):
         self._spark, self._staging = spark, staging
-        self._edits: list[Edit] = []
+        self._preparations: list[Callable[[], PreparedEdit]] = []
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Store an intermediate result until the update ends."""
@@ -41,12 +41,22 @@ class Update:
     def edit(self, table: Table, remove: DataFrame | None = None, add: DataFrame | None = None) -> Edit:
         """Make an :class:`Edit` part of this update."""
         edit = Edit(self._staging, table, remove, add)
-        self._edits.append(edit)
+        self._preparations.append(edit.prepare)
         return edit
 
+    def replace_files(self, table: Table, leaving: Collection[str], rows: DataFrame) -> None:
+        """Replace some of a table's files by ``rows``, which are written as they are divided."""
+
+        def prepare() -> PreparedEdit:
+            incoming = self._staging.path_beside(table.path)
+            rows.write.parquet(incoming, partitionBy=list(table.partition_by) or None)
+            return PreparedEdit.of(table, leaving, incoming)
+
+        self._preparations.append(prepare)
+
     def prepare(self) -> list[PreparedEdit]:
-        """Write out the rows of all edits so far, side by side."""
-        return side_by_side(self._spark, *(edit.prepare for edit in self._edits))
+        """Write out the rows of all edits, side by side."""
+        return side_by_side(self._spark, *self._preparations)
 
 
 @dataclass(frozen=True)
@@ -60,6 +70,10 @@ class Journal:
         """Whether the named update has been published in full."""
         return files.exists(self.spark, f"{self.path}/finished/{_note_name(name)}")
 
+    def start_over(self) -> None:
+        """Let every update be made again, because the tables that it went into have been rebuilt."""
+        files.move_remaining(self.spark, self.path, f"{self.path}/superseded/{uuid.uuid4().hex}", ["finished"])
+
     def recover(self) -> None:
         """Finish publishing an update that was stopped. Call this before reading the tables."""
         for waiting, step, done in _STEPS:
@@ -86,9 +100,9 @@ class Journal:
         except Exception:
             staging.discard()
             raise
-        draft = f"{self.path}/rewriting/_{uuid.uuid4().hex}"
+        draft = f"{self.path}/retiring/_{uuid.uuid4().hex}"
         files.write_text(self.spark, draft, json.dumps([asdict(edit) for edit in edits]))
-        files.move(self.spark, draft, f"{self.path}/rewriting/{_note_name(name or uuid.uuid4().hex)}")
+        files.move(self.spark, draft, f"{self.path}/retiring/{_note_name(name or uuid.uuid4().hex)}")
         self.recover()
         staging.discard()
 

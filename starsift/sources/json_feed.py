@@ -1,11 +1,13 @@
 """The raw feed: one JSON review per line, in plain or gzip files."""
 
 from functools import cache
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import json_lines
+from starsift.sources import files
 
 # The feed's JSON fields, each with the column it is stored in and that column's type.
 FEED_FIELDS = {
@@ -24,6 +26,19 @@ REQUIRED_FIELDS = ("reviewerID", "asin", "reviewText", "reviewTime", "unixReview
 
 LARGE_GZIP_BYTES = 64 * 1024 * 1024
 
+# The later parts of a file that was stored in several lie in numbered folders of this name.
+PIECE_FOLDER = "piece-"
+
+_ESCAPED_NAME = "escaped~"
+
+
+def readable_name(name: str) -> str:
+    """The name under which a delivered file must be stored for Spark to read it. The readers here undo this."""
+    if "/" in name:
+        raise ValueError(f"{name!r} is not a plain file name")
+    is_readable = files.is_visible(name) and ":" not in name and not name.startswith(_ESCAPED_NAME)
+    return name if is_readable else _ESCAPED_NAME + quote(name)
+
 
 def read_lines(spark: SparkSession, path: str, large_gzip_bytes: int = LARGE_GZIP_BYTES) -> DataFrame:
     """The ``source_file`` and ``line_text`` of every line of a file, or of all files in and below a folder.
@@ -37,6 +52,13 @@ def read_lines(spark: SparkSession, path: str, large_gzip_bytes: int = LARGE_GZI
     return _named_lines(text.where(~is_large)).union(_named_lines(text.where(is_large)).hint("rebalance"))
 
 
+def placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The same lines with their ``place``, a struct that sorts the lines of a file in its order."""
+    piece = F.regexp_extract("_metadata.file_path", f"/{PIECE_FOLDER}([0-9]+)/[^/]*$", 1).try_cast("bigint")
+    place = F.struct(F.zeroifnull(piece), "_metadata.file_block_start", F.monotonically_increasing_id())
+    return _named_lines(spark.read.text(path, recursiveFileLookup=True), place.alias("place"))
+
+
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The same lines as a stream, from the files that appear in and below a folder."""
     return _named_lines(spark.readStream.text(folder, recursiveFileLookup=True))
@@ -47,7 +69,8 @@ def parse_reviews(lines: DataFrame, keep_unknown: bool = False) -> DataFrame:
 
     A value that does not fit its column becomes null and leaves the rest of the record intact. A line that
     is not one JSON object becomes a record of nulls with its text in ``corrupt_line``. With
-    ``keep_unknown``, any other fields are kept as text in the map ``extra_fields``.
+    ``keep_unknown``, any other fields are kept as text in the map ``extra_fields``, and their JSON
+    types in ``extra_types``.
     """
     line = F.col("line_text")
     fields = ", ".join(
@@ -61,7 +84,9 @@ def parse_reviews(lines: DataFrame, keep_unknown: bool = False) -> DataFrame:
     )
     if keep_unknown:
         unknown = F.filter(json_lines.object_entries(line), lambda entry: ~entry["key"].isin(*FEED_FIELDS))
+        types = F.filter(json_lines.field_types(line), lambda entry: ~entry["field_name"].isin(*FEED_FIELDS))
         records = records.withColumn("extra_fields", F.map_from_entries(unknown))
+        records = records.withColumn("extra_types", F.when(F.size("extra_fields") > 0, F.map_from_entries(types)))
     return records.drop("line_text", "_record")
 
 
@@ -70,10 +95,24 @@ def read_reviews(spark: SparkSession, path: str, keep_unknown: bool = False) ->
     return parse_reviews(read_lines(spark, path), keep_unknown)
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
+def unknown_fields(records: DataFrame, *kept: str) -> DataFrame:
+    """One row per record and non-null unknown field: ``field_name``, ``json_value``, a string's ``text_value``."""
+    if "extra_fields" not in records.columns:
+        nothing = F.lit(None).cast("map<string,string>")
+        records = records.withColumns({"extra_fields": nothing, "extra_types": nothing})
+    fields = records.select(*kept, "extra_types", F.explode("extra_fields").alias("field_name", "value"))
+    text = F.when(F.try_element_at("extra_types", "field_name") == "string", F.col("value"))
+    listed = F.to_json(F.array("value"))
+    as_json = F.when(text.isNotNull(), listed.substr(F.lit(2), F.length(listed) - 2)).otherwise(F.col("value"))
+    fields = fields.where("value IS NOT NULL")
+    return fields.select(*kept, "field_name", text.alias("text_value"), as_json.alias("json_value"))
+
+
+def _named_lines(text: DataFrame, *more: Column) -> DataFrame:
     # Spark gives the name percent-encoded, with plus signs left as they are.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.select(name.alias("source_file"), F.col("value").alias("line_text"))
+    delivered = F.when(name.startswith(_ESCAPED_NAME), F.try_url_decode(F.substr(name, F.lit(len(_ESCAPED_NAME) + 1))))
+    return text.select(F.coalesce(delivered, name).alias("source_file"), F.col("value").alias("line_text"), *more)
 
 
 @cache

@@ -21,14 +21,14 @@ class Layout:
 # Cheapest to write; for layers that are always refreshed as a whole.
 FLAT = Layout()
 
-# For layers that are updated in place: an update rewrites only the months that lose a review, and surplus copies
-# from earlier batches are never rewritten.
+# For layers that are updated in place: changes to recent reviews meet few files, and surplus copies from earlier
+# batches are never rewritten.
 MONTHLY = Layout(silver=("review_year", "review_month"), quarantine=("rejection_reason", "batch_no"))
 
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """The four layer paths. Bookkeeping of updates is kept in folders next to silver and quarantine."""
+    """The four layer paths. Bookkeeping of updates is kept in folders next to them."""
 
     spark: SparkSession
     bronze_path: str
@@ -74,9 +74,18 @@ class Lakehouse:
         """One table of the gold layer."""
         return Table(self.spark, f"{self.gold_path}/{name}", self.layout.fact if name == "fact_reviews" else ())
 
+    def totals(self, name: str) -> Table:
+        """Exact sums from which summaries are published and restated."""
+        return Table(self.spark, f"{_next_to(self.gold_path, 'totals')}/{name}")
+
+    @property
+    def erased_reviewers(self) -> Table:
+        """Each ``reviewer_id`` whose records may enter no layer again."""
+        return Table(self.spark, _next_to(self.silver_path, "erased_reviewers"))
+
     @property
     def applied_changes(self) -> Table:
-        """For each merged batch, the change that decided each review, deletions included."""
+        """The change that last decided each review, deletions included."""
         return Table(self.spark, _next_to(self.silver_path, "applied_changes"), ("batch_no",))
 
     @property

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the shared ``spark.checkpoint.dir`` so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -10,7 +12,7 @@ from starsift.sources.files import OwnFolder, qualified
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
+    """The session's checkpoint folder. Only a local session without one gets a temporary folder, until it exits."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or in_use
@@ -18,6 +20,7 @@ def scratch_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="starsift-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(root)
     return root
@@ -77,3 +80,20 @@ class Staging:
         """Delete all that was staged."""
         for folder in self._folders:
             folder.discard()
+
+
+class Relay:
+    """The changing state of a loop. Each state is stored, which cuts its lineage, and the one before is discarded."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._purpose = spark, purpose
+        self._current: Staging | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state, which may be computed from the current one, and read it back."""
+        staging = Staging(self._spark, self._purpose)
+        stored = staging.stage(rows)
+        if self._current:
+            self._current.discard()
+        self._current = staging
+        return stored

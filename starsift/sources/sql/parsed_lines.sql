@@ -17,7 +17,7 @@ line_fields AS (
     QUALIFY row_number() OVER (PARTITION BY line_id, field.key ORDER BY field.id DESC) = 1
 ),
 parsed AS (
-    SELECT l.source_file,
+    SELECT line_id, l.source_file,
            max(scalar) FILTER (field_name = 'reviewerID') AS reviewer_id,
            max(scalar) FILTER (field_name = 'asin') AS asin,
            max(scalar) FILTER (field_name = 'reviewText') AS review_text,
@@ -25,7 +25,7 @@ parsed AS (
            try_cast(max(scalar) FILTER (field_name = 'overall') AS DOUBLE) AS overall,
            try_cast(max((value -> 0)::VARCHAR) FILTER (field_name = 'helpful') AS BIGINT) AS helpful_first,
            max(scalar) FILTER (field_name = 'reviewTime') AS review_time,
-           try_cast(max(scalar) FILTER (field_name = 'unixReviewTime' AND regexp_full_match(scalar, '-?[0-9]+'))
+           try_cast(max(scalar) FILTER (field_name = 'unixReviewTime' AND try_cast(scalar AS DECIMAL(38, 19)) % 1 = 0)
                     AS BIGINT) AS unix_review_time,
            max(scalar) FILTER (field_name = 'verified') AS verified,
            max(scalar) FILTER (field_name = 'title') AS title,

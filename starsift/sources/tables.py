@@ -1,17 +1,15 @@
-"""Parquet tables that are replaced as a whole or partition by partition."""
+"""Stored Parquet tables."""
 
-import re
-from collections.abc import Collection
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsift.sources import files
 
-# How Spark names partition folders: the stand-in for null, and the characters it percent-encodes.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED = re.compile(r"""["#%'*/:=?\\{\[\]^\x01-\x1f\x7f]""")
+# How Spark names the partition folder of nulls.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Values that name the one empty folder of an empty partitioned table, so that readers infer the right types.
 _PLACEHOLDERS = {"string": "none", "date": "1970-01-01"}
@@ -23,6 +21,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance") if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files, divided into subfolders by the ``partition_by`` columns."""
@@ -57,46 +60,25 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored. An empty table keeps its schema."""
-        self._write(rows, "static")
+        # Rebalancing gives a small partition one file and shares a large one among many tasks.
+        arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        self._write(arranged, self.partition_by)
         if self.partition_by and not self.exists():
             types = dict(rows.dtypes)
-            self._write_empty(rows, [_PLACEHOLDERS.get(types[name], "0") for name in self.partition_by])
+            folder = "/".join(f"{name}={_PLACEHOLDERS.get(types[name], 0)}" for name in self.partition_by)
+            rows.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{folder}")
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
+    def overwrite_with_files(self, folder: str) -> None:
+        """Replace the whole table by moving in the files of a folder that is divided in the same way."""
+        self._write(self.spark.range(0).selectExpr("id", "id AS no_file"), ("no_file",))
+        files.move_partitions(self.spark, folder, self.path)
+
     def clear(self) -> None:
         """Leave the table without rows, if it exists."""
         if self.exists():
-            self.overwrite(self.spark.createDataFrame([], self.read().schema))
-
-    def partition_key(self) -> Column:
-        """A text naming the partition a row belongs in: its values in hex, joined by slashes.
-
-        Filters on it prune folders. Jobs that are planned side by side evaluate it at the same time, which
-        rules out functions with internal state, such as ``to_json``.
-        """
-        values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by]
-        return F.concat_ws("/", *map(F.hex, values))
-
-    def overwrite_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, clear those with the ``emptied`` keys, keep the rest."""
-        if not self.partition_by or not self.exists():
-            self.overwrite(rows)
-            return
-        self._write(rows, "dynamic")
-        for key in emptied:
-            self._write_empty(rows, [bytes.fromhex(value).decode() for value in key.split("/")])
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and shares a large one among many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by) or None)
-
-    def _write_empty(self, like: DataFrame, values: list[str]) -> None:
-        folder = "/".join(f"{name}={_folder_name(value)}" for name, value in zip(self.partition_by, values))
-        like.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
-
-
-def _folder_name(value: str) -> str:
-    return _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", value) if value else _NULL_FOLDER
+            self.overwrite(no_rows(self.spark, self.read().schema))
+
+    def _write(self, rows: DataFrame, partition_by: tuple[str, ...]) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path, mode="overwrite", partitionBy=list(partition_by) or None)

@@ -51,15 +51,23 @@ def lakehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def sample():
+def samples():
+    """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(samples):
     """A realistic feed of 8,000 records."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample():
+def large_sample(samples):
     """A realistic feed of 80,000 records."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")

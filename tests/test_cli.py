@@ -46,6 +46,23 @@ def test_load_merge_replay_and_publish(spark, run, tmp_path, awkward):
     assert fact.count() == silver.count() > 0
 
 
+def test_preview_load_json_cycle_rescore_compact_and_audit(spark, run, tmp_path, awkward):
+    (tmp_path / "feed.json").write_text(json.dumps(REVIEW | {"reviewerID": "NEW", "overall": 4, "colour": "red"}))
+    feed, lake = ("--input-path", tmp_path / "feed.json"), ("--lakehouse", tmp_path / "lake", "--layout", "flat")
+    assert "Great" in run("preview", *feed)
+    assert json.loads(run("refresh", *feed, *lake, "--run-id", ""))["run_id"]
+    run("load", *feed, *lake, "--format", "json", "--batch-no", 1)
+    tables = {"--input-path": "raw_reviews", "--erasures-path": "erasure_requests", "--changes-path": "review_changes"}
+    run("cycle", *lake, "--batch-no", 2, *(f"{option}={awkward}/{name}.parquet" for option, name in tables.items()))
+
+    assert json.loads(run("rescore", *lake, "--lexicon", f"{awkward}/sentiment_lexicon.parquet"))["changed_reviews"]
+    assert json.loads(run("compact", *lake))["bronze"] > 1
+    run("audit", *lake, "--output", tmp_path / "findings")
+
+    assert spark.read.parquet(str(tmp_path / "findings")).count() == 0
+    assert spark.read.parquet(f"{tmp_path}/lake/bronze").where("extra_fields['colour'] = 'red'").count() == 1
+
+
 def test_a_ready_made_query(run, awkward):
     assert "duplicate_review_id" in run("query", "quarantine_report", "--tables", awkward)
 

@@ -164,6 +164,8 @@ def test_null_gates_name_the_column(spark):
         gates.require_no_nulls({"silver": rows})
     with pytest.raises(SparkRuntimeException, match="star_rating"):
         gates.fail_on_null(rows, rows.columns).collect()
+    with pytest.raises(SparkRuntimeException, match="star_rating"):
+        gates.fail_on_null(rows, rows.columns).count()
 
 
 def test_reconciliation_notices_a_lost_row(spark):

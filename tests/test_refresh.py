@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from starsift.operators.gates import GateError
 from starsift.operators.lineage import Run
 from starsift.plans import inspection
 from starsift.plans import refresh as job
+from starsift.plans.audit import audit_gold
 from starsift.plans.reports import REPORTS, run_reports
 from starsift.snapshot import CLOCK, RUN, Snapshot
 from starsift.sources.lakehouse import Lakehouse
@@ -56,6 +58,47 @@ def test_a_refresh_accounts_for_every_line_and_replaces_the_one_before(lakehouse
     assert lakehouse.quarantine.read().where("product_id = 'P2'").first().extra_fields == {"colour": "red"}
 
 
+@pytest.mark.parametrize("run_id", ["", None])
+def test_a_run_without_an_id_gets_a_fresh_one(run_id):
+    first, second = Run("feed", run_id), Run("feed", run_id)
+    assert uuid.UUID(first.run_id).version == 4 and first.run_id != second.run_id
+
+
+def test_a_refresh_that_stopped_between_silver_and_gold_is_audited_and_repaired(spark, lakehouse, monkeypatch):
+    def stop(*arguments):
+        raise ConnectionError("lost the cluster")
+
+    job.refresh_from_records(raw(spark, record(), record(asin="P2")), lakehouse, RUN, LEXICON)
+    later = raw(spark, record(helpful=[7]), record(asin="P3"))
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(job, "publish_gold", stop)
+        job.refresh_from_records(later, lakehouse, Run("feed", "stopped", CLOCK), LEXICON)
+
+    findings = audit_gold(lakehouse).where("table_name IN ('product_review_summary', 'daily_review_metrics')")
+    assert values(findings, "product_id", "finding", "differing_columns") == [
+        (None, "different", "total_helpful_votes"),
+        ("P1", "different", "avg_helpful_votes"),
+        ("P2", "surplus", None),
+        ("P3", "missing", None),
+    ]
+    job.refresh_from_records(later, lakehouse, Run("feed", "again", CLOCK), LEXICON)
+    assert audit_gold(lakehouse).collect() == []
+    assert not any(values(inspection.staleness(inspection.all_tables(lakehouse), "again"), "stale_rows"))
+
+
+def test_the_files_that_pass_the_gates_become_silver(spark, lakehouse, monkeypatch):
+    gated, pass_gates = set(), job.pass_gates
+
+    def watching(records, triaged, run):
+        gated.update("/".join(path.split("/")[-3:]) for path in triaged.inputFiles())
+        return pass_gates(records, triaged, run)
+
+    monkeypatch.setattr(job, "pass_gates", watching)
+    records = raw(spark, record(), record(), record(asin="P2", review_time="1 1, 2020"))
+    job.build_silver(records, lakehouse, RUN, LEXICON)
+    assert len(stored_files(lakehouse.silver_path)) == 2 and stored_files(lakehouse.silver_path) <= gated
+
+
 def test_an_empty_feed_gives_empty_tables(lakehouse, tmp_path):
     job.refresh(lakehouse, feed(tmp_path / "nothing"))
     assert set(row_counts(lakehouse).values()) == {0}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators import marts
-from starsift.operators.curation import classify
+from starsift.operators.curation import classify, rejection_counts
 from starsift.operators.dedupe import mark_kept
 from starsift.operators.joins import BROADCAST_ROWS, concerning, lookup
 from starsift.operators.ordering import sum_before, with_running
@@ -38,9 +38,14 @@ def largest_task(rows):
     return max(rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
 
 
-def test_curation_is_one_shuffle_and_no_python(spark, awkward):
+def test_curation_is_one_shuffle_and_one_pass_of_the_batch_scorer(spark, awkward):
     plan = executed_plan(classify(Snapshot(spark, awkward).screened(), LEXICON))
-    assert plan.count("Exchange") == 1 and not re.search("Python|Pandas|Join", plan)
+    assert plan.count("Exchange") == 1 and re.findall(r"\w*(?:Python|Pandas|Join)", plan) == ["ArrowEvalPython"]
+
+
+def test_the_quarantine_report_scans_once(spark, awkward):
+    plan = executed_plan(rejection_counts(Snapshot(spark, awkward).screened()))
+    assert plan.count("FileScan") == 1 and "Window" not in plan
 
 
 def test_a_mart_cuts_copies_before_the_shuffle_and_skips_unused_columns(spark, awkward):

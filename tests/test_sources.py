@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 
 from starsift.operators.gates import GateError
+from starsift.plans.inspection import preview_feed
 from starsift.quality.fields import require_fields_per_file
 from starsift.sources import files
 from starsift.sources.archive import unpack_archive
+from starsift.sources.compaction import compact, data_files
 from starsift.sources.journal import Journal
-from starsift.sources.json_feed import parse_reviews, read_lines, read_reviews
-from starsift.sources.scratch import Staging, scratch_root
+from starsift.sources.json_feed import parse_reviews, read_lines, read_reviews, unknown_fields
+from starsift.sources.scratch import Relay, Staging, scratch_root
 from starsift.sources.tables import Table
 from tests.support import frame, stopping_at_move, stored_files, values
 
@@ -54,6 +56,31 @@ def test_only_exactly_one_object_is_a_record(spark):
     assert values(rows, "corrupt_line", "asin") == [(line, None) for line in sorted(broken)]
 
 
+def test_a_line_cannot_forge_its_own_end(spark):
+    forged = '{"asin":"P"},{"_end_of_line_":1}] junk'
+    assert (parsed(spark, forged).asin, parsed(spark, forged).corrupt_line) == (None, forged)
+
+
+def test_a_whole_number_counts_in_any_spelling(spark):
+    epochs = {"1678320000.0": 1678320000, "1.67832e9": 1678320000, '" 7.0"': 7, "1.5": None, "1e30": None, "true": None}
+    epochs |= {"9223372036854775807": 2**63 - 1, "9223372036854775808": None}
+    lines = archive(spark, *((spelling, f'{{"unixReviewTime": {spelling}}}') for spelling in epochs))
+    assert dict(values(parse_reviews(lines), "source_file", "unix_review_time")) == epochs
+
+
+def test_numbers_in_text_columns_keep_their_digits(spark):
+    numbers = ["1.10", "12345678901234567890.123", "1e3", "-0", "1e999", "0.5", "7"]
+    lines = archive(spark, *((n, f'{{"summary": "\\"2.50\\\\", "title": "3.0", "asin": {n}}}') for n in numbers))
+    expected = [(number, number, '"2.50\\', "3.0") for number in sorted(numbers)]
+    assert values(parse_reviews(lines), "source_file", "asin", "summary", "title") == expected
+
+
+def test_unknown_fields_keep_their_json_types(spark):
+    lines = archive(spark, ("a.json", '{"vote": "5", "Vote": 5, "tags": ["a"], "gone": null, "say": "\\""}'))
+    expected = [("Vote", None, "5"), ("say", '"', '"\\""'), ("tags", None, '["a"]'), ("vote", "5", '"5"')]
+    assert values(unknown_fields(parse_reviews(lines, keep_unknown=True))) == expected
+
+
 def test_unknown_fields_can_be_kept(spark):
     row = parsed(spark, '{"asin": "P1", "style": {"size": "L"}, "vote": 1, "vote": 2}', keep_unknown=True)
     assert row.extra_fields == {"style": '{"size":"L"}', "vote": "2"}
@@ -74,12 +101,27 @@ def test_an_archive_is_restored_as_the_files_it_came_from(spark, tmp_path):
     assert gzip.decompress((tmp_path / "c.json.gz").read_bytes()).decode() == "é\n"
 
 
-def test_a_huge_file_is_restored_in_pieces_under_its_own_name(spark, tmp_path, configure):
-    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+def test_files_that_spark_would_skip_are_read_under_their_own_names(spark, tmp_path):
+    lines = [(name, "{}") for name in ("_late.json", ".a+b%41.json.gz", "escaped~_late.json", "12:00.json")]
+    unpack_archive(archive(spark, *lines), str(tmp_path))
+    assert values(read_lines(spark, str(tmp_path))) == sorted(lines)
+
+
+def test_a_preview_follows_the_order_of_a_file_across_pieces_and_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    lines = [("long.json", f'{{"asin": "P{n}"}}' if n % 40 == 0 else " " * 30) for n in range(400)]
+    unpack_archive(archive(spark, *lines, ("blank.json", ""), ("short.json.gz", "{")), str(tmp_path), piece_bytes=3_000)
+    assert values(preview_feed(spark, str(tmp_path)), "source_file", "record_no", "asin", "file_records") == [
+        *(("long.json", n + 1, f"P{40 * n}", 10) for n in range(5)),
+        ("short.json.gz", 1, None, 1),
+    ]
+
+
+def test_a_huge_file_is_restored_in_pieces_under_its_own_name(spark, tmp_path):
     lines = spark.range(5_000, numPartitions=8).selectExpr(
         "id AS line_id", "'huge.json.gz' AS source_file", "sha2(string(id), 256) AS line_text"
     )
-    unpack_archive(lines, str(tmp_path))
+    unpack_archive(lines, str(tmp_path), piece_bytes=20_000)
     assert len(list(tmp_path.rglob("huge.json.gz"))) > 1
     assert values(read_lines(spark, str(tmp_path))) == values(lines.drop("line_id"))
 
@@ -105,16 +147,16 @@ def test_an_empty_table_keeps_its_schema(spark, tmp_path, partition_by):
     assert (table.read().dtypes, table.read().count()) == (rows.dtypes, 0)
 
 
-def test_an_edit_rewrites_only_partitions_that_lose_rows(spark, numbers, journal):
+def test_an_edit_rewrites_only_files_that_lose_rows(spark, numbers, journal):
     only_growing = stored_files(f"{numbers.path}/part=2")
     with journal.update() as update:
         added = spark.sql("VALUES (7L, 1), (8L, 2), (9L, 7) AS t(id, part)")
         edit = update.edit(numbers, remove=spark.sql("VALUES 0L, 3L, 1L AS t(id)"), add=added)
-        foreseen = values(edit.result())
-    assert values(numbers.read()) == foreseen == [(2, 2), (4, 1), (5, 2), (7, 1), (8, 2), (9, 7)]
+        assert values(edit.removed()) == [(0, 0), (1, 1), (3, 0)] and values(edit.added()) == values(added)
+    assert values(numbers.read()) == [(2, 2), (4, 1), (5, 2), (7, 1), (8, 2), (9, 7)]
     assert edit.removed_rows == 3
     assert stored_files(f"{numbers.path}/part=2") > only_growing
-    assert sorted(path.name for path in Path(numbers.path).parent.iterdir()) == ["journal", "numbers"]
+    assert sorted(path.name for path in Path(numbers.path).parent.iterdir()) == ["_retired", "journal", "numbers"]
 
 
 def test_partitions_with_odd_names_can_be_emptied(spark, tmp_path, journal):
@@ -125,6 +167,38 @@ def test_partitions_with_odd_names_can_be_emptied(spark, tmp_path, journal):
     assert values(table.read()) == [(2, "kept")]
 
 
+@pytest.mark.parametrize("partition_by", [(), ("part",)])
+def test_a_table_widens_twice_and_keeps_its_schema_when_emptied(spark, tmp_path, journal, partition_by):
+    table = Table(spark, str(tmp_path / "table"), partition_by)
+    for columns in ("1L AS id", "2L AS id, 'x' AS a", "3L AS id, 0.5D AS b", "4L AS id"):
+        with journal.update() as update:
+            update.edit(table, add=spark.sql(f"SELECT {columns}, 0 AS part"))
+    expected = [(1, None, None), (2, "x", None), (3, None, 0.5), (4, None, None)]
+    assert values(spark.read.parquet(table.path), "id", "a", "b") == expected
+
+    with pytest.raises(ValueError, match="another type .*: a"), journal.update() as update:
+        update.edit(table, add=spark.sql("SELECT 5L AS id, 7 AS a, 0 AS part"))
+    with journal.update() as update:
+        update.edit(table, remove=spark.range(9))
+    assert values(table.read(), "id", "a", "b", "part") == []
+
+
+def test_compaction_keeps_all_rows_spares_compact_partitions_and_survives_a_stop(spark, tmp_path, journal):
+    table, target = Table(spark, str(tmp_path / "table")), 40_000
+    rows = spark.range(3_000, numPartitions=30).selectExpr("id", "sha2(string(id), 256) text", "int(id < 50) part")
+    rows.write.partitionBy("part").parquet(table.path)
+    already_compact = stored_files(f"{table.path}/part=1")
+
+    with stopping_at_move(9):
+        compact(table, journal, target)
+    compact(table, journal, target)
+
+    sizes = values(data_files(table).where("part = 0"), "bytes")
+    assert 1 < len(sizes) <= 2 * sum(sizes) / target and max(sizes) <= 2 * target
+    assert values(table.read()) == values(rows) and stored_files(f"{table.path}/part=1") == already_compact
+    assert compact(table, journal, target) == 0
+
+
 def test_an_error_in_an_update_changes_nothing(spark, numbers, journal):
     before = stored_files(numbers.path)
     with pytest.raises(GateError), journal.update("doomed") as update:
@@ -159,3 +233,11 @@ def test_staging_lies_in_the_checkpoint_folder_and_leaves_nothing(spark):
         path = staging.write(spark.range(3))
         assert path.startswith(scratch_root(spark)) and files.exists(spark, path)
     assert not files.exists(spark, str(Path(path).parent))
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    relay, state = Relay(spark, "counting"), spark.range(1)
+    for _ in range(3):
+        state = relay.advance(state.selectExpr("id + 1 AS id"))
+    assert values(state, "id") == [3]
+    assert sum("-counting-" in name for name in files.children(spark, scratch_root(spark))) == 1

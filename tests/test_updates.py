@@ -6,14 +6,19 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.operators import marts
 from starsift.operators.curation import curated, rejected
 from starsift.operators.dedupe import RANKING_COLUMNS
+from starsift.operators.lexicon import InlineLexicon
 from starsift.operators.marts import MARTS
+from starsift.plans.cycle import update_cycle
 from starsift.plans.erasure import erase_reviewers
 from starsift.plans.incremental import load_batch
+from starsift.plans.inspection import all_tables
 from starsift.plans.merge import merge_changes
 from starsift.plans.refresh import build_silver, publish_gold, refresh_from_records, triage
 from starsift.plans.replay import replay_quarantine
+from starsift.plans.rescore import rescore
 from starsift.snapshot import RUN, Snapshot
 from starsift.sources.lakehouse import FLAT, MONTHLY, Layout
 from tests.support import LEXICON, assert_same_rows, frame, raw, record, stopping_at_move, stored_files, utc, values
@@ -27,6 +32,11 @@ def assert_gold_follows_silver(lakehouse):
         assert_same_rows(lakehouse.mart(name).read(), build(silver))
 
 
+def all_files(lakehouse):
+    tables = [*all_tables(lakehouse).values(), lakehouse.applied_changes, lakehouse.rejected_changes]
+    return {table.path: stored_files(table.path) for table in [*tables, lakehouse.erased_reviewers]}
+
+
 def change(number, kind, day, **fields):
     return record(**fields) | {"change_id": number, "change_type": kind, "changed_at": utc(2024, 1, day)}
 
@@ -161,3 +171,98 @@ def test_erasure_reaches_every_layer(spark, lakehouse):
     assert values(lakehouse.quarantine.read(), "user_id") == [None]
     assert values(lakehouse.mart("fact_reviews").read(), "user_id") == [" U1", "u1"]
     assert_gold_follows_silver(lakehouse)
+
+
+def test_merging_again_under_a_new_run_changes_no_file(spark, lakehouse):
+    refresh_from_records(raw(spark, record(), record(asin="P2")), lakehouse, RUN, LEXICON)
+    feed = [change(1, "upsert", 1, overall=1.0), change(2, "delete", 1, asin="P2"), change(3, "upsert", 1, asin="P3")]
+    merge(lakehouse, *feed, change(4, "patch", 1))
+    before = all_files(lakehouse)
+
+    merge_changes(frame(spark, "review_changes", feed), lakehouse, replace(RUN, run_id="again", batch_no=7), LEXICON)
+    assert all_files(lakehouse) == before
+
+    merge(lakehouse, change(5, "upsert", 2, asin="P3"), number=8)
+    assert values(lakehouse.applied_changes.read(), "row_state") == ["deleted", "updated", "updated"]
+
+
+def test_a_column_that_arrives_later_is_readable_in_every_layer(spark, lakehouse):
+    refresh_from_records(raw(spark, record(), record(asin=None)), lakehouse, RUN, LEXICON)
+    layers = (lakehouse.bronze, lakehouse.silver, lakehouse.quarantine)
+    columns = [{*table.read().columns, "colour"} for table in layers]
+
+    load(lakehouse, 2, raw(spark, record(asin="P2"), record(asin="P3", overall=9.0)).withColumn("colour", F.lit("red")))
+    merge(lakehouse, change(1, "upsert", 1, overall=1.0))
+    replay_quarantine(lakehouse, RUN, LEXICON)
+
+    assert [values(table.read(), "colour") for table in layers] == [[None, None, "red", "red"], *[[None, "red"]] * 2]
+    assert [set(table.read().columns) ^ wanted for table, wanted in zip(layers, columns)] == [set()] * 3
+
+
+def test_a_batch_that_a_refresh_wiped_can_be_loaded_again(spark, lakehouse):
+    load(lakehouse, 1, raw(spark, record(asin="P2")))
+    refresh_from_records(raw(spark, record()), lakehouse, RUN, LEXICON)
+    assert load(lakehouse, 1, raw(spark, record(asin="P2")))
+    assert values(lakehouse.silver.read(), "product_id") == ["P1", "P2"]
+
+
+def test_an_erased_reviewer_never_returns_and_a_repeated_cycle_changes_nothing(spark, lakehouse):
+    records = raw(spark, record(), record(reviewer_id="U2"))
+    refresh_from_records(records, lakehouse, RUN, LEXICON)
+    delivery = raw(spark, record(asin="P2"), record(overall=None), record(reviewer_id=None))
+    changes = frame(spark, "review_changes", [change(1, "upsert", 1), change(2, "upsert", 1, reviewer_id="U3")])
+    inputs = raw(spark, record()), delivery, changes
+
+    update_cycle(*inputs, lakehouse, replace(RUN, batch_no=1), LEXICON)
+    before = all_files(lakehouse)
+    update_cycle(*inputs, lakehouse, replace(RUN, run_id="again", batch_no=1), LEXICON)
+
+    assert all_files(lakehouse) == before and values(lakehouse.bronze.read(), "reviewer_id") == [None, "U2"]
+    assert values(lakehouse.silver.read(), "user_id") == ["U2", "U3"]
+    assert values(lakehouse.quarantine.read(), "user_id") == [None]
+    refresh_from_records(records, lakehouse, RUN, LEXICON)
+    assert values(lakehouse.silver.read(), "user_id") == ["U2"]
+
+
+def test_one_changed_review_costs_one_file_per_table_and_no_other_sums(spark, lakehouse, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    reviews = [record(reviewer_id=f"U{n}", asin=f"P{n}", review_time=f"{n % 6 + 1} 1, 2023") for n in range(60)]
+    refresh_from_records(raw(spark, *reviews).repartition(6), lakehouse, RUN, LEXICON)
+    summed, totals = [], marts.totals
+    monkeypatch.setattr(marts, "totals", lambda rows, *rest: summed.append(rows.count()) or totals(rows, *rest))
+
+    for update in (
+        lambda: merge(lakehouse, change(1, "upsert", 1, **reviews[1] | {"overall": 1.0})),
+        lambda: load(lakehouse, 1, raw(spark, reviews[2] | {"helpful": [9]})),
+        lambda: erase_reviewers(raw(spark, reviews[3]), lakehouse),
+    ):
+        before = all_files(lakehouse)
+        update()
+        assert all(len(before[path] - after) <= 1 for path, after in all_files(lakehouse).items())
+    large = (lakehouse.bronze, lakehouse.silver, lakehouse.mart("fact_reviews"))
+    assert all(len(before[table.path]) > 3 for table in large) and 0 < max(summed) <= 2
+    assert_gold_follows_silver(lakehouse)
+
+
+def test_a_mart_that_was_stored_without_its_sums_is_restated_too(spark, lakehouse):
+    build_silver(raw(spark, record(), record(asin="P2")), lakehouse, RUN, LEXICON)
+    daily = lakehouse.mart("daily_review_metrics")
+    daily.overwrite(marts.daily_review_metrics(lakehouse.silver.read()))
+    for day, stars, mean in [(1, 2.0, 3.5), (2, 1.0, 3.0)]:
+        merge(lakehouse, change(day, "upsert", day, overall=stars))
+        assert values(daily.read(), "total_reviews", "avg_rating") == [(2, mean)]
+
+
+def test_rescoring_gives_what_a_refresh_with_the_new_lexicon_would(spark, lakehouse):
+    records = raw(spark, record(review_text="Bad!"), record(review_text="Bad", overall=9.0), record(review_text="Hm"))
+    refresh_from_records(records, lakehouse, RUN, LEXICON)
+    revised = InlineLexicon({"bad": 30}, {})
+
+    assert rescore(lakehouse, revised) == 1
+    before = all_files(lakehouse)
+    assert rescore(lakehouse, revised) == 0 and all_files(lakehouse) == before
+
+    at_once = triage(records, RUN, revised)
+    assert_same_rows(lakehouse.silver.read(), curated(at_once))
+    assert_same_rows(lakehouse.quarantine.read(), rejected(at_once))
+    assert_gold_follows_silver(lakehouse)
