@@ -1,21 +1,20 @@
-"""State and results that a stream keeps as Parquet, one folder per micro-batch.
+"""Results and small state that a stream keeps as Parquet.
 
-These jobs may not drop late records, so no watermark could ever expire their state, and one key may hold a
-large share of it, which rules out per-key state functions. Their state is a table instead. A batch writes
-only its own folder and reads only the folders of earlier batches, so a batch that is run again after a stop
-replaces what it wrote before, and every record counts exactly once.
+A batch writes only folders of its own and reads only those of earlier batches, so a batch that is run again after a
+stop replaces what it wrote before, and every record counts exactly once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starsift.operators.ordering import top_per_group
 from starsift.sources import files
+from starsift.sources.tables import no_rows
 
 
 @dataclass(frozen=True)
@@ -36,10 +35,39 @@ class BatchLog:
         """The rows of all batches, or of those before the given one, with the column ``batch``."""
         schema = StructType([*StructType.fromDDL(self.columns), StructField("batch", LongType())])
         if before == 0 or not files.exists(self.spark, self.path):
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+            return no_rows(self.spark, schema)
         rows = self.spark.read.schema(schema).parquet(self.path)
         return rows if before is None else rows.where(F.col("batch") < before)
 
+    def has(self, batch: int) -> bool:
+        """Whether the batch wrote anything here."""
+        return files.exists(self.spark, f"{self.path}/batch={batch}")
+
+    def read_only(self, batches: Iterable[int]) -> DataFrame:
+        """The rows of the given batches. No other folder is listed or opened."""
+        schema, folders = StructType.fromDDL(self.columns), [f"{self.path}/batch={batch}" for batch in batches]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+
+
+@dataclass(frozen=True)
+class Carried:
+    """A table that each batch hands on to the next. Batches take turns in two folders, so it keeps no history."""
+
+    log: BatchLog
+
+    def before(self, batch: int) -> DataFrame:
+        """What the previous batch wrote; nothing for the first."""
+        return self.log.read_only([(batch - 1) % 2] if batch else [])
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store the table as this batch leaves it, and return it as stored."""
+        return self.log.write(rows, batch % 2)
+
+
+def batch_time() -> Column:
+    """When the current micro-batch was planned, in microseconds. A batch that is run again keeps its time."""
+    return F.unix_micros(F.current_timestamp())
+
 
 def latest_versions(logged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key, the row that the latest batch wrote."""

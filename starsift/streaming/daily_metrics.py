@@ -8,68 +8,73 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.functions.numbers import MILLION, millionths, rounded_ratio
 from starsift.operators.curation import screen
-from starsift.operators.dedupe import RANKING_COLUMNS, keep_latest, outranks
-from starsift.operators.joins import concerning
-from starsift.operators.lexicon import Lexicon
+from starsift.operators.dedupe import rank_key
+from starsift.operators.joins import matching
+from starsift.operators.lexicon import InlineLexicon
 from starsift.operators.marts import DAILY_GRAIN
-from starsift.sources.scratch import checkpoint
-from starsift.sources.tables import Table, spread
-from starsift.streaming.batches import BatchLog, batchwise, latest_versions
+from starsift.sources.scratch import Staging
+from starsift.sources.tables import Table
+from starsift.streaming.batches import BatchLog, Carried, batch_time, batchwise
 
-_COPY = (
-    "struct<review_date date, helpful_votes int, star_rating int, review_title string, product_title string,"
-    " category string, verified_purchase boolean, user_id string, product_id string,"
-    " sentiment bigint, is_valid boolean>"
-)
-_SUMS = {"reviews": "1", "stars": "star_rating", "sentiment": "sentiment", "votes": "helpful_votes"}
+# What a copy adds to the mart. That of an invalid copy is null.
+_FIGURES = "review_date date, category string, reviews bigint, stars bigint, sentiment bigint, votes bigint"
+_SUMS = ("reviews", "stars", "sentiment", "votes")
 
 
 class LiveDailyMetrics:
     """Maintains the stored ``mart`` from a stream of raw records, with its state under ``folder``.
 
-    Each review counts as its best copy so far. When a better copy arrives, the earlier one's figures are
-    subtracted and the new one's added, so a batch never aggregates more than its own reviews.
+    Each review counts as its best copy so far. When a better copy arrives, the earlier one's figures are subtracted
+    and the new one's added. Spark's state store holds each review's first and best copy, and every task reduces
+    copies before they get there. Only for a review that is revised a second time does a batch open earlier files:
+    those of the batches that saw it. So a batch's work does not grow with the history.
     """
 
-    def __init__(self, mart: Table, folder: str, lexicon: Lexicon, today: date | None = None):
+    def __init__(self, mart: Table, folder: str, lexicon: InlineLexicon, today: date | None = None):
         """Reviews dated after ``today`` are invalid; by default that is each batch's UTC date."""
         self._mart, self._folder, self._lexicon, self._today = mart, folder, lexicon, today
-        self._winners = BatchLog(mart.spark, f"{folder}/winners", f"review_id string, copy {_COPY}, loser {_COPY}")
-        sums = ", ".join(f"{name} bigint" for name in _SUMS)
-        self._totals = BatchLog(mart.spark, f"{folder}/totals", f"review_date date, category string, {sums}")
+        revision = f"review_id string, revised_at bigint, figures struct<{_FIGURES}>"
+        self._revisions = BatchLog(mart.spark, f"{folder}/revisions", revision)
+        self._totals = Carried(BatchLog(mart.spark, f"{folder}/totals", _FIGURES))
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """The job, ready to be given a trigger and started."""
-        return batchwise(records, self.add_batch, self._folder)
-
-    def add_batch(self, records: DataFrame, batch: int) -> None:
-        """Apply one batch of records and store the mart."""
-        arriving = checkpoint(self._best_copies(records))
-        holders = latest_versions(concerning(self._winners.read(batch), arriving, "review_id"), ["review_id"])
-        contests = arriving.join(holders.selectExpr("review_id", "copy AS loser"), "review_id", "left")
-        wins = F.isnull("loser") | outranks(F.col("copy"), F.col("loser"))
-        winners = self._winners.write(contests.where(wins), batch)
-
-        signed = winners.selectExpr("stack(2, 1L, copy, -1L, loser) AS (sign, copy)").select("sign", "copy.*")
-        changes = signed.where("is_valid").selectExpr(
-            *DAILY_GRAIN, *(f"sign * {value} AS {name}" for name, value in _SUMS.items())
+        parts = (*DAILY_GRAIN, F.lit(1), "star_rating", millionths(F.col("sentiment_score")), "helpful_votes")
+        figures = F.when(F.isnull("rejection_reason"), F.struct(*parts).cast(f"struct<{_FIGURES}>"))
+        copies = self._lexicon.score(screen(records, self._today))
+        copies = copies.withColumns({"rank": rank_key(), "seen_at": batch_time(), "figures": figures})
+        reviews = copies.groupBy("review_id").agg(
+            F.min(F.struct("rank", "seen_at", "figures")).alias("best"),
+            F.min(F.struct("seen_at", "rank", "figures")).alias("first"),
+            F.collect_set("seen_at").alias("seen"),
         )
-        before = self._totals.read(batch).where(F.col("batch") == batch - 1).drop("batch")
-        totals = changes.unionByName(before).groupBy(*DAILY_GRAIN).agg(*(F.sum(name).alias(name) for name in _SUMS))
-        self._mart.overwrite(_as_mart(self._totals.write(totals.where("reviews > 0"), batch)))
+        # On a tie the earlier copy stays the best, so this leaves the reviews whose best copy has just arrived.
+        winners = reviews.where(F.col("best.seen_at") == F.array_max("seen")).withColumn("seen", F.sort_array("seen"))
+        winners = winners.selectExpr("review_id", "best.figures", "first.figures AS original", "seen")
+        return batchwise(winners, self._add_batch, self._folder).outputMode("update")
 
     def metrics(self) -> DataFrame:
         """The stored mart; empty before the first batch."""
-        return self._mart.read() if self._mart.exists() else _as_mart(self._totals.read())
+        return self._mart.read() if self._mart.exists() else _as_mart(self._totals.before(0))
 
-    def _best_copies(self, records: DataFrame) -> DataFrame:
-        scored = self._lexicon.score(screen(spread(records), self._today))
-        copy = F.struct(
-            *RANKING_COLUMNS,
-            millionths(F.col("sentiment_score")).alias("sentiment"),
-            F.isnull("rejection_reason").alias("is_valid"),
-        )
-        return keep_latest(scored).select("review_id", copy.alias("copy"))
+    def _add_batch(self, winners: DataFrame, batch: int) -> None:
+        with Staging(self._mart.spark, "winners") as staging:
+            winners = staging.stage(winners)
+            revised = winners.where("size(seen) > 1").withColumn("revised_at", F.array_max("seen"))
+            withdrawn = self._displaced(revised).select("figures.*").withColumns({n: -F.col(n) for n in _SUMS})
+            changes = winners.select("figures.*").union(withdrawn).union(self._totals.before(batch))
+            totals = changes.groupBy(*DAILY_GRAIN).agg(*(F.sum(name).alias(name) for name in _SUMS))
+            self._mart.overwrite(_as_mart(self._totals.write(totals.where("reviews > 0"), batch)))
+
+    def _displaced(self, revised: DataFrame) -> DataFrame:
+        """Note this batch's revisions, and give the ``figures`` that counted for each of these reviews until now."""
+        later_times = revised.select(F.explode(F.slice("seen", 2, F.size("seen")))).distinct()
+        times = sorted(time for (time,) in later_times.collect())
+        if times:
+            self._revisions.write(revised, times.pop())
+        earlier = matching(self._revisions.read_only(filter(self._revisions.has, times)), revised.select("review_id"))
+        versions = earlier.union(revised.select("review_id", F.array_min("seen"), "original"))
+        return versions.groupBy("review_id").agg(F.max_by("figures", "revised_at").alias("figures"))
 
 
 def _as_mart(totals: DataFrame) -> DataFrame:

@@ -6,54 +6,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starsift.concurrency import side_by_side
 from starsift.operators.curation import curated, screen
-from starsift.operators.joins import concerning
+from starsift.operators.joins import not_matching
 from starsift.operators.ordering import sum_before, top_per_group, with_running
-from starsift.streaming.batches import BatchLog, batchwise, latest_versions
+from starsift.sources.scratch import Staging
+from starsift.streaming.batches import BatchLog, Carried, batch_time, batchwise
 
 HIGHEST_LOW_RATING = 2
 ALERT_LENGTH = 3
 
-_RATINGS = "product_id string, review_id string, received_at timestamp, star_rating int"
-_STREAKS = (
+_ALERTS = (
     "product_id string, first_review_id string, started_at timestamp, alerted_at timestamp,"
-    " last_at timestamp, streak_length bigint, is_open boolean"
+    " last_at timestamp, streak_length bigint"
 )
-_STREAK_KEY = ["product_id", "first_review_id"]
+# The folder of the alert table that holds the streaks which no batch has ended yet.
+_STILL_RUNNING = -1
 
 
 class LowRatingAlerts:
     """Tracks streaks of low ratings in a stream of raw records whose batches follow ``received_at``.
 
-    Only valid records count, and each review only at its first arrival. A streak is one stored row that
-    later batches extend or close. A product's ratings are ordered in slices, so even one that takes most of
-    a batch is shared among tasks.
+    Only valid records count, and each review only at its first arrival, which Spark's state store remembers. A
+    product's ratings are ordered in slices, so even one that takes most of a batch is shared among tasks.
+
+    The table ``alerts`` under ``folder`` has one row per alert. A running one is extended by each batch; once it
+    has ended, it moves to that batch's folder and is never read again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, today: date | None = None):
         """Reviews dated after ``today`` are invalid; by default that is each batch's UTC date."""
-        self._folder, self._today = folder, today
-        self._ratings = BatchLog(spark, f"{folder}/ratings", _RATINGS)
-        self._streaks = BatchLog(spark, f"{folder}/streaks", _STREAKS)
+        self._spark, self._folder, self._today = spark, folder, today
+        self._alerts = BatchLog(spark, f"{folder}/alerts", _ALERTS)
+        self._open_streaks = Carried(BatchLog(spark, f"{folder}/open_streaks", f"{_ALERTS}, is_open boolean"))
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """The job, ready to be given a trigger and started."""
-        valid = curated(screen(records, self._today))
-        ratings = valid.select("product_id", "review_id", "received_at", "star_rating")
-        return batchwise(ratings, self._add_batch, self._folder)
+        valid = curated(screen(records, self._today)).withColumn("seen_at", batch_time())
+        reviews = valid.groupBy("product_id", "review_id").agg(
+            F.min(F.struct("seen_at", "received_at", "star_rating")).alias("first"), F.max("seen_at").alias("last_seen")
+        )
+        new_ratings = reviews.where("first.seen_at = last_seen").select("product_id", "review_id", "first.*")
+        return batchwise(new_ratings.drop("seen_at"), self._add_batch, self._folder).outputMode("update")
 
     def alerts(self) -> DataFrame:
         """Every streak that is long enough, whether it has ended or is still running."""
-        long_enough = self._streaks.read().where(F.col("streak_length") >= ALERT_LENGTH)
-        return latest_versions(long_enough, _STREAK_KEY).drop("is_open")
+        return self._alerts.read().drop("batch")
 
     def _add_batch(self, ratings: DataFrame, batch: int) -> None:
-        review = ["product_id", "review_id"]
-        firsts = top_per_group(ratings, review, ["received_at", "star_rating"], 1, "_rank")
-        firsts = self._ratings.write(firsts, batch)
-        counted = firsts.join(concerning(self._ratings.read(batch), firsts, *review), review, "left_anti")
-        earlier = latest_versions(concerning(self._streaks.read(batch), firsts, "product_id"), _STREAK_KEY)
-        self._streaks.write(_continue_streaks(earlier.where("is_open"), _runs(counted)), batch)
+        with Staging(self._spark, "ratings") as staging:
+            ratings, earlier = staging.stage(ratings), self._open_streaks.before(batch)
+            untouched = not_matching(earlier, ratings.select("product_id").distinct())
+            streaks = staging.stage(_continue_streaks(earlier, _runs(ratings)).unionByName(untouched))
+            alerts = streaks.where(F.col("streak_length") >= ALERT_LENGTH)
+            side_by_side(
+                self._spark,
+                lambda: self._open_streaks.write(streaks.where("is_open"), batch),
+                lambda: self._alerts.write(alerts.where("is_open"), _STILL_RUNNING),
+                lambda: self._alerts.write(alerts.where("NOT is_open"), batch),
+            )
 
 
 def _runs(ratings: DataFrame) -> DataFrame:

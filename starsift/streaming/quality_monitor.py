@@ -1,7 +1,5 @@
 """The feed's rejection rate over sliding windows."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +29,7 @@ class QualityMonitor:
 
     The counts live in Spark's state store. That is four small rows per day, so no window ever has to be
     closed, and a record corrects its windows however late it is. A batch stores only the windows it changed.
-    Start the job for the first time within :func:`small_state`.
+    Read its stream through a :func:`small_state_session`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, today: date | None = None):
@@ -59,17 +57,12 @@ class QualityMonitor:
         return current.withColumns({"rejection_rate": rejections / records, "alert": alert})
 
 
-@contextmanager
-def small_state(spark: SparkSession, stores: int = 8) -> Iterator[None]:
-    """Limit the state stores of streams that first start in this block.
+def small_state_session(spark: SparkSession, stores: int = 8) -> SparkSession:
+    """A new session whose streams have few state stores. The given session is not changed.
 
     A stream keeps for ever one store per shuffle partition of its first start, and commits them all in every
     batch. In a session sized for large jobs, that would be thousands of stores for a few thousand rows.
     """
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(stores, int(before)))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    setting, session = "spark.sql.shuffle.partitions", spark.newSession()
+    session.conf.set(setting, min(stores, int(spark.conf.get(setting))))
+    return session

@@ -14,7 +14,7 @@ from starsift.streaming.change_matching import ChangeMatcher
 from starsift.streaming.daily_metrics import LiveDailyMetrics
 from starsift.streaming.layers import bronze_writer, records_per_file, review_outcomes, silver_writer
 from starsift.streaming.low_ratings import LowRatingAlerts
-from starsift.streaming.quality_monitor import QualityMonitor, small_state
+from starsift.streaming.quality_monitor import QualityMonitor, small_state_session
 from starsift.streaming.replay import drain, replay, waves_by_time
 from starsift.streaming.sessions import ReviewerSessions
 
@@ -59,8 +59,8 @@ def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's rejection rate and alerts over sliding 24-hour windows."""
     snapshot = Snapshot(spark, folder)
     job = QualityMonitor(spark, snapshot.new_folder("quality-monitor"), TODAY)
-    with small_state(spark):
-        replay(job.writer, _as_received(snapshot, *REQUIRED_COLUMNS, "helpful", "received_at"))
+    records = _as_received(snapshot, *REQUIRED_COLUMNS, "helpful", "received_at")
+    replay(job.writer, records, session=small_state_session(spark))
     return job.windows()
 
 

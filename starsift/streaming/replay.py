@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,10 +29,13 @@ def waves_by_time(rows: DataFrame, time: str, waves: int = WAVES) -> Column:
     return sum(((F.unix_micros(time) > cut).cast("int") for cut in cuts or []), F.lit(0))
 
 
-def replay(job: Callable[..., DataStreamWriter], *tables: tuple[DataFrame, Column]) -> None:
+def replay(
+    job: Callable[..., DataStreamWriter], *tables: tuple[DataFrame, Column], session: SparkSession | None = None
+) -> None:
     """Run ``job``, which takes one stream per table, releasing each table's rows by their wave number.
 
-    The job is stopped after every wave and resumed for the next, as a scheduled job would be.
+    The job is stopped after every wave and resumed for the next, as a scheduled job would be. Its streams
+    belong to ``session``, by default the tables' own.
     """
     spark = tables[0][0].sparkSession
     scratch = scratch_folder(spark, "replay")
@@ -44,7 +47,8 @@ def replay(job: Callable[..., DataStreamWriter], *tables: tuple[DataFrame, Colum
             for name in files.children(spark, waiting):
                 releases[int(name.removeprefix("wave="))].append((f"{waiting}/{name}", f"{watched}/{name}"))
             files.make_folder(spark, watched)
-            streams.append(spark.readStream.schema(rows.schema).parquet(watched, recursiveFileLookup=True))
+            reader = (session or spark).readStream.schema(rows.schema)
+            streams.append(reader.parquet(watched, recursiveFileLookup=True))
         for wave in sorted(releases):
             for source, target in releases[wave]:
                 files.move(spark, source, target)

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,10 +19,10 @@ from starsift.streaming.change_matching import ChangeMatcher
 from starsift.streaming.daily_metrics import LiveDailyMetrics
 from starsift.streaming.layers import bronze_writer, review_outcomes, silver_writer
 from starsift.streaming.low_ratings import LowRatingAlerts
-from starsift.streaming.quality_monitor import QualityMonitor, small_state
+from starsift.streaming.quality_monitor import QualityMonitor, small_state_session
 from starsift.streaming.replay import drain, replay, waves_by_time
 from starsift.streaming.sessions import ReviewerSessions
-from tests.support import assert_same_rows, duck, raw, record, utc, values
+from tests.support import LEXICON, assert_same_rows, duck, raw, record, utc, values
 
 
 @pytest.fixture
@@ -80,9 +81,13 @@ def test_daily_metrics(spark, snapshot, tmp_path, crash_once):
 
 def test_quality_monitor(spark, snapshot, tmp_path, crash_once):
     job, partitions = QualityMonitor(spark, str(tmp_path), TODAY), shuffle_tasks(spark)
-    with small_state(spark, stores=2):
-        replay(job.writer, shuffled(snapshot.raw))
-    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 2 and shuffle_tasks(spark) == partitions
+
+    def writer(records):
+        assert shuffle_tasks(spark) == partitions
+        return job.writer(records)
+
+    replay(writer, shuffled(snapshot.raw), session=small_state_session(spark, stores=2))
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 2
     assert_as_stated(job.windows(), snapshot, "stream_quality_monitor")
 
 
@@ -111,6 +116,33 @@ def test_a_streak_grows_by_one_rating_per_batch(spark, tmp_path):
     replay(job.writer, (raw(spark, *ratings, repeat), F.day("received_at")))
     days = map(F.day, ["started_at", "alerted_at", "last_at"])
     assert values(job.alerts(), *days, "streak_length") == [(1, 4, 5, 4)]
+    assert values(spark.read.parquet(f"{tmp_path}/alerts"), "streak_length") == [4]
+
+
+def test_each_revision_withdraws_the_one_before(spark, tmp_path):
+    versions = [(1, 1, 5.0), (2, 2, 9.0), (3, 0, 1.0), (4, 3, 4.0), (5, 4, 2.0)]
+    copies = [record(received_at=utc(2024, 1, day, 12), helpful=[n], overall=stars) for day, n, stars in versions]
+    job = LiveDailyMetrics(Table(spark, f"{tmp_path}/mart"), f"{tmp_path}/state", LEXICON, TODAY)
+    replay(job.writer, (raw(spark, *copies), F.day("received_at")))
+    assert values(job.metrics(), "total_reviews", "avg_rating", "total_helpful_votes") == [(1, 2.0, 4)]
+
+
+@pytest.mark.parametrize("kind", ["daily metrics", "low ratings"])
+def test_a_late_batch_opens_no_more_state_files_than_an_early_one(spark, tmp_path, monkeypatch, kind):
+    state, opened, read = f"{tmp_path}/state", [], DataFrameReader.parquet
+    job = LowRatingAlerts(spark, state)
+    if kind == "daily metrics":
+        job = LiveDailyMetrics(Table(spark, f"{tmp_path}/mart"), state, LEXICON)
+
+    def counting(reader, *paths, **options):
+        rows = read(reader, *paths, **options)
+        opened[-1] += sum(state in path for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting)
+    reviews = [record(reviewer_id=f"U{day}", overall=1.0, received_at=utc(2024, 1, day, 12)) for day in range(1, 7)]
+    replay(lambda records: opened.append(0) or job.writer(records), (raw(spark, *reviews), F.day("received_at")))
+    assert len(opened) == 6 and 0 < opened[-1] <= opened[2]
 
 
 def test_a_late_record_joins_two_sessions(spark, tmp_path):
