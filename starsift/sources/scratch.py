@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,7 @@ class Staging:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark, self._folders = spark, [scratch_folder(spark, purpose)]
+        self._held: list[DataFrame] = []
 
     def __enter__(self) -> "Staging":
         return self
@@ -69,6 +71,15 @@ class Staging:
         staged = self.stage(rows.observe(written, F.count("*").alias("rows")))
         return staged, written.get["rows"]
 
+    def hold(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Compute and count narrow rows that are read a few times, and keep them on the executors' disks.
+
+        This spares the shared folder many small files. Unlike a staged table, the rows keep their lineage, from which
+        the part on a lost executor is computed again.
+        """
+        self._held.append(rows.persist(StorageLevel.DISK_ONLY))
+        return rows, rows.count()
+
     def path_beside(self, table_path: str) -> str:
         """A new, hidden place on a table's own file system, from which files can be moved into the table."""
         parent = qualified(self._spark, table_path).rpartition("/")[0]
@@ -77,7 +88,9 @@ class Staging:
         return f"{folder.path}/rows"
 
     def discard(self) -> None:
-        """Delete all that was staged."""
+        """Delete all that was staged or held."""
+        for rows in reversed(self._held):
+            rows.unpersist()
         for folder in self._folders:
             folder.discard()
 
