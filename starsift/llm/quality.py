@@ -19,6 +19,7 @@ from starsift.llm.ragged import Ragged
 from starsift.llm.text_statistics import STATISTICS, measure
 from starsift.llm.texts import per_document, text_function
 from starsift.operators.joins import lookup
+from starsift.operators.skew import shuffle_tasks
 from starsift.shipping import ship_package
 from starsift.sources.scratch import Staging
 
@@ -88,7 +89,7 @@ def train_quality_model(
         mapping = FourierFeatures.drawn(*_centre_and_spread(examples), features, bandwidth)
         if not total:
             return QualityModel(mapping, np.zeros(features + 1), np.zeros(1), np.full(1, 0.5))
-        examples = examples.repartition(total // _ROWS_PER_TASK + 1)
+        examples = examples.repartition(min(total // _ROWS_PER_TASK + 1, shuffle_tasks(measured.sparkSession)))
 
         cells = examples.mapInArrow(partial(_normal_equations, mapping), "cell long, value double")
         cells = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
