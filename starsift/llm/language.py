@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from starsift.llm import chains
 from starsift.llm.ragged import Memo, Ragged, ranges, running_total, scrambled
-from starsift.llm.texts import Words, code_points, opens_character, per_document, split_words, text_function
+from starsift.llm.texts import (
+    BATCH_BYTES,
+    Words,
+    code_points,
+    opens_character,
+    per_document,
+    split_words,
+    text_function,
+)
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 200
@@ -102,7 +110,7 @@ class LanguageModel:
 
     @cached_property
     def _remembered_scores(self) -> Memo:
-        return Memo(self._word_scores, capacity=(24 << 20) // max(len(self.languages), 4))
+        return Memo(self._word_scores, capacity=_batch_bytes(self))
 
     def _word_scores(self, spellings: Ragged) -> Ragged:
         """One score per language for each word, and none for a word without a letter."""
@@ -115,7 +123,7 @@ def train_language_model(labelled: DataFrame, passages_per_language: int = PASSA
 
     Runs of words from different passages are spliced into code-switched chains, whose words carry their passage's
     label. Rows with a null language or without a letter teach nothing, and a repeated passage counts once. If
-    nothing is left, the model knows the single language ``und``.
+    nothing is left, the model knows the single language ``und``. More than 200 different labels are refused.
     """
     sample = _sample_passages(labelled, passages_per_language)
     languages, passage_labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
@@ -161,7 +169,8 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Callable[[Column | st
 
 
 def _batch_bytes(model: LanguageModel) -> int:
-    return (12 << 20) // max(len(model.languages), 4)
+    """Memory grows with words times languages."""
+    return 4 * BATCH_BYTES // max(len(model.languages), 4)
 
 
 def _sample_passages(labelled: DataFrame, limit: int) -> pa.Table:

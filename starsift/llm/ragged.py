@@ -127,7 +127,7 @@ class Ragged:
 class Memo:
     """A function from texts to rows that is computed only for texts not among the last ``capacity`` bytes seen."""
 
-    def __init__(self, compute: Callable[[Ragged], Ragged], capacity: int = 8 << 20):
+    def __init__(self, compute: Callable[[Ragged], Ragged], capacity: int = 2 << 20):
         self._compute, self._capacity = compute, capacity
         self._texts = Ragged.of_lengths(np.empty(0, np.uint8), [])
         self._results = compute(self._texts)

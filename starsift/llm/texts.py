@@ -1,5 +1,6 @@
 """Handing whole texts to array code in batches of bounded size, and cutting them into words there."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -14,9 +15,11 @@ from pyspark.sql.types import StructType
 from starsift.llm.ragged import Ragged, running_total
 from starsift.shipping import ship_package
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_function(
     spark: SparkSession, work: Callable[[Ragged], Sequence], fields: str, batch_bytes: int = BATCH_BYTES
@@ -25,8 +28,13 @@ def text_function(
 
     ``work`` gets about ``batch_bytes`` of whole texts, null ones as empty, and returns one array per field.
     It is pickled and broadcast, so a model in it is unpacked once per worker and keeps its caches between tasks.
+
+    Unless the session has chosen a size for Arrow transfers, it gets one of a few batches. Spark's default would
+    keep several copies of 64 MB per task outside the heap.
     """
     ship_package(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, 2 * BATCH_BYTES)
     shared = spark.sparkContext.broadcast(work)
     schema = StructType.fromDDL(fields)
     layout = list(to_arrow_type(schema))
@@ -36,7 +44,7 @@ def text_function(
             for texts in _batches(column, batch_bytes):
                 results = [_as_arrow(values, field.type) for values, field in zip(shared.value(texts), layout)]
                 yield pa.StructArray.from_arrays(results, fields=layout)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return F.arrow_udf(apply, schema)
 
@@ -105,5 +113,12 @@ def _batches(texts: pa.Array, batch_bytes: int) -> Iterator[Ragged]:
         yield Ragged.of_binary(texts[first:end])
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, so drop the models of earlier jobs and return free pages to the system."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _as_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

@@ -65,7 +65,7 @@ class PrefixCounter:
 
     @cached_property
     def _remembered_steps(self) -> Memo:
-        return Memo(self._steps, capacity=4 << 20)
+        return Memo(self._steps)
 
     def _steps(self, segments: Ragged) -> Ragged:
         """By how much each code point changes the count.
