@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import weakref
 import zipfile
 from pathlib import Path
@@ -25,7 +26,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = files.qualified(spark, f"{scratch_folder(spark, 'code').path}/starsift-tasks.zip")
+        path = files.qualified(spark, f"{scratch_folder(spark, 'code').path}/starsift-{uuid.uuid4().hex}.zip")
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _supplied.add(context)

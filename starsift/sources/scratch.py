@@ -6,8 +6,7 @@ import tempfile
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starsift.sources.files import OwnFolder, qualified
 
@@ -66,10 +65,9 @@ class Staging:
         return rows.sparkSession.read.schema(rows.schema).parquet(self.write(rows))
 
     def stage_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Store the rows and read them back, with their number, which is taken while they are written."""
-        written = Observation()
-        staged = self.stage(rows.observe(written, F.count("*").alias("rows")))
-        return staged, written.get["rows"]
+        """Store the rows and read them back, with their number."""
+        staged = self.stage(rows)
+        return staged, staged.count()
 
     def hold(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Compute and count narrow rows that are read a few times, and keep them on the executors' disks.
