@@ -20,7 +20,9 @@ from starsift.llm.tokenizer import Tokenizer
 from starsift.shipping import ship_package
 
 CHUNK_BYTES = 512
-TABLE_BYTES = 16 << 20
+TABLE_BYTES = 8 << 20
+
+_BATCH_BYTES = 1 << 20
 
 # A gear hash: each byte adds its random number to twice the hash so far, and is shifted out after 16 steps.
 _WINDOW = 16
@@ -46,7 +48,7 @@ def encode(
     shared = _shared_chunks(docs, tokenizer, chunk_bytes, table_bytes)
     work = partial(_encode, tokenizer, shared, chunk_bytes, round_trip)
     fields = "ids array<int>" + ", decoded string" * round_trip
-    return per_document(docs, text_function(docs.sparkSession, work, fields))
+    return per_document(docs, text_function(docs.sparkSession, work, fields, _BATCH_BYTES))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -121,15 +123,15 @@ class _Encoded(NamedTuple):
 
 def _shared_chunks(docs: DataFrame, tokenizer: Tokenizer, chunk_bytes: int, table_bytes: int) -> _Encoded:
     """The chunks that the corpus repeats most. Fingerprints only choose them; they are looked up by their bytes."""
-    spark = docs.sparkSession
-    survey = text_function(spark, partial(_survey, chunk_bytes), "fingerprint array<long>, bytes array<long>", 1 << 20)
+    on_texts = partial(text_function, docs.sparkSession, batch_bytes=_BATCH_BYTES)
+    survey = on_texts(partial(_survey, chunk_bytes), "fingerprint array<long>, bytes array<long>")
     counts = per_document(docs, survey).select(F.inline(F.arrays_zip("fingerprint", "bytes")))
     counts = counts.groupBy("fingerprint", "bytes").count().where(f"count > 1 AND bytes <= {table_bytes}")
     most = counts.orderBy(F.desc("count"), "fingerprint").limit(2 * table_bytes // chunk_bytes).toArrow()
     wanted = most["fingerprint"].to_numpy()[np.cumsum(most["bytes"].to_numpy()) <= table_bytes]
 
-    pick = text_function(spark, partial(_pick, chunk_bytes, wanted), "chunks array<string>")
-    alone = text_function(spark, partial(_encode_alone, tokenizer), "chunk binary, ids binary, per_segment binary")
+    pick = on_texts(partial(_pick, chunk_bytes, wanted), "chunks array<string>")
+    alone = on_texts(partial(_encode_alone, tokenizer), "chunk binary, ids binary, per_segment binary")
     chunks = per_document(docs, pick).select(F.explode_outer("chunks").alias("chunk")).distinct()
     table = chunks.select(alone("chunk").alias("encoded")).select("encoded.*").toArrow()
     kinds = (np.uint8, np.int32, np.int32)
