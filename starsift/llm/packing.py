@@ -6,24 +6,26 @@ sequences whenever that raises the sum of squared fills, which drains the emptie
 
 import heapq
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starsift.functions.expressions import exact_column
 from starsift.llm.ragged import Ragged, ranges, running_total
 from starsift.llm.texts import per_document, text_function
 from starsift.llm.tokenizer import Tokenizer
-from starsift.operators.joins import lookup
+from starsift.operators.skew import shuffle_tasks
 from starsift.shipping import ship_package
-from starsift.sources.scratch import Staging
 
 CAPACITY = 2048
-SHARD_PIECES = 50_000
+SHARD_PIECES = 20_000
 
 
 def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -38,26 +40,29 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY,
     return per_document(docs, cut).select("doc_id", F.inline_outer("pieces"))
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+def pack(
+    pieces: DataFrame, expected_rows: int, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES
+) -> DataFrame:
     """Give each row, by its ``length``, a ``sequence_id`` and a gapless ``offset`` in that sequence.
 
-    Rows are dealt at random into shards of about ``shard_pieces``, so every shard sees the same mix of lengths
-    however the input is ordered or repeated. Only lengths reach the packing tasks. Other columns are kept, and
-    columns with the two new names are replaced. Rows of equal length are interchangeable. A length that is null or
-    not between 1 and ``capacity`` fails the job.
+    Rows are dealt by their hash into shards of about ``shard_pieces``, so every shard sees the same mix of lengths
+    however the input is ordered. ``expected_rows`` only sets the number of tasks; the number of documents will do.
+    Rows cross one shuffle. Their lengths are sorted ahead of them, so a task plans first and then streams the rows.
+
+    Other columns are kept, and columns with the two new names are replaced. Rows of equal length are interchangeable,
+    and a repeated row gets a place each time. A length that is null or not between 1 and ``capacity`` fails the job.
     """
     ship_package(pieces.sparkSession)
-    row = F.struct(*(pieces[f"`{name}`"] for name in pieces.columns if name not in ("sequence_id", "offset")))
-    numbered = pieces.select(F.monotonically_increasing_id().alias("number"), row.alias("row"))
-    numbered, total = Staging(pieces.sparkSession, "pieces").stage_counted(numbered)
-    shard = F.pmod(F.xxhash64("number"), F.lit(total // shard_pieces + 1))
-
-    def place(rows: pa.Table) -> pa.Table:
-        return _place(rows, capacity)
+    pieces = pieces.drop("sequence_id", "offset")
+    lot = F.xxhash64(*(exact_column(name) for name, kind in pieces.dtypes if "map<" not in kind))
+    rows = pieces.select(lot.alias("lot"), "length", F.struct("*").alias("row"))
+    announced = rows.withColumn("row", F.explode(F.array(F.lit(None), "row")))
 
-    shards = numbered.select(shard.alias("shard"), "number", "row.length").groupBy("shard")
-    places = shards.applyInArrow(place, "number long, sequence_id long, offset long")
-    return lookup(numbered, places, ["number"], "inner", total).select("row.*", "sequence_id", "offset")
+    tasks = min(expected_rows // shard_pieces + 1, shuffle_tasks(pieces.sparkSession))
+    dealt = announced.repartitionById(tasks, F.pmod("lot", F.lit(tasks)).cast("int"))
+    dealt = dealt.sortWithinPartitions(F.isnotnull("row"), "lot", "length")
+    schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    return dealt.mapInArrow(partial(_place, capacity, shard_pieces), schema).select("row.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -178,14 +183,27 @@ def _cut(tokenizer: Tokenizer, capacity: int, end_id: int, texts: Ragged) -> tup
     return (pa.ListArray.from_arrays(pa.array(running_total(counts), pa.int32()), pieces),)
 
 
-def _place(shard: pa.Table, capacity: int) -> pa.Table:
-    shard = shard.sort_by([("length", "ascending"), ("number", "ascending")])
-    lengths = shard["length"].fill_null(0).to_numpy()
+def _place(capacity: int, shard_pieces: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather the announced lengths; when the first row comes, plan, and hand the places out in the same order."""
+    announced, places = [], None
+    for batch in batches:
+        announced.append(batch["length"][: batch["row"].null_count].fill_null(0).to_numpy().copy())
+        if len(rows := batch["row"].drop_null()):
+            if places is None:
+                places = _plan(np.concatenate(announced), capacity, shard_pieces)
+            (sequence_ids, offsets), places = places[:, : len(rows)], places[:, len(rows) :]
+            yield pa.record_batch({"row": rows, "sequence_id": sequence_ids, "offset": offsets})
+
+
+def _plan(lengths: np.ndarray, capacity: int, shard_pieces: int) -> np.ndarray:
+    """The sequence ids and the offsets for a task's lengths."""
     if lengths.min() < 1 or lengths.max() > capacity:
         raise ValueError(f"Every length must lie between 1 and {capacity}")
-    bins = Ragged.of_rows(improve_by_swaps(best_fit(lengths.tolist(), capacity), capacity))
-    sequence, before = bins.row_numbers(), running_total(bins.values)
-    offsets = before[:-1] - before[bins.offsets[sequence]]
-    by_length = np.argsort(bins.values, kind="stable")
-    sequence_ids = (shard["shard"][0].as_py() << 32) + sequence[by_length]
-    return pa.table({"number": shard["number"], "sequence_id": sequence_ids, "offset": offsets[by_length]})
+    places, next_id = np.empty((2, len(lengths)), np.int64), TaskContext.get().partitionId() << 32
+    for shard in np.array_split(np.arange(len(lengths)), max(len(lengths) // shard_pieces, 1)):
+        bins = Ragged.of_rows(improve_by_swaps(best_fit(lengths[shard].tolist(), capacity), capacity))
+        sequence, before = bins.row_numbers(), running_total(bins.values)
+        slots = np.stack([next_id + sequence, before[:-1] - before[bins.offsets[sequence]]])
+        places[:, shard[np.argsort(lengths[shard], stable=True)]] = slots[:, np.argsort(bins.values, stable=True)]
+        next_id += len(bins)
+    return places

@@ -99,8 +99,9 @@ def token_budget(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of each document in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = packing.cut_pieces(_documents(spark, folder), Tokenizer.from_file(BYTE_VOCABULARY))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    docs = _documents(spark, folder)
+    pieces = packing.cut_pieces(docs, Tokenizer.from_file(BYTE_VOCABULARY))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), docs.count())
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

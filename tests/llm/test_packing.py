@@ -53,7 +53,7 @@ def test_sequences_give_back_every_document(spark, shard_pieces, spare):
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY))
 
     pieces = cut_pieces(numbered(spark, texts), Tokenizer.from_file(BYTE_VOCABULARY), capacity=64)
-    packed = pack(pieces, capacity=64, shard_pieces=shard_pieces)
+    packed = pack(pieces, len(texts), capacity=64, shard_pieces=shard_pieces)
 
     contents = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in sequences(packed).collect()}
     rebuilt = [[] for _ in texts]
@@ -70,10 +70,10 @@ def test_sequences_give_back_every_document(spark, shard_pieces, spare):
 def test_repeated_rows_get_places_of_their_own_and_keep_their_columns(spark):
     pieces = spark.createDataFrame([(3, "x", "y", "z")] * 4, "length int, number string, row string, offset string")
     expected = [(3, "x", "y", sequence, offset) for sequence in (0, 1) for offset in (0, 3)]
-    assert values(pack(pieces, capacity=6)) == expected
+    assert values(pack(pieces, 4, capacity=6)) == expected
 
 
 @pytest.mark.parametrize("length", [None, 0, 7])
 def test_an_impossible_length_fails(spark, length):
     with pytest.raises(PythonException, match="between 1 and 6"):
-        pack(spark.createDataFrame([(length,)], "length int"), capacity=6).collect()
+        pack(spark.createDataFrame([(length,)], "length int"), 1, capacity=6).collect()
