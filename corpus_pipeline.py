@@ -4,6 +4,8 @@ Each stage takes what the one before it kept and is stored as Parquet in the sha
 costs only the tasks that it was running. All stages but the last return the columns that they were given.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from starsift.llm.minhash import drop_near_duplicates
 from starsift.llm.queries import BYTE_VOCABULARY
 from starsift.llm.tokenizer import Tokenizer
 from starsift.snapshot import Snapshot
-from starsift.sources.scratch import Staging
+from starsift.sources.scratch import Relay
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each document, with its ``ids``, their checksum and its place. A null text is empty."""
     pieces = packing.cut_pieces(docs, Tokenizer.from_file(BYTE_VOCABULARY))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), docs.count())
 
 
 STAGES = [
@@ -59,11 +61,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in a folder. A stage's table is discarded once the next is stored."""
-    docs, previous = Snapshot(spark, sf_dir).table("documents"), None
-    for name, stage in STAGES:
-        staging = Staging(spark, name)
-        docs = staging.stage(stage(spark, docs, sf_dir))
-        if previous:
-            previous.discard()
-        previous = staging
+    docs, relay = Snapshot(spark, sf_dir).table("documents"), Relay(spark, "corpus")
+    for _, stage in STAGES:
+        docs = relay.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write a corpus as training sequences. Master, memory and the checkpoint folder come from Spark's settings."""
+    parser = ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--tables", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new Parquet folder for the sequences")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    packing.sequences(run(spark, options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
