@@ -9,6 +9,7 @@ Splitting cannot separate copies. A key with too many bytes of its own therefore
 its own owner, and a second, small pass compares the pages' entries.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 from starsift.llm.ragged import Ragged, running_total
 from starsift.operators.joins import lookup
 from starsift.shipping import ship_package
+from starsift.sources import files
 from starsift.sources.scratch import Staging, scratch_folder
 
 BUCKET_BYTES = 32 << 20
@@ -33,6 +35,8 @@ _OVERFLOW_SHARE = 4
 _SPARE_BITS = 3
 _ROW_OVERHEAD = 64
 
+_DIRECTORY_FILE = "directory.json"
+
 
 @dataclass(frozen=True)
 class Directory:
@@ -60,13 +64,20 @@ class Directory:
             unchecked += [(2 * prefix, bits + 1), (2 * prefix + 1, bits + 1)]
         return cls(depth, buckets)
 
+    def route(self, rows: DataFrame) -> DataFrame:
+        """Add the ``bucket`` of each row's ``key``."""
+        slots = pa.table({"slot": np.arange(len(self.buckets)), "bucket": self.buckets})
+        slots = F.broadcast(rows.sparkSession.createDataFrame(slots))
+        return rows.withColumn("slot", _leading(self.depth)).join(slots, "slot", "left").drop("slot")
+
 
 @dataclass(frozen=True)
 class TextIndex:
-    """An index that :func:`build_index` wrote into ``folder``."""
+    """An index that :func:`build_index` wrote into ``folder``, with the same ``key_of``."""
 
     spark: SparkSession
     folder: str
+    key_of: Callable[[Column], Column] = F.xxhash64
 
     def groups(self) -> DataFrame:
         """One row for each indexed row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``."""
@@ -85,8 +96,26 @@ class TextIndex:
 
     def documents(self) -> DataFrame:
         """Exactly one row for each different text, with all the columns that were indexed."""
-        in_buckets = self._table("pages").where("head AND NOT overflow").select("row.*")
-        return in_buckets.union(self._table("merges").where("head").select("row.*"))
+        return self._entries(F.lit(True)).select("row.*")
+
+    def find(self, docs: DataFrame) -> DataFrame:
+        """For each row of ``docs``: ``doc_id``, whether its text is ``known`` here, and that text's ``keep_id``.
+
+        Only the buckets to which the directory leads these texts are read, and the overflow entries.
+        """
+        buckets = np.array(json.loads(files.read_text(self.spark, f"{self.folder}/{_DIRECTORY_FILE}")))
+        probes = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        probes = probes.withColumn("key", self.key_of(F.col("text")).cast("long"))
+        routed = Directory(len(buckets).bit_length() - 1, buckets).route(probes)
+        wanted = [bucket for (bucket,) in routed.select("bucket").distinct().collect()]
+
+        entries = self._entries(F.col("owner").isin(wanted))
+        entries = entries.selectExpr("key", "coalesce(row.text, '') AS text", "row.doc_id AS keep_id", "true AS known")
+        return lookup(probes, entries, ["key", "text"]).select("doc_id", "known", "keep_id").fillna({"known": False})
+
+    def _entries(self, of_buckets: Column) -> DataFrame:
+        in_buckets = self._table("pages").where(F.expr("head AND NOT overflow") & of_buckets).select("key", "row")
+        return in_buckets.union(self._table("merges").where("head").select("key", "row"))
 
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}")
@@ -111,10 +140,12 @@ def build_index(
     text = F.coalesce("row.text", F.lit(""))
     rows = docs.select(F.struct("*").alias("row")).withColumn("key", key_of(text).cast("long"))
     with Staging(spark, "key-loads") as staging:
-        loads = staging.stage(rows.groupBy("key").agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD).alias("bytes")))
-        owned = _deal_to_owners(rows, loads, bucket_bytes)
+        loads, _ = staging.hold(rows.groupBy("key").agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD).alias("bytes")))
+        directory, overflow_pages = _lay_out(loads, bucket_bytes)
+    files.write_text(spark, f"{folder}/{_DIRECTORY_FILE}", json.dumps(directory.buckets.tolist()))
 
-    pages = _chain(owned).select(
+    pages = _chain(_deal_to_owners(rows, directory, overflow_pages)).select(
+        "owner",
         "key",
         "entry",
         "head",
@@ -127,12 +158,11 @@ def build_index(
     heads = spark.read.schema(pages.schema).parquet(f"{folder}/pages").where("head AND overflow")
     heads = heads.select("key", "row", F.col("entry").alias("page_entry"))
     _chain(heads.repartition("key")).write.parquet(f"{folder}/merges")
-    return TextIndex(spark, folder)
+    return TextIndex(spark, folder, key_of)
 
 
-def _deal_to_owners(rows: DataFrame, loads: DataFrame, bucket_bytes: int) -> DataFrame:
-    """The rows in one partition per bucket or overflow page, with the flag ``overflow``."""
-    spark = rows.sparkSession
+def _lay_out(loads: DataFrame, bucket_bytes: int) -> tuple[Directory, pa.Table]:
+    """From the ``bytes`` of each ``key``: the directory, and the number of ``pages`` of each key that overflows."""
     total = loads.agg(F.sum("bytes")).first()[0] or 0
     capacity = max(bucket_bytes, total // _MAX_BUCKETS + 1)
     overflows = F.col("bytes") * _OVERFLOW_SHARE > capacity
@@ -141,20 +171,20 @@ def _deal_to_owners(rows: DataFrame, loads: DataFrame, bucket_bytes: int) -> Dat
     by_range = loads.where(~overflows).groupBy(_leading(bits).alias("slot")).agg(F.sum("bytes")).toArrow()
     range_loads = np.zeros(1 << bits, np.int64)
     range_loads[by_range[0].to_numpy()] = by_range[1].to_numpy()
-    directory = Directory.grown_for(range_loads, capacity)
-    slots = pa.table({"slot": np.arange(len(directory.buckets)), "bucket": directory.buckets})
+    overflow_pages = loads.where(overflows).select("key", F.ceil(F.col("bytes") / capacity).alias("pages"))
+    return Directory.grown_for(range_loads, capacity), overflow_pages.toArrow().sort_by("key")
 
-    heavy = loads.where(overflows).toArrow().sort_by("key")
-    pages = -(-heavy["bytes"].to_numpy() // capacity)
-    owners = directory.buckets.max() + 1 + running_total(pages)
-    heavy = pa.table({"key": heavy["key"].to_numpy(), "first_page": owners[:-1], "pages": pages})
 
-    rows = rows.withColumn("slot", _leading(directory.depth))
-    for table, key in ((slots, "slot"), (heavy, "key")):
-        rows = rows.join(F.broadcast(spark.createDataFrame(table)), key, "left")
+def _deal_to_owners(rows: DataFrame, directory: Directory, overflow_pages: pa.Table) -> DataFrame:
+    """The rows in one partition per ``owner``, which is a bucket or, if marked ``overflow``, a page."""
+    keys, pages = (column.to_numpy() for column in overflow_pages.columns)
+    owners = directory.buckets.max() + 1 + running_total(pages)
+    overflowing = rows.sparkSession.createDataFrame(pa.table({"key": keys, "first_page": owners[:-1], "pages": pages}))
+    rows = directory.route(rows).join(F.broadcast(overflowing), "key", "left")
     page = F.col("first_page") + F.pmod(F.xxhash64("row.doc_id"), "pages")
-    rows = rows.select("row", "key", page.isNotNull().alias("overflow"), F.coalesce(page, "bucket").alias("owner"))
-    return rows.repartitionById(int(owners[-1]), F.col("owner").cast("int")).drop("owner")
+    owner = F.coalesce(page, "bucket").cast("int").alias("owner")
+    rows = rows.select("row", "key", page.isNotNull().alias("overflow"), owner)
+    return rows.repartitionById(int(owners[-1]), "owner")
 
 
 def _leading(bits: int) -> Column:

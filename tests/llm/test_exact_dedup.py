@@ -55,6 +55,12 @@ def test_a_third_of_the_rows_as_copies_is_shared_among_owners(spark, tmp_path):
     assert values(largest, "doc_id", "group_size") == [(5_997, 2_000)]
 
 
+def test_a_stored_index_tells_which_new_texts_it_knows(spark, tmp_path):
+    build_index(numbered(spark, [*map(str, range(500)), "", *["copy"] * 500]), str(tmp_path), bucket_bytes=5_000)
+    found = TextIndex(spark, str(tmp_path)).find(numbered(spark, ["7", "499", "500", None, "copy"]))
+    assert values(found) == [(0, True, 7), (1, True, 499), (2, False, None), (3, True, 500), (4, True, 1_000)]
+
+
 def test_the_rows_that_stay_keep_all_their_columns(spark):
     docs = with_clashing_columns(numbered(spark, ["a", "a", "", None]))
     stayed = build_index(docs).documents()
