@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
         links = links.toDF("node", "neighbour")
         passes = []
         for number in count():
-            links, size = steps.stage_counted(links) if passes else steps.hold(links)
+            links, size = steps.stage_evenly(links)
             tasks = size // links_in_memory + 1
             moves = steps.stage(_contract(links.coalesce(tasks), number, links_in_memory).coalesce(tasks))
             passes.append(moves.select("node", "component"))

@@ -2,7 +2,7 @@
 
 Each stage starts from the stored output of the one before, so the JSON is parsed once and the rules run
 once. All gates come before the writes they protect, which leaves the last good tables readable when a feed
-is bad. Every stage overwrites its tables whole, so a stopped refresh is repaired by running it again.
+is bad. Every stage replaces its tables whole, so a stopped refresh is repaired by running it again.
 """
 
 import logging
@@ -122,7 +122,7 @@ def build_silver(
 
         def publish_silver() -> None:
             if summary.curated_rows:
-                silver.overwrite_with_files(f"{path}/rejection_reason={NULL_FOLDER}")
+                silver.replace_with(f"{path}/rejection_reason={NULL_FOLDER}")
             else:
                 silver.overwrite(curated(triaged))
 

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from starsift.sources import files
-from starsift.sources.scratch import scratch_folder
+from starsift.sources.scratch import scratch_root
 
 _supplied = weakref.WeakSet()
 _lock = threading.Lock()
@@ -26,7 +26,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = files.qualified(spark, f"{scratch_folder(spark, 'code').path}/starsift-{uuid.uuid4().hex}.zip")
+        folder = files.OwnFolder(spark, scratch_root(spark), "starsift-code")
+        path = files.qualified(spark, f"{folder.path}/starsift-{uuid.uuid4().hex}.zip")
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _supplied.add(context)

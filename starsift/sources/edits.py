@@ -5,13 +5,12 @@ into a hidden folder beside the table. Publishing moves the old files out and th
 stays as it is. Old files are never deleted: they wait in ``_retired``, next to the table, for its owner to expire them.
 """
 
-import uuid
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
@@ -38,10 +37,8 @@ class PreparedEdit:
     @classmethod
     def of(cls, table: Table, leaving: Collection[str], incoming_path: str | None) -> "PreparedEdit":
         """A swap in which ``leaving`` names files as Spark's ``_metadata.file_path`` does."""
-        path = files.qualified(table.spark, table.path)
-        parent, _, name = path.rpartition("/")
         relative = [unquote("/".join(file.split("/")[-1 - len(table.partition_by) :])) for file in leaving]
-        return cls(path, relative, f"{parent}/_retired/{name}/{uuid.uuid4().hex}", incoming_path)
+        return cls(files.qualified(table.spark, table.path), relative, table.new_retired_path(), incoming_path)
 
     def retire(self, spark: SparkSession) -> None:
         """Move the replaced files out of the table."""
@@ -90,7 +87,7 @@ class Edit:
         incoming = replace(self.table, path=self._staging.path_beside(self.table.path))
         written = incoming.overwrite(rows)
         # A file without rows is worth keeping only as the last bearer of the table's schema.
-        if len(self._shrinking) < self._stored_files() and written.isEmpty():
+        if written.isEmpty() and not self._leaves_nothing():
             return PreparedEdit.of(self.table, self._shrinking, None)
         swap = PreparedEdit.of(self.table, self._shrinking, incoming.path)
         if len(self._schema) == len(self._stored.schema):
@@ -108,11 +105,14 @@ class Edit:
 
     def _affected(self) -> DataFrame:
         """All rows of the files that lose some. No other file is opened."""
-        is_affected = F.col(FILE_PATH).isin(*self._shrinking) if self._shrinking else F.lit(False)
-        return self._stored.where(is_affected).to(self._schema)
+        return self._stored.where(self._is_affected()).to(self._schema)
 
-    def _stored_files(self) -> int:
-        return 0 if self._is_new else len(self._stored.inputFiles())
+    def _is_affected(self) -> Column:
+        return F.col(FILE_PATH).isin(*self._shrinking) if self._shrinking else F.lit(False)
+
+    def _leaves_nothing(self) -> bool:
+        """Whether the table may end up with only the files that this edit writes."""
+        return self._is_new or (bool(self._shrinking) and self._stored.where(~self._is_affected()).isEmpty())
 
     def _write_schema(self, folder: str) -> None:
         spark, draft = self.table.spark, self._staging.path_beside(self.table.path)

@@ -4,12 +4,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.sources.files import OwnFolder, qualified
 
+_made_in_step: ContextVar[list[OwnFolder]] = ContextVar("made_in_step")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder, until it exits."""
@@ -28,7 +31,9 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, empty folder in the shared scratch space."""
-    return OwnFolder(spark, scratch_root(spark), f"starsift-{purpose}")
+    folder = OwnFolder(spark, scratch_root(spark), f"starsift-{purpose}")
+    _made_in_step.get([]).append(folder)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -46,7 +51,6 @@ class Staging:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark, self._folders = spark, [scratch_folder(spark, purpose)]
-        self._held: list[DataFrame] = []
 
     def __enter__(self) -> "Staging":
         return self
@@ -69,14 +73,9 @@ class Staging:
         staged = self.stage(rows)
         return staged, staged.count()
 
-    def hold(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Compute and count narrow rows that are read a few times, and keep them on the executors' disks.
-
-        This spares the shared folder many small files. Unlike a staged table, the rows keep their lineage, from which
-        the part on a lost executor is computed again.
-        """
-        self._held.append(rows.persist(StorageLevel.DISK_ONLY))
-        return rows, rows.count()
+    def stage_evenly(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`stage_counted`, in one file per core. For narrow rows that many tasks leave in uneven shares."""
+        return self.stage_counted(rows.repartition(self._spark.sparkContext.defaultParallelism))
 
     def path_beside(self, table_path: str) -> str:
         """A new, hidden place on a table's own file system, from which files can be moved into the table."""
@@ -86,9 +85,7 @@ class Staging:
         return f"{folder.path}/rows"
 
     def discard(self) -> None:
-        """Delete all that was staged or held."""
-        for rows in reversed(self._held):
-            rows.unpersist()
+        """Delete all that was staged."""
         for folder in self._folders:
             folder.discard()
 
@@ -108,3 +105,16 @@ class Relay:
             self._current.discard()
         self._current = staging
         return stored
+
+    def advance_by(self, step: Callable[[], DataFrame]) -> DataFrame:
+        """Store what ``step`` returns, and then also discard the scratch folders that it made on the way."""
+        made: list[OwnFolder] = []
+        token = _made_in_step.set(made)
+        try:
+            rows = step()
+        finally:
+            _made_in_step.reset(token)
+        stored = self.advance(rows)
+        for folder in made:
+            folder.discard()
+        return stored

@@ -1,5 +1,6 @@
 """Stored Parquet tables."""
 
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,23 +63,27 @@ class Table:
         """Replace the whole table and return it as stored. An empty table keeps its schema."""
         # Rebalancing gives a small partition one file and shares a large one among many tasks.
         arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        self._write(arranged, self.partition_by)
+        writer = arranged.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by) or None)
         if self.partition_by and not self.exists():
             types = dict(rows.dtypes)
             folder = "/".join(f"{name}={_PLACEHOLDERS.get(types[name], 0)}" for name in self.partition_by)
             rows.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{folder}")
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
-    def overwrite_with_files(self, folder: str) -> None:
-        """Replace the whole table by moving in the files of a folder that is divided in the same way."""
-        self._write(self.spark.range(0).selectExpr("id", "id AS no_file"), ("no_file",))
-        files.move_partitions(self.spark, folder, self.path)
+    def replace_with(self, folder: str) -> None:
+        """Retire the whole table, and move a folder on the same file system into its place."""
+        if files.exists(self.spark, self.path):
+            files.move(self.spark, self.path, self.new_retired_path())
+        files.move(self.spark, folder, self.path)
+        files.write_text(self.spark, f"{self.path}/_SUCCESS", "")
+
+    def new_retired_path(self) -> str:
+        """A new place for files that leave this table. They are kept there until the table's owner expires them."""
+        parent, _, name = files.qualified(self.spark, self.path).rpartition("/")
+        return f"{parent}/_retired/{name}/{uuid.uuid4().hex}"
 
     def clear(self) -> None:
         """Leave the table without rows, if it exists."""
         if self.exists():
             self.overwrite(no_rows(self.spark, self.read().schema))
-
-    def _write(self, rows: DataFrame, partition_by: tuple[str, ...]) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(partition_by) or None)

@@ -237,7 +237,8 @@ def test_staging_lies_in_the_checkpoint_folder_and_leaves_nothing(spark):
 
 def test_a_loop_keeps_only_its_latest_state(spark):
     relay, state = Relay(spark, "counting"), spark.range(1)
+    before = set(files.children(spark, scratch_root(spark)))
     for _ in range(3):
         state = relay.advance(state.selectExpr("id + 1 AS id"))
     assert values(state, "id") == [3]
-    assert sum("-counting-" in name for name in files.children(spark, scratch_root(spark))) == 1
+    assert sum("-counting-" in name for name in set(files.children(spark, scratch_root(spark))) - before) == 1
