@@ -27,6 +27,7 @@ from starsift.operators.joins import lookup, matching
 from starsift.sources.scratch import Staging
 
 _BATCH_BYTES = 1 << 20
+_SETS_PER_SALT = 128
 
 
 @dataclass(frozen=True)
@@ -64,8 +65,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The rows that :func:`near_duplicate_groups` keeps, with all their columns."""
     _, components = _link(docs, similarity)
     dropped = components.where("doc_id != component_id").select("doc_id")
-    dropped, count = Staging(docs.sparkSession, "near-duplicates").stage_counted(dropped)
-    return _by_id(docs, dropped, "left_anti", count)
+    packed = docs.select("doc_id", F.struct("*").alias("row"))
+    return lookup(packed, dropped, ["doc_id"], "left_anti", dropped.count()).select("row.*")
 
 
 def _link(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -81,37 +82,32 @@ def _link(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
         originals = linkable.groupBy("fingerprint").agg(
             F.min("doc_id").alias("original"), F.count("*").alias("copies"), F.first("halves").alias("halves")
         )
-        originals = staging.stage(originals)
         copied = originals.where("copies > 1").select("fingerprint", "original")
         copy_links = lookup(linkable, copied, ["fingerprint"], "inner").select("doc_id", "original")
 
-        buckets = staging.stage(_buckets(originals.selectExpr("original AS doc_id", "halves"), similarity, staging))
-        involved = buckets.select(F.explode("members").alias("doc_id"), "crowded")
-        involved, count = staging.stage_counted(involved.groupBy("doc_id").agg(F.max("crowded").alias("crowded")))
-        shingle = text_function(spark, partial(_shingle, similarity), "shingles array<long>", _BATCH_BYTES)
-        texts = _by_id(docs.select("doc_id", "text"), involved.select("doc_id"), "left_semi", count)
-        sets = staging.stage(texts.select("doc_id", shingle("text")["shingles"].alias("shingles")).distinct())
-
-        crowded_sets = _by_id(sets, involved.where("crowded"), "left_semi", count)
-        prefixes = staging.stage(_prefixes(crowded_sets, similarity, staging))
+        buckets, _ = staging.stage_evenly(_buckets(originals.selectExpr("original AS doc_id", "halves"), similarity))
+        sets = _sets_of_members(docs, buckets, similarity, staging)
+        prefixes, _ = staging.stage_evenly(_prefixes(sets.where("crowded"), similarity))
         candidates = _pairs_within(buckets.where("NOT crowded")).union(prefixes.select("doc_id", "hub"))
         components = connected_components(copy_links.union(_verified(candidates, sets, similarity)))
 
-        further, count = staging.stage_counted(_verified(_open_pairs(prefixes, components), sets, similarity))
+        candidates, count = staging.stage_evenly(_open_pairs(prefixes, components))
         if count:
+            ends = candidates.select(F.explode(F.array(*candidates.columns)).alias("doc_id"))
+            further = _verified(candidates, lookup(sets, ends, ["doc_id"], "left_semi", 2 * count), similarity)
             components = connected_components(components.union(further))
     names = components.groupBy("component").agg(F.min("node").alias("component_id"))
     named = lookup(components, names, ["component"]).select(F.col("node").alias("doc_id"), "component_id")
     return sketches.select("doc_id", "n_shingles"), named
 
 
-def _buckets(sketches: DataFrame, similarity: Similarity, staging: Staging) -> DataFrame:
+def _buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The different small buckets' ``members``, and, alone and marked ``crowded``, each member of a larger one."""
     halves = sketches.select("doc_id", F.explode("halves").alias("half"))
     shared = matching(halves, halves.groupBy("half").count().where("count > 1").select("half"))
     sides = [F.collect_set(F.when(F.col("half").bitwiseAND(1) == side, F.col("half"))) for side in (0, 1)]
     shared = shared.groupBy("doc_id").agg(sides[0].alias("lefts"), sides[1].alias("rights"))
-    shared = staging.stage(shared.where("size(lefts) > 0 AND size(rights) > 0"))
+    shared = shared.where("size(lefts) > 0 AND size(rights) > 0")
 
     keys = shared.withColumn("left", F.explode("lefts")).withColumn("right", F.explode("rights"))
     keys = keys.select("doc_id", F.xxhash64("left", "right").alias("key"))
@@ -122,11 +118,23 @@ def _buckets(sketches: DataFrame, similarity: Similarity, staging: Staging) -> D
     return buckets.select("crowded", "members").distinct()
 
 
+def _sets_of_members(docs: DataFrame, buckets: DataFrame, similarity: Similarity, staging: Staging) -> DataFrame:
+    """The full ``shingles`` of the documents that are in any bucket, and whether one of those is ``crowded``."""
+    members = buckets.select(F.explode("members").alias("doc_id"), "crowded")
+    members, count = staging.stage_evenly(members.groupBy("doc_id").agg(F.max("crowded").alias("crowded")))
+    texts = lookup(docs.select("doc_id", "text"), members, ["doc_id"], "inner", count)
+    shingle = text_function(docs.sparkSession, partial(_shingle, similarity), "shingles array<long>", _BATCH_BYTES)
+    sets, rows = staging.stage_counted(texts.select("doc_id", "crowded", shingle("text")["shingles"].alias("shingles")))
+    has_repeated_ids = rows > count
+    return staging.stage(sets.distinct()) if has_repeated_ids else sets
+
+
 def _pairs_within(small_buckets: DataFrame) -> DataFrame:
-    return small_buckets.select("members", F.explode("members").alias("a")).select("a", F.explode("members").alias("b"))
+    firsts = small_buckets.select("members", F.explode("members").alias("a"))
+    return firsts.select("a", F.explode("members").alias("b")).where("a > b")
 
 
-def _prefixes(sets: DataFrame, similarity: Similarity, staging: Staging) -> DataFrame:
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that could be a set's rarest one in common with a set it links to (Xiao et al., 2008).
 
     From that shingle on, the set has ``rest`` shingles left to share, so it can link only to sets of at most
@@ -140,7 +148,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity, staging: Staging) -> Data
     entries = lookup(entries, frequencies, ["shingle"], "inner").withColumn("rest", rest)
     entries = entries.where(100 * F.col("rest") >= similarity.percent * F.col("size"))
     reach = F.expr(f"{100 + similarity.percent} * rest div {similarity.percent} - size")
-    entries = staging.stage(entries.select("shingle", "doc_id", "size", reach.alias("reach")))
+    entries = entries.select("shingle", "doc_id", "size", reach.alias("reach"))
 
     slack = F.col("reach") / F.col("size")
     hubs = entries.groupBy("shingle").agg(
@@ -149,7 +157,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity, staging: Staging) -> Data
         F.count("*").alias("sets"),
     )
     entries = lookup(entries, hubs.where("sets > 1"), ["shingle"], "inner")
-    return entries.where("reach >= smallest").drop("smallest", "sets")
+    return entries.where("reach >= smallest").drop("smallest")
 
 
 def _open_pairs(prefixes: DataFrame, components: DataFrame) -> DataFrame:
@@ -157,31 +165,30 @@ def _open_pairs(prefixes: DataFrame, components: DataFrame) -> DataFrame:
     for column in ("doc_id", "hub"):
         prefixes = lookup(prefixes, components.toDF(column, "component"), [column])
         prefixes = prefixes.withColumn(f"{column}_component", F.coalesce("component", column)).drop("component")
-    entries = prefixes.select("shingle", "doc_id", "size", "reach", "doc_id_component", "hub_component")
-    strays = entries.where("doc_id_component != hub_component").toDF(*(f"stray_{name}" for name in entries.columns))
-    could_link = F.expr(
-        "shingle = stray_shingle AND doc_id_component != stray_doc_id_component"
-        " AND size <= stray_reach AND stray_size <= reach"
-    )
-    return entries.join(strays, could_link).select("doc_id", "stray_doc_id")
+
+    # The sets of a common shingle are shared among tasks, and each stray visits them all.
+    salts = F.ceil(F.col("sets") / _SETS_PER_SALT)
+    entries = prefixes.withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts))
+    strays = prefixes.where("doc_id_component != hub_component").withColumn("stray", F.struct("*"))
+    strays = strays.select("shingle", "stray", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
+    could_link = "doc_id_component != stray.doc_id_component AND size <= stray.reach AND stray.size <= reach"
+    pairs = entries.join(strays, ["shingle", "salt"]).where(could_link)
+    return pairs.selectExpr("doc_id", "stray.doc_id AS stray").distinct()
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ids whose full sets are similar enough."""
-    pairs = candidates.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    """The pairs of ids whose full sets are similar enough.
+
+    Hubs must stand in the second column. Their rows are then wide when they meet, so Spark sees and splits them.
+    """
+    pairs = candidates.toDF("a", "b").where("a != b").distinct()
     for end in ("a", "b"):
-        pairs = lookup(pairs, sets.toDF(end, f"{end}_set"), [end], "inner")
+        pairs = lookup(pairs, sets.select("doc_id", "shingles").toDF(end, f"{end}_set"), [end], "inner")
     common = F.size(F.array_intersect("a_set", "b_set")).cast("long")
     sizes = F.size("a_set").cast("long") + F.size("b_set")
     return pairs.where((100 + similarity.percent) * common >= similarity.percent * sizes).select("a", "b")
 
 
-def _by_id(rows: DataFrame, ids: DataFrame, how: str, count: int) -> DataFrame:
-    """A semi or anti join with at most ``count`` ids, whatever other columns the rows have."""
-    packed = rows.select("doc_id", F.struct("*").alias("row"))
-    return lookup(packed, ids.select("doc_id"), ["doc_id"], how, count).select("row.*")
-
-
 def _sketch(similarity: Similarity, texts: Ragged) -> tuple:
     sets = shingle_sets(texts, similarity.width)
     halves = minhash_groups(sets, 2 * similarity.halves, similarity.rows).view(np.int64)
