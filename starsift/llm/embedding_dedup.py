@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.components import connected_components, smallest_reachable
 from starsift.operators.joins import lookup
+from starsift.operators.skew import shuffle_tasks
 from starsift.shipping import ship_package
 from starsift.sources.scratch import Staging
 
@@ -129,7 +130,9 @@ def _unpack_tile(content: list[bytes]) -> tuple[np.ndarray, Quantised]:
 
 def _shortlist(tiles: DataFrame, threshold: float) -> DataFrame:
     """For each pair of tiles, the points on either side that could have a link to the other."""
-    partners = tiles.withColumn("other", F.explode(F.sequence("tile", F.col("tiles") - 1))).drop("tiles")
+    # Each tile is copied once per partner, so the tiles are first spread over as many tasks as there are.
+    partners = tiles.repartition(shuffle_tasks(tiles.sparkSession), "group", "tile")
+    partners = partners.withColumn("other", F.explode(F.sequence("tile", F.col("tiles") - 1))).drop("tiles")
     others = tiles.selectExpr("group", "tile AS other", "content AS other_content")
     pairs = lookup(partners, others, ["group", "other"], "inner")
     columns = "group long, tile long, other long, on_left boolean, point long"

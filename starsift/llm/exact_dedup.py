@@ -140,7 +140,8 @@ def build_index(
     text = F.coalesce("row.text", F.lit(""))
     rows = docs.select(F.struct("*").alias("row")).withColumn("key", key_of(text).cast("long"))
     with Staging(spark, "key-loads") as staging:
-        loads, _ = staging.hold(rows.groupBy("key").agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD).alias("bytes")))
+        size = F.sum(F.octet_length(text) + _ROW_OVERHEAD).alias("bytes")
+        loads, _ = staging.stage_evenly(rows.groupBy("key").agg(size))
         directory, overflow_pages = _lay_out(loads, bucket_bytes)
     files.write_text(spark, f"{folder}/{_DIRECTORY_FILE}", json.dumps(directory.buckets.tolist()))
 
