@@ -127,7 +127,10 @@ def _find(tagger: BiLstmCrf | None, texts: Ragged) -> tuple[list]:
 
 
 def _added(text: str, proposed: Sequence[Span], certain: Sequence[Span]) -> Iterator[Span]:
-    """The network's spans, widened to whole words, that hold evidence and do not touch an earlier span."""
+    """The network's spans, widened to whole words, that hold evidence and do not touch an earlier span.
+
+    The network is surer about where personal data is than about its kind, so the evidence may correct the kind.
+    """
     taken = np.zeros(len(text), bool)
     for span in certain:
         taken[span.start : span.end] = True
@@ -141,7 +144,8 @@ def _added(text: str, proposed: Sequence[Span], certain: Sequence[Span]) -> Iter
             start -= 1
         while start < end < latest and text[end].isalnum():
             end += 1
-        if not taken[start:end].any() and _EVIDENCE[kind].search(text[start:end]):
+        kind = next((name for name in (kind, *KINDS) if _EVIDENCE[name].search(text[start:end])), None)
+        if kind and not taken[start:end].any():
             taken[start:end] = True
             yield Span(kind, start, end)
 
