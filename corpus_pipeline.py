@@ -5,6 +5,7 @@ costs only the tasks that it was running. All stages but the last return the col
 """
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +61,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in a folder. A stage's table is discarded once the next is stored."""
+    """Apply all stages to the table ``documents`` in a folder. Only the last stage's table stays in scratch."""
     docs, relay = Snapshot(spark, sf_dir).table("documents"), Relay(spark, "corpus")
     for _, stage in STAGES:
-        docs = relay.advance(stage(spark, docs, sf_dir))
+        docs = relay.advance_by(partial(stage, spark, docs, sf_dir))
     return docs
 
 
