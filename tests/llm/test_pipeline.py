@@ -9,6 +9,7 @@ import corpus_pipeline
 from starsift.llm.queries import BYTE_VOCABULARY
 from starsift.llm.ragged import Ragged
 from starsift.llm.tokenizer import Tokenizer
+from starsift.sources import scratch
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, with_clashing_columns, write_tables
 from tests.support import values
 
@@ -43,5 +44,8 @@ def test_a_stage_copes_with_odd_rows_and_clashing_columns(spark, name, dropped):
     assert len(result.collect()) == len(odd_rows()) - dropped
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences_and_only_the_result_stays_in_scratch(spark, tmp_path, monkeypatch):
+    scratch_folder = tmp_path / "scratch"
+    monkeypatch.setattr(scratch, "scratch_root", lambda _: str(scratch_folder))
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
+    assert len(list(scratch_folder.iterdir())) == 1
