@@ -116,11 +116,10 @@ def run_reports(spark: SparkSession, gold_path: str) -> dict[str, DataFrame]:
 
 def report_digest(reports: dict[str, DataFrame]) -> DataFrame:
     """One line per report: its ``row_count``, and the date, product or category that heads it."""
-    parts = []
+    lines = []
     for name, rows in reports.items():
-        label = F.lit(name).alias("report_name")
-        entry = next(column for column in ("review_date", "product_id", "category") if column in rows.columns)
-        parts.append(rows.select(label, F.count("*").alias("row_count")))
-        parts.append(rows.limit(1).select(label, F.col(entry).cast("string").alias("first_entry")))
-    findings = [F.max(column).alias(column) for column in ("row_count", "first_entry")]
-    return union_all(parts).groupBy("report_name").agg(*findings)
+        report = REPORTS[name]
+        entry = report.then_by[0]
+        head = f"min(struct(-{report.highest_first or 0}, {entry})).{entry}"
+        lines.append(rows.selectExpr(f"'{name}' report_name", "count(*) row_count", f"string({head}) first_entry"))
+    return union_all(lines)
