@@ -20,6 +20,11 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # Thousands of tiny jobs spend their time on building plans and compiling them, which these settings shorten.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.ui.explainMode", "simple")
         # Far from UTC and with daylight saving time, so that a job which leans on the session's zone fails.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
