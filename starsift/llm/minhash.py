@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.ragged import Ragged
-from starsift.llm.shingles import minhash_groups, shingle_sets
+from starsift.llm.shingles import minhash_groups, parity_bitmaps, shingle_sets
 from starsift.llm.texts import per_document, text_function
 from starsift.operators.components import connected_components
 from starsift.operators.joins import lookup, matching
@@ -28,6 +28,7 @@ from starsift.sources.scratch import Staging
 
 _BATCH_BYTES = 1 << 20
 _SETS_PER_SALT = 128
+_BITMAP_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ def _link(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
         candidates = _pairs_within(buckets.where("NOT crowded")).union(prefixes.select("doc_id", "hub"))
         components = connected_components(copy_links.union(_verified(candidates, sets, similarity)))
 
-        candidates, count = staging.stage_evenly(_open_pairs(prefixes, components))
+        candidates, count = staging.stage_evenly(_open_pairs(prefixes, sets, components, similarity))
         if count:
             ends = candidates.select(F.explode(F.array(*candidates.columns)).alias("doc_id"))
             further = _verified(candidates, lookup(sets, ends, ["doc_id"], "left_semi", 2 * count), similarity)
@@ -123,8 +124,9 @@ def _sets_of_members(docs: DataFrame, buckets: DataFrame, similarity: Similarity
     members = buckets.select(F.explode("members").alias("doc_id"), "crowded")
     members, count = staging.stage_evenly(members.groupBy("doc_id").agg(F.max("crowded").alias("crowded")))
     texts = lookup(docs.select("doc_id", "text"), members, ["doc_id"], "inner", count)
-    shingle = text_function(docs.sparkSession, partial(_shingle, similarity), "shingles array<long>", _BATCH_BYTES)
-    sets, rows = staging.stage_counted(texts.select("doc_id", "crowded", shingle("text")["shingles"].alias("shingles")))
+    fields = "shingles array<long>, bitmap array<long>"
+    shingle = text_function(docs.sparkSession, partial(_shingle, similarity), fields, _BATCH_BYTES)
+    sets, rows = staging.stage_counted(texts.withColumn("set", shingle("text")).select("doc_id", "crowded", "set.*"))
     has_repeated_ids = rows > count
     return staging.stage(sets.distinct()) if has_repeated_ids else sets
 
@@ -160,19 +162,26 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return entries.where("reach >= smallest").drop("smallest")
 
 
-def _open_pairs(prefixes: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs that pass the prefix filter and are not connected yet. One of each lies outside its hub's component."""
-    for column in ("doc_id", "hub"):
-        prefixes = lookup(prefixes, components.toDF(column, "component"), [column])
-        prefixes = prefixes.withColumn(f"{column}_component", F.coalesce("component", column)).drop("component")
+def _open_pairs(prefixes: DataFrame, sets: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that are not connected yet and that neither their prefixes nor their bitmaps rule out.
+
+    One set of such a pair is a stray: it lies outside the component of the shingle's hub.
+    """
+    for column, name in (("hub", "hub_component"), ("doc_id", "component")):
+        prefixes = lookup(prefixes, components.toDF(column, name), [column]).withColumn(name, F.coalesce(name, column))
+    prefixes = lookup(prefixes, sets.where("crowded").select("doc_id", "bitmap"), ["doc_id"], "inner")
 
     # The sets of a common shingle are shared among tasks, and each stray visits them all.
     salts = F.ceil(F.col("sets") / _SETS_PER_SALT)
     entries = prefixes.withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts))
-    strays = prefixes.where("doc_id_component != hub_component").withColumn("stray", F.struct("*"))
+    strays = prefixes.where("component != hub_component").withColumn("stray", F.struct("*"))
     strays = strays.select("shingle", "stray", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
-    could_link = "doc_id_component != stray.doc_id_component AND size <= stray.reach AND stray.size <= reach"
-    pairs = entries.join(strays, ["shingle", "salt"]).where(could_link)
+
+    differing = " + ".join(f"bit_count(bitmap[{word}] ^ stray.bitmap[{word}])" for word in range(_BITMAP_WORDS))
+    pairs = entries.join(strays, ["shingle", "salt"]).where(
+        "component != stray.component AND size <= stray.reach AND stray.size <= reach"
+        f" AND {100 + similarity.percent} * ({differing}) <= {100 - similarity.percent} * (size + stray.size)"
+    )
     return pairs.selectExpr("doc_id", "stray.doc_id AS stray").distinct()
 
 
@@ -195,9 +204,10 @@ def _sketch(similarity: Similarity, texts: Ragged) -> tuple:
     # The lowest bit tells which collection a half belongs to.
     halves = halves << 1 | np.arange(halves.shape[1]) % 2
     fingerprints = list(map(xxhash.xxh3_128_digest, sets.as_bytes()))
-    return sets.lengths, fingerprints, Ragged.of_lengths(halves.ravel(), np.full(len(sets), halves.shape[1])).as_lists()
+    return sets.lengths, fingerprints, Ragged.of_matrix(halves).as_lists()
 
 
-def _shingle(similarity: Similarity, texts: Ragged) -> tuple[pa.Array]:
+def _shingle(similarity: Similarity, texts: Ragged) -> list[pa.Array]:
     sets = shingle_sets(texts, similarity.width)
-    return (Ragged(sets.values.view(np.int64), sets.offsets).as_lists(),)
+    bitmaps = Ragged.of_matrix(parity_bitmaps(sets, _BITMAP_WORDS))
+    return [Ragged(rows.values.view(np.int64), rows.offsets).as_lists() for rows in (sets, bitmaps)]

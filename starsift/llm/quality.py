@@ -120,7 +120,7 @@ def isotonic(levels: np.ndarray, successes: np.ndarray, trials: np.ndarray) -> t
 
 
 def _measure(texts: Ragged) -> tuple[pa.Array]:
-    return (Ragged.of_lengths(measure(texts).ravel(), np.full(len(texts), len(STATISTICS))).as_lists(),)
+    return (Ragged.of_matrix(measure(texts)).as_lists(),)
 
 
 def _matrix(statistics: pa.Array) -> np.ndarray:

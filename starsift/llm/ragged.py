@@ -31,6 +31,11 @@ class Ragged:
             lengths.append(len(row))
         return cls.of_lengths(np.array(values, np.int32), lengths)
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> Self:
+        """The rows of a two-dimensional array."""
+        return cls.of_lengths(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
     @classmethod
     def of_binary(cls, rows: pa.Array, dtype: np.dtype = np.uint8) -> Self:
         """Arrow strings or binaries, read as rows of ``dtype``. Null is an empty row."""

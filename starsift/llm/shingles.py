@@ -39,3 +39,14 @@ def minhash_groups(sets: Ragged, groups: int, rows: int) -> np.ndarray:
         np.multiply(keys, multiplier, out=permuted.values)
         digests[:, number % groups] = scrambled(digests[:, number % groups] + permuted.reduce(np.minimum))
     return digests
+
+
+def parity_bitmaps(sets: Ragged, words: int) -> np.ndarray:
+    """``[set, word]``: 64-bit words in which each shingle has flipped one bit (Sandes, Teodoro and Melo, 2020).
+
+    Two sets differ in at least as many shingles as their bitmaps differ in bits.
+    """
+    bitmaps = np.zeros(len(sets) * words, np.uint64)
+    word = ((sets.values >> 6) % words).astype(np.int64)
+    np.bitwise_xor.at(bitmaps, sets.row_numbers() * words + word, np.uint64(1) << (sets.values & 63))
+    return bitmaps.reshape(-1, words)

@@ -10,7 +10,7 @@ import pytest
 from starsift.llm import minhash
 from starsift.llm.minhash import Similarity, drop_near_duplicates, near_duplicate_groups
 from starsift.llm.ragged import Ragged
-from starsift.llm.shingles import minhash_groups, shingle_sets
+from starsift.llm.shingles import minhash_groups, parity_bitmaps, shingle_sets
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, smallest_linked, with_clashing_columns, words
 from tests.support import values
 
@@ -81,6 +81,12 @@ def test_half_keys_agree_as_often_as_theory_says():
     assert similarity.miss_chance() < 4e-5
 
 
+def test_bitmaps_never_overstate_a_difference(corpus):
+    bitmaps = parity_bitmaps(shingle_sets(Ragged.of_binary(pa.array(corpus[:100])), 5), words=4)
+    for (a, x), (b, y) in combinations(zip(bitmaps, map(shingles, corpus)), 2):
+        assert len(x ^ y) - int(np.bitwise_count(a ^ b).sum()) in range(0, len(x ^ y) + 1, 2)
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(5, "a b"), (5, "a b"), (7, "A B"), (7, "c d"), (9, "c d"), (None, "a b"), (None, None), (3, "")]
     docs = with_clashing_columns(documents(spark, rows))
