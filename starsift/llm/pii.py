@@ -12,7 +12,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.bilstm import BLANK, WINDOW, BiLstmCrf, symbols_of
@@ -54,14 +54,9 @@ def train_tagger(labelled: DataFrame, sample_passages: int = SAMPLE_PASSAGES, st
     :data:`~starsift.llm.pii_patterns.KINDS` are ignored. Without any text it learns from planted values alone.
     """
     one_in = 4 * labelled.count() // sample_passages + 1
-    cut = F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{WINDOW}}}"), 0)).alias("number", "passage")
-    rows = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select("spans", cut)
-    origin = F.col("number") * WINDOW
-    within = F.filter("spans", lambda span: (span["end"] > origin) & (span["start"] < origin + WINDOW))
-    rows = rows.select("passage", origin.alias("origin"), within.alias("spans")).distinct()
-
+    rows = _passages(labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0))
     examples = [
-        (passage, [Span(s.kind, s.start - origin, s.end - origin) for s in spans or [] if s.kind in KINDS])
+        (passage, [Span(s.kind, s.start - origin, s.end - origin) for s in spans if s.kind in KINDS])
         for passage, origin, spans in rows.orderBy(F.xxhash64("passage"), "origin").take(sample_passages)
     ]
     tagger = BiLstmCrf(len(KINDS) + 1, np.random.default_rng(0))
@@ -88,6 +83,29 @@ def mask_personal_data(docs: DataFrame, tagger: BiLstmCrf) -> DataFrame:
     return on_all_cores(docs).withColumn("text", F.coalesce(mask("text")["masked"], "text"))
 
 
+def _passages(labelled: DataFrame) -> DataFrame:
+    """Each different ``passage``, its ``origin`` in its text, and the ``spans`` that reach into it.
+
+    Passages and spans are listed apart and then grouped, so that no passage carries all the spans of a long text.
+    """
+
+    def item(number: Column, passage: Column = F.lit(None), span: Column = F.lit(None)) -> Column:
+        return F.struct((number * WINDOW).alias("origin"), passage.alias("passage"), span.alias("span"))
+
+    def reach(span: Column) -> Column:
+        numbers = F.sequence(F.floor(span["start"] / WINDOW), F.floor((span["end"] - 1) / WINDOW))
+        return F.transform(numbers, lambda number: item(number, span=span))
+
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{WINDOW}}}"), 0)
+    passages = F.transform(cut, lambda passage, number: item(number, passage))
+    items = F.concat(passages, F.coalesce(F.flatten(F.transform("spans", reach)), F.array()))
+    listed = labelled.withColumn("text_key", F.xxhash64("text")).select("text_key", F.inline(items))
+    grouped = listed.groupBy("text_key", "origin").agg(
+        F.max("passage").alias("passage"), F.sort_array(F.collect_set("span")).alias("spans")
+    )
+    return grouped.where("passage IS NOT NULL").select("passage", "origin", "spans").distinct()
+
+
 def _training_batches(examples: Sequence[tuple[str, list[Span]]], random: Random) -> Iterator[tuple[np.ndarray, ...]]:
     """Symbols and labels of windows cut at random from the passages, so that values are also seen in part."""
     margin = _TRAINING_WINDOW // 8

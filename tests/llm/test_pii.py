@@ -106,6 +106,12 @@ def test_the_network_learns_from_given_spans(spark):
     assert [span[2:] for span in found] == [(5, 13)]
 
 
+def test_a_long_list_of_addresses_can_be_learned_from_and_tagged(spark):
+    docs = numbered(spark, ["mira@example.org " * 60_000])
+    found = find_personal_data(docs, train_tagger(label_by_patterns(docs), steps=20))
+    assert values(found.selectExpr("size(spans)")) == [(60_000,)]
+
+
 def test_masking_changes_only_the_spans(spark, tagger):
     texts = ["Kalo 😀 mira@example.org, tu +1.2.3.4 5678 ren 10.0.0.1", "Kalo mitu.", None]
     docs = with_clashing_columns(numbered(spark, texts))
