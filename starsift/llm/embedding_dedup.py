@@ -130,9 +130,10 @@ def _unpack_tile(content: list[bytes]) -> tuple[np.ndarray, Quantised]:
 
 def _shortlist(tiles: DataFrame, threshold: float) -> DataFrame:
     """For each pair of tiles, the points on either side that could have a link to the other."""
-    # Each tile is copied once per partner, so the tiles are first spread over as many tasks as there are.
-    partners = tiles.repartition(shuffle_tasks(tiles.sparkSession), "group", "tile")
-    partners = partners.withColumn("other", F.explode(F.sequence("tile", F.col("tiles") - 1))).drop("tiles")
+    numbers = tiles.select("group", "tile", F.explode(F.sequence("tile", F.col("tiles") - 1)).alias("other"))
+    # Each tile is copied once per partner, so Spark must not merge this join's tasks by their small input.
+    numbers = numbers.repartition(shuffle_tasks(tiles.sparkSession), "group", "tile")
+    partners = numbers.join(tiles.drop("tiles").hint("merge"), ["group", "tile"])
     others = tiles.selectExpr("group", "tile AS other", "content AS other_content")
     pairs = lookup(partners, others, ["group", "other"], "inner")
     columns = "group long, tile long, other long, on_left boolean, point long"
