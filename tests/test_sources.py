@@ -1,6 +1,8 @@
 """Reading JSON feeds and storing tables. The broken lines are made up for the tests."""
 
 import gzip
+import sys
+import zipfile
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from starsift.operators.gates import GateError
 from starsift.plans.inspection import preview_feed
 from starsift.quality.fields import require_fields_per_file
+from starsift.shipping import ship_package
 from starsift.sources import files
 from starsift.sources.archive import unpack_archive
 from starsift.sources.compaction import compact, data_files
@@ -242,3 +245,11 @@ def test_a_loop_keeps_only_its_latest_state(spark):
         state = relay.advance(state.selectExpr("id + 1 AS id"))
     assert values(state, "id") == [3]
     assert sum("-counting-" in name for name in set(files.children(spark, scratch_root(spark))) - before) == 1
+
+
+def test_tasks_get_the_package_as_one_archive(spark):
+    ship_package(spark)
+    ship_package(spark)
+    search_path = spark.sparkContext.parallelize([0], 1).flatMap(lambda _: sys.path).collect()
+    (archive,) = [entry for entry in search_path if Path(entry).match("starsift-*.zip")]
+    assert "starsift/functions/sentiment.py" in zipfile.ZipFile(archive).namelist()
