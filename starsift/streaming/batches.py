@@ -6,16 +6,19 @@ stop replaces what it wrote before, and every record counts exactly once.
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from starsift.operators.ordering import top_per_group
 from starsift.sources import files
 from starsift.sources.tables import no_rows
 
+PERIOD = timedelta(days=30)
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -31,13 +34,12 @@ class BatchLog:
         rows.select(*schema.names).write.parquet(folder, mode="overwrite")
         return self.spark.read.schema(schema).parquet(folder)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one, with the column ``batch``."""
-        schema = StructType([*StructType.fromDDL(self.columns), StructField("batch", LongType())])
-        if before == 0 or not files.exists(self.spark, self.path):
+    def read(self) -> DataFrame:
+        """The rows of all batches, with the column ``batch``."""
+        schema = StructType.fromDDL(f"{self.columns}, batch bigint")
+        if not files.exists(self.spark, self.path):
             return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows if before is None else rows.where(F.col("batch") < before)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def has(self, batch: int) -> bool:
         """Whether the batch wrote anything here."""
@@ -64,6 +66,56 @@ class Carried:
         return self.log.write(rows, batch % 2)
 
 
+@dataclass(frozen=True)
+class TimedLog:
+    """A table with the DDL ``columns``, filed by period and then by batch.
+
+    ``start`` and ``end`` name two columns of epoch microseconds, and a row is filed under every period between them.
+    A batch opens only the periods that it asks for, so one very late record costs its own period and not all since.
+    """
+
+    spark: SparkSession
+    path: str
+    columns: str
+    start: str
+    end: str
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch's rows."""
+        filed = rows.withColumn("period", each_period(self.start, self.end)).withColumn("batch", F.lit(batch))
+        writer = filed.select(*self._schema().names).hint("rebalance", "period").write.partitionBy("period", "batch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def read(self) -> DataFrame:
+        """All rows, once for each of their periods, with the columns ``period`` and ``batch``."""
+        return self._read([self.path])
+
+    def during(self, spans: DataFrame, before: int) -> DataFrame:
+        """All rows of the batches ``before`` a given one that overlap the ``spans``, and maybe others near them.
+
+        ``spans`` has two columns, a start and an end. Only the list of periods is collected, which the calendar bounds.
+        """
+        spans = spans.toDF("since", "until").withColumn("period", each_period("since", "until"))
+        periods, since, until = spans.agg(F.collect_set("period"), F.min("since"), F.max("until")).first()
+        rows = self._read([f"{self.path}/period={period}" for period in periods]).where(F.col("batch") < before)
+        return rows.where((F.col(self.end) >= F.lit(since)) & (F.col(self.start) <= F.lit(until)))
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not present:
+            return no_rows(self.spark, self._schema())
+        return self.spark.read.schema(self._schema()).option("basePath", self.path).parquet(*present)
+
+    def _schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.columns}, period bigint, batch bigint")
+
+
+def each_period(start: str, end: str) -> Column:
+    """One row for the number of each period between two columns of epoch microseconds."""
+    length = PERIOD // timedelta(microseconds=1)
+    return F.explode(F.expr(f"sequence(`{start}` div {length}, `{end}` div {length})"))
+
+
 def batch_time() -> Column:
     """When the current micro-batch was planned, in microseconds. A batch that is run again keeps its time."""
     return F.unix_micros(F.current_timestamp())

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from starsift.operators.conform import canonicalize
 from starsift.operators.joins import concerning, union_all
 from starsift.operators.ordering import max_before, with_running
-from starsift.streaming.batches import BatchLog, batchwise, latest_versions
+from starsift.sources.scratch import Staging
+from starsift.streaming.batches import BatchLog, TimedLog, batchwise, latest_versions
 
 LOOK_BACK = timedelta(hours=720)
 
@@ -24,14 +25,14 @@ _MATCHES = (
 class ChangeMatcher:
     """Gives each change the latest delivery of its review within ``look_back`` before it, if there is one.
 
-    Either stream may be late by any amount: a batch rematches the changes that its events can affect. Both
-    kinds of event share one timeline per review, on which a change takes the last delivery before it, so
-    many copies and many changes of one review never multiply.
+    Either stream may be late by any amount: a batch rematches the changes that its events can affect, and opens
+    only the periods of state around them. Both kinds of event share one timeline per review, on which a change
+    takes the last delivery before it, so many copies and many changes of one review never multiply.
     """
 
     def __init__(self, spark: SparkSession, folder: str, look_back: timedelta = LOOK_BACK):
-        self._folder, self._look_back = folder, look_back // timedelta(microseconds=1)
-        self._events = BatchLog(spark, f"{folder}/events", _EVENTS)
+        self._spark, self._folder, self._look_back = spark, folder, look_back // timedelta(microseconds=1)
+        self._events = TimedLog(spark, f"{folder}/events", _EVENTS, "at", "at")
         self._matches = BatchLog(spark, f"{folder}/matches", _MATCHES)
 
     def writer(self, deliveries: DataFrame, changes: DataFrame) -> DataStreamWriter:
@@ -47,25 +48,28 @@ class ChangeMatcher:
         return latest_versions(self._matches.read(), ["change_id"])
 
     def _add_batch(self, events: DataFrame, batch: int) -> None:
-        added, at = self._events.write(events, batch), F.col("at")
-        first, last = added.agg(F.min(at), F.max(at)).first()
-        if first is None:
-            return
-        nearby = self._events.read(batch + 1).where(at.between(first - self._look_back, last + self._look_back))
-        may_be_affected = F.isnotnull("change_id") & (at >= first)
-        affected = concerning(nearby.where(may_be_affected), added, "review_id")
-        timeline = concerning(nearby, affected, "review_id").drop("batch").distinct()
+        at = F.col("at")
+        with Staging(self._spark, "change-matching") as staging:
+            added = staging.stage(events)
+            self._events.write(added, batch)
+            following = self._events.during(added.select(at, at + self._look_back), batch + 1)
+            changes = staging.stage(concerning(following.where("change_id IS NOT NULL"), added, "review_id"))
+            preceding = self._events.during(changes.select(at - self._look_back, at), batch + 1)
+            deliveries = concerning(preceding.where("change_id IS NULL"), changes, "review_id")
+            timeline = changes.unionByName(deliveries).drop("period", "batch").distinct()
+            self._matches.write(self._match(timeline), batch)
 
+    def _match(self, timeline: DataFrame) -> DataFrame:
+        at = F.col("at")
         # A delivery has no change id, and nulls sort first, so it precedes a change made at the same time.
         delivery = max_before(F.when(F.isnull("change_id"), at))
         timeline = with_running(timeline, ["review_id"], ["at", "change_id"], delivered_at=delivery)
 
         delay = at - F.col("delivered_at")
         is_recent = delay <= self._look_back
-        matched = timeline.where(may_be_affected).withColumns(
+        return timeline.where("change_id IS NOT NULL").withColumns(
             {
                 "matched_received_at": F.when(is_recent, F.timestamp_micros("delivered_at")),
                 "delay_seconds": F.when(is_recent, F.floor(delay / 1_000_000)),
             }
         )
-        self._matches.write(matched, batch)

@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starsift.operators.joins import lookup
-from starsift.sources.scratch import checkpoint
-from starsift.streaming.batches import BatchLog, batchwise, latest_versions
+from starsift.operators.joins import lookup, matching
+from starsift.sources.scratch import Staging
+from starsift.streaming.batches import TimedLog, batchwise, each_period, latest_versions
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -23,14 +23,13 @@ class ReviewerSessions:
 
     Time is cut into slots as long as the gap, so a reviewer's records in one slot always share a session.
     Records are added up per slot first, and the calendar then bounds what one reviewer brings to a task.
-    A batch rebuilds a reviewer's sessions only from the first one that its records can touch, and reads
-    earlier state only as far back as its oldest record.
+    A batch rebuilds only the sessions near its records, and opens only the periods of state that those lie in.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
-        self._folder, self._gap = folder, gap // timedelta(microseconds=1)
-        self._activity = BatchLog(spark, f"{folder}/activity", _ACTIVITY)
-        self._sessions = BatchLog(spark, f"{folder}/sessions", _SESSIONS)
+        self._spark, self._folder, self._gap = spark, folder, gap // timedelta(microseconds=1)
+        self._activity = TimedLog(spark, f"{folder}/activity", _ACTIVITY, "first_at", "first_at")
+        self._sessions = TimedLog(spark, f"{folder}/sessions", _SESSIONS, "session_start", "session_end")
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """The job, ready to be given a trigger and started."""
@@ -44,31 +43,35 @@ class ReviewerSessions:
         return _current(self._sessions.read()).withColumns(times)
 
     def _add_batch(self, posts: DataFrame, batch: int) -> None:
-        slots = posts.groupBy("user_id", F.expr(f"at - pmod(at, {self._gap}) AS slot"), "asin").agg(
+        slots = posts.groupBy("user_id", self._slot("at").alias("slot"), "asin").agg(
             F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count("*").alias("records")
         )
-        added = self._activity.write(slots, batch)
-        (oldest_record,) = added.agg(F.min("first_at")).first()
-        if oldest_record is None:
-            return
-        outdated = checkpoint(self._outdated_sessions(added, oldest_record, batch))
-        rebuilt = self._sessionize(added.unionByName(self._activity_of(outdated, batch)))
-        # An outdated session that is not rebuilt under the same start is withdrawn by a row without figures.
-        self._sessions.write(rebuilt.join(outdated, _SESSION_KEY, "full"), batch)
-
-    def _outdated_sessions(self, added: DataFrame, oldest_record: int, batch: int) -> DataFrame:
-        """Sessions only ever grow, so leaving out versions that ended long ago never hides a later one."""
-        end = F.col("session_end")
-        recent = self._sessions.read(batch).where(end.isNull() | (end >= oldest_record - self._gap))
-        earliest = added.groupBy("user_id").agg(F.min("first_at").alias("since"))
-        candidates = _current(lookup(recent, earliest, ["user_id"], "inner"))
-        return candidates.where(end >= F.col("since") - self._gap).select(*_SESSION_KEY)
+        with Staging(self._spark, "sessions") as staging:
+            added = staging.stage(slots)
+            outdated = staging.stage(self._outdated_sessions(added, batch))
+            rebuilt = self._sessionize(added.unionByName(self._activity_of(outdated, batch)))
+            # An outdated session that is not rebuilt under the same start is withdrawn by a row without figures.
+            versions = rebuilt.join(outdated.withColumnRenamed("session_end", "former_end"), _SESSION_KEY, "full")
+            self._sessions.write(versions.withColumn("session_end", F.coalesce("session_end", "former_end")), batch)
+            self._activity.write(added, batch)
+
+    def _slot(self, time: str) -> Column:
+        return F.col(time) - F.pmod(time, F.lit(self._gap))
+
+    def _outdated_sessions(self, added: DataFrame, batch: int) -> DataFrame:
+        """Sessions only ever grow, so leaving out the versions that are out of reach never hides a later one."""
+        reach = added.withColumns({"since": F.col("first_at") - self._gap, "until": F.col("last_at") + self._gap})
+        nearby = self._sessions.during(reach.select("since", "until"), batch)
+        reach = reach.withColumn("period", each_period("since", "until")).groupBy("user_id", "period")
+        reach = reach.agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        versions = lookup(nearby, reach, ["user_id", "period"], "inner")
+        within_reach = versions.where("session_end >= since AND session_start <= until")
+        return _current(within_reach).select(*_SESSION_KEY, "session_end")
 
     def _activity_of(self, outdated: DataFrame, batch: int) -> DataFrame:
-        (oldest_start,) = outdated.agg(F.min("session_start")).first()
-        recent = self._activity.read(batch).where(F.col("first_at") >= F.lit(oldest_start))
-        horizons = outdated.groupBy("user_id").agg(F.min("session_start").alias("since"))
-        return lookup(recent, horizons, ["user_id"], "inner").where("first_at >= since").drop("since", "batch")
+        nearby = self._activity.during(outdated.select("session_start", "session_end"), batch)
+        slots = F.sequence(self._slot("session_start"), self._slot("session_end"), F.lit(self._gap))
+        return matching(nearby, outdated.select("user_id", F.explode(slots).alias("slot"))).drop("period", "batch")
 
     def _sessionize(self, activity: DataFrame) -> DataFrame:
         slots = activity.groupBy("user_id", "slot").agg(
@@ -90,4 +93,4 @@ class ReviewerSessions:
 
 
 def _current(logged: DataFrame) -> DataFrame:
-    return latest_versions(logged, _SESSION_KEY).where("records IS NOT NULL")
+    return latest_versions(logged, _SESSION_KEY).where("records IS NOT NULL").drop("period")

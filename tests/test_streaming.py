@@ -1,7 +1,9 @@
 """The streaming jobs give the same result whatever the order of arrival, and after a crash within a batch."""
 
 import gzip
+import re
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +17,7 @@ from starsift.plans.erasure import erase_reviewers
 from starsift.snapshot import RUN, TODAY, Snapshot
 from starsift.sources.tables import Table
 from starsift.streaming import replay as replays
+from starsift.streaming.batches import PERIOD
 from starsift.streaming.change_matching import ChangeMatcher
 from starsift.streaming.daily_metrics import LiveDailyMetrics
 from starsift.streaming.layers import bronze_writer, review_outcomes, silver_writer
@@ -153,6 +156,50 @@ def test_a_late_record_joins_two_sessions(spark, tmp_path):
     assert values(job.sessions(), "records", "products") == [(3, 2)]
 
 
+def test_sessions_grow_and_join_across_the_border_of_two_periods(spark, tmp_path):
+    border = utc(1970, 1, 1, 0) + 650 * PERIOD
+    waves = [[-50, 10, 300, 900], [-20], [-75, 35, 920]]
+    posts = [
+        record(asin=str(wave), received_at=border + timedelta(minutes=minute))
+        for wave, minutes in enumerate(waves)
+        for minute in minutes
+    ]
+    job = ReviewerSessions(spark, str(tmp_path))
+    replay(job.writer, (raw(spark, *posts), F.col("asin").cast("int")))
+    minutes = [(F.unix_seconds(time) - border.timestamp()) / 60 for time in ("session_start", "session_end")]
+    expected = [(-75, 35, 5, 3), (300, 300, 1, 1), (900, 920, 2, 2)]
+    assert values(job.sessions(), *minutes, "records", "products") == expected
+
+
+@pytest.mark.parametrize("kind", ["sessions", "change matching"])
+def test_a_very_late_record_leaves_the_periods_since_unopened(spark, tmp_path, monkeypatch, kind):
+    opened, read = [], DataFrameReader.parquet
+
+    def noting(reader, *paths, **options):
+        rows = read(reader, *paths, **options)
+        opened[-1].update(map(int, re.findall(r"/period=(\d+)/", " ".join(rows.inputFiles()))))
+        return rows
+
+    waves = [range(640, 660), [640, 660]]
+    posts = [
+        record(source_file=str(wave), received_at=utc(1970, 1, 2, 0) + period * PERIOD)
+        for wave, periods in enumerate(waves)
+        for period in periods
+    ]
+    job, feeds = ReviewerSessions(spark, str(tmp_path)), [raw(spark, *posts)]
+    if kind == "change matching":
+        job, change_id = ChangeMatcher(spark, str(tmp_path)), "xxhash64(source_file, received_at) AS change_id"
+        feeds.append(feeds[0].selectExpr("*", change_id, "'upsert' AS change_type", "received_at AS changed_at"))
+
+    def writer(*streams):
+        opened.append(set())
+        monkeypatch.setattr(DataFrameReader, "parquet", noting)
+        return job.writer(*streams)
+
+    replay(writer, *((feed, F.col("source_file").cast("int")) for feed in feeds))
+    assert 640 in opened[-1] and opened[-1].isdisjoint(range(642, 659))
+
+
 def test_bronze_takes_each_file_once_and_refuses_edits(spark, lakehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
