@@ -2,13 +2,19 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tables of an id and a few numbers stay within some tens of megabytes up to this many rows.
 BROADCAST_ROWS = 500_000
 
+# A Bloom filter gets one of Spark's 4 KB bitmaps per 2,048 keys, and never more than 32 MB.
+MAX_BITMAPS = 8192
+_KEYS_PER_BITMAP = 2048
+_BITS_PER_KEY = 3
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", table_rows: int | None = None
@@ -28,6 +34,22 @@ def lookup(
     return rows.join(table, condition, how).drop(*aliases.values())
 
 
+def lookup_wide(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, table_rows: int) -> DataFrame:
+    """An ``inner`` or ``left_anti`` :func:`lookup` for rows that are costly to shuffle and mostly have no partner.
+
+    If ``table`` is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only the rows that
+    pass it are shuffled for the exact join. Of rows without a partner, 0.5% pass at 16 million keys, 8% at 50 million
+    and nearly all at a billion. The keys must have the same types on both sides. An anti join reads ``rows`` twice.
+    """
+    if how not in ("inner", "left_anti") or rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise ValueError("A filtered lookup is an inner or left_anti join on keys of the same types")
+    if table_rows <= BROADCAST_ROWS:
+        return lookup(rows, table, keys, how, table_rows)
+    possible, impossible = _split_by_filter(rows, table, keys, min(table_rows // _KEYS_PER_BITMAP + 1, MAX_BITMAPS))
+    joined = lookup(possible, table, keys, how)
+    return joined if how == "inner" else joined.union(impossible)
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of ``keys`` in all its columns. Pass keys without many repeats."""
     return lookup(rows, keys, keys.columns, "left_semi")
@@ -46,3 +68,19 @@ def concerning(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _split_by_filter(rows: DataFrame, table: DataFrame, keys: Sequence[str], bitmaps: int) -> list[DataFrame]:
+    """The rows whose key may occur in ``table``, and those whose key certainly does not."""
+    number = F.pmod(F.xxhash64(F.lit("bitmap"), *keys), F.lit(bitmaps))
+    places = [F.shiftright(F.xxhash64(*keys), 15 * n).bitwiseAND(0x7FFF).cast("int") for n in range(_BITS_PER_KEY)]
+    marks = table.select(number.alias("_bitmap_number"), F.explode(F.array(*places)).alias("place"))
+    bloom = marks.groupBy("_bitmap_number").agg(F.bitmap_construct_agg("place").alias("_bitmap"))
+
+    def is_set(place: Column) -> Column:
+        byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(place, 3) + 1, 1)), 16, 10).cast("int")
+        return F.bit_get(byte, place % 8).eqNullSafe(1)
+
+    passes = reduce(and_, map(is_set, places))
+    probed = rows.join(F.broadcast(bloom), number == F.col("_bitmap_number"), "left")
+    return [probed.where(side).drop(*bloom.columns) for side in (passes, ~passes)]

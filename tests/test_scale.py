@@ -5,15 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.operators import marts
+from starsift.operators import joins, marts
 from starsift.operators.curation import classify, rejection_counts
 from starsift.operators.dedupe import mark_kept
-from starsift.operators.joins import BROADCAST_ROWS, concerning, lookup
+from starsift.operators.joins import BROADCAST_ROWS, concerning, lookup, lookup_wide
 from starsift.operators.ordering import sum_before, with_running
 from starsift.operators.skew import crowded_keys
 from starsift.plans.refresh import build_silver
 from starsift.snapshot import RUN, Snapshot
-from tests.support import LEXICON, executed_plan, raw, record
+from tests.support import LEXICON, executed_plan, raw, record, values
 
 ROWS = 120_000
 
@@ -95,3 +95,23 @@ def test_only_counted_small_tables_are_broadcast(lopsided):
     for size, expected in [(None, False), (BROADCAST_ROWS + 1, False), (ROWS, True)]:
         plan = executed_plan(lookup(lopsided, table, ["review_id"], table_rows=size).agg(F.sum("count")))
         assert ("Broadcast" in plan) == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+@pytest.mark.parametrize(("bitmaps", "most_shuffled"), [(joins.MAX_BITMAPS, 0.26 * ROWS), (1, ROWS)])
+def test_a_wide_lookup_is_exact_however_full_its_filter(spark, monkeypatch, how, bitmaps, most_shuffled):
+    rows = spark.range(ROWS).selectExpr("nullif(id, 8) AS key", "id AS payload")
+    table = rows.where("payload % 4 = 0").selectExpr("key", "-payload AS found")
+    shuffled = []
+    monkeypatch.setattr(joins, "MAX_BITMAPS", bitmaps)
+    monkeypatch.setattr(joins, "lookup", lambda left, *rest: shuffled.append(left.count()) or lookup(left, *rest))
+
+    joined = lookup_wide(rows, table, ["key"], how, BROADCAST_ROWS + 1)
+
+    assert values(joined) == values(lookup(rows, table, ["key"], how))
+    assert ROWS / 4 <= sum(shuffled) <= most_shuffled
+
+
+def test_a_wide_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(ValueError, match="same types"):
+        lookup_wide(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"], "inner", 1)
