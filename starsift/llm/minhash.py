@@ -23,7 +23,7 @@ from starsift.llm.ragged import Ragged
 from starsift.llm.shingles import minhash_groups, parity_bitmaps, shingle_sets
 from starsift.llm.texts import per_document, text_function
 from starsift.operators.components import connected_components
-from starsift.operators.joins import lookup, matching
+from starsift.operators.joins import lookup, lookup_wide, matching
 from starsift.sources.scratch import Staging
 
 _BATCH_BYTES = 1 << 20
@@ -67,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     _, components = _link(docs, similarity)
     dropped = components.where("doc_id != component_id").select("doc_id")
     packed = docs.select("doc_id", F.struct("*").alias("row"))
-    return lookup(packed, dropped, ["doc_id"], "left_anti", dropped.count()).select("row.*")
+    return lookup_wide(packed, dropped, ["doc_id"], "left_anti", dropped.count()).select("row.*")
 
 
 def _link(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -123,7 +123,7 @@ def _sets_of_members(docs: DataFrame, buckets: DataFrame, similarity: Similarity
     """The full ``shingles`` of the documents that are in any bucket, and whether one of those is ``crowded``."""
     members = buckets.select(F.explode("members").alias("doc_id"), "crowded")
     members, count = staging.stage_evenly(members.groupBy("doc_id").agg(F.max("crowded").alias("crowded")))
-    texts = lookup(docs.select("doc_id", "text"), members, ["doc_id"], "inner", count)
+    texts = lookup_wide(docs.select("doc_id", "text"), members, ["doc_id"], "inner", count)
     fields = "shingles array<long>, bitmap array<long>"
     shingle = text_function(docs.sparkSession, partial(_shingle, similarity), fields, _BATCH_BYTES)
     sets, rows = staging.stage_counted(texts.withColumn("set", shingle("text")).select("doc_id", "crowded", "set.*"))

@@ -11,6 +11,7 @@ from starsift.llm import minhash
 from starsift.llm.minhash import Similarity, drop_near_duplicates, near_duplicate_groups
 from starsift.llm.ragged import Ragged
 from starsift.llm.shingles import minhash_groups, parity_bitmaps, shingle_sets
+from starsift.operators import joins
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, smallest_linked, with_clashing_columns, words
 from tests.support import values
 
@@ -56,6 +57,12 @@ def test_groups_are_those_of_comparing_all_pairs(spark, corpus, small_bucket):
     assert values(groups) == brute_force(corpus)
 
 
+def test_the_same_rows_stay_when_the_candidates_are_too_many_to_broadcast(spark, corpus, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    staying = drop_near_duplicates(with_clashing_columns(numbered(spark, corpus)))
+    assert values(staying, "doc_id", "text") == [(n, corpus[n]) for n, _, _, kept in brute_force(corpus) if kept]
+
+
 def test_a_large_family_costs_few_comparisons_per_member(spark, monkeypatch):
     random, compared, verified = Random(2), [], minhash._verified
     base, line = words(random, 150), words(random, 40)
