@@ -106,19 +106,54 @@ def _messages(weights: np.ndarray, firsts: np.ndarray, moves: np.ndarray) -> np.
 
 
 def _viterbi(stretches: Ragged, transitions: np.ndarray) -> np.ndarray:
-    """The best labels for stretches of ``[position, label]`` scores, each entered from and left for label 0."""
-    longest_first = np.argsort(-stretches.lengths)
-    starts, lengths = stretches.offsets[longest_first], stretches.lengths[longest_first]
+    """The best labels for stretches of ``[position, label]`` scores, each entered from and left for label 0.
+
+    A long stretch, such as a table of numbers, is cut into blocks. A coarse search that takes a whole block per step
+    fixes the label at the end of each, and then all blocks are searched side by side.
+    """
+    counts = -(-stretches.lengths // _BLOCK)
+    numbers = ranges(np.zeros_like(counts), counts)
+    edges = np.append(np.repeat(stretches.offsets[:-1], counts) + numbers * _BLOCK, len(stretches.values))
+    is_cut, is_last = np.repeat(counts > 1, counts), np.roll(numbers == 0, -1)
+    leaving = np.tile(transitions[:, 0], (len(numbers), 1))
+
+    crossings = _crossings(stretches.values, edges[:-1][is_cut], edges[1:][is_cut], transitions)
+    coarse, closing = Ragged.of_lengths(crossings, counts[counts > 1]), np.zeros_like(numbers)
+    closing[is_cut] = _best_paths(coarse, 0, np.zeros(len(coarse), int), leaving[: len(coarse)])
+
+    leaving[~is_last] = np.where(np.arange(len(transitions)) == closing[~is_last, None], 0, -np.inf)
+    entered_from = np.where(numbers == 0, 0, np.roll(closing, 1))
+    return _best_paths(Ragged(stretches.values[:, None], edges), transitions, entered_from, leaving)
+
+
+def _crossings(scores: np.ndarray, starts: np.ndarray, ends: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """``[block, a, b]``: the best score of a block that is entered from label ``a`` and ends with label ``b``."""
+    moves = transitions.astype(np.float64)[:, :, None]
+    best = np.add(moves, scores[starts].T, order="C")
+    for step in range(1, (ends - starts).max(initial=0)):
+        longer = (best[:, :, None] + moves).max(axis=1) + scores[np.minimum(starts + step, ends - 1)].T
+        np.copyto(best, longer, where=starts + step < ends)
+    return best.transpose(2, 0, 1)
+
+
+def _best_paths(
+    steps: Ragged, transitions: np.ndarray | int, entered_from: np.ndarray, leaving: np.ndarray
+) -> np.ndarray:
+    """The Viterbi recursion on all rows side by side.
+
+    A step from label ``a`` to ``b`` scores ``transitions[a, b] + steps.values[position, a, b]``. Each row follows the
+    label ``entered_from[row]``, and its last label adds ``leaving[row, label]``.
+    """
+    longest_first = np.argsort(-steps.lengths)
+    starts, lengths = steps.offsets[longest_first], steps.lengths[longest_first]
     going = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist()
-    best = np.full((len(starts), len(transitions)), -np.inf)
-    best[:, 0] = 0
-    came_from = np.empty(stretches.values.shape, np.int8)
+    best = np.where(np.arange(leaving.shape[1]) == entered_from[longest_first, None], 0, -np.inf)
+    came_from = np.empty((len(steps.values), leaving.shape[1]), np.int8)
     for step, count in enumerate(going):
-        options = best[:count, :, None] + transitions
-        came_from[starts[:count] + step] = options.argmax(axis=1)
-        best[:count] = options.max(axis=1) + stretches.values[starts[:count] + step]
+        options = best[:count, :, None] + transitions + steps.values[starts[:count] + step]
+        came_from[starts[:count] + step], best[:count] = options.argmax(axis=1), options.max(axis=1)
 
-    labels, current = np.empty(len(came_from), np.int8), (best + transitions[:, 0]).argmax(axis=1)
+    labels, current = np.empty(len(came_from), np.int8), (best + leaving[longest_first]).argmax(axis=1)
     for step, count in reversed(list(enumerate(going))):
         labels[starts[:count] + step] = current[:count]
         current[:count] = came_from[starts[:count] + step, current[:count]]

@@ -69,3 +69,21 @@ def test_backpropagation_matches_finite_differences():
             setattr(network, name, moved)
             ends.append(loss())
         assert (ends[0] - ends[1]) / 2 == pytest.approx(np.vdot(slope, step), rel=1e-3)
+
+
+@pytest.mark.parametrize("length", [127, 128, 129, 256, 1_000])
+@pytest.mark.parametrize("tied", [False, True])
+def test_a_path_through_several_blocks_scores_as_well_as_that_of_one_long_recursion(length, tied):
+    random = np.random.default_rng(length)
+    gains, transitions = random.normal(0.5, 1, (3, 3 * length)), random.normal(size=(4, 4)) + 3 * np.eye(4)
+    gains[:, length : length + 5] = -1e4
+    if tied:
+        gains, transitions = np.round(gains), np.round(transitions)
+    scores, best = np.pad(gains, ((1, 0), (0, 0))), np.array([0, -np.inf, -np.inf, -np.inf])
+    for column in scores.T:
+        best = (best[:, None] + transitions).max(axis=0) + column
+
+    path = np.pad(chains.best_labels(gains, transitions), 1)
+
+    found = scores[path[1:-1], np.arange(3 * length)].sum() + transitions[path[:-1], path[1:]].sum()
+    assert found == pytest.approx((best + transitions[:, 0]).max(), abs=1e-6)
