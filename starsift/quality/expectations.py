@@ -1,7 +1,6 @@
 """Evaluating a table of user-written expectations against any table."""
 
-from collections.abc import Iterator, Mapping
-from itertools import islice
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from starsift.functions.expressions import any_of, exact_column
 from starsift.operators.joins import union_all
 
 RULES_PER_PASS = 200
+MAX_RULES = 10_000
 
 
 def evaluate_expectations(rows: DataFrame, rules: DataFrame, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
@@ -19,10 +19,15 @@ def evaluate_expectations(rows: DataFrame, rules: DataFrame, rules_per_pass: int
     A rule has ``rule_id``, ``field_name``, a ``check_type`` (``not_null``, ``range``, ``length`` or
     ``one_of``), ``min_value``, ``max_value``, ``allowed_values`` and the tolerated ``max_fail_rate``. One
     that does not fit the table is reported as ``invalid_rule``. Each pass over the table counts the failures
-    of ``rules_per_pass`` rules, and reads only the columns that they name.
+    of ``rules_per_pass`` rules, and reads only the columns that they name. Rules become part of the plan, so a
+    suite of more than 10,000 is refused.
     """
+    listed = rules.take(MAX_RULES + 1)
+    if len(listed) > MAX_RULES:
+        raise ValueError(f"Split the rules into suites of at most {MAX_RULES:,}")
     types = {field.name: field.dataType for field in rows.schema}
-    passes = [_count_failures(rows, page, types) for page in _pages(rules, rules_per_pass)]
+    pages = (listed[first : first + rules_per_pass] for first in range(0, len(listed), rules_per_pass))
+    passes = [_count_failures(rows, page, types) for page in pages]
     failed, checked = F.col("failed_rows"), F.col("checked_rows")
     tolerated = (failed == 0) | (F.try_divide(failed, checked) <= F.coalesce("max_fail_rate", F.lit(0.0)))
     status = F.when(failed.isNull(), "invalid_rule").when(tolerated, "passed").otherwise("failed")
@@ -30,12 +35,6 @@ def evaluate_expectations(rows: DataFrame, rules: DataFrame, rules_per_pass: int
     return rules.join(counts, "rule_id", "left").select("rule_id", checked, failed, status.alias("status"))
 
 
-def _pages(rules: DataFrame, size: int) -> Iterator[list[Row]]:
-    remaining = rules.toLocalIterator()
-    while page := list(islice(remaining, size)):
-        yield page
-
-
 def _count_failures(rows: DataFrame, rules: list[Row], types: Mapping[str, DataType]) -> DataFrame:
     conditions = {rule.rule_id: _failure(rule, types.get(rule.field_name)) for rule in rules}
     counts = [
