@@ -78,7 +78,12 @@ class Merges:
         """Each word's ids, read off the table from the back."""
         totals = table.totals()
         ids = Ragged.of_lengths(np.empty(totals.sum(), np.int32), totals)
-        places, slots = table.offsets[1:] - 1, ids.offsets[1:] - 1
+        alone = totals > _LONG_WORD
+        for word in np.flatnonzero(alone).tolist():
+            last = table.last[table.offsets[word] : table.offsets[word + 1]]
+            ids.values[ids.offsets[word] : ids.offsets[word + 1]] = last[self._token_ends(last)]
+
+        places, slots = table.offsets[1:][~alone] - 1, ids.offsets[1:][~alone] - 1
         while len(places):
             ids.values[slots] = table.last[places]
             more = table.counts[places] > 1
@@ -86,6 +91,14 @@ class Merges:
             places = places - self._length_array[table.last[places]]
         return ids
 
+    def _token_ends(self, last: np.ndarray) -> np.ndarray:
+        """For each prefix of one word, whether one of the whole word's tokens ends there."""
+        sizes, ends, place = self._length_array[last].tolist(), bytearray(len(last)), len(last) - 1
+        while place >= 0:
+            ends[place] = True
+            place -= sizes[place]
+        return np.frombuffer(ends, bool)
+
     def _solve_alone(self, symbols: list[int]) -> tuple[list[int], list[int]]:
         last, counts = [], []
         for end, token in enumerate(symbols):

@@ -58,6 +58,14 @@ def test_word_by_word_encoding_is_the_librarys(vocabulary, texts):
     assert own(vocabulary).encode(batch(texts)).as_lists().to_pylist() == [library_ids(vocabulary, t) for t in texts]
 
 
+@BOTH_VOCABULARIES
+@pytest.mark.parametrize("alphabet", ["a", "etaoinshr", "0123456789", "=-*", " \t", "中文字符串"])
+def test_very_long_words_between_short_ones_encode_as_in_the_library(vocabulary, alphabet):
+    random = Random(4)
+    texts = [f"one {''.join(random.choices(alphabet, k=length))} two" for length in (48, 49, 150, 20_000)]
+    assert own(vocabulary).encode(batch(texts)).as_lists().to_pylist() == [library_ids(vocabulary, t) for t in texts]
+
+
 @given(TRICKY_TEXTS)
 @settings(deadline=None, max_examples=150)
 def test_every_prefix_counts_as_if_encoded_alone(texts):
