@@ -26,6 +26,8 @@ from starsift.shipping import ship_package
 
 CAPACITY = 2048
 SHARD_PIECES = 20_000
+# A task holds the length and the place of each of its rows, which takes about 64 MB for this many.
+TASK_PIECES = 2_000_000
 
 
 def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -59,6 +61,7 @@ def pack(
     announced = rows.withColumn("row", F.explode(F.array(F.lit(None), "row")))
 
     tasks = min(expected_rows // shard_pieces + 1, shuffle_tasks(pieces.sparkSession))
+    tasks = max(tasks, expected_rows // TASK_PIECES + 1)
     dealt = announced.repartitionById(tasks, F.pmod("lot", F.lit(tasks)).cast("int"))
     dealt = dealt.sortWithinPartitions(F.isnotnull("row"), "lot", "length")
     schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")

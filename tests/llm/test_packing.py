@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from starsift.llm import packing
 from starsift.llm.packing import best_fit, cut_pieces, improve_by_swaps, pack, sequences
 from starsift.llm.queries import BYTE_VOCABULARY
 from starsift.llm.tokenizer import Tokenizer
@@ -67,6 +68,14 @@ def test_sequences_give_back_every_document(spark, shard_pieces, spare):
     assert len(contents) <= -(-tokens // 64) + spare
 
 
+def test_a_task_stays_small_however_few_shuffle_partitions_the_session_has(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(packing, "TASK_PIECES", 1_000)
+    packed = pack(spark.range(5_000).selectExpr("id", "id % 60 + 1 AS length"), 5_000, capacity=64)
+    rows_per_task = values(packed.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(rows_per_task) == 5_000 and max(rows_per_task) <= 1_000
+
+
 def test_repeated_rows_get_places_of_their_own_and_keep_their_columns(spark):
     pieces = spark.createDataFrame([(3, "x", "y", "z")] * 4, "length int, number string, row string, offset string")
     expected = [(3, "x", "y", sequence, offset) for sequence in (0, 1) for offset in (0, 3)]
