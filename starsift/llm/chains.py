@@ -44,9 +44,7 @@ def best_labels(gains: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """
     stay = transitions[1:, 1:].max()
     price = stay + transitions[0, 0] - transitions[0, 1:].max() - transitions[1:, 0].max()
-    earned = np.concatenate([[0], np.cumsum(gains.max(axis=0) + (stay - transitions[0, 0]), dtype=np.float64)])
-    best_stretch = np.maximum.accumulate(earned[:0:-1])[::-1] - np.minimum.accumulate(earned[:-1])
-    starts, ends = runs(best_stretch >= price - 1e-3)
+    starts, ends = runs(_best_stretches(gains.max(axis=0) + (stay - transitions[0, 0])) >= price - 1e-3)
 
     places = ranges(starts, ends)
     scores = np.pad(gains[:, places].T, ((0, 0), (1, 0)))
@@ -105,6 +103,16 @@ def _messages(weights: np.ndarray, firsts: np.ndarray, moves: np.ndarray) -> np.
         messages[0] = entering
 
 
+def _best_stretches(earnings: np.ndarray) -> np.ndarray:
+    """For each position, the largest sum of a stretch around it. Arrays are reused, since a text may be very long."""
+    earned = np.zeros(len(earnings) + 1)
+    earned[1:] = earnings
+    np.cumsum(earned, out=earned)
+    best = np.maximum.accumulate(earned[:0:-1])[::-1]
+    best -= np.minimum.accumulate(earned, out=earned)[:-1]
+    return best
+
+
 def _viterbi(stretches: Ragged, transitions: np.ndarray) -> np.ndarray:
     """The best labels for stretches of ``[position, label]`` scores, each entered from and left for label 0.
 
