@@ -87,7 +87,8 @@ def tile_terms(members: DataFrame, tile_pairs: int, column_products: int) -> Dat
     sizes = checkpoint(members.groupBy("user_id").count().where(size > 1))
     pairs, largest, reviewers = sizes.agg(F.sum(F.pow(size, 2) / 2), F.max(size), F.count("*")).first()
     columns = (largest or 0) // column_products + 1
-    rows = int((pairs or 0) / (tile_pairs * columns)) + 1
+    tasks = shuffle_tasks(members.sparkSession)
+    rows = max(int((pairs or 0) / (tile_pairs * columns)) + 1, tasks // columns)
     senders = F.least(F.ceil(F.pow(size, 2) / (2 * tile_pairs)), F.lit(rows))
     members = lookup(members, sizes.select("user_id", senders.alias("senders")), ["user_id"], "inner", reviewers)
 
@@ -97,7 +98,6 @@ def tile_terms(members: DataFrame, tile_pairs: int, column_products: int) -> Dat
 
     def by_sender(baskets: DataFrame, sender: Column) -> DataFrame:
         # The join's input is small and its output large, so Spark must not merge its tasks by their input.
-        tasks = shuffle_tasks(members.sparkSession)
         return baskets.withColumn("sender", sender).repartition(tasks, "user_id", "sender")
 
     lefts = by_sender(parts("row", rows, "left"), F.col("row") % F.col("senders"))
@@ -119,18 +119,29 @@ class _Tally:
 
     @classmethod
     def of(cls, terms: Iterator[pa.RecordBatch]) -> "_Tally":
-        """Count a tile's terms. Only its different pairs and one chunk of all pairs are in memory at a time."""
-        products, cells, counts = (np.empty(0, np.int64) for _ in range(3))
+        """Count a tile's terms, in time that follows its pairs and memory that follows its different pairs.
+
+        New pairs wait until they are as many as those already counted, so adding them up costs at most twice as much.
+        """
+        parts, waiting = [cls(*np.empty((3, 0), np.int64))], 0
         for batch in terms:
             left, right = (batch[side].flatten().to_numpy() for side in ("left", "right"))
-            numbers, products = pd.factorize(np.concatenate([products, left, right]))
-            left_numbers, right_numbers = numbers[-len(left) - len(right) : -len(right)], numbers[-len(right) :]
             for at_left, at_right, weights in _combinations(batch):
-                ordered = left[at_left] < right[at_right]
-                new_cells = left_numbers[at_left[ordered]] << 32 | right_numbers[at_right[ordered]]
-                places, cells = pd.factorize(np.concatenate([cells, new_cells]))
-                counts = np.bincount(places, np.concatenate([counts, weights[ordered]])).astype(np.int64)
-        return cls(products[cells >> 32], products[cells & 0xFFFFFFFF], counts)
+                a, b = left[at_left], right[at_right]
+                ordered = a < b
+                parts.append(cls(a[ordered], b[ordered], weights[ordered]))
+                waiting += len(parts[-1].a)
+                if waiting >= max(len(parts[0].a), _CHUNK_PAIRS):
+                    parts, waiting = [cls._sum(parts)], 0
+        return cls._sum(parts) if waiting else parts[0]
+
+    @classmethod
+    def _sum(cls, parts: list["_Tally"]) -> "_Tally":
+        cells, lefts = pd.factorize(np.concatenate([part.a for part in parts]))
+        places, rights = pd.factorize(np.concatenate([part.b for part in parts]))
+        places, cells = pd.factorize(cells * len(rights) + places)
+        shared = np.bincount(places, np.concatenate([part.shared for part in parts])).astype(np.int64)
+        return cls(lefts[cells // len(rights)], rights[cells % len(rights)], shared)
 
     def best(self, partners: int, min_shared: int) -> pa.RecordBatch:
         """Each product's best partners among these pairs, on whichever side it stands."""
