@@ -7,10 +7,13 @@ from contextlib import contextmanager
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from starsift.analytics import co_reviews
-from tests.support import raw, record
+from starsift.sources import edits
+from starsift.sources.tables import Table
+from tests.support import raw, record, values
 
 ROWS = 30_000
 
@@ -57,3 +60,20 @@ def test_a_tile_does_not_recount_its_pairs_for_every_batch(monkeypatch):
 
     assert sorted(zip(tally.a, tally.b, tally.shared)) == [(a, b, 4) for a in range(100) for b in range(100, 150)]
     assert sum(handled) < 10 * 200 * 50
+
+
+@pytest.mark.parametrize("partition_by", [(), ("part",)])
+def test_a_large_edit_shuffles_no_text(spark, tmp_path, lakehouse, configure, monkeypatch, partition_by):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(edits, "_TASK_BYTES", 1_000)
+    rows = spark.range(ROWS).withColumn("text", noise(4))
+    rows = rows.selectExpr("id", "nullif(id % 25000, 8) AS key", "text", "int(id % 3) AS part")
+    table = Table(spark, str(tmp_path / "table"), partition_by)
+    table.overwrite(rows)
+
+    with measuring(spark) as totals, lakehouse.journal.update() as update:
+        edit = update.edit(table, rows.where("id % 2 = 0").select("key"), rows.where("id = 4"))
+        assert values(edit.removed(), "id") == list(range(0, ROWS, 2))
+
+    assert edit.removed_rows == ROWS / 2 and totals["bytes"] < 50 * ROWS
+    assert values(table.read()) == values(rows.where("id % 2 = 1 OR id = 4"))
