@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.curation import curated, enrich, is_surplus, rejected, screen
 from starsift.operators.gates import require_columns
-from starsift.operators.joins import concerning, not_matching
+from starsift.operators.joins import not_matching, sifted
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.lineage import Run, stamp
 from starsift.operators.ordering import top_per_group
@@ -34,10 +34,11 @@ def merge_changes(changes: DataFrame, lakehouse: Lakehouse, run: Run, lexicon: L
         _quarantine(update, lakehouse.rejected_changes, rejected(screened))
 
         counting = curated(screened)
+        ids, count = counting.select("review_id"), counting.count()
         latest = top_per_group(counting, ["review_id"], [F.desc("changed_at"), F.desc("change_id")], 1, "_rank")
         if lakehouse.applied_changes.exists():
-            latest = _without_superseded(latest, concerning(lakehouse.applied_changes.read(), counting, "review_id"))
-        holders = concerning(lakehouse.silver.read(), counting, "review_id")
+            latest = _without_superseded(latest, sifted(lakehouse.applied_changes.read(), ids, count))
+        holders = sifted(lakehouse.silver.read(), ids, count)
         decided = update.stage(enrich(_with_row_state(latest.drop("_rank"), holders), lexicon))
 
         noted = decided.select("review_id", *CHANGE_COLUMNS, "row_state", "batch_no")
@@ -72,11 +73,11 @@ def _quarantine(update: Update, table: Table, refused: DataFrame) -> None:
 def _without_superseded(latest: DataFrame, applied: DataFrame) -> DataFrame:
     known = applied.selectExpr("review_id AS applied_id", "struct(changed_at, change_id) AS applied")
     is_settled = F.expr("review_id = applied_id AND struct(changed_at, change_id) <= applied")
-    return latest.join(known, is_settled, "left_anti")
+    return latest.join(known.hint("merge"), is_settled, "left_anti")
 
 
 def _with_row_state(latest: DataFrame, silver: DataFrame) -> DataFrame:
     stored = silver.select("review_id", "first_batch", F.lit(True).alias("was_stored"))
     state = F.when(F.col("change_type") == "delete", "deleted").when(F.col("was_stored"), "updated")
     columns = {"row_state": state.otherwise("inserted"), "first_batch": F.coalesce("first_batch", "batch_no")}
-    return latest.join(stored, "review_id", "left").withColumns(columns).drop("was_stored")
+    return latest.join(stored.hint("merge"), "review_id", "left").withColumns(columns).drop("was_stored")

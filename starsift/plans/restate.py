@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.concurrency import side_by_side
 from starsift.operators import marts
-from starsift.operators.joins import concerning, matching
+from starsift.operators.joins import sifted
 from starsift.sources.edits import Edit
 from starsift.sources.journal import Update
 from starsift.sources.lakehouse import Lakehouse
@@ -47,8 +47,9 @@ def _restate_summaries(update: Update, lakehouse: Lakehouse, totals: str, stored
         return
     table, grain = lakehouse.totals(totals), marts.TOTALS[totals]
     changes = update.stage(marts.totals(moved, grain, F.col("sign")))
+    count = changes.count()
     if table.exists() and not (before := table.read()).isEmpty():
-        affected = concerning(before, changes, *grain).unionByName(changes)
+        affected = sifted(before, changes.select(*grain), count).unionByName(changes)
         update.edit(table, changes.select(*grain), marts.rolled_up(affected, grain))
     else:
         # The mart was stored without its sums, or silver has been rebuilt since. They are taken once.
@@ -57,5 +58,5 @@ def _restate_summaries(update: Update, lakehouse: Lakehouse, totals: str, stored
 
     for name, summary in summaries.items():
         groups = changes.select(*summary.grain).distinct()
-        restated = summary.of_totals(matching(before, groups).unionByName(changes))
+        restated = summary.of_totals(sifted(before, groups, count).unionByName(changes))
         update.edit(lakehouse.mart(name), groups, restated)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.analytics import co_reviews
+from starsift.operators import joins
 from starsift.sources import edits
 from starsift.sources.tables import Table
 from tests.support import raw, record, values
@@ -77,3 +78,12 @@ def test_a_large_edit_shuffles_no_text(spark, tmp_path, lakehouse, configure, mo
 
     assert edit.removed_rows == ROWS / 2 and totals["bytes"] < 50 * ROWS
     assert values(table.read()) == values(rows.where("id % 2 = 1 OR id = 4"))
+
+
+def test_many_long_keys_are_not_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1g"})
+    rows = spark.range(2 * ROWS, numPartitions=2).withColumn("key", noise(1))
+    with measuring(spark) as totals:
+        found = joins.sifted(rows, rows.where(f"id < {ROWS}").select("key"), ROWS)
+        assert values(found.selectExpr("count(*) AS n", "max(id) AS last")) == [(ROWS, ROWS - 1)]
+    assert totals["sent"] < 16 * ROWS
