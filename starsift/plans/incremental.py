@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift.concurrency import side_by_side
 from starsift.operators.curation import curated, demote, is_surplus, rejected
 from starsift.operators.dedupe import RANKING_COLUMNS, outranks
-from starsift.operators.joins import lookup, matching, union_all
+from starsift.operators.joins import are_few, lookup, narrowed, sifted, split_by_filter, union_all
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.lineage import Run, stamp
 from starsift.plans.erasure import without_erased
@@ -70,23 +70,33 @@ def _challenge_stored(update: Update, lakehouse: Lakehouse, triaged: DataFrame,
     held_back = open_rejections(lakehouse)
     holders = union_all([lakehouse.silver.read(), held_back])
     contests = update.stage(_contests(triaged.where(~is_surplus()), holders).hint("rebalance"))
-    displaced = contests.where("challenger_wins")
+    displaced, count = contests.where("challenger_wins"), contests.count()
 
-    arriving = lookup(triaged, contests.drop("rejection_reason"), ["review_id"])
+    arriving = _with_outcome(triaged, contests.drop("rejection_reason"), count)
     arriving = arriving.withColumn("first_batch", F.least("first_batch", "holder_first_batch"))
     arriving = demote(arriving, ~F.col("challenger_wins")).drop("challenger_wins", "holder_first_batch")
 
     silver = update.edit(lakehouse.silver, curated(displaced).select("review_id"), curated(arriving))
     released = rejected(displaced).select("review_id", "rejection_reason")
-    losers = union_all([silver.removed(), matching(held_back, released)])
+    losers = union_all([silver.removed(), sifted(held_back, released, count)])
     losers = demote(losers, F.lit(True)).withColumn("batch_no", F.lit(run.batch_no))
     update.edit(lakehouse.quarantine, remove=released, add=union_all([rejected(arriving), losers]))
     restate_marts(update, lakehouse, silver)
 
 
+def _with_outcome(triaged: DataFrame, contests: DataFrame, count: int) -> DataFrame:
+    """All arriving rows, with the columns of their review's contest. Hardly any row without one is shuffled."""
+    if are_few(count):
+        return lookup(triaged, contests, ["review_id"], table_rows=count)
+    contested, new = split_by_filter(triaged, contests, ["review_id"], count)
+    return union_all([lookup(contested, contests.hint("merge"), ["review_id"]), new])
+
+
 def _contests(challengers: DataFrame, holders: DataFrame) -> DataFrame:
     """For each review on both sides: who wins, and the holder's reason and first batch."""
-    copy = F.struct(*RANKING_COLUMNS)
+    copy, count = F.struct(*RANKING_COLUMNS), challengers.count()
+    holders = narrowed(holders, challengers.select("review_id"), count)
+    challengers = narrowed(challengers, holders.select("review_id"), count)
     return (
         holders.select("review_id", "rejection_reason", "first_batch", copy.alias("holder"))
         .join(challengers.select("review_id", copy.alias("challenger")), "review_id")

@@ -3,6 +3,7 @@
 import uuid
 from collections import Counter
 from contextlib import contextmanager
+from dataclasses import replace
 
 import pandas as pd
 import pyarrow as pa
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 
 from starsift.analytics import co_reviews
 from starsift.operators import joins
+from starsift.plans.incremental import load_batch
+from starsift.snapshot import RUN
 from starsift.sources import edits
+from starsift.sources.lakehouse import FLAT
 from starsift.sources.tables import Table
 from tests.support import raw, record, values
 
@@ -87,3 +91,18 @@ def test_many_long_keys_are_not_broadcast(spark, configure):
         found = joins.sifted(rows, rows.where(f"id < {ROWS}").select("key"), ROWS)
         assert values(found.selectExpr("count(*) AS n", "max(id) AS last")) == [(ROWS, ROWS - 1)]
     assert totals["sent"] < 16 * ROWS
+
+
+def test_a_load_shuffles_only_the_texts_of_contested_reviews(spark, lakehouse, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "FEW_KEYS", 10)
+    lakehouse = replace(lakehouse, layout=FLAT)
+    load_batch(long_reviews(spark, 0, 50), lakehouse, RUN, None)
+
+    with measuring(spark) as totals:
+        load_batch(long_reviews(spark, 0, 1_000), lakehouse, replace(RUN, batch_no=1), None)
+
+    # A batch of this size is shuffled once, to find its own copies.
+    assert totals["bytes"] < 1.5 * 1_000 * 2_048
+    assert Counter(values(lakehouse.silver.read(), "first_batch")) == {0: 50, 1: 950}
+    assert lakehouse.quarantine.read().count() == 50
