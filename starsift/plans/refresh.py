@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 
 DEFAULT_CATEGORY = "electronics"
 
+# Up to this many records, shuffling all of them costs less than first looking for those that repeat.
+SMALL_FEED = 100_000
+
 
 @dataclass(frozen=True)
 class RunSummary:
@@ -85,7 +88,7 @@ def triage(records: DataFrame, run: Run, lexicon: Lexicon | None, category: str
 
     ``batch_no`` is the batch that stored the row and ``first_batch`` the first that held any copy of it.
     """
-    classified = stamp(classify(screen(records, run.today, category), lexicon), run)
+    classified = stamp(classify(screen(records, run.today, category), lexicon, _is_large(records)), run)
     return classified.withColumns(dict.fromkeys(("batch_no", "first_batch"), F.lit(run.batch_no)))
 
 
@@ -115,14 +118,20 @@ def build_silver(
     lakehouse.journal.recover()
     with Staging(spark, "triaged") as staging:
         path, folders = staging.path_beside(silver.path), ["rejection_reason", *silver.partition_by]
-        arranged = triaged.hint("rebalance", *folders) if silver.partition_by else triaged
-        arranged.write.parquet(path, partitionBy=folders)
+        curated_path = f"{path}/rejection_reason={NULL_FOLDER}"
+        if not silver.partition_by and _is_large(records):
+            # One write would sort all rows of each scan task by their outcome, and spill them.
+            rejected(triaged).write.parquet(path, partitionBy=folders)
+            curated(triaged).write.parquet(curated_path)
+        else:
+            arranged = triaged.hint("rebalance", *folders) if silver.partition_by else triaged
+            arranged.write.parquet(path, partitionBy=folders)
         triaged = spark.read.schema(triaged.schema).parquet(path).to(triaged.schema.toNullable())
         summary = pass_gates(records, triaged, run)
 
         def publish_silver() -> None:
             if summary.curated_rows:
-                silver.replace_with(f"{path}/rejection_reason={NULL_FOLDER}")
+                silver.replace_with(curated_path)
             else:
                 silver.overwrite(curated(triaged))
 
@@ -155,6 +164,10 @@ def publish_gold(lakehouse: Lakehouse, names: Collection[str] = tuple(marts.MART
     side_by_side(lakehouse.spark, publish_fact, *(partial(publish_from, totals) for totals in marts.TOTALS))
 
 
+def _is_large(records: DataFrame) -> bool:
+    return records.count() > SMALL_FEED
+
+
 def _require_fields_in_feed(bronze: DataFrame, input_path: str) -> None:
     """The declared schema hides an absent field behind nulls, so without one complete record the lines are checked."""
     if bronze.dropna(subset=REQUIRED_COLUMNS).isEmpty() and not bronze.isEmpty():

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from starsift.analytics import co_reviews
 from starsift.operators import joins
+from starsift.plans import refresh
 from starsift.plans.incremental import load_batch
 from starsift.snapshot import RUN
 from starsift.sources import edits
 from starsift.sources.lakehouse import FLAT
 from starsift.sources.tables import Table
-from tests.support import raw, record, values
+from tests.support import LEXICON, raw, record, values
 
 ROWS = 30_000
 
@@ -106,3 +107,17 @@ def test_a_load_shuffles_only_the_texts_of_contested_reviews(spark, lakehouse, c
     assert totals["bytes"] < 1.5 * 1_000 * 2_048
     assert Counter(values(lakehouse.silver.read(), "first_batch")) == {0: 50, 1: 950}
     assert lakehouse.quarantine.read().count() == 50
+
+
+def test_a_large_refresh_shuffles_only_repeated_reviews(spark, lakehouse, monkeypatch):
+    monkeypatch.setattr(refresh, "SMALL_FEED", 100)
+    lakehouse, again = replace(lakehouse, layout=FLAT), long_reviews(spark, 0, 50)
+    records = long_reviews(spark, 0, 1_000).union(again.withColumn("source_file", F.lit("b.json")))
+
+    with measuring(spark) as totals:
+        summary = refresh.build_silver(records, lakehouse, RUN, LEXICON)
+
+    assert (summary.curated_rows, summary.rejections) == (1_000, {"duplicate_review_id": 50})
+    assert totals["bytes"] < 0.25 * 1_000 * 2_048
+    stored = joins.union_all([lakehouse.silver.read(), lakehouse.quarantine.read()])
+    assert values(stored, "review_text", "delivered_file") == values(records, "review_text", "source_file")
