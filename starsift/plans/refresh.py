@@ -25,7 +25,7 @@ from starsift.sources.files import require_disjoint
 from starsift.sources.json_feed import read_lines, read_reviews
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.scratch import Staging
-from starsift.sources.tables import NULL_FOLDER
+from starsift.sources.tables import CODEC, NULL_FOLDER
 
 log = logging.getLogger(__name__)
 
@@ -121,11 +121,11 @@ def build_silver(
         curated_path = f"{path}/rejection_reason={NULL_FOLDER}"
         if not silver.partition_by and _is_large(records):
             # One write would sort all rows of each scan task by their outcome, and spill them.
-            rejected(triaged).write.parquet(path, partitionBy=folders)
-            curated(triaged).write.parquet(curated_path)
+            rejected(triaged).write.parquet(path, partitionBy=folders, compression=CODEC)
+            curated(triaged).write.parquet(curated_path, compression=CODEC)
         else:
             arranged = triaged.hint("rebalance", *folders) if silver.partition_by else triaged
-            arranged.write.parquet(path, partitionBy=folders)
+            arranged.write.parquet(path, partitionBy=folders, compression=CODEC)
         triaged = spark.read.schema(triaged.schema).parquet(path).to(triaged.schema.toNullable())
         summary = pass_gates(records, triaged, run)
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starsift.sources import files
 from starsift.sources.scratch import scratch_folder
+from starsift.sources.tables import CODEC
 
 WAVES = 3
 
@@ -43,7 +44,7 @@ def replay(
         streams, releases = [], defaultdict(list)
         for number, (rows, wave) in enumerate(tables):
             waiting, watched = f"{scratch.path}/waiting-{number}", f"{scratch.path}/watched-{number}"
-            rows.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting)
+            rows.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting, compression=CODEC)
             for name in files.children(spark, waiting):
                 releases[int(name.removeprefix("wave="))].append((f"{waiting}/{name}", f"{watched}/{name}"))
             files.make_folder(spark, watched)

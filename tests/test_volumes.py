@@ -4,6 +4,7 @@ import uuid
 from collections import Counter
 from contextlib import contextmanager
 from dataclasses import replace
+from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
@@ -121,3 +122,8 @@ def test_a_large_refresh_shuffles_only_repeated_reviews(spark, lakehouse, monkey
     assert totals["bytes"] < 0.25 * 1_000 * 2_048
     stored = joins.union_all([lakehouse.silver.read(), lakehouse.quarantine.read()])
     assert values(stored, "review_text", "delivered_file") == values(records, "review_text", "source_file")
+
+
+def test_the_layers_are_stored_compactly(spark, lakehouse):
+    refresh.build_silver(raw(spark, record(), record()), lakehouse, RUN, None)
+    assert codecs(Path(lakehouse.silver_path).parent.rglob("*.parquet")) == {"ZSTD"}
