@@ -127,3 +127,8 @@ def test_a_large_refresh_shuffles_only_repeated_reviews(spark, lakehouse, monkey
 def test_the_layers_are_stored_compactly(spark, lakehouse):
     refresh.build_silver(raw(spark, record(), record()), lakehouse, RUN, None)
     assert codecs(Path(lakehouse.silver_path).parent.rglob("*.parquet")) == {"ZSTD"}
+
+
+def test_an_update_stages_its_rows_compactly(spark, lakehouse):
+    with lakehouse.journal.update() as update:
+        assert codecs(update.stage(spark.range(9)).inputFiles()) == {"ZSTD"}
