@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from starsift.analytics import co_reviews
 from starsift.operators import joins
+from starsift.operators.curation import curated, rejected
+from starsift.operators.dedupe import RANKING_COLUMNS
 from starsift.plans import refresh
 from starsift.plans.incremental import load_batch
-from starsift.snapshot import RUN
+from starsift.snapshot import RUN, Snapshot
 from starsift.sources import edits
 from starsift.sources.lakehouse import FLAT
 from starsift.sources.tables import Table
@@ -132,3 +134,18 @@ def test_the_layers_are_stored_compactly(spark, lakehouse):
 def test_an_update_stages_its_rows_compactly(spark, lakehouse):
     with lakehouse.journal.update() as update:
         assert codecs(update.stage(spark.range(9)).inputFiles()) == {"ZSTD"}
+
+
+def test_large_batches_give_what_one_refresh_would(spark, lakehouse, awkward, monkeypatch):
+    records = Snapshot(spark, awkward).raw
+    at_once = refresh.triage(records, RUN, LEXICON)
+    monkeypatch.setattr(joins, "FEW_KEYS", 0)
+    monkeypatch.setattr(refresh, "SMALL_FEED", 0)
+
+    is_first = F.col("source_file").isin("file-0.json", "file-2.json")
+    for number, belongs in enumerate([is_first, ~is_first]):
+        load_batch(records.where(belongs), lakehouse, replace(RUN, batch_no=number), LEXICON)
+
+    columns = ("review_id", *RANKING_COLUMNS, "review_text", "sentiment_score", "rejection_reason")
+    assert values(lakehouse.silver.read(), *columns[:-1]) == values(curated(at_once), *columns[:-1])
+    assert values(lakehouse.quarantine.read(), *columns) == values(rejected(at_once), *columns)
