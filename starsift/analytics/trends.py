@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numbers import rounded_ratio
 from starsift.functions.times import week_start
+from starsift.sources.scratch import checkpoint
 
 CUBE_DIMENSIONS = ("category", "review_year", "sentiment_label")
+TASK_GROUPS = 500_000
 
 
-def dashboard_cube(reviews: DataFrame) -> DataFrame:
+def dashboard_cube(reviews: DataFrame, task_groups: int = TASK_GROUPS) -> DataFrame:
     """Totals and exact distinct reviewers and products for every subset of the dimensions; null means all.
 
     A plain cube with two distinct counts would shuffle each review up to 24 times. Here reviews are reduced to
     one row per cell and member, a member being a reviewer or a product. Each member's few rows then meet in
-    one task, which works out the subsets without another shuffle.
+    one task, which works out the subsets without another shuffle. There are as many tasks as it takes for each to
+    hold about ``task_groups`` groups at most; Spark would size them by their far smaller input.
     """
     dimensions, member = list(CUBE_DIMENSIONS), ["role", "member_id"]
     measures = ("reviews", "star_rating", "helpful_votes")
     sums = [F.sum(name).alias(name) for name in measures]
-    members = (
+    members = checkpoint(
         reviews.withColumn("reviews", F.lit(1))
         .unpivot([*dimensions, *measures], ["user_id", "product_id"], *member)
         .groupBy(*dimensions, *member)
@@ -32,8 +35,9 @@ def dashboard_cube(reviews: DataFrame) -> DataFrame:
         F.struct(*((F.col(name) if name in kept else F.lit(None)).alias(name) for name in dimensions))
         for kept in subsets
     ]
+    tasks = max(members.count() * len(subsets) // task_groups + 1, reviews.sparkSession.sparkContext.defaultParallelism)
     rolled_up = (
-        members.repartition(*member)
+        members.repartition(tasks, *member)
         .select(*member, *measures, F.inline(F.array(*cells)))
         .groupBy(*dimensions, *member)
         .agg(*sums)

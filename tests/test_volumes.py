@@ -1,5 +1,6 @@
 """What the jobs shuffle, store, broadcast and hold in one task. All reviews are made up for the tests."""
 
+import re
 import uuid
 from collections import Counter
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.analytics import co_reviews
+from starsift.analytics.trends import dashboard_cube
 from starsift.operators import joins
 from starsift.operators.curation import curated, rejected
 from starsift.operators.dedupe import RANKING_COLUMNS
@@ -22,7 +24,7 @@ from starsift.snapshot import RUN, Snapshot
 from starsift.sources import edits
 from starsift.sources.lakehouse import FLAT
 from starsift.sources.tables import Table
-from tests.support import LEXICON, raw, record, values
+from tests.support import LEXICON, executed_plan, raw, record, values
 
 ROWS = 30_000
 
@@ -149,3 +151,15 @@ def test_large_batches_give_what_one_refresh_would(spark, lakehouse, awkward, mo
     columns = ("review_id", *RANKING_COLUMNS, "review_text", "sentiment_score", "rejection_reason")
     assert values(lakehouse.silver.read(), *columns[:-1]) == values(curated(at_once), *columns[:-1])
     assert values(lakehouse.quarantine.read(), *columns) == values(rejected(at_once), *columns)
+
+
+def test_the_cube_takes_more_tasks_for_more_members(spark):
+    cell = "'toys' AS category", "2023 AS review_year", "'neutral' AS sentiment_label"
+    members = "string(id) AS user_id", "string(id % 50) AS product_id"
+    reviews = spark.range(450).selectExpr(*cell, *members, "4 AS star_rating", "1 AS helpful_votes")
+
+    cube = dashboard_cube(reviews, task_groups=100)
+
+    (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", executed_plan(cube))
+    assert int(tasks) >= 8 * 500 / 100
+    assert values(cube, "total_reviews", "reviewers", "products") == [(450, 450, 50)] * 8
