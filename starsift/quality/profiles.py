@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.functions.numbers import sum_or_zero
 from starsift.functions.text import fingerprint, is_blank
 from starsift.functions.times import utc_date
-from starsift.operators.joins import lookup, matching
+from starsift.operators.joins import lookup
 from starsift.operators.ordering import top_per_group
 from starsift.sources.scratch import checkpoint
 
@@ -43,7 +43,9 @@ def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     leaders = profile.selectExpr("column_name", "opening", "top_count AS rows")
     tied = lookup(counts, leaders, leaders.columns, "left_semi", len(columns)).select(*key)
-    candidates = matching(lookup(values, leaders, key[:2], "left_semi", len(columns)), tied)
+    # Repeats go before the shuffle, or all rows of a dominant value would be sorted in one task.
+    candidates = lookup(values, leaders, key[:2], "left_semi", len(columns)).distinct()
+    candidates = lookup(candidates, tied, key, "inner")
     tops = candidates.groupBy("column_name").agg(F.min(value).alias("top_value"))
 
     names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))

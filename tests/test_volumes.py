@@ -20,6 +20,7 @@ from starsift.operators.curation import curated, rejected
 from starsift.operators.dedupe import RANKING_COLUMNS
 from starsift.plans import refresh
 from starsift.plans.incremental import load_batch
+from starsift.quality.profiles import profile_text_columns
 from starsift.snapshot import RUN, Snapshot
 from starsift.sources import edits
 from starsift.sources.lakehouse import FLAT
@@ -163,3 +164,11 @@ def test_the_cube_takes_more_tasks_for_more_members(spark):
     (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", executed_plan(cube))
     assert int(tasks) >= 8 * 500 / 100
     assert values(cube, "total_reviews", "reviewers", "products") == [(450, 450, 50)] * 8
+
+
+def test_the_rows_of_a_dominant_value_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(ROWS, numPartitions=4).selectExpr("IF(id % 10 = 0, 'false', 'true') AS verified")
+    with measuring(spark) as totals:
+        assert values(profile_text_columns(rows, ["verified"]), "top_value", "top_count") == [("true", 0.9 * ROWS)]
+    assert totals["rows"] < 100
