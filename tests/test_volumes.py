@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 
 from starsift.analytics import co_reviews
 from starsift.analytics.trends import dashboard_cube
-from starsift.operators import joins
+from starsift.operators import joins, marts
 from starsift.operators.curation import curated, rejected
 from starsift.operators.dedupe import RANKING_COLUMNS
 from starsift.plans import refresh
 from starsift.plans.incremental import load_batch
+from starsift.plans.merge import merge_changes
 from starsift.quality.profiles import profile_text_columns
 from starsift.snapshot import RUN, Snapshot
 from starsift.sources import edits
 from starsift.sources.lakehouse import FLAT
 from starsift.sources.tables import Table
-from tests.support import LEXICON, executed_plan, raw, record, values
+from tests.support import LEXICON, assert_same_rows, executed_plan, raw, record, values
 
 ROWS = 30_000
 
@@ -172,3 +173,17 @@ def test_the_rows_of_a_dominant_value_are_not_shuffled(spark, configure):
     with measuring(spark) as totals:
         assert values(profile_text_columns(rows, ["verified"]), "top_value", "top_count") == [("true", 0.9 * ROWS)]
     assert totals["rows"] < 100
+
+
+def test_the_daily_mart_follows_a_merge_of_many_changes(spark, lakehouse, awkward, monkeypatch):
+    snapshot = Snapshot(spark, awkward)
+    refresh.build_silver(snapshot.raw, lakehouse, RUN, LEXICON)
+    refresh.publish_gold(lakehouse, ["daily_review_metrics"])
+    mart = lakehouse.mart("daily_review_metrics")
+    before = values(mart.read())
+    monkeypatch.setattr(joins, "FEW_KEYS", 0)
+
+    merge_changes(snapshot.table("review_changes"), lakehouse, RUN, LEXICON)
+
+    assert values(mart.read()) != before
+    assert_same_rows(mart.read(), marts.daily_review_metrics(lakehouse.silver.read()))
