@@ -24,6 +24,7 @@ from starsift.plans.merge import merge_changes
 from starsift.quality.profiles import profile_text_columns
 from starsift.snapshot import RUN, Snapshot
 from starsift.sources import edits
+from starsift.sources.compaction import compact
 from starsift.sources.lakehouse import FLAT
 from starsift.sources.tables import Table
 from tests.support import LEXICON, assert_same_rows, executed_plan, raw, record, values
@@ -187,3 +188,11 @@ def test_the_daily_mart_follows_a_merge_of_many_changes(spark, lakehouse, awkwar
 
     assert values(mart.read()) != before
     assert_same_rows(mart.read(), marts.daily_review_metrics(lakehouse.silver.read()))
+
+
+@pytest.mark.parametrize("codec", ["ZSTD", "SNAPPY"])
+def test_compacted_files_keep_their_compression(spark, tmp_path, lakehouse, codec):
+    table = Table(spark, str(tmp_path / "table"))
+    spark.range(100, numPartitions=4).write.parquet(table.path, compression=codec)
+    assert compact(table, lakehouse.journal) == 4
+    assert codecs(Path(table.path).rglob("*.parquet")) == {codec}
