@@ -16,6 +16,7 @@ from starsift.plans.erasure import without_erased
 from starsift.plans.merge import open_rejections
 from starsift.plans.refresh import DEFAULT_CATEGORY, pass_gates, triage
 from starsift.plans.restate import restate_marts
+from starsift.sources.edits import IN_PLACE, STAGED_FILE_ROWS, mark_in_place
 from starsift.sources.journal import Update
 from starsift.sources.json_feed import read_reviews
 from starsift.sources.lakehouse import Lakehouse
@@ -46,7 +47,7 @@ def load_batch(
         return False
     records = without_erased(records, lakehouse)
     with journal.update(name) as update:
-        triaged = update.stage(triage(records, run, lexicon, category))
+        triaged = update.stage(triage(records, run, lexicon, category), STAGED_FILE_ROWS)
         if lakehouse.bronze.exists() and not lakehouse.bronze.is_streamed():
             update.edit(lakehouse.bronze, add=stamp(records, run))
         check = partial(pass_gates, records, triaged, run)
@@ -54,7 +55,7 @@ def load_batch(
             side_by_side(lakehouse.spark, check, partial(_challenge_stored, update, lakehouse, triaged, run))
         else:
             check()
-            update.edit(lakehouse.silver, add=curated(triaged))
+            update.edit(lakehouse.silver, add=curated(_marked_for_silver(triaged, lakehouse)))
             update.edit(lakehouse.quarantine, add=rejected(triaged))
     return True
 
@@ -66,13 +67,19 @@ def load_files(lakehouse: Lakehouse, run: Run, lexicon: Lexicon, category: str =
         return load_batch(records, lakehouse, run, lexicon, category=category)
 
 
+def _marked_for_silver(triaged: DataFrame, lakehouse: Lakehouse) -> DataFrame:
+    """All staged rows, with a mark on those that can enter silver's partitions without a shuffle."""
+    folders = lakehouse.silver.as_stored().partition_by
+    return mark_in_place(triaged, ["rejection_reason", *folders]) if folders else triaged
+
+
 def _challenge_stored(update: Update, lakehouse: Lakehouse, triaged: DataFrame, run: Run) -> None:
     held_back = open_rejections(lakehouse)
     holders = union_all([lakehouse.silver.read(), held_back])
     contests = update.stage(_contests(triaged.where(~is_surplus()), holders).hint("rebalance"))
     displaced, count = contests.where("challenger_wins"), contests.count()
 
-    arriving = _with_outcome(triaged, contests.drop("rejection_reason"), count)
+    arriving = _with_outcome(_marked_for_silver(triaged, lakehouse), contests.drop("rejection_reason"), count)
     arriving = arriving.withColumn("first_batch", F.least("first_batch", "holder_first_batch"))
     arriving = demote(arriving, ~F.col("challenger_wins")).drop("challenger_wins", "holder_first_batch")
 
@@ -80,7 +87,7 @@ def _challenge_stored(update: Update, lakehouse: Lakehouse, triaged: DataFrame,
     released = rejected(displaced).select("review_id", "rejection_reason")
     losers = union_all([silver.removed(), sifted(held_back, released, count)])
     losers = demote(losers, F.lit(True)).withColumn("batch_no", F.lit(run.batch_no))
-    update.edit(lakehouse.quarantine, remove=released, add=union_all([rejected(arriving), losers]))
+    update.edit(lakehouse.quarantine, remove=released, add=union_all([rejected(arriving).drop(IN_PLACE), losers]))
     restate_marts(update, lakehouse, silver)
 
 
@@ -89,7 +96,8 @@ def _with_outcome(triaged: DataFrame, contests: DataFrame, count: int) -> DataFr
     if are_few(count):
         return lookup(triaged, contests, ["review_id"], table_rows=count)
     contested, new = split_by_filter(triaged, contests, ["review_id"], count)
-    return union_all([lookup(contested, contests.hint("merge"), ["review_id"]), new])
+    # The join scatters the rows that lay together.
+    return union_all([lookup(contested.drop(IN_PLACE), contests.hint("merge"), ["review_id"]), new])
 
 
 def _contests(challengers: DataFrame, holders: DataFrame) -> DataFrame:

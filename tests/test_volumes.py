@@ -27,7 +27,7 @@ from starsift.sources import edits
 from starsift.sources.compaction import compact
 from starsift.sources.lakehouse import FLAT
 from starsift.sources.tables import Table
-from tests.support import LEXICON, assert_same_rows, executed_plan, raw, record, values
+from tests.support import LEXICON, assert_same_rows, executed_plan, raw, record, stored_files, values
 
 ROWS = 30_000
 
@@ -59,6 +59,14 @@ def long_reviews(spark, start, end):
     return records.withColumn("review_text", noise(16)).drop("id")
 
 
+def dated_reviews(spark, start, end):
+    """Reviews of March and April in turn, every hundredth a late one of January, numbered in ``unix_review_time``."""
+    records = spark.range(start, end, numPartitions=2).crossJoin(F.broadcast(raw(spark, record())))
+    day = F.expr("concat(IF(id % 100 = 0, 1, 3 + id % 2), ' 9, 2023')")
+    columns = {"review_text": noise(4), "review_time": day, "unix_review_time": F.col("id")}
+    return records.withColumns(columns).drop("id")
+
+
 def codecs(paths):
     groups = (pq.read_metadata(path) for path in paths)
     return {metadata.row_group(0).column(0).compression for metadata in groups if metadata.num_rows}
@@ -196,3 +204,41 @@ def test_compacted_files_keep_their_compression(spark, tmp_path, lakehouse, code
     spark.range(100, numPartitions=4).write.parquet(table.path, compression=codec)
     assert compact(table, lakehouse.journal) == 4
     assert codecs(Path(table.path).rglob("*.parquet")) == {codec}
+
+
+@pytest.mark.parametrize("few_keys", [10, joins.FEW_KEYS])
+def test_a_large_load_shuffles_only_scattered_reviews_into_their_months(spark, lakehouse, monkeypatch, few_keys):
+    monkeypatch.setattr(refresh, "SMALL_FEED", 100)
+    monkeypatch.setattr(joins, "FEW_KEYS", few_keys)
+    # Of the 60 reviews that come again, 20 lose, 20 win, and 20 win but are invalid.
+    revised = {
+        "helpful": F.expr("array(IF(unix_review_time < 19960, 0L, 9L))"),
+        "overall": F.expr("IF(unix_review_time BETWEEN 19980 AND 19999, 9D, 5D)"),
+    }
+    batches = dated_reviews(spark, 0, 20_000), dated_reviews(spark, 19_940, 40_000).withColumns(revised)
+
+    for number, records in enumerate(batches):
+        with measuring(spark) as totals:
+            load_batch(records, lakehouse, replace(RUN, batch_no=number), None)
+        assert totals["bytes"] < 0.3 * 20_000 * 512
+
+    silver, quarantine = lakehouse.silver.read(), lakehouse.quarantine.read()
+    kept = [*range(19_980), *range(20_000, 40_000)]
+    expected = [(n, 3 + n % 2 if n % 100 else 1, 2 if n < 19_960 else 9, n // 20_000) for n in kept]
+    assert values(silver, "unix_review_time", "review_month", "helpful_votes", "first_batch") == expected
+    reasons = {"duplicate_review_id": 60, "accepted_values_violation": 20}
+    assert Counter(values(quarantine, "rejection_reason")) == reasons
+    assert edits.IN_PLACE not in silver.columns + quarantine.columns
+    assert len(stored_files(f"{lakehouse.silver_path}/review_year=2023/review_month=1")) == len(batches)
+
+
+def test_marking_keeps_every_staged_row_once(spark, lakehouse, monkeypatch):
+    monkeypatch.setattr(edits, "_TASK_BYTES", 1_000)
+    rows = spark.range(ROWS, numPartitions=1).selectExpr("id", "IF(id % 10 = 0, 2, nullif(id % 2, 1)) AS part")
+    with lakehouse.journal.update() as update:
+        staged = update.stage(rows, file_rows=ROWS // 3)
+        scattered, in_place = edits.split_marked(edits.mark_in_place(staged, ["part"]))
+
+        assert len(staged.inputFiles()) == 3
+        assert values(scattered) == values(rows.where("id % 10 = 0"))
+        assert values(in_place) == values(rows.where("id % 10 > 0"))
