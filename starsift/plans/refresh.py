@@ -7,7 +7,7 @@ is bad. Every stage replaces its tables whole, so a stopped refresh is repaired
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,15 +17,17 @@ from starsift.concurrency import side_by_side
 from starsift.operators import gates, marts
 from starsift.operators.conform import REQUIRED_COLUMNS
 from starsift.operators.curation import classify, curated, rejected, screen
+from starsift.operators.joins import union_all
 from starsift.operators.lexicon import Lexicon, starter_lexicon
 from starsift.operators.lineage import Run, stamp
 from starsift.plans.erasure import without_erased
 from starsift.quality.fields import require_feed_fields
+from starsift.sources.edits import STAGED_FILE_ROWS, mark_in_place, split_marked
 from starsift.sources.files import require_disjoint
 from starsift.sources.json_feed import read_lines, read_reviews
 from starsift.sources.lakehouse import Lakehouse
 from starsift.sources.scratch import Staging
-from starsift.sources.tables import CODEC, NULL_FOLDER
+from starsift.sources.tables import CODEC, NULL_FOLDER, Table
 
 log = logging.getLogger(__name__)
 
@@ -116,17 +118,25 @@ def build_silver(
     spark, silver = lakehouse.spark, lakehouse.silver
     triaged = triage(records, run, lexicon, category)
     lakehouse.journal.recover()
-    with Staging(spark, "triaged") as staging:
+    with Staging(spark, "triaged", CODEC) as staging:
         path, folders = staging.path_beside(silver.path), ["rejection_reason", *silver.partition_by]
-        curated_path = f"{path}/rejection_reason={NULL_FOLDER}"
-        if not silver.partition_by and _is_large(records):
-            # One write would sort all rows of each scan task by their outcome, and spill them.
-            rejected(triaged).write.parquet(path, partitionBy=folders, compression=CODEC)
-            curated(triaged).write.parquet(curated_path, compression=CODEC)
+        curated_path, is_large = f"{path}/rejection_reason={NULL_FOLDER}", _is_large(records)
+        if silver.partition_by and is_large:
+            # Staged rows take a third of the space of shuffled ones, and can be divided by tasks of a bounded size.
+            staged = staging.stage(triaged, STAGED_FILE_ROWS)
+            written = _overwrite_from_staged(replace(silver, path=curated_path), curated(staged))
+            triaged = union_all([rejected(staged), written])
+            publish_quarantine = partial(_overwrite_from_staged, lakehouse.quarantine, rejected(staged))
         else:
-            arranged = triaged.hint("rebalance", *folders) if silver.partition_by else triaged
-            arranged.write.parquet(path, partitionBy=folders, compression=CODEC)
-        triaged = spark.read.schema(triaged.schema).parquet(path).to(triaged.schema.toNullable())
+            if is_large:
+                # One write would sort all rows of each scan task by their outcome, and spill them.
+                rejected(triaged).write.parquet(path, partitionBy=folders, compression=CODEC)
+                curated(triaged).write.parquet(curated_path, compression=CODEC)
+            else:
+                arranged = triaged.hint("rebalance", *folders) if silver.partition_by else triaged
+                arranged.write.parquet(path, partitionBy=folders, compression=CODEC)
+            triaged = spark.read.schema(triaged.schema).parquet(path).to(triaged.schema.toNullable())
+            publish_quarantine = partial(lakehouse.quarantine.overwrite, rejected(triaged))
         summary = pass_gates(records, triaged, run)
 
         def publish_silver() -> None:
@@ -136,7 +146,6 @@ def build_silver(
                 silver.overwrite(curated(triaged))
 
         outdated = [lakehouse.applied_changes, *map(lakehouse.totals, marts.TOTALS)]
-        publish_quarantine = partial(lakehouse.quarantine.overwrite, rejected(triaged))
         side_by_side(spark, publish_silver, publish_quarantine, *(table.clear for table in outdated))
     lakehouse.journal.start_over()
     log.info("Stored silver and quarantine: %s", summary)
@@ -168,6 +177,10 @@ def _is_large(records: DataFrame) -> bool:
     return records.count() > SMALL_FEED
 
 
+def _overwrite_from_staged(table: Table, staged: DataFrame) -> DataFrame:
+    return table.overwrite(*split_marked(mark_in_place(staged, table.partition_by)))
+
+
 def _require_fields_in_feed(bronze: DataFrame, input_path: str) -> None:
     """The declared schema hides an absent field behind nulls, so without one complete record the lines are checked."""
     if bronze.dropna(subset=REQUIRED_COLUMNS).isEmpty() and not bronze.isEmpty():

@@ -242,3 +242,20 @@ def test_marking_keeps_every_staged_row_once(spark, lakehouse, monkeypatch):
         assert len(staged.inputFiles()) == 3
         assert values(scattered) == values(rows.where("id % 10 = 0"))
         assert values(in_place) == values(rows.where("id % 10 > 0"))
+
+
+def test_a_large_refresh_shuffles_only_scattered_reviews_into_their_months(spark, lakehouse, monkeypatch):
+    invalid = dated_reviews(spark, 20_000, ROWS).withColumn("overall", F.lit(9.0))
+    records = joins.union_all([dated_reviews(spark, 0, 20_000), dated_reviews(spark, 0, 50), invalid])
+    at_once = refresh.triage(records, RUN, None)
+    monkeypatch.setattr(refresh, "SMALL_FEED", 100)
+
+    with measuring(spark) as totals:
+        summary = refresh.build_silver(records, lakehouse, RUN, None)
+
+    assert totals["bytes"] < 0.1 * ROWS * 512
+    assert summary.curated_rows == 20_000
+    assert summary.rejections == {"accepted_values_violation": 10_000, "duplicate_review_id": 50}
+    assert_same_rows(lakehouse.silver.read(), curated(at_once))
+    assert_same_rows(lakehouse.quarantine.read(), rejected(at_once))
+    assert len(stored_files(f"{lakehouse.silver_path}/review_year=2023/review_month=1")) == 1
